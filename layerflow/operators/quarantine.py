@@ -1,0 +1,90 @@
+"""Checking quarantined rows again after the rules have changed."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from layerflow.errors import ConfigError
+from layerflow.functions.columns import first_label
+from layerflow.operators import quality
+from layerflow.operators.quality import FAILED_RULES, Action, Rule
+from layerflow.session import side_by_side
+from layerflow.sinks import catalog, tables
+from layerflow.sinks.layout import DELIVERY, Table, Upkeep
+from layerflow.storage import Journal
+
+OUTCOME = "outcome"
+
+
+def _judge(spark: SparkSession, quarantine: Table, rules: Sequence[Rule]) -> DataFrame:
+    layout = tables.continued_layout(spark, quarantine, Upkeep.APPENDED)
+    if layout is None:
+        raise ConfigError(f"{quarantine.path} holds no quarantine table")
+    stored = spark.read.schema(layout.schema).parquet(quarantine.path)
+    outcomes = {
+        "dropped": quality.fails(quality.having(rules, Action.DROP)),
+        "held": quality.fails(quality.having(rules, Action.QUARANTINE)),
+    }
+    names = quality.failed_names(quality.having(rules, Action.DROP, Action.QUARANTINE))
+    return (
+        stored.where(F.col(DELIVERY).isin(tables.deliveries(spark, quarantine.path)))
+        .withColumn(OUTCOME, first_label(outcomes, "released"))
+        .withColumn("_changed", (F.col(OUTCOME) != "held") | (F.col(FAILED_RULES) != names))
+        .withColumn(FAILED_RULES, names)
+    )
+
+
+def _carry_out(verdicts: DataFrame, target: Table, quarantine: Table, number: int) -> None:
+    """Move the rows as the stored verdicts say. Doing so twice does no harm."""
+    spark = verdicts.sparkSession
+    releases = F.bool_or(F.col(OUTCOME) == "released")
+    touched = dict(verdicts.where("_changed").groupBy(DELIVERY).agg(releases).collect())
+
+    def rows_judged(outcome: str) -> DataFrame:
+        return verdicts.where(F.col(OUTCOME) == outcome).drop(OUTCOME, "_changed")
+
+    def keep_held_rows(delivery: str) -> None:
+        held = rows_judged("held").where(F.col(DELIVERY) == delivery)
+        tables.write_delivery(held.drop(DELIVERY), quarantine, delivery)
+
+    if any(touched.values()):
+        released = rows_judged("released").drop(DELIVERY, FAILED_RULES)
+        tables.append(released, target, f"replay-{number}")
+    if touched:
+        side_by_side(spark, [partial(keep_held_rows, delivery) for delivery in touched])
+        catalog.reset(spark, quarantine)
+
+
+def replay(
+    spark: SparkSession, target: Table, quarantine: Table, rules: Sequence[Rule]
+) -> DataFrame:
+    """Release the quarantined rows that pass ``rules`` into ``target``, and keep only held ones.
+
+    Both tables must have been loaded with overwrite off; a flow that overwrites is simply run
+    again. The verdicts are stored before any row moves, so a replay that was interrupted is
+    finished by the next one. Deliveries in which nothing changes are not rewritten.
+
+    Returns the checked rows with their ``outcome`` (dropped, held or released) and new
+    ``failed_rules``.
+    """
+    journal = Journal(spark, f"{quarantine.state_path}/replays")
+
+    def finish(record: dict) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        verdicts = spark.read.schema(schema).parquet(f"{journal.folder}/{record['number']}")
+        _carry_out(verdicts, target, quarantine, record["number"])
+        journal.add(record | {"finished": True})
+        return verdicts.drop("_changed")
+
+    last = journal.latest()
+    if last and not last["finished"]:
+        finish(last)
+    number = last["number"] + 1 if last else 1
+    verdicts = _judge(spark, quarantine, rules)
+    verdicts.write.mode("overwrite").partitionBy(DELIVERY).parquet(f"{journal.folder}/{number}")
+    record = {"number": number, "schema": verdicts.schema.jsonValue(), "finished": False}
+    journal.add(record)
+    return finish(record)
