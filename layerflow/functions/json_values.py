@@ -2,12 +2,16 @@
 
 ``from_json`` cannot tell ``"12"`` from ``12``, accepts text after the closing brace and rewrites
 ``12.50`` as ``12.5``. An ingestion layer has to notice the first two and avoid the third.
+
+:func:`parse` takes care of the first two. For the third, :func:`with_spelling` parses a text a
+second time with its numbers in quotes, but only in the rows that need it.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,152 +29,181 @@ _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 # A number that a variant may print differently from how it was written.
 _INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{39}|-?[0-9]++[.eE])"
 
-_MEMBERS = "map<string,variant>"
-_ELEMENTS = "array<variant>"
+MEMBERS = "map<string,variant>"
+ELEMENTS = "array<variant>"
 
 
-def kind_of(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object', 'array' or 'null' for a variant."""
-    return F.try_element_at(F.expr(_KINDS), F.substring(F.schema_of_variant(value), 1, 3))
+def _any_value(values: Column, test: Callable[[JsonValue], Column]) -> Column:
+    return F.exists(values, lambda value: test(JsonValue(value)))
 
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
     """A place in a parsed JSON document; index it by name to reach a member.
 
-    ``spelled`` is the same document with its numbers in quotes. It is only evaluated for rows in
-    which a number is wanted as text.
+    Attributes:
+        document: The variant that holds the document.
+        spelled: The same document with its numbers in quotes, or null where that is not needed.
+        path: The place in both, as a variant path.
     """
 
     document: Column
-    spelled: Column
+    spelled: Column = field(default_factory=lambda: F.expr("CAST(NULL AS variant)"))
     path: str = "$"
 
     def __getitem__(self, name: str) -> JsonValue:
         if re.fullmatch(r"\w+", name):
             return JsonValue(self.document, self.spelled, f"{self.path}.{name}")
-        return JsonValue(self.members[name], self.spelled_as(_MEMBERS)[name])
+        return JsonValue(self.members[name], self.spelled_as(MEMBERS)[name])
 
     def cast(self, sql_type: str) -> Column:
         """The value under Spark's own, lenient casting rules; null where these fail."""
         return F.try_variant_get(self.document, self.path, sql_type)
 
     def spelled_as(self, sql_type: str) -> Column:
-        """Like :meth:`cast`, with every number standing as the text it was written as."""
+        """Like :meth:`cast`, but taken from :attr:`spelled`."""
         return F.try_variant_get(self.spelled, self.path, sql_type)
 
+    @property
+    def _sql_type(self) -> Column:
+        return F.schema_of_variant(self.cast("variant"))
+
     @property
     def kind(self) -> Column:
-        """The JSON kind, or null if there is nothing at this place."""
-        return kind_of(self.cast("variant"))
+        """'string', 'number', 'boolean', 'object', 'array' or 'null'; null if nothing is here."""
+        return F.try_element_at(F.expr(_KINDS), F.substring(self._sql_type, 1, 3))
 
     @property
     def is_object(self) -> Column:
         """Never null, and cheaper than :attr:`kind`, which looks at all members."""
         return self.cast("struct<_:int>").isNotNull()
 
+    @property
+    def is_inexact(self) -> Column:
+        """Whether this may have been written otherwise: a DECIMAL, a DOUBLE or a signed zero."""
+        return self._sql_type.startswith("D") | (self.cast("string") == "0")
+
     @property
     def members(self) -> Column:
         """A map from names to variants, or null if the value is no object."""
-        return self.cast(_MEMBERS)
+        return self.cast(MEMBERS)
 
     @property
     def elements(self) -> Column:
         """An array of variants, or null if the value is no array."""
-        return self.cast(_ELEMENTS)
+        return self.cast(ELEMENTS)
+
+    def _as_written(self, printed: Column) -> Column:
+        differs = self.spelled.isNotNull() & self.is_inexact & (self._sql_type != "STRING")
+        return F.when(differs, self.spelled_as("string")).otherwise(printed)
 
     @property
     def text(self) -> Column:
         """A string decoded, a number or boolean as written, an object or array as JSON."""
-        return F.when(self.kind == "number", self.spelled_as("string")).otherwise(
-            self.cast("string")
-        )
+        return self._as_written(self.cast("string"))
 
     @property
     def json(self) -> Column:
         """The value as JSON text; null for a JSON null."""
-        kind = self.kind
-        return F.when(kind == "number", self.spelled_as("string")).when(
-            kind != "null", F.to_json(self.cast("variant"))
-        )
+        value = self.cast("variant")
+        return self._as_written(F.when(~F.is_variant_null(value), F.to_json(value)))
+
+    def map_elements(self, convert: Callable[[JsonValue], Column]) -> Column:
+        """The array of the converted :attr:`elements`."""
+        spelled = F.coalesce(self.spelled_as(ELEMENTS), F.array().cast(ELEMENTS))
+        return F.zip_with(self.elements, spelled, lambda v, s: convert(JsonValue(v, s)))
+
+    def map_members(
+        self, convert: Callable[[JsonValue], Column], only: Column | None = None
+    ) -> Column:
+        """The map of the converted :attr:`members`. Those not in ``only`` count as absent."""
+        members = self.members if only is None else only
+        spelled = F.coalesce(self.spelled_as(MEMBERS), F.create_map().cast(MEMBERS))
+        return F.map_zip_with(members, spelled, lambda _, v, s: convert(JsonValue(v, s)))
 
     def as_type(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> Column:
         """The value as ``data_type``, or null if it is of another kind. Text takes any kind."""
-
-        def nested(nested_type: T.DataType, value: Column, spelled: Column) -> Column:
-            return JsonValue(value, spelled).as_type(nested_type, formats)
-
         match data_type:
             case T.StringType():
                 return self.text
             case T.VariantType():
                 return self.cast("variant")
             case T.IntegralType():
-                is_whole = F.schema_of_variant(self.cast("variant")) == "BIGINT"
-                return F.when(is_whole, self.cast(data_type.simpleString()))
+                return F.when(self._sql_type == "BIGINT", self.cast(data_type.simpleString()))
             case T.FractionalType():
                 return F.when(self.kind == "number", self.cast(data_type.simpleString()))
             case T.BooleanType():
-                return F.when(self.kind == "boolean", self.cast("boolean"))
+                return F.when(self._sql_type == "BOOLEAN", self.cast("boolean"))
             case T.StructType(fields=fields):
                 values = [self[f.name].as_type(f.dataType, formats).alias(f.name) for f in fields]
                 return F.when(self.is_object, F.struct(*values))
             case T.ArrayType(elementType=inner):
-                spelled = self.spelled_as(_ELEMENTS)
-                return F.zip_with(self.elements, spelled, lambda v, s: nested(inner, v, s))
+                return self.map_elements(lambda value: value.as_type(inner, formats))
+            case T.MapType(valueType=inner):
+                return self.map_members(lambda value: value.as_type(inner, formats))
+        text = F.when(self._sql_type == "STRING", self.cast("string"))
+        return to_type(text, data_type, formats)
+
+    def needs_spelling(self, data_type: T.DataType) -> Column:
+        """Whether :meth:`as_type` would turn an inexact number into text."""
+        match data_type:
+            case T.StringType():
+                return self.is_inexact
+            case T.StructType(fields=fields):
+                return any_of(self[f.name].needs_spelling(f.dataType) for f in fields)
+            case T.ArrayType(elementType=inner):
+                return _any_value(self.elements, lambda value: value.needs_spelling(inner))
             case T.MapType(valueType=inner):
-                spelled = self.spelled_as(_MEMBERS)
-                return F.map_zip_with(self.members, spelled, lambda _, v, s: nested(inner, v, s))
-        return F.when(self.kind == "string", to_type(self.cast("string"), data_type, formats))
+                values = F.map_values(self.members)
+                return _any_value(values, lambda value: value.needs_spelling(inner))
+        return F.lit(False)
 
     def misfits(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> Column:
         """Whether :meth:`as_type` would lose the value or any part of it."""
 
-        def any_misfit(values: Column, inner: T.DataType) -> Column:
-            found = F.exists(values, lambda v: JsonValue(v, v).misfits(inner, formats))
-            return F.coalesce(found, F.lit(True))
+        def all_fit(values: Column, inner: T.DataType) -> Column:
+            return ~_any_value(values, lambda value: value.misfits(inner, formats))
 
         match data_type:
             case T.StringType() | T.VariantType():
                 return F.lit(False)
             case T.StructType():
-                lost = ~holds(F.array_size(F.map_keys(self.surplus(data_type, formats))) == 0)
+                fits = F.array_size(F.map_keys(self.surplus(data_type, formats))) == 0
             case T.ArrayType(elementType=inner):
-                lost = any_misfit(self.elements, inner)
+                fits = all_fit(self.elements, inner)
             case T.MapType(valueType=inner):
-                lost = any_misfit(F.map_values(self.members), inner)
+                fits = all_fit(F.map_values(self.members), inner)
             case _:
-                lost = self.as_type(data_type, formats).isNull()
-        return holds(self.kind != "null") & lost
+                fits = self.as_type(data_type, formats).isNotNull()
+        return holds(self._sql_type != "VOID") & ~holds(fits)
 
     def surplus(self, schema: T.StructType, formats: TimeFormats = ISO_FORMATS) -> Column:
         """The non-null :attr:`members` that ``schema`` does not name or that misfit their field."""
-        typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
+        typed = [f for f in schema if not isinstance(f.dataType, T.StringType)]
 
         def has_no_place(name: Column, value: Column) -> Column:
-            misfit = any_of(
-                (name == field.name) & self[field.name].misfits(field.dataType, formats)
-                for field in typed
-            )
-            return ~F.is_variant_null(value) & (~name.isin(schema.names) | misfit)
+            member = JsonValue(value)
+            misfit = any_of((name == f.name) & member.misfits(f.dataType, formats) for f in typed)
+            return (~name.isin(schema.names) | misfit) & ~F.is_variant_null(value)
 
         return F.map_filter(self.members, has_no_place)
 
     def object_of(self, members: Column) -> Column:
         """Write some of this object's :attr:`members` as a JSON object; null if there are none."""
-        has_number = F.exists(F.map_values(members), lambda value: kind_of(value) == "number")
-        spelled = F.when(has_number, self.spelled_as(_MEMBERS)).otherwise(members)
-        pairs = F.map_zip_with(
-            members,
-            spelled,
-            lambda name, v, s: F.concat(
-                F.to_json(name.cast("variant")), F.lit(":"), JsonValue(v, s).json
-            ),
-        )
-        body = F.array_join(F.map_values(pairs), ",")
+
+        def written(member: Column) -> Column:
+            return F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), member["value"])
+
+        texts = self.map_members(lambda value: value.json, only=members)
+        body = F.array_join(F.transform(F.map_entries(texts), written), ",")
         return F.when(F.size(members) > 0, F.concat(F.lit("{"), body, F.lit("}")))
 
 
+def has_inexact_value(members: Column) -> Column:
+    """Whether a map of variants holds a number that may have been written otherwise."""
+    return _any_value(F.map_values(members), lambda value: value.is_inexact)
+
+
 def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     """Parse a column once; returns the rows to select from and the value to select with.
 
@@ -183,7 +216,20 @@ def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = computed_once(rows, "_json", F.try_parse_json(sealed))
     is_whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
-    respelled = F.try_parse_json(F.regexp_replace(sealed, _NEXT_NUMBER, '$1"$2"'))
-    spelled = F.when(sealed.rlike(_INEXACT_NUMBER), respelled).otherwise(F.col("_json"))
     checked = parsed.withColumn("_json", F.when(is_whole, F.col("_json")))
-    return checked, JsonValue(F.col("_json"), spelled, "$[0]")
+    return checked, JsonValue(F.col("_json"), path="$[0]")
+
+
+def with_spelling(
+    parsed: DataFrame, text_column: str, where: Column | None = None
+) -> tuple[DataFrame, JsonValue]:
+    """Continue :func:`parse` so that numbers read as text come out as they were written.
+
+    This costs a second parse in the rows ``where`` it is asked for; by default, in all that have
+    an inexact number.
+    """
+    listed = F.concat(F.lit("["), F.col(text_column), F.lit("]"))
+    wanted = listed.rlike(_INEXACT_NUMBER) if where is None else where
+    spelled = F.try_parse_json(F.regexp_replace(listed, _NEXT_NUMBER, '$1"$2"'))
+    rows = computed_once(parsed, "_spelled", F.when(wanted, spelled))
+    return rows, JsonValue(F.col("_json"), F.col("_spelled"), "$[0]")

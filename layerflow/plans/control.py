@@ -6,6 +6,7 @@ file of a deployment and the thousands that a whole organisation hands in. Each
 its own: it never acquires the fields or options of another.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import getitem
 
@@ -28,20 +29,23 @@ def read_control_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its entries in the arrays ``entries`` and ``spelled``.
+    """One row per file with its ``entries``, and the same with numbers as text in ``spelled``.
 
-    Both are null unless the content is an array of objects or a single object.
+    Both arrays are null unless the content is an array of objects or a single object.
     """
-    parsed, content = json_values.parse(files, "content")
-
-    def listed(cast) -> Column:
-        return F.coalesce(cast("array<variant>"), F.array(cast("variant")))
-
-    parsed = computed_once(parsed, "entries", listed(content.cast))
-    parsed = computed_once(parsed, "spelled", listed(content.spelled_as))
-    is_readable = F.forall("entries", lambda entry: JsonValue(entry, entry).is_object)
-    arrays = [F.when(is_readable, F.col(name)).alias(name) for name in ("entries", "spelled")]
-    return parsed.select("file_id", "file_name", *arrays)
+    parsed, _ = json_values.parse(files, "content")
+    parsed, content = json_values.with_spelling(parsed, "content")
+
+    def listed(cast: Callable[[str], Column]) -> Column:
+        return F.coalesce(cast(json_values.ELEMENTS), F.array(cast("variant")))
+
+    parsed = computed_once(parsed, "listed", listed(content.cast))
+    is_readable = F.forall("listed", lambda entry: JsonValue(entry).is_object)
+    parsed = computed_once(parsed, "entries", F.when(is_readable, F.col("listed")))
+    is_respelled = F.isnotnull("entries") & content.spelled.isNotNull()
+    spelled = F.when(is_respelled, listed(content.spelled_as)).otherwise(F.col("entries"))
+    parsed = computed_once(parsed, "spelled", spelled)
+    return parsed.select("file_id", "file_name", "entries", "spelled")
 
 
 def explode_entries(parsed_files: DataFrame) -> DataFrame:

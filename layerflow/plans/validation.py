@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import any_of, first_label, is_missing, labels, union_all
-from layerflow.functions.json_values import JsonValue, kind_of
+from layerflow.functions.json_values import JsonValue
 from layerflow.operators.keys import repeated_keys
 from layerflow.operators.skew import join_lookup
 from layerflow.plans import control
@@ -23,7 +23,7 @@ def judge_files(parsed_files: DataFrame, formats: Sequence[str] = FILE_FORMATS)
     """
 
     def of_entries(name: str) -> Column:
-        return F.transform("spelled", lambda entry: JsonValue(entry, entry)[name].cast("string"))
+        return F.transform("spelled", lambda entry: JsonValue(entry)[name].cast("string"))
 
     count = F.coalesce(F.array_size("entries"), F.lit(0))
     source_formats = of_entries("source_format")
@@ -96,8 +96,8 @@ def change_settings(entries: DataFrame) -> DataFrame:
 
     def names(member: str) -> Column:
         listed = settings[member].elements
-        is_sound = (F.size(listed) > 0) & F.forall(listed, lambda name: kind_of(name) == "string")
-        return F.when(is_sound, settings[member].cast("array<string>"))
+        all_quoted = F.forall(listed, lambda name: JsonValue(name).kind == "string")
+        return F.when((F.size(listed) > 0) & all_quoted, settings[member].cast("array<string>"))
 
     faults = {
         "no_keys": F.col("keys").isNull(),

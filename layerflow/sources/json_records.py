@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions import json_values
-from layerflow.functions.columns import first_label
-from layerflow.functions.json_values import JsonValue, kind_of
+from layerflow.functions.columns import computed_once, first_label
+from layerflow.functions.json_values import JsonValue
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats
 from layerflow.schemas import collect_columns
 from layerflow.sources.lines import file_keys, has_content, numbered
@@ -32,19 +32,33 @@ def _storable(names: Sequence[str]) -> list[str]:
 
 
 def declared_columns(
-    record: JsonValue, schema: T.StructType, formats: TimeFormats, rescued_column: str | None
-) -> list[Column]:
-    """A column per field of ``schema``, matched by exact name; unfit values are null.
-
-    ``rescued_column`` gets a JSON object of the unfit and undeclared values, or null if none.
+    rows: DataFrame,
+    text_column: str,
+    schema: T.StructType,
+    formats: TimeFormats,
+    rescued_column: str | None,
+) -> tuple[DataFrame, list[Column]]:
+    """Decode a column of JSON objects; returns the rows to select from and the columns to select.
+
+    There is a column per field of ``schema``, matched by exact name, in which unfit values are
+    null. ``rescued_column`` gets a JSON object of the unfit and undeclared values, or null if there
+    are none. ``_corrupt_record`` comes last.
     """
+    parsed, record = json_values.parse(rows, text_column)
+    needs_spelling = record.needs_spelling(schema)
+    if rescued_column:
+        parsed = computed_once(parsed, "_surplus", record.surplus(schema, formats))
+        needs_spelling |= json_values.has_inexact_value(F.col("_surplus"))
+    parsed, record = json_values.with_spelling(parsed, text_column, where=needs_spelling)
+
     values = [
         record[field.name].as_type(field.dataType, formats).alias(name)
         for field, name in zip(schema, _storable(schema.names))
     ]
     if rescued_column:
-        values.append(record.object_of(record.surplus(schema, formats)).alias(rescued_column))
-    return values
+        values.append(record.object_of(F.col("_surplus")).alias(rescued_column))
+    unreadable = F.when(~record.is_object, F.col(text_column))
+    return parsed.withColumn(CORRUPT_RECORD, unreadable), [*values, F.col(CORRUPT_RECORD)]
 
 
 def records(
@@ -55,12 +69,9 @@ def records(
     rescued_column: str | None = None,
 ) -> DataFrame:
     """One row per non-blank line. One that is no JSON object has only ``_corrupt_record``."""
-    parsed, record = json_values.parse(lines.where(has_content()), "line")
-    return parsed.select(
-        *map(F.expr, keep),
-        *declared_columns(record, schema, formats, rescued_column),
-        F.when(~record.is_object, F.col("line")).alias(CORRUPT_RECORD),
-    )
+    filled = lines.where(has_content())
+    decoded, values = declared_columns(filled, "line", schema, formats, rescued_column)
+    return decoded.select(*map(F.expr, keep), *values)
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
@@ -139,7 +150,8 @@ def field_drift(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     """For each field and kind of value: on how many lines, in how many files, and when."""
     per_file = (
         _members(lines, [*file_keys(lines), "landed_at"])
-        .groupBy("field_name", kind_of(F.col("value")).alias("value_kind"), *file_keys(lines))
+        .withColumn("value_kind", JsonValue(F.col("value")).kind)
+        .groupBy("field_name", "value_kind", *file_keys(lines))
         .agg(
             F.count("*").alias("lines"),
             F.min("landed_at").alias("first"),
@@ -159,19 +171,23 @@ def rescued_values(
     rows: DataFrame, rescued_column: str, declared: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """Unpack a rescued-data column into one row per value, with the reason it was rescued."""
-    parsed, record = json_values.parse(rows.where(F.col(rescued_column).isNotNull()), rescued_column)
-    pairs = F.map_zip_with(
-        record.members,
-        record.spelled_as("map<string,variant>"),
-        lambda _, value, spelled: F.struct(value.alias("value"), spelled.alias("spelled")),
-    )
-    value = JsonValue(F.col("pair.value"), F.col("pair.spelled"))
+    rescued = rows.where(F.col(rescued_column).isNotNull())
+    parsed, _ = json_values.parse(rescued, rescued_column)
+    parsed, record = json_values.with_spelling(parsed, rescued_column)
+
+    def described(value: JsonValue) -> Column:
+        return F.struct(
+            value.kind.alias("value_kind"), value.text.alias("text"), value.json.alias("value_json")
+        )
+
+    members = F.explode_outer(record.map_members(described)).alias("field_name", "value")
     is_declared = F.col("field_name").isin(*declared)
-    return parsed.select(*keep, F.explode(pairs).alias("field_name", "pair")).select(
+    is_scalar = ~F.col("value.value_kind").isin("object", "array")
+    return parsed.select(*keep, members).select(
         *keep,
         "field_name",
         F.when(is_declared, "wrong_type").otherwise("unknown_field").alias("reason"),
-        value.kind.alias("value_kind"),
-        F.when(~value.kind.isin("object", "array"), value.text).alias("scalar_value"),
-        value.json.alias("value_json"),
+        "value.value_kind",
+        F.when(is_scalar, F.col("value.text")).alias("scalar_value"),
+        "value.value_json",
     )

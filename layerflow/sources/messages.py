@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
-from layerflow.functions import json_values
 from layerflow.functions.columns import first_label
 from layerflow.sources.json_records import CORRUPT_RECORD, declared_columns
 from layerflow.sources.source import Source
@@ -69,13 +68,9 @@ def decode_payloads(messages: DataFrame, source: Source) -> DataFrame:
     """
     if source.schema is None:
         return messages
-    parsed, record = json_values.parse(messages, "msg_value")
-    states = {"tombstone": F.col("msg_value").isNull(), "decoded": record.is_object}
-    return parsed.select(
-        *MESSAGE_KEY,
-        "enqueued_at",
-        "msg_key",
-        first_label(states, "corrupt").alias("payload_state"),
-        *declared_columns(record, source.schema, source.time_formats, source.rescued_column),
-        F.when(~record.is_object, F.col("msg_value")).alias(CORRUPT_RECORD),
+    decoded, values = declared_columns(
+        messages, "msg_value", source.schema, source.time_formats, source.rescued_column
     )
+    states = {"tombstone": F.isnull("msg_value"), "corrupt": F.isnotnull(CORRUPT_RECORD)}
+    state = first_label(states, "decoded").alias("payload_state")
+    return decoded.select(*MESSAGE_KEY, "enqueued_at", "msg_key", state, *values)

@@ -32,6 +32,18 @@ _FILE_FACTS = {
     "landed_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
 }
 
+# With a separator that cannot occur inside a line, the CSV reader yields whole lines. Unlike the
+# text reader, it can skip each file's header and knows other encodings.
+_WHOLE_LINES = {
+    "sep": "\r",
+    "quote": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "PERMISSIVE",
+    "enforceSchema": True,
+}
+
 
 def reads_text(source: Source) -> bool:
     """Whether the source is scanned as plain text and decoded by layerflow."""
@@ -68,22 +80,22 @@ def _with_file_facts(files: DataFrame) -> DataFrame:
     )
 
 
+def _text_reader(reader: Reader, source: Source, column: str) -> Reader:
+    schema = _with_folder_columns(StructType().add(column, "string"), source)
+    return reader.options(**source.reader_options).schema(schema)
+
+
 def _scan_lines(reader: Reader, source: Source, skip_headers: bool) -> DataFrame:
-    reader = reader.options(**source.reader_options)
-    reader = reader.schema(_with_folder_columns(StructType().add("line", "string"), source))
-    # With a separator that cannot occur inside a line, the CSV reader yields whole lines. Unlike
-    # the text reader, it can skip each file's header and knows other encodings.
-    whole_lines = {"sep": "\r", "quote": "", "nullValue": "", "header": skip_headers}
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    lenient = {"mode": "PERMISSIVE", "enforceSchema": True}
-    lines = reader.options(**whole_lines, **untrimmed, **lenient).csv(source.path)
+    reader = _text_reader(reader, source, "line")
+    if source.content == "json" and not source.option("encoding"):
+        return _with_file_facts(reader.text(source.path))
+    lines = reader.options(**_WHOLE_LINES, header=skip_headers).csv(source.path)
     return _with_file_facts(lines).withColumn("_split", F.col("_metadata.file_block_start"))
 
 
 def _scan_contents(reader: Reader, source: Source) -> DataFrame:
-    reader = reader.options(**source.reader_options)
-    reader = reader.schema(_with_folder_columns(StructType().add("content", "string"), source))
-    return _with_file_facts(reader.text(source.path, wholetext=True))
+    files = _text_reader(reader, source, "content").text(source.path, wholetext=True)
+    return _with_file_facts(files)
 
 
 def scan(reader: Reader, source: Source, stored_schema: StructType | None = None) -> DataFrame:
