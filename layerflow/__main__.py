@@ -18,8 +18,8 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     def switch(name: str, default: str, meaning: str) -> None:
-        explained = f"{meaning} (default: {default})"
-        parser.add_argument(name, type=str.lower, choices=["y", "n"], default=default, help=explained)
+        text = f"{meaning} (default: {default})"
+        parser.add_argument(name, type=str.lower, choices=["y", "n"], default=default, help=text)
 
     parser.add_argument("--control_file_path", help="JSON control file")
     parser.add_argument("--control_metadata_path", required=True, help="where the specs are kept")
@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job and print a line per loaded table. Returns the exit status."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("layerflow").setLevel(logging.INFO)
     spark = build_session("local[*]" if given.local_mode == "y" else None)
     try:
         summary = run(
@@ -55,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LayerflowError as error:
         print(f"layerflow: {error}", file=sys.stderr)
         return 1
-    for flow_id, layer, database, name, path, row_count in summary.collect():
+    in_run_order = summary.sort(summary.layer.desc(), "data_flow_id")
+    for flow_id, layer, database, name, path, row_count in in_run_order.collect():
         print(f"flow {flow_id}, {layer}: {database}.{name} has {row_count} rows")
         if given.preview == "y":
             catalog.preview(spark, Table(database, name, path)).show(truncate=False)
@@ -63,6 +66,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("layerflow").setLevel(logging.INFO)
     sys.exit(main())

@@ -13,6 +13,12 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Write a text as an SQL string. A ``${`` is escaped too, or Spark would substitute it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
+    return f"'{escaped}'"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name."""
     return F.col(quote(name))

@@ -1,235 +1,251 @@
-"""Reading JSON text with its kinds intact, on top of Spark's variant type.
+"""Reading JSON text with ``from_json`` so that kinds and numbers stay intact.
 
-``from_json`` cannot tell ``"12"`` from ``12``, accepts text after the closing brace and rewrites
-``12.50`` as ``12.5``. An ingestion layer has to notice the first two and avoid the third.
+Read as text, ``from_json`` cannot tell ``"12"`` from ``12``, accepts anything after the closing
+brace and rewrites ``12.50`` as ``12.5``. An ingestion layer has to notice the first two and avoid
+the third. So a space, the *mark*, is put after every quote before parsing:
 
-:func:`parse` takes care of the first two. For the third, :func:`with_spelling` parses a text a
-second time with its numbers in quotes, but only in the rows that need it.
+    {"a":"12","b":12}   becomes   {" a" :" 12" ," b" :12}
+
+That is still the same JSON, except that every name and string now starts with a space and no other
+value does. The first character of a parsed value therefore tells its kind.
+
+The expressions here are SQL text, to be given to ``F.expr``. A wide schema is thus handed to Spark
+with one call per column, where composing ``Column`` objects would take hundreds.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.functions.columns import any_of, computed_once, holds
+from layerflow.functions.columns import computed_once, literal, quote
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats, to_type
 
-# The JSON kind of a variant, by the first three letters of its SQL type.
-_KINDS = """map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
-                'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', 'VOI', 'null')"""
+_MEMBERS = "map<string,string>"
+_ELEMENTS = "array<string>"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# A quote that is written as its code point, after any number of escaped backslashes.
+_CODED_QUOTE = r"(?<!\\)((?:\\\\)*+\\)u0022"
 # Everything up to the next number that is outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
-# A number that a variant may print differently from how it was written.
-_INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{39}|-?[0-9]++[.eE])"
+# A number that was put in quotes; unlike a string it has no mark.
+_QUOTED_NUMBER = r'"([0-9-][^"]*+)"'
 
-MEMBERS = "map<string,variant>"
-ELEMENTS = "array<variant>"
 
+def _marked(text: str) -> str:
+    uncoded = f"""regexp_replace({text}, {literal(_CODED_QUOTE)}, '$1"')"""
+    return f"""replace(if(contains({text}, 'u0022'), {uncoded}, {text}), '"', '" ')"""
 
-def _any_value(values: Column, test: Callable[[JsonValue], Column]) -> Column:
-    return F.exists(values, lambda value: test(JsonValue(value)))
 
+def _marked_name(name: str) -> str:
+    return literal(" " + name.replace('"', '" '))
 
-@dataclass(frozen=True, eq=False)
-class JsonValue:
-    """A place in a parsed JSON document; index it by name to reach a member.
 
-    Attributes:
-        document: The variant that holds the document.
-        spelled: The same document with its numbers in quotes, or null where that is not needed.
-        path: The place in both, as a variant path.
-    """
+def _unmarked(text: str) -> str:
+    return f"""replace({text}, '" ', '"')"""
 
-    document: Column
-    spelled: Column = field(default_factory=lambda: F.expr("CAST(NULL AS variant)"))
-    path: str = "$"
 
-    def __getitem__(self, name: str) -> JsonValue:
-        if re.fullmatch(r"\w+", name):
-            return JsonValue(self.document, self.spelled, f"{self.path}.{name}")
-        return JsonValue(self.members[name], self.spelled_as(MEMBERS)[name])
+def _read(text: str, sql_type: str) -> str:
+    return f"from_json({text}, '{sql_type}', {_STANDARD_JSON})"
+
 
-    def cast(self, sql_type: str) -> Column:
-        """The value under Spark's own, lenient casting rules; null where these fail."""
-        return F.try_variant_get(self.document, self.path, sql_type)
+@dataclass(frozen=True)
+class JsonValue:
+    """A value, or a member's name, in a parsed JSON document.
 
-    def spelled_as(self, sql_type: str) -> Column:
-        """Like :meth:`cast`, but taken from :attr:`spelled`."""
-        return F.try_variant_get(self.spelled, self.path, sql_type)
+    Attributes:
+        marked: The value as text with its marks; null if it is absent or a JSON null.
+        spelled: The same value from a copy of the document that has its numbers in quotes. The
+            copy is only made in rows where a number like ``12.50`` is read as text. Without it,
+            such a number is given as Spark prints it.
+        depth: How many lambdas enclose the value; this keeps their variables apart.
+    """
 
-    @property
-    def _sql_type(self) -> Column:
-        return F.schema_of_variant(self.cast("variant"))
+    marked: str
+    spelled: str | None = None
+    depth: int = 0
 
-    @property
-    def kind(self) -> Column:
-        """'string', 'number', 'boolean', 'object', 'array' or 'null'; null if nothing is here."""
-        return F.try_element_at(F.expr(_KINDS), F.substring(self._sql_type, 1, 3))
+    def _starts_with(self, sign: str) -> str:
+        return f"startswith({self.marked}, '{sign}')"
 
     @property
-    def is_object(self) -> Column:
-        """Never null, and cheaper than :attr:`kind`, which looks at all members."""
-        return self.cast("struct<_:int>").isNotNull()
+    def is_string(self) -> str:
+        return self._starts_with(" ")
 
     @property
-    def is_inexact(self) -> Column:
-        """Whether this may have been written otherwise: a DECIMAL, a DOUBLE or a signed zero."""
-        return self._sql_type.startswith("D") | (self.cast("string") == "0")
+    def is_object(self) -> str:
+        return self._starts_with("{")
 
     @property
-    def members(self) -> Column:
-        """A map from names to variants, or null if the value is no object."""
-        return self.cast(MEMBERS)
+    def kind(self) -> str:
+        """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
+        return f"""CASE WHEN {self.marked} IS NULL THEN 'null' WHEN {self.is_string} THEN 'string'
+                        WHEN {self.is_object} THEN 'object' WHEN {self._starts_with("[")} THEN 'array'
+                        WHEN {self.marked} IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
 
     @property
-    def elements(self) -> Column:
-        """An array of variants, or null if the value is no array."""
-        return self.cast(ELEMENTS)
+    def as_object(self) -> JsonObject:
+        members = _read(f"if({self.is_object}, {self.marked}, NULL)", _MEMBERS)
+        return JsonObject(members, self.spelled and _read(self.spelled, _MEMBERS), self.depth)
 
-    def _as_written(self, printed: Column) -> Column:
-        differs = self.spelled.isNotNull() & self.is_inexact & (self._sql_type != "STRING")
-        return F.when(differs, self.spelled_as("string")).otherwise(printed)
+    @property
+    def elements(self) -> str:
+        """An array of marked values; null if the value is no array."""
+        return _read(f"if({self._starts_with('[')}, {self.marked}, NULL)", _ELEMENTS)
 
     @property
-    def text(self) -> Column:
+    def text(self) -> str:
         """A string decoded, a number or boolean as written, an object or array as JSON."""
-        return self._as_written(self.cast("string"))
+        value = other = self.marked
+        if self.spelled:
+            # Spark prints every fraction with a point or as infinite, and -0 without its sign.
+            inexact = f"{value} = '0' OR contains({value}, '.') OR contains({value}, 'Infinity')"
+            written = f"regexp_replace({self.spelled}, {literal(_QUOTED_NUMBER)}, '$1')"
+            other = f"if({inexact}, {written}, {value})"
+        return _unmarked(f"if({self.is_string}, substr({value}, 2), {other})")
 
     @property
-    def json(self) -> Column:
+    def json(self) -> str:
         """The value as JSON text; null for a JSON null."""
-        value = self.cast("variant")
-        return self._as_written(F.when(~F.is_variant_null(value), F.to_json(value)))
+        quoted = f"btrim(to_json(array({JsonValue(self.marked).text})), '[]')"
+        return f"if({self.is_string}, {quoted}, {self.text})"
 
-    def map_elements(self, convert: Callable[[JsonValue], Column]) -> Column:
+    def map_elements(self, convert: Callable[[JsonValue], str]) -> str:
         """The array of the converted :attr:`elements`."""
-        spelled = F.coalesce(self.spelled_as(ELEMENTS), F.array().cast(ELEMENTS))
-        return F.zip_with(self.elements, spelled, lambda v, s: convert(JsonValue(v, s)))
-
-    def map_members(
-        self, convert: Callable[[JsonValue], Column], only: Column | None = None
-    ) -> Column:
-        """The map of the converted :attr:`members`. Those not in ``only`` count as absent."""
-        members = self.members if only is None else only
-        spelled = F.coalesce(self.spelled_as(MEMBERS), F.create_map().cast(MEMBERS))
-        return F.map_zip_with(members, spelled, lambda _, v, s: convert(JsonValue(v, s)))
-
-    def as_type(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> Column:
+        item, index = f"_item{self.depth}", f"_index{self.depth}"
+        spelled = self.spelled and f"get({_read(self.spelled, _ELEMENTS)}, {index})"
+        converted = convert(JsonValue(item, spelled, self.depth + 1))
+        return f"transform({self.elements}, ({item}, {index}) -> {converted})"
+
+    def as_type(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> str:
         """The value as ``data_type``, or null if it is of another kind. Text takes any kind."""
+
+        def cast_if(fits: str, text: str = self.marked) -> str:
+            return f"if({fits}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+
+        is_number = f"{self.kind} = 'number'"
         match data_type:
             case T.StringType():
                 return self.text
             case T.VariantType():
-                return self.cast("variant")
+                return f"try_parse_json({self.json})"
             case T.IntegralType():
-                return F.when(self._sql_type == "BIGINT", self.cast(data_type.simpleString()))
+                return cast_if(f"{is_number} AND NOT contains({self.marked}, '.')")
+            case T.DecimalType():
+                return cast_if(is_number, self.text)
             case T.FractionalType():
-                return F.when(self.kind == "number", self.cast(data_type.simpleString()))
+                # A number beyond the range of doubles is printed as "Infinity", with the quotes.
+                return cast_if(is_number, f"""replace({self.marked}, '"', '')""")
             case T.BooleanType():
-                return F.when(self._sql_type == "BOOLEAN", self.cast("boolean"))
-            case T.StructType(fields=fields):
-                values = [self[f.name].as_type(f.dataType, formats).alias(f.name) for f in fields]
-                return F.when(self.is_object, F.struct(*values))
+                return cast_if(f"{self.marked} IN ('true', 'false')")
+            case T.StructType():
+                return self.as_object.as_struct(data_type, formats)
             case T.ArrayType(elementType=inner):
                 return self.map_elements(lambda value: value.as_type(inner, formats))
             case T.MapType(valueType=inner):
-                return self.map_members(lambda value: value.as_type(inner, formats))
-        text = F.when(self._sql_type == "STRING", self.cast("string"))
-        return to_type(text, data_type, formats)
+                return self.as_object.as_map(lambda value: value.as_type(inner, formats))
+        return to_type(f"if({self.is_string}, substr({self.marked}, 2), NULL)", data_type, formats)
 
-    def needs_spelling(self, data_type: T.DataType) -> Column:
-        """Whether :meth:`as_type` would turn an inexact number into text."""
+    def misfits(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> str:
+        """Whether :meth:`as_type` would lose the value or any part of it; never null."""
         match data_type:
             case T.StringType():
-                return self.is_inexact
-            case T.StructType(fields=fields):
-                return any_of(self[f.name].needs_spelling(f.dataType) for f in fields)
-            case T.ArrayType(elementType=inner):
-                return _any_value(self.elements, lambda value: value.needs_spelling(inner))
-            case T.MapType(valueType=inner):
-                values = F.map_values(self.members)
-                return _any_value(values, lambda value: value.needs_spelling(inner))
-        return F.lit(False)
-
-    def misfits(self, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> Column:
-        """Whether :meth:`as_type` would lose the value or any part of it."""
-
-        def all_fit(values: Column, inner: T.DataType) -> Column:
-            return ~_any_value(values, lambda value: value.misfits(inner, formats))
-
-        match data_type:
-            case T.StringType() | T.VariantType():
-                return F.lit(False)
+                return "false"
             case T.StructType():
-                fits = F.array_size(F.map_keys(self.surplus(data_type, formats))) == 0
+                fits = f"size({self.as_object.surplus(data_type, formats).members}) = 0"
             case T.ArrayType(elementType=inner):
-                fits = all_fit(self.elements, inner)
+                verdicts = self.map_elements(lambda value: value.misfits(inner, formats))
+                fits = f"NOT array_contains({verdicts}, true)"
             case T.MapType(valueType=inner):
-                fits = all_fit(F.map_values(self.members), inner)
+                verdicts = self.as_object.as_map(lambda value: value.misfits(inner, formats))
+                fits = f"NOT array_contains(map_values({verdicts}), true)"
             case _:
-                fits = self.as_type(data_type, formats).isNotNull()
-        return holds(self._sql_type != "VOID") & ~holds(fits)
+                fits = f"{self.as_type(data_type, formats)} IS NOT NULL"
+        return f"({self.marked} IS NOT NULL AND ({fits}) IS NOT TRUE)"
 
-    def surplus(self, schema: T.StructType, formats: TimeFormats = ISO_FORMATS) -> Column:
-        """The non-null :attr:`members` that ``schema`` does not name or that misfit their field."""
-        typed = [f for f in schema if not isinstance(f.dataType, T.StringType)]
 
-        def has_no_place(name: Column, value: Column) -> Column:
-            member = JsonValue(value)
-            misfit = any_of((name == f.name) & member.misfits(f.dataType, formats) for f in typed)
-            return (~name.isin(schema.names) | misfit) & ~F.is_variant_null(value)
+@dataclass(frozen=True)
+class JsonObject:
+    """A JSON object; index it by a member's exact name.
 
-        return F.map_filter(self.members, has_no_place)
+    ``members`` maps marked names to marked values, and is null where there is no object. The other
+    attributes are those of :class:`JsonValue`.
+    """
 
-    def object_of(self, members: Column) -> Column:
-        """Write some of this object's :attr:`members` as a JSON object; null if there are none."""
+    members: str
+    spelled: str | None = None
+    depth: int = 0
 
-        def written(member: Column) -> Column:
-            return F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), member["value"])
+    def __getitem__(self, name: str) -> JsonValue:
+        key = _marked_name(name)
+        spelled = self.spelled and f"{self.spelled}[{key}]"
+        return JsonValue(f"{self.members}[{key}]", spelled, self.depth)
 
-        texts = self.map_members(lambda value: value.json, only=members)
-        body = F.array_join(F.transform(F.map_entries(texts), written), ",")
-        return F.when(F.size(members) > 0, F.concat(F.lit("{"), body, F.lit("}")))
+    def _member(self) -> tuple[JsonValue, JsonValue]:
+        """The name and the value that a lambda over the members is given."""
+        name = f"_name{self.depth}"
+        spelled = self.spelled and f"{self.spelled}[{name}]"
+        return JsonValue(name), JsonValue(f"_value{self.depth}", spelled, self.depth + 1)
 
+    @property
+    def is_absent(self) -> str:
+        return f"({self.members} IS NULL)"
+
+    def as_map(self, convert: Callable[[JsonValue], str]) -> str:
+        """The map from plain names to converted values."""
+        name, value = self._member()
+        # Unlike transform_values, map_zip_with keeps only the first of two equal names.
+        conversion = f"({name.marked}, {value.marked}, _) -> {convert(value)}"
+        converted = f"map_zip_with({self.members}, CAST(map() AS {_MEMBERS}), {conversion})"
+        return f"transform_keys({converted}, ({name.marked}, _) -> {name.text})"
+
+    def as_struct(self, schema: T.StructType, formats: TimeFormats = ISO_FORMATS) -> str:
+        fields = [f"{literal(f.name)}, {self[f.name].as_type(f.dataType, formats)}" for f in schema]
+        return f"if({self.is_absent}, NULL, named_struct({', '.join(fields)}))"
+
+    def surplus(self, schema: T.StructType, formats: TimeFormats = ISO_FORMATS) -> JsonObject:
+        """The non-null members that ``schema`` does not name or that misfit their field."""
+        name, value = self._member()
+        declared = " ".join(
+            f"WHEN {name.marked} = {_marked_name(f.name)} THEN {value.misfits(f.dataType, formats)}"
+            for f in schema
+        )
+        has_no_place = f"CASE WHEN {value.marked} IS NULL THEN false {declared} ELSE true END"
+        members = f"map_filter({self.members}, ({name.marked}, {value.marked}) -> {has_no_place})"
+        return replace(self, members=members)
 
-def has_inexact_value(members: Column) -> Column:
-    """Whether a map of variants holds a number that may have been written otherwise."""
-    return _any_value(F.map_values(members), lambda value: value.is_inexact)
+    @property
+    def json(self) -> str:
+        """The object as JSON text; null if it has no members."""
+        name, value = self._member()
+        member = f"{name.json} || ':' || coalesce({value.json}, 'null')"
+        written = f"transform_values({self.members}, ({name.marked}, {value.marked}) -> {member})"
+        body = f"array_join(map_values({written}), ',')"
+        return f"if(size({self.members}) > 0, '{{' || {body} || '}}', NULL)"
 
 
-def parse(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
-    """Parse a column once; returns the rows to select from and the value to select with.
+def parse_object_list(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the members of each JSON object in a comma-separated ``text``.
 
-    The value is absent unless the whole text is one valid JSON value.
-    """
-    text = F.col(text_column)
-    # Spark's parser stops after the first value. Followed by a seal inside an array, the text has
-    # been read to its end exactly if the seal comes out as the second element.
-    seal = F.octet_length(text) + 0x5EA1_0000_0000
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = computed_once(rows, "_json", F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
-    checked = parsed.withColumn("_json", F.when(is_whole, F.col("_json")))
-    return checked, JsonValue(F.col("_json"), path="$[0]")
-
-
-def with_spelling(
-    parsed: DataFrame, text_column: str, where: Column | None = None
-) -> tuple[DataFrame, JsonValue]:
-    """Continue :func:`parse` so that numbers read as text come out as they were written.
-
-    This costs a second parse in the rows ``where`` it is asked for; by default, in all that have
-    an inexact number.
+    It is null unless the whole text is valid and has nothing but objects and nulls.
     """
-    listed = F.concat(F.lit("["), F.col(text_column), F.lit("]"))
-    wanted = listed.rlike(_INEXACT_NUMBER) if where is None else where
-    spelled = F.try_parse_json(F.regexp_replace(listed, _NEXT_NUMBER, '$1"$2"'))
-    rows = computed_once(parsed, "_spelled", F.when(wanted, spelled))
-    return rows, JsonValue(F.col("_json"), F.col("_spelled"), "$[0]")
+    # Spark's parser stops after the first value. The text has been read to its end exactly if the
+    # list closes with this last object, whose unmarked name no text can bring.
+    listed = _read(f"""'[' || {_marked(text)} || ',{{"end":""}}]'""", f"array<{_MEMBERS}>")
+    objects = "if(try_element_at(_listed, -1)['end'] = '', slice(_listed, 1, size(_listed) - 1), NULL)"
+    parsed = rows.withColumn("_listed", F.expr(listed))
+    return computed_once(parsed, name, F.expr(objects)).drop("_listed")
+
+
+def parse_objects(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonObject]:
+    """Parse a column of JSON objects once; returns the rows to select from and the object."""
+    text = quote(text_column)
+    parsed = parse_object_list(rows, text, "_members")
+    single = parsed.withColumn("_members", F.expr("if(size(_members) = 1, _members[0], NULL)"))
+    quoted = f"""regexp_replace({_marked(text)}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
+    return single, JsonObject("_members", _read(quoted, _MEMBERS))

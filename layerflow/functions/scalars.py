@@ -1,30 +1,30 @@
-"""Strict conversions from text to typed values.
+"""Strict conversions from text to typed values, as SQL expressions.
 
 A plain cast trims spaces, reads "y" as true and guesses at dates. These conversions give null
 unless the text is written exactly as its type demands, so a misfit can be told from a value.
-They never raise, and do not depend on the session's ANSI mode.
+They do not depend on the session's ANSI mode.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
+from layerflow.functions.columns import literal
+
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_BOOLEAN = r"(?i:true|false)"
 
 # The fixed-width parts of a datetime pattern, from year to second: the digits that each accepts,
 # and the value it has when the pattern leaves it out.
 _TIME_PARTS = {
-    "yyyy": ("(?!0000)[0-9]{4}", 1970),
-    "MM": ("[01][0-9]", 1),
-    "dd": ("[0-3][0-9]", 1),
-    "HH": ("[0-2][0-9]", 0),
-    "mm": ("[0-5][0-9]", 0),
-    "ss": ("[0-5][0-9]", 0),
+    "yyyy": ("(?!0000)[0-9]{4}", "1970"),
+    "MM": ("[01][0-9]", "1"),
+    "dd": ("[0-3][0-9]", "1"),
+    "HH": ("[0-2][0-9]", "0"),
+    "mm": ("[0-5][0-9]", "0"),
+    "ss": ("[0-5][0-9]", "0"),
 }
 
 
@@ -39,7 +39,12 @@ class TimeFormats:
 ISO_FORMATS = TimeFormats()
 
 
-def exact_time(text: Column, pattern: str) -> Column:
+def _if_shaped(text: str, shape: str, value: str) -> str:
+    whole = literal(rf"\A{shape}\z")
+    return f"if({text} RLIKE {whole}, {value}, NULL)"
+
+
+def exact_time(text: str, pattern: str) -> str:
     """The zone-less timestamp that is written exactly as ``pattern`` says, else null.
 
     Patterns made of fixed-width digits, the usual case, never pass through the session's time
@@ -47,30 +52,29 @@ def exact_time(text: Column, pattern: str) -> Column:
     """
     tokens = [match.group() for match in re.finditer(r"([A-Za-z])\1*|.", pattern)]
     if any(token not in _TIME_PARTS and re.match(r"[A-Za-z'\[]", token) for token in tokens):
-        return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+        return f"CAST(try_to_timestamp({text}, {literal(pattern)}) AS timestamp_ntz)"
     shape = "".join(_TIME_PARTS[t][0] if t in _TIME_PARTS else re.escape(t) for t in tokens)
     parts = [
-        F.substring(text, pattern.index(part) + 1, len(part)).try_cast("int")
-        if part in tokens
-        else F.lit(default)
-        for part, (_, default) in _TIME_PARTS.items()
+        f"int(substr({text}, {pattern.index(part) + 1}, {len(part)}))" if part in tokens else absent
+        for part, (_, absent) in _TIME_PARTS.items()
     ]
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_make_timestamp_ntz(*parts))
+    return _if_shaped(text, shape, f"try_make_timestamp_ntz({', '.join(parts)})")
 
 
-def to_type(text: Column, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> Column:
+def to_type(text: str, data_type: T.DataType, formats: TimeFormats = ISO_FORMATS) -> str:
     """The value that a text stands for, or null if it does not fit ``data_type``."""
+    cast = f"try_cast({text} AS {data_type.simpleString()})"
     match data_type:
         case T.StringType():
             return text
         case T.IntegralType():
-            return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+            return _if_shaped(text, _INTEGER, cast)
         case T.FractionalType():
-            return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+            return _if_shaped(text, _DECIMAL, cast)
         case T.BooleanType():
-            return F.when(text.rlike(_BOOLEAN), text.try_cast(data_type))
+            return _if_shaped(text, _BOOLEAN, cast)
         case T.DateType():
-            return exact_time(text, formats.date).cast(data_type)
+            return f"date({exact_time(text, formats.date)})"
         case T.TimestampType() | T.TimestampNTZType() if formats.timestamp:
-            return exact_time(text, formats.timestamp).cast(data_type)
-    return text.try_cast(data_type)
+            return f"CAST({exact_time(text, formats.timestamp)} AS {data_type.simpleString()})"
+    return cast

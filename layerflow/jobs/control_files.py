@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.jobs.workspace import Workspace, source_table
 from layerflow.operators import lineage
+from layerflow.operators.skew import spread
 from layerflow.plans import control, spec_tables, validation
 from layerflow.plans.control import ENTRY_KEY
 from layerflow.sinks import tables
@@ -24,13 +25,17 @@ _SPEC_TAIL = [
 ]
 
 
+def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(source_table(spark, sf_dir, "control_files"))
+
+
 def _entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return control.entries_of(source_table(spark, sf_dir, "control_files"))
+    return control.entries_of(_files(spark, sf_dir))
 
 
 def _saved_specs(spark: SparkSession, sf_dir: str, layer: str, env: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
-    entries = validation.accepted_entries(work.rows("control_files"))
+    entries = validation.accepted_entries(_files(spark, sf_dir))
     table = work.table("control", f"{layer}_specs")
     tables.overwrite(spec_tables.layer_specs(entries, layer, env, keep=ENTRY_KEY), table)
     return work.read(table)
@@ -63,7 +68,7 @@ def load_intg_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def control_file_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accept or refuse each control file of plain file flows, with the first reason."""
-    files = control.parse_files(source_table(spark, sf_dir, "control_files"))
+    files = control.parse_files(_files(spark, sf_dir))
     return validation.judge_files(files).select("file_id", "entry_count", "verdict")
 
 

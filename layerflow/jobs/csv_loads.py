@@ -16,6 +16,7 @@ from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.quality import Action, Rule
+from layerflow.operators.skew import spread
 from layerflow.plans import loading
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
@@ -103,7 +104,7 @@ def csv_multiline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each partner's column types from all its values, and save them as schemas."""
     work = Workspace(spark, sf_dir)
-    files = HeadedFiles(work.rows("partner_csv"), Dialect(quote=""))
+    files = HeadedFiles(spread(work.rows("partner_csv")), Dialect(quote=""))
     found = materialize(files.typed_columns(by=["folder"]), "columns")
     csv_records.save_schemas(found, "folder", work.path("schemas"))
     return found.select("folder", "column_name", "inferred_type", "value_count")

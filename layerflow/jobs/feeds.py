@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from layerflow.operators.changes import ChangeSettings
 
@@ -29,6 +29,7 @@ def text_schema(names: list[str]) -> StructType:
 
 
 CONTACT_SCHEMA = text_schema(CONTACT_FIELDS)
+SALES_SCHEMA = text_schema(CONTACT_FIELDS).add("amount", DoubleType()).add("points", LongType())
 CUSTOMER_SCHEMA = StructType([StructField("cus_id", LongType()), *text_schema(CUSTOMER_VALUES)])
 CUSTOMER_MESSAGE_SCHEMA = StructType([*CUSTOMER_SCHEMA, *text_schema(["operation"])])
 

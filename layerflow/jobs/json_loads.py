@@ -13,14 +13,16 @@ from layerflow.jobs.feeds import (
     CONTACT_TIME_FORMAT,
     CONTACT_VALUES,
     RESCUED_DATA,
+    SALES_SCHEMA,
 )
 from layerflow.jobs.workspace import Workspace, source_table
 from layerflow.operators.quality import Action, Rule
+from layerflow.operators.skew import spread
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
 from layerflow.sinks import tables
-from layerflow.sources import archive, json_records
+from layerflow.sources import archive, json_fields, json_records
 from layerflow.sources.json_records import CORRUPT_RECORD
 from layerflow.sources.source import Source
 from layerflow.storage import materialize
@@ -66,19 +68,20 @@ def json_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer the fields of a JSON source from all its lines, and save them as a schema."""
     work = Workspace(spark, sf_dir)
-    fields = materialize(json_records.infer_fields(work.rows("sales_json")), "fields")
-    schemas.save_schema(spark, work.path("schemas", "sales.json"), json_records.schema_of(fields))
-    return fields.select("field_name", "inferred_type", "value_count")
+    lines = spread(work.rows("sales_json"))
+    fields = materialize(json_fields.infer_fields(lines), "fields")
+    schema = json_fields.infer_schema(lines, top_level=fields)
+    schemas.save_schema(spark, work.path("schemas", "sales.json"), schema)
+    return fields
 
 
 def json_rescued_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load JSON lines so that nothing is lost, and list the values that had to be rescued."""
     work = Workspace(spark, sf_dir)
-    schema = schemas.grown(CONTACT_SCHEMA, schemas.parse_schema("amount double, points bigint"))
     options = {"rescuedDataColumn": RESCUED_DATA, "originColumns": "line_id"}
-    source = work.source("sales_json", "json_lines", options=options, schema=schema)
+    source = work.source("sales_json", "json_lines", options=options, schema=SALES_SCHEMA)
     raw = work.load(FlowSpec(source, work.table("raw", "sales")))
-    return json_records.rescued_values(raw, RESCUED_DATA, schema.names, keep=["line_id"])
+    return json_records.rescued_values(raw, RESCUED_DATA, SALES_SCHEMA.names, keep=["line_id"])
 
 
 def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,11 +89,11 @@ def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     options = {"rescuedDataColumn": RESCUED_DATA, "originColumns": "file_name, line_id"}
     raw = FlowSpec(
-        work.source("sales_json", "json_lines", options=options, schema=CONTACT_SCHEMA),
+        work.source("sales_json", "json_lines", options=options, schema=SALES_SCHEMA),
         work.table("raw", "sales"),
         rules=(Rule("readable", Action.DROP, _IS_READABLE),),
     )
-    corrupt = json_records.corrupt_lines(work.rows("sales_json"))
+    corrupt = json_records.corrupt_lines(spread(work.rows("sales_json")))
     quarantine = work.table("quarantine", "corrupt_sales")
     side_by_side(
         spark, [partial(run_flow, spark, raw), partial(tables.overwrite, corrupt, quarantine)]
@@ -100,7 +103,8 @@ def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When fields appeared, vanished or changed their kind, before a schema loses them."""
-    return json_records.field_drift(source_table(spark, sf_dir, "sales_json"), CONTACT_FIELDS)
+    lines = spread(source_table(spark, sf_dir, "sales_json"))
+    return json_fields.field_drift(lines, CONTACT_FIELDS)
 
 
 def sales_json_to_current(spark: SparkSession, sf_dir: str) -> DataFrame:

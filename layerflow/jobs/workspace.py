@@ -12,6 +12,7 @@ from layerflow import storage
 from layerflow.plans.control import LAYERS
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
+from layerflow.session import tune
 from layerflow.sinks import catalog
 from layerflow.sinks.layout import Table
 from layerflow.sources.source import Source
@@ -43,6 +44,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, sf_dir: str):
+        tune(spark)
         self.spark = spark
         self.root = storage.scratch_folder(spark, "job")
         self._sf_dir = storage.qualify(spark, sf_dir)

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.columns import column, columns, ordering
+from layerflow.functions.columns import column, columns, holds, ordering
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.keys import last_per_key
 from layerflow.operators.skew import with_next
@@ -53,48 +53,41 @@ class Latest(Mode):
 class Partial(Mode):
     """Null means unchanged: each column keeps its last value since the key's last delete.
 
-    The state notes at which position each column was last set and the key last deleted.
+    In the state, each column is a pair of the position ``at`` which it was last set and its
+    ``value``, and ``_deleted_at`` is the position of the key's last delete.
     """
 
-    _SET_AT = "_set_at_"
-
     def _values(self, rows: DataFrame) -> list[str]:
-        own = {*self.settings.identity, "_deleted_at"}
-        return [n for n in rows.columns if n not in own and not n.startswith(self._SET_AT)]
+        return [name for name in rows.columns if name not in (*self.state_key, "_deleted_at")]
 
     def as_state(self, changes: DataFrame) -> DataFrame:
         position, is_delete = self.settings.position, self.settings.is_delete
-        set_at = {
-            self._SET_AT + name: F.when(~is_delete & column(name).isNotNull(), position)
-            for name in self._values(changes)
-        }
-        return changes.withColumns(set_at | {"_deleted_at": F.when(is_delete, position)})
 
-    def combine(self, states: DataFrame) -> DataFrame:
-        values = self._values(states)
+        def setting(value: Column) -> Column:
+            pair = F.struct(position.alias("at"), value.alias("value"))
+            return F.when(~is_delete & value.isNotNull(), pair)
 
-        def winner(name: str) -> Column:
-            if name in values:
-                return F.max_by(column(name), column(self._SET_AT + name))
-            if name in self.settings.sequence_by:
-                return F.max_by(column(name), self.settings.position)
-            return F.max(column(name))
+        pairs = {name: setting(column(name)) for name in self._values(changes)}
+        return changes.withColumns(pairs | {"_deleted_at": F.when(is_delete, position)})
 
-        winners = [winner(n).alias(n) for n in states.columns if n not in self.state_key]
-        combined = states.groupBy(*columns(self.state_key)).agg(*winners)
+    def combine(self, states: DataFrame) -> DataFrame:
+        def last(name: str, sql_type: str) -> Column:
+            pair = column(name)
+            # max is the faster of the two, but maps and variants have no order.
+            is_ordered = "map<" not in sql_type and "variant" not in sql_type
+            return (F.max(pair) if is_ordered else F.max_by(pair, pair["at"])).alias(name)
+
+        lasts = [last(name, kind) for name, kind in states.dtypes if name not in self.state_key]
+        combined = states.groupBy(*columns(self.state_key)).agg(*lasts)
         return combined.select(*columns(states.columns))
 
     def table_rows(self, state: DataFrame) -> DataFrame:
-        def after_delete(position: Column) -> Column:
-            return F.col("_deleted_at").isNull() | (position > F.col("_deleted_at"))
+        def surviving(pair: Column) -> Column:
+            return F.when(~holds(pair["at"] <= F.col("_deleted_at")), pair["value"])
 
-        values = self._values(state)
-        surviving = {n: F.when(after_delete(column(self._SET_AT + n)), column(n)) for n in values}
-        return (
-            state.where(after_delete(self.settings.position))
-            .withColumns(surviving)
-            .drop("_deleted_at", *(self._SET_AT + name for name in values))
-        )
+        rows = state.withColumns({name: surviving(column(name)) for name in self._values(state)})
+        # Every change sets the sequence columns, so they survive exactly if the key is alive.
+        return rows.where(column(self.settings.sequence_by[0]).isNotNull())
 
 
 class History(Mode):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import column, computed_once, holds, ordering, quote
+from layerflow.functions.columns import computed_once, holds, ordering, quote
 from layerflow.functions.scalars import exact_time
 from layerflow.operators import quality
 from layerflow.operators.quality import Action, Rule
@@ -35,6 +35,9 @@ class ChangeSettings:
             ``{name: {"from": column, "format": pattern}}``. No format is ever guessed.
         mode: ``latest`` keeps the last change of each key, ``partial`` takes null to mean
             unchanged, and ``history`` keeps every version with its period.
+        shards: Into how many parts, by key, a table that deliveries are merged into is cut. A
+            merge rewrites only the shards that it touches, so give a large table that gets small
+            deliveries about one per gigabyte.
     """
 
     keys: Sequence[str] = ()
@@ -43,6 +46,7 @@ class ChangeSettings:
     accept_when: str | None = None
     parse_times: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     mode: str = "latest"
+    shards: int = 1
 
     def __post_init__(self):
         for name in ("keys", "sequence_by"):
@@ -52,6 +56,8 @@ class ChangeSettings:
             raise ConfigError(f"{sorted(shared)} cannot be both key and sequence")
         if self.mode not in MODES:
             raise ConfigError(f"apply-changes mode must be one of {MODES}, not {self.mode!r}")
+        if not isinstance(self.shards, int) or self.shards < 1:
+            raise ConfigError(f"shards must be a positive whole number, not {self.shards!r}")
         if any(set(parse) != {"from", "format"} for parse in self.parse_times.values()):
             raise ConfigError('each of parse_times needs exactly "from" and "format"')
 
@@ -88,7 +94,7 @@ def with_times(feed: DataFrame, settings: ChangeSettings) -> DataFrame:
     if missing := needed - {*feed.columns}:
         raise ConfigError(f"the feed lacks the columns {sorted(missing)}")
     for name, parse in made.items():
-        feed = computed_once(feed, name, exact_time(column(parse["from"]), parse["format"]))
+        feed = computed_once(feed, name, F.expr(exact_time(quote(parse["from"]), parse["format"])))
     return feed
 
 

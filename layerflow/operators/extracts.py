@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.columns import column, columns, holds
 from layerflow.operators.keys import last_per_key
+from layerflow.operators.skew import join_lookup
+from layerflow.storage import materialize
 
 
 def changes_between_exports(
@@ -23,7 +25,7 @@ def changes_between_exports(
     """
     date = column(export_date)
     in_turn = Window.orderBy(date)
-    # One row per export date, so the calendar is small enough to order and to broadcast.
+    # One row per export date, so the calendar is small enough to order in one task.
     calendar = (
         exports.select(date)
         .distinct()
@@ -33,16 +35,14 @@ def changes_between_exports(
     # Repeats are gone before this window, so it holds at most one row per export.
     sightings = Window.partitionBy(*columns(keys)).orderBy(date)
     content = F.struct(*columns(values))
-    compared = (
-        last_per_key(wanted, [export_date, *keys], order_by)
-        .join(F.broadcast(calendar), export_date)
-        .withColumns(
-            {
-                "_stayed": holds(F.lag(date).over(sightings) == F.col("_before")),
-                "_altered": ~F.lag(content).over(sightings).eqNullSafe(content),
-                "_leaves": ~F.lead(date).over(sightings).eqNullSafe(F.col("_after")),
-            }
-        )
+    representatives = last_per_key(wanted, [export_date, *keys], order_by)
+    dated = join_lookup(representatives, materialize(calendar, "dates"), [export_date], keys)
+    compared = dated.withColumns(
+        {
+            "_stayed": holds(F.lag(date).over(sightings) == F.col("_before")),
+            "_altered": ~F.lag(content).over(sightings).eqNullSafe(content),
+            "_leaves": ~F.lead(date).over(sightings).eqNullSafe(F.col("_after")),
+        }
     )
 
     def event(on: Column, operation: Column) -> Column:

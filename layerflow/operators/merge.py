@@ -1,103 +1,142 @@
 """Merging deliveries of changes into a stored table, on plain Parquet.
 
-Parquet has no ``MERGE`` and a folder cannot be overwritten while it is read. So the state, deleted
-keys included, lives beside the target in two folders that take turns: a merge reads one, writes
-the other, commits by a journal record and then publishes the target from it. Stopping at any point
-leaves a sound state, and repeating the merge completes it.
+Parquet has no ``MERGE``, and a folder that is being overwritten is gone if the job stops. So the
+state, deleted keys included, lives beside the target, where each of its shards has two partitions
+that take turns. A merge reads one, writes the other, commits by a journal record and then
+publishes the target. Stopping at any point leaves a sound state; repeating the merge completes it.
 
-The state is bucketed by key. A merge shuffles only the new delivery, to meet the buckets.
+The state is bucketed by key, so only the delivery is shuffled, and only the shards that the
+delivery touches are read and rewritten.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from layerflow import schemas
 from layerflow.errors import ConfigError, DataError
+from layerflow.functions.columns import columns
 from layerflow.operators.apply_changes import mode_of
 from layerflow.operators.changes import ChangeSettings
 from layerflow.session import shuffle_partitions
 from layerflow.sinks import catalog, tables
-from layerflow.sinks.layout import Table, Upkeep
+from layerflow.sinks.layout import SHARD, Layout, Table, Upkeep
 from layerflow.storage import Journal
 
+# The partition column of the state. Shard s takes turns in parts 2s and 2s + 1.
+_PART = "_part"
+
 
 def _commits(spark: SparkSession, target: Table) -> Journal:
     return Journal(spark, f"{target.state_path}/commits")
 
 
-def _publications(spark: SparkSession, target: Table) -> Journal:
-    return Journal(spark, f"{target.state_path}/published")
-
-
-def _state_table(target: Table, slot: int) -> Table:
-    return Table(target.database, f"{target.name}__state_{slot}", f"{target.state_path}/{slot}")
+def _state_table(target: Table) -> Table:
+    options = {"partitionOverwriteMode": "dynamic"}
+    return Table(target.database, f"{target.name}__state", f"{target.state_path}/rows", (), options)
 
 
 def _shape(settings: ChangeSettings) -> dict:
     """The settings that a stored state depends on."""
-    return {"keys": [*settings.keys], "sequence_by": [*settings.sequence_by], "mode": settings.mode}
+    identity = {"keys": [*settings.keys], "sequence_by": [*settings.sequence_by]}
+    return identity | {"mode": settings.mode, "shards": settings.shards}
 
 
-def stored_state(spark: SparkSession, target: Table) -> DataFrame:
-    """The committed state of a merged table, which also has the keys that were deleted."""
-    commit = _commits(spark, target).latest()
-    if commit is None:
-        raise ConfigError(f"nothing has been merged into {target.identifier}")
-    reader = spark.read.schema(StructType.fromJson(commit["schema"]))
-    return reader.parquet(_state_table(target, commit["slot"]).path)
+def _shard(settings: ChangeSettings) -> Column:
+    """A key's shard. This is how Spark assigns buckets too, so a shard is written by one task."""
+    return F.pmod(F.hash(*columns(settings.keys)), F.lit(settings.shards))
 
 
-def merged_deliveries(spark: SparkSession, target: Table) -> list[str]:
-    """The deliveries that were named to :func:`merge` and have reached the target."""
-    record = _publications(spark, target).latest()
-    return record["deliveries"] if record else []
+def _touched_shards(changes: DataFrame, settings: ChangeSettings) -> set[int]:
+    if settings.shards == 1:
+        return {0}
+    return {shard for (shard,) in changes.select(_shard(settings)).distinct().collect()}
 
 
-def next_state(changes: DataFrame, target: Table, settings: ChangeSettings) -> DataFrame:
-    """The stored state combined with new changes, which may bring new columns."""
-    spark, mode = changes.sparkSession, mode_of(settings)
-    incoming = mode.combine(mode.as_state(changes))
+def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -> dict:
+    """The commit to go on from, after checking that the settings and the new rows fit it."""
+    spark = incoming.sparkSession
     commit = _commits(spark, target).latest()
+    tables.continued_layout(spark, target, Upkeep.MERGED, adopt=commit is not None)
     if commit is None:
-        return incoming
+        return {"shape": _shape(settings), "schema": {"fields": []}, "buckets": None, "parts": []}
     if commit["shape"] != _shape(settings):
         raise ConfigError(f"{target.identifier} has been merged with {commit['shape']} so far")
-    schema = StructType.fromJson(commit["schema"])
-    if changed := schemas.changed_types(schema, incoming.schema):
+    if changed := schemas.changed_types(StructType.fromJson(commit["schema"]), incoming.schema):
         raise DataError(f"columns {changed} of {target.identifier} would change their type")
-    stored = _state_table(target, commit["slot"])
-    catalog.reset_bucketed(spark, stored, schema, mode.state_key, commit["buckets"])
-    return mode.combine(catalog.read(spark, stored).unionByName(incoming, allowMissingColumns=True))
+    return commit
+
+
+def _advance(
+    changes: DataFrame, target: Table, settings: ChangeSettings, shards: set[int]
+) -> DataFrame:
+    """Combine the changes with the stored state of their ``shards``; commit and return it."""
+    spark, mode, table = changes.sparkSession, mode_of(settings), _state_table(target)
+    incoming = mode.combine(mode.as_state(changes))
+    last = _last_commit(incoming, target, settings)
+    schema = schemas.grown(StructType.fromJson(last["schema"]), incoming.schema.toNullable())
+    layout = Layout(StructType([*schema, StructField(_PART, IntegerType())]), (_PART,))
+    buckets = settings.shards if settings.shards > 1 else shuffle_partitions(spark)
+    old = {part for part in last["parts"] if part // 2 in shards}
+    new = {2 * shard + (2 * shard in old) for shard in shards}
+
+    catalog.reset_bucketed(spark, table, layout, mode.state_key, buckets)
+    state = incoming.repartition(buckets, *columns(mode.state_key))
+    if old:
+        if last["buckets"] == buckets:
+            folders = [f"{table.path}/{_PART}={part}" for part in old]
+            catalog.add_partitions(spark, table, folders, depth=1)
+            stored = catalog.read(spark, table).drop(_PART)
+        else:
+            # The session has been resized. The state follows, at the price of one shuffle.
+            stored = stored_state(spark, target)
+        state = mode.combine(stored.unionByName(state, allowMissingColumns=True))
+    first_part = 2 * _shard(settings)
+    part = first_part + first_part.isin(old).cast("int")
+    state.select(*columns(schema.names), part).write.insertInto(table.identifier, overwrite=True)
+
+    parts = sorted({*last["parts"]} - old | new)
+    commit = last | {"schema": schema.jsonValue(), "buckets": buckets, "parts": parts}
+    _commits(spark, target).add(commit)
+    return catalog.read(spark, table).where(F.col(_PART).isin(new)).drop(_PART)
 
 
 def merge(
     changes: DataFrame, target: Table, settings: ChangeSettings, deliveries: Sequence[str] = ()
 ) -> None:
-    """Merge usable changes into the target's state and publish the target.
+    """Merge usable changes, which may bring new columns, into the target's state and publish it.
 
-    ``deliveries`` names what the changes were read from, for :func:`merged_deliveries`.
+    ``deliveries`` names what the changes were read from. If all of them have reached the target
+    before, there is nothing to do.
     """
-    spark, mode = changes.sparkSession, mode_of(settings)
-    last = _commits(spark, target).latest()
-    tables.continued_layout(spark, target, Upkeep.MERGED, adopt=last is not None)
-    state = next_state(changes, target, settings)
-
-    # With as many buckets as shuffle partitions, each task writes whole buckets, and the next
-    # delivery leaves its own shuffle already lined up with them.
-    slot, buckets = 1 - last["slot"] if last else 0, shuffle_partitions(spark)
-    written = _state_table(target, slot)
-    catalog.create_database(spark, target.database)
-    writer = state.write.format("parquet").mode("overwrite").option("path", written.path)
-    writer.bucketBy(buckets, *mode.state_key).saveAsTable(written.identifier)
-    schema = state.schema.toNullable().jsonValue()
-    commit = {"slot": slot, "buckets": buckets, "schema": schema, "shape": _shape(settings)}
-    _commits(spark, target).add(commit)
+    spark = changes.sparkSession
+    if settings.shards > 1 and target.partition_columns:
+        raise ConfigError(f"{target.identifier} cannot have both shards and partition columns")
+    if deliveries and all(tables.is_marked(spark, target.state_path, d) for d in deliveries):
+        return
+    shards = _touched_shards(changes, settings)
+    rows = mode_of(settings).table_rows(_advance(changes, target, settings, shards))
+    if settings.shards == 1:
+        tables.overwrite(rows, target, Upkeep.MERGED)
+    else:
+        tables.replace_shards(rows.withColumn(SHARD, _shard(settings)), target, shards)
+    catalog.deregister(spark, _state_table(target))
+    for delivery in deliveries:
+        tables.mark(spark, target.state_path, delivery)
+
 
-    tables.overwrite(mode.table_rows(catalog.read(spark, written)), target, Upkeep.MERGED)
-    if deliveries:
-        done = sorted({*merged_deliveries(spark, target), *deliveries})
-        _publications(spark, target).add({"deliveries": done})
-    for slot in (0, 1):
-        catalog.deregister(spark, _state_table(target, slot))
+def stored_state(spark: SparkSession, target: Table) -> DataFrame:
+    """The committed state of a merged table, which also has the keys that were deleted."""
+    commit = _commits(spark, target).latest()
+    if commit is None:
+        raise ConfigError(f"nothing has been merged into {target.identifier}")
+    schema = StructType.fromJson(commit["schema"]).add(_PART, IntegerType())
+    stored = spark.read.schema(schema).parquet(_state_table(target).path)
+    return stored.where(F.col(_PART).isin(commit["parts"])).drop(_PART)
+
+
+def merged_deliveries(spark: SparkSession, target: Table) -> list[str]:
+    """The deliveries that were named to :func:`merge` and have reached the target."""
+    return tables.deliveries(spark, target.state_path)

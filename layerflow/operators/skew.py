@@ -1,4 +1,4 @@
-"""Joins and orderings that stay balanced when one key holds a large share of all rows."""
+"""Scans, joins and orderings that stay balanced when one file or key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -9,12 +9,36 @@ from pyspark.sql import types as T
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import column, columns
 from layerflow.session import shuffle_partitions
+from layerflow.storage import stored_bytes
 
 BROADCAST_LIMIT = "spark.layerflow.broadcastLimitBytes"
 """Session setting: the largest lookup table that is sent to every executor."""
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# Compressed bytes: the least that is worth a task of its own, the least that Spark cuts a file
+# into, and a full Parquet row group.
+_SMALLEST_SHARE = 2**18
+_SMALLEST_SPLIT = 2**22
+_ROW_GROUP = 2**27
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out a freshly read Parquet table if its row groups would leave most cores idle.
+
+    A few megabytes of compressed text can be minutes of parsing for the one task that reads them.
+    A table with a row group for every core, and so any large table, is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    size = stored_bytes(scanned)
+    tasks = min(cores, size // _SMALLEST_SHARE)
+    if tasks <= 2 or size >= cores * _ROW_GROUP:
+        return scanned
+    readers = 1
+    if size > _SMALLEST_SPLIT:
+        readers = len(scanned.select(F.spark_partition_id()).distinct().collect())
+    return scanned.repartition(tasks) if 2 * readers < tasks else scanned
+
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -6,17 +6,12 @@ file of a deployment and the thousands that a whole organisation hands in. Each
 its own: it never acquires the fields or options of another.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from operator import getitem
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
-from layerflow.functions import json_values
-from layerflow.functions.columns import computed_once, small_frame
-from layerflow.functions.json_values import JsonValue
+from layerflow.functions.columns import small_frame
+from layerflow.functions.json_values import JsonObject, JsonValue, parse_object_list
 
 LAYERS = ("raw", "intg")
 ENTRY_KEY = ["file_id", "entry_no"]
@@ -29,31 +24,20 @@ def read_control_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file with its ``entries``, and the same with numbers as text in ``spelled``.
-
-    Both arrays are null unless the content is an array of objects or a single object.
-    """
-    parsed, _ = json_values.parse(files, "content")
-    parsed, content = json_values.with_spelling(parsed, "content")
-
-    def listed(cast: Callable[[str], Column]) -> Column:
-        return F.coalesce(cast(json_values.ELEMENTS), F.array(cast("variant")))
-
-    parsed = computed_once(parsed, "listed", listed(content.cast))
-    is_readable = F.forall("listed", lambda entry: JsonValue(entry).is_object)
-    parsed = computed_once(parsed, "entries", F.when(is_readable, F.col("listed")))
-    is_respelled = F.isnotnull("entries") & content.spelled.isNotNull()
-    spelled = F.when(is_respelled, listed(content.spelled_as)).otherwise(F.col("entries"))
-    parsed = computed_once(parsed, "spelled", spelled)
-    return parsed.select("file_id", "file_name", "entries", "spelled")
+    """One row per file with its ``entries``: null unless it is one object or an array of them."""
+    trimmed = files.selectExpr("file_id", "file_name", r"btrim(content, ' \t\r\n') AS content")
+    shaped = trimmed.withColumn("is_array", F.expr("content LIKE '[%]'"))
+    listed = "if(is_array, substr(content, 2, length(content) - 2), content)"
+    is_readable = "(is_array OR size(entries) = 1) AND forall(entries, entry -> entry IS NOT NULL)"
+    return parse_object_list(shaped, listed, "entries").selectExpr(
+        "file_id", "file_name", f"if({is_readable}, entries, NULL) AS entries"
+    )
 
 
 def explode_entries(parsed_files: DataFrame) -> DataFrame:
     """One row per entry, to be read with :func:`field`, :func:`text` and :func:`text_map`."""
-    numbered = F.posexplode(F.arrays_zip("entries", "spelled")).alias("index", "pair")
-    return parsed_files.select("file_id", numbered).selectExpr(
-        "file_id", "index + 1 AS entry_no", "pair.entries AS entry", "pair.spelled"
-    )
+    numbered = parsed_files.selectExpr("file_id", "posexplode(entries) AS (index, entry)")
+    return numbered.selectExpr("file_id", "index + 1 AS entry_no", "entry")
 
 
 def entries_of(files: DataFrame) -> DataFrame:
@@ -61,24 +45,24 @@ def entries_of(files: DataFrame) -> DataFrame:
     return explode_entries(parse_files(files))
 
 
-def field(*path: str) -> JsonValue:
-    """The JSON value under these nested names in an entry."""
-    return reduce(getitem, path, JsonValue(F.col("entry"), F.col("spelled")))
+def field(name: str) -> JsonValue:
+    """The JSON value of a field of an ``entry``."""
+    return JsonObject("entry")[name]
 
 
-def text(*path: str) -> Column:
+def text(name: str) -> Column:
     """A field of an entry as text, numbers and booleans too; null if it is absent."""
-    return field(*path).spelled_as("string")
+    return F.expr(field(name).text)
 
 
 def text_map(name: str) -> Column:
-    """An object of an entry as a map of texts; empty if it is absent."""
-    text_to_text = "map<string,string>"
-    return F.coalesce(field(name).spelled_as(text_to_text), F.create_map().cast(text_to_text))
+    """An object of an entry as a map of texts; empty if the field is anything else."""
+    value = field(name)
+    return F.expr(f"from_json(if({value.is_object}, {value.text}, '{{}}'), 'map<string,string>')")
 
 
 def source_path(env: str) -> Column:
-    return text("source_details", f"source_path_{env}")
+    return text_map("source_details")[f"source_path_{env}"]
 
 
 def target(layer: str, env: str) -> dict[str, Column]:

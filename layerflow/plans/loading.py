@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.operators import changes, quality
+from layerflow.operators import changes, keys, quality
 from layerflow.operators.apply_changes import apply_changes
 from layerflow.operators.merge import merge
 from layerflow.plans.spec import FlowSpec
@@ -18,7 +18,10 @@ from layerflow.sinks import tables
 
 
 def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame]:
-    """The records that go on to the target and those for quarantine. Fatal rules raise here."""
+    """The records that go on to the target and those for quarantine.
+
+    Fatal rules and repeated keys raise here, before anything is written.
+    """
     rules = spec.rules
     if spec.derived:
         records = records.withColumns({name: F.expr(sql) for name, sql in spec.derived.items()})
@@ -26,7 +29,10 @@ def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame]:
         records = changes.with_times(records, spec.changes)
         rules = (*rules, *changes.usability_rules(spec.changes))
     quality.enforce(records, rules)
-    return quality.accepted(records, rules), quality.quarantined(records, rules)
+    kept = quality.accepted(records, rules)
+    if spec.unique_by:
+        keys.require_unique(kept, spec.unique_by)
+    return kept, quality.quarantined(records, rules)
 
 
 def replace(records: DataFrame, spec: FlowSpec) -> None:
@@ -43,7 +49,7 @@ def add(records: DataFrame, spec: FlowSpec, delivery: str) -> None:
     """Append a delivery, or merge it if the flow applies changes. Repeating it changes nothing."""
     kept, held = split(records, spec)
     writes: list[Callable[[], None]] = [
-        partial(merge, kept, spec.target, spec.changes)
+        partial(merge, kept, spec.target, spec.changes, [delivery])
         if spec.changes
         else partial(tables.append, kept, spec.target, delivery)
     ]

@@ -6,20 +6,21 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
 from layerflow.errors import ConfigError, FlowError
 from layerflow.functions.columns import small_frame, union_all
-from layerflow.plans import control, spec_tables, validation
+from layerflow.plans import control, spec_tables
 from layerflow.plans.control import LAYERS
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec, spec_from_row
 from layerflow.plans.spec_tables import ControlMetadata, SchemaLoader
+from layerflow.plans.validation import require_runnable
 from layerflow.schemas import load_schema
-from layerflow.session import side_by_side
-from layerflow.sinks import catalog, tables
+from layerflow.session import side_by_side, tune
+from layerflow.sinks import catalog
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,29 @@ class Step:
         return bool(path) and any(storage.overlaps(path, out.path) for out in other.spec.outputs)
 
 
+def _steps(
+    spark: SparkSession, specs: Mapping[str, Sequence[Row]], group: str | None, root: str | None
+) -> list[Step]:
+    """The steps that the specs of each layer call for: raw before intg, each layer by flow id."""
+    return [
+        Step(row.dataFlowId, layer, row.targetDetails["path"], spec_from_row(spark, row, root))
+        for layer in LAYERS
+        for row in sorted(specs[layer], key=lambda row: row.dataFlowId or "")
+        if group is None or row.dataFlowGroup == group
+    ]
+
+
+def _require_own_targets(steps: Sequence[Step], metadata: ControlMetadata) -> None:
+    """Refuse a flow that would take the folder or name of another's table or of a spec table."""
+    outputs = [*metadata.tables.values(), *(table for step in steps for table in step.spec.outputs)]
+    for first, second in pairwise(sorted(table.path + "/" for table in outputs)):
+        if storage.overlaps(first, second):
+            raise ConfigError(f"the targets {first} and {second} overlap")
+    for first, second in pairwise(sorted(table.identifier.lower() for table in outputs)):
+        if first == second:
+            raise ConfigError(f"two targets are named {first}")
+
+
 def reload_specs(
     spark: SparkSession,
     control_file: str,
@@ -48,40 +72,33 @@ def reload_specs(
     *,
     root: str | None = None,
     schema_loader: SchemaLoader = load_schema,
-) -> None:
-    """Check a control file, then overwrite and register both spec tables from it."""
+) -> dict[str, list[Row]]:
+    """Overwrite and register both spec tables from a control file; returns each layer's specs.
+
+    The file, and the schemas and rules that it names, are checked first. If anything is wrong the
+    saved specs stay as they are, so runs without reload go on working.
+    """
     file = control.read_control_file(spark, storage.qualify(spark, control_file, root))
-    validation.require_runnable(file, env)
     entries = control.entries_of(file)
-    specs = {layer: spec_tables.layer_specs(entries, layer, env) for layer in LAYERS}
-    specs["raw"] = spec_tables.with_schemas(specs["raw"], schema_loader, root)
-    side_by_side(spark, [partial(tables.overwrite, specs[n], metadata.tables[n]) for n in LAYERS])
+    projections = [spec_tables.layer_specs(entries, layer, env).collect for layer in LAYERS]
+    _, raw, intg = side_by_side(spark, [partial(require_runnable, file, env), *projections])
+    raw = [spec_tables.with_schema(spark, spec, schema_loader, root) for spec in raw]
+    specs = {"raw": raw, "intg": intg}
+    _require_own_targets(_steps(spark, specs, None, root), metadata)
+    saves = [partial(spec_tables.save_specs, spark, specs[n], metadata.tables[n]) for n in LAYERS]
+    side_by_side(spark, saves)
+    return specs
 
 
 def saved_steps(
-    spark: SparkSession, metadata: ControlMetadata, group: str | None = None, root: str | None = None
+    spark: SparkSession,
+    metadata: ControlMetadata,
+    group: str | None = None,
+    root: str | None = None,
 ) -> list[Step]:
-    """The steps that the saved specs call for: raw before intg, each layer by flow id."""
-    steps = []
-    for layer in LAYERS:
-        specs = spec_tables.read_specs(spark, metadata.tables[layer])
-        if group is not None:
-            specs = specs.where(F.col("dataFlowGroup") == group)
-        for row in sorted(specs.collect(), key=lambda row: row.dataFlowId or ""):
-            spec = spec_from_row(spark, row, root)
-            steps.append(Step(row.dataFlowId, layer, row.targetDetails["path"], spec))
-    return steps
-
-
-def _require_own_targets(steps: Sequence[Step]) -> None:
-    """Refuse flows that would write into each other's folder or take each other's table name."""
-    outputs = [table for step in steps for table in step.spec.outputs]
-    for first, second in pairwise(sorted(table.path + "/" for table in outputs)):
-        if storage.overlaps(first, second):
-            raise ConfigError(f"the targets {first} and {second} overlap")
-    for first, second in pairwise(sorted(table.identifier.lower() for table in outputs)):
-        if first == second:
-            raise ConfigError(f"two targets are named {first}")
+    """The steps that the saved spec tables call for, in the order in which they run."""
+    specs = {layer: spec_tables.read_specs(spark, metadata.tables[layer]) for layer in LAYERS}
+    return _steps(spark, specs, group, root)
 
 
 def _waves(steps: Sequence[Step]) -> Iterator[list[Step]]:
@@ -97,18 +114,20 @@ def _waves(steps: Sequence[Step]) -> Iterator[list[Step]]:
 
 def summary(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     """One row per step with its target's ``row_count``, null if it has not been loaded yet."""
-
-    def line(step: Step) -> DataFrame:
+    starts, tallies = [], []
+    for step in steps:
         target = step.spec.target
         values = (step.flow_id, step.layer, target.database, target.name, step.configured_path)
-        if storage.exists(spark, target.path) and catalog.is_registered(spark, target):
-            size = catalog.read(spark, target).agg(F.count("*").alias("row_count"))
-        else:
-            size = small_frame(spark, [{}], "row_count bigint")
-        return size.select(*(F.lit(v).alias(n) for n, v in zip(_SUMMARY_LABELS, values)), "*")
-
-    schema = ", ".join(f"{name} string" for name in _SUMMARY_LABELS) + ", row_count bigint"
-    return union_all([line(step) for step in steps] or [small_frame(spark, [], schema)])
+        labels = dict(zip(_SUMMARY_LABELS, values))
+        is_loaded = storage.exists(spark, target.path) and catalog.is_registered(spark, target)
+        starts.append(labels | {"rows": 0 if is_loaded else None})
+        if is_loaded:
+            constants = [F.lit(value).alias(name) for name, value in (labels | {"rows": 1}).items()]
+            tallies.append(catalog.read(spark, target).select(*constants))
+    # One stage counts all tables, and reads no column of any.
+    schema = ", ".join(f"{name} string" for name in _SUMMARY_LABELS) + ", rows bigint"
+    everything = union_all([small_frame(spark, starts, schema), *tallies])
+    return everything.groupBy(*_SUMMARY_LABELS).agg(F.sum("rows").alias("row_count"))
 
 
 def run(
@@ -142,13 +161,18 @@ def run(
         flows_at_once: How many independent flows of a layer may share the cluster.
         schema_loader: Reads the file that a flow names in ``source_schema_path``.
     """
+    tune(spark)
     metadata = ControlMetadata.load(spark, control_metadata, root)
-    if reload:
-        if control_file is None:
-            raise ConfigError("reloading the specs needs a control file")
-        reload_specs(spark, control_file, metadata, env, root=root, schema_loader=schema_loader)
-    steps = saved_steps(spark, metadata, group, root)
-    _require_own_targets(steps)
+    if not reload:
+        steps = saved_steps(spark, metadata, group, root)
+        _require_own_targets(steps, metadata)
+    elif control_file is None:
+        raise ConfigError("reloading the specs needs a control file")
+    else:
+        specs = reload_specs(
+            spark, control_file, metadata, env, root=root, schema_loader=schema_loader
+        )
+        steps = _steps(spark, specs, group, root)
 
     def carry_out(step: Step) -> None:
         log.info("flow %s: loading %s", step.flow_id, step.spec.target.identifier)

@@ -22,7 +22,7 @@ class FlowSpec:
     The records of ``source`` get the ``derived`` columns (name to SQL expression), are checked
     against ``rules``, and are applied as ``changes`` if the flow has such settings. Rows that a
     rule holds back go to ``quarantine``. So do unusable changes; without a quarantine table these
-    are skipped.
+    are skipped. A load in which two accepted records agree in the ``unique_by`` columns is refused.
     """
 
     source: Source
@@ -31,6 +31,7 @@ class FlowSpec:
     rules: tuple[Rule, ...] = ()
     quarantine: Table | None = None
     derived: Mapping[str, str] = field(default_factory=dict)
+    unique_by: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.quarantine is None and quality.having(self.rules, Action.QUARANTINE):
@@ -83,4 +84,5 @@ def spec_from_row(spark: SparkSession, row: Row, root: str | None = None) -> Flo
         rules=quality.load_rules(spark, rules_path) if rules_path else (),
         quarantine=quarantine,
         derived=json.loads(details.get("derived_columns") or "{}"),
+        unique_by=_column_list(details.get("unique_columns")),
     )

@@ -4,32 +4,33 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerflow import storage
 from layerflow.errors import ConfigError
+from layerflow.functions.columns import small_frame
 from layerflow.plans import control
 from layerflow.plans.control import ENTRY_KEY, LAYERS
-from layerflow.sinks import catalog
+from layerflow.sinks import catalog, tables
 from layerflow.sinks.layout import Table
 from layerflow.sources.source import BROKER_FORMATS
 
-# The columns of a spec table.
-SPEC_FIELDS = (
-    "dataFlowId",
-    "dataFlowGroup",
-    "sourceFormat",
-    "sourceDetails",
-    "readerConfigOptions",
-    "targetFormat",
-    "targetDetails",
-    "writerConfigOptions",
-    "schema",
-    "partitionColumns",
-    "cdcApplyChanges",
-)
+# The columns of a spec table, with their types.
+SPEC_FIELDS = {
+    "dataFlowId": "string",
+    "dataFlowGroup": "string",
+    "sourceFormat": "string",
+    "sourceDetails": "map<string,string>",
+    "readerConfigOptions": "map<string,string>",
+    "targetFormat": "string",
+    "targetDetails": "map<string,string>",
+    "writerConfigOptions": "map<string,string>",
+    "schema": "string",
+    "partitionColumns": "array<string>",
+    "cdcApplyChanges": "string",
+}
 
 type SchemaLoader = Callable[[SparkSession, str], StructType]
 
@@ -74,7 +75,8 @@ def _source_details(env: str) -> Column:
     """A broker's details as they are; for files, the environment's path and the other details."""
     given = control.text_map("source_details")
     others = F.map_filter(_filled(given), lambda name, _: ~name.rlike("^(path$|source_path_)"))
-    for_files = F.map_concat(_as_map({"path": control.source_path(env)}), others)
+    path = _as_map({"path": given[f"source_path_{env}"]})
+    for_files = F.map_zip_with(path, others, lambda _, ours, theirs: F.coalesce(ours, theirs))
     return F.when(_is_broker(), given).otherwise(for_files)
 
 
@@ -94,7 +96,7 @@ def _reading(layer: str, env: str) -> dict[str, Column]:
 
 def _writing(layer: str, env: str) -> dict[str, Column]:
     optional = control.quality_settings(layer, env)
-    optional["derived_columns"] = control.text(f"{layer}_derived_columns")
+    optional |= {n: control.text(f"{layer}_{n}") for n in ("derived_columns", "unique_columns")}
     partitions = control.text(f"{layer}_partition_columns")
     if layer == "raw":
         partitions = F.coalesce(partitions, F.lit(""))
@@ -105,7 +107,7 @@ def _writing(layer: str, env: str) -> dict[str, Column]:
         ),
         "writerConfigOptions": _filled(control.text_map(f"{layer}_writer_options")),
         "partitionColumns": F.array(partitions),
-        "cdcApplyChanges": control.field(f"{layer}_cdc_apply_changes").json,
+        "cdcApplyChanges": F.expr(control.field(f"{layer}_cdc_apply_changes").json),
     }
 
 
@@ -121,23 +123,27 @@ def layer_specs(entries: DataFrame, layer: str, env: str, keep: Sequence[str] =
     return entries.select(*keep, *(values[name].alias(name) for name in SPEC_FIELDS))
 
 
-def with_schemas(specs: DataFrame, loader: SchemaLoader, root: str | None = None) -> DataFrame:
-    """Fill ``schema`` from the file that each flow of a deployment names as its source's schema."""
-    spark = specs.sparkSession
-    path = F.col("sourceDetails")["source_schema_path"]
-    named = {row[0] for row in specs.select(path).collect() if row[0]}
-    if not named:
-        return specs
-    loaded = {name: F.lit(loader(spark, storage.qualify(spark, name, root)).json()) for name in named}
-    return specs.withColumn("schema", _as_map(loaded)[path])
+def with_schema(spark: SparkSession, spec: Row, loader: SchemaLoader, root: str | None) -> Row:
+    """Fill a spec's ``schema`` from the file that its flow names in ``source_schema_path``."""
+    path = spec.sourceDetails.get("source_schema_path")
+    if not path:
+        return spec
+    schema = loader(spark, storage.qualify(spark, path, root))
+    return Row(**spec.asDict() | {"schema": schema.json()})
 
 
-def read_specs(spark: SparkSession, table: Table) -> DataFrame:
-    """A saved spec table. It is registered anew, as the catalog may have forgotten or moved it."""
+def save_specs(spark: SparkSession, specs: Sequence[Row], table: Table) -> None:
+    """Overwrite and register a deployment's spec table."""
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in SPEC_FIELDS.items())
+    tables.overwrite(small_frame(spark, [spec.asDict() for spec in specs], schema), table)
+
+
+def read_specs(spark: SparkSession, table: Table) -> list[Row]:
+    """A deployment's saved specs. The table is registered anew in case the catalog forgot it."""
     if not storage.exists(spark, table.path):
         raise ConfigError(f"no specs are saved at {table.path}; run once with reload on")
     catalog.reset(spark, table)
-    return catalog.read(spark, table)
+    return catalog.read(spark, table).collect()
 
 
 def broker_details(entries: DataFrame, env: str) -> DataFrame:

@@ -23,7 +23,7 @@ def judge_files(parsed_files: DataFrame, formats: Sequence[str] = FILE_FORMATS)
     """
 
     def of_entries(name: str) -> Column:
-        return F.transform("spelled", lambda entry: JsonValue(entry)[name].cast("string"))
+        return F.expr(f"transform(entries, entry -> {control.field(name).text})")
 
     count = F.coalesce(F.array_size("entries"), F.lit(0))
     source_formats = of_entries("source_format")
@@ -89,15 +89,14 @@ def change_settings(entries: DataFrame) -> DataFrame:
     """The apply-changes settings of each entry and layer, with a ``verdict`` on them."""
 
     def settings_of(layer: str) -> list[Column]:
-        given = control.field(f"{layer}_cdc_apply_changes")
-        return [given.cast("variant").alias("given"), given.spelled_as("variant").alias("spelled")]
+        return [F.expr(control.field(f"{layer}_cdc_apply_changes").marked).alias("given")]
 
-    settings = JsonValue(F.col("given"), F.col("spelled"))
+    settings = JsonValue("given").as_object
 
     def names(member: str) -> Column:
-        listed = settings[member].elements
-        all_quoted = F.forall(listed, lambda name: JsonValue(name).kind == "string")
-        return F.when((F.size(listed) > 0) & all_quoted, settings[member].cast("array<string>"))
+        listed = settings[member]
+        all_quoted = f"array_distinct({listed.map_elements(lambda n: n.kind)}) = array('string')"
+        return F.expr(f"if({all_quoted}, {listed.map_elements(lambda n: n.text)}, NULL)")
 
     faults = {
         "no_keys": F.col("keys").isNull(),
@@ -106,14 +105,14 @@ def change_settings(entries: DataFrame) -> DataFrame:
     }
     return (
         _per_layer(entries, settings_of)
-        .where(settings.is_object)
+        .where(f"NOT {settings.is_absent}")
         .withColumns({"keys": names("keys"), "sequence": names("sequence_by")})
         .select(
             *ENTRY_KEY,
             "layer",
             F.array_join("keys", ",").alias("key_columns"),
             F.array_join("sequence", ",").alias("sequence_columns"),
-            settings["delete_when"].text.alias("delete_when"),
+            F.expr(settings["delete_when"].text).alias("delete_when"),
             first_label(faults, "valid").alias("verdict"),
         )
     )

@@ -30,6 +30,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a running session two settings that speed up loads, unless it has its own.
+
+    Neither changes any result.
+    """
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    settings = {
+        # Spark would list each landing folder in a task of its own, which is mostly overhead.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        # The JVM never compiles longer methods, and decoding a wide schema would generate one.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def side_by_side[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

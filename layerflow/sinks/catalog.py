@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from layerflow import storage
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import columns, quote
+from layerflow.functions.columns import columns, literal, quote
 from layerflow.sinks.layout import Layout, Table, read_layout
 
 # The folder name that Spark gives a null or empty partition value.
@@ -28,18 +28,13 @@ class Description:
     columns: dict[str, str]
 
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
-
-
 def _name_list(names: Sequence[str]) -> str:
     return ", ".join(map(quote, names))
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
-    place = f" LOCATION {_literal(location)}" if location else ""
+    place = f" LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{place}")
 
 
@@ -59,10 +54,9 @@ def is_registered(spark: SparkSession, table: Table) -> bool:
 def _create(spark: SparkSession, table: Table, schema: StructType | None, clause: str = "") -> None:
     create_database(spark, table.database)
     column_list = f"({schema.toNullable().toDDL()})" if schema else ""
-    location = _literal(storage.qualify(spark, table.path))
-    spark.sql(
-        f"CREATE TABLE {table.identifier} {column_list} USING parquet {clause} LOCATION {location}"
-    )
+    location = literal(storage.qualify(spark, table.path))
+    definition = f"{table.identifier} {column_list} USING parquet {clause} LOCATION {location}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
 
 
 def register(spark: SparkSession, table: Table, layout: Layout | None = None) -> None:
@@ -103,11 +97,14 @@ def reset(spark: SparkSession, table: Table, layout: Layout | None = None) -> No
 
 
 def reset_bucketed(
-    spark: SparkSession, table: Table, schema: StructType, keys: Sequence[str], buckets: int
+    spark: SparkSession, table: Table, layout: Layout, keys: Sequence[str], buckets: int
 ) -> None:
-    """Register afresh a folder that was written with ``bucketBy``."""
+    """Register afresh a table to insert into, bucketed by ``keys`` and with no partition yet."""
+    options = ", ".join(f"{quote(name)} {literal(text)}" for name, text in table.options.items())
+    clauses = f"""OPTIONS ({options}) PARTITIONED BY ({_name_list(layout.partition_columns)})
+                  CLUSTERED BY ({_name_list(keys)}) INTO {buckets} BUCKETS"""
     deregister(spark, table)
-    _create(spark, table, schema, f"CLUSTERED BY ({_name_list(keys)}) INTO {buckets} BUCKETS")
+    _create(spark, table, layout.schema, clauses)
 
 
 def add_partitions(spark: SparkSession, table: Table, folders: Sequence[str], depth: int) -> None:
@@ -118,11 +115,12 @@ def add_partitions(spark: SparkSession, table: Table, folders: Sequence[str], de
 
     def value(segment: str) -> str:
         name, _, text = map(unquote, segment.partition("="))
-        return f"{quote(name)} = {'NULL' if text == _NULL_PARTITION else _literal(text)}"
+        return f"{quote(name)} = {'NULL' if text == _NULL_PARTITION else literal(text)}"
 
     for some in batched(folders, _PARTITIONS_PER_STATEMENT):
         specs = [", ".join(map(value, folder.split("/")[-depth:])) for folder in some]
-        clauses = [f"PARTITION ({s}) LOCATION {_literal(f)}" for s, f in zip(specs, some)]
+        places = [literal(storage.qualify(spark, folder)) for folder in some]
+        clauses = [f"PARTITION ({spec}) LOCATION {place}" for spec, place in zip(specs, places)]
         spark.sql(f"ALTER TABLE {table.identifier} ADD IF NOT EXISTS {' '.join(clauses)}")
     spark.catalog.refreshTable(table.identifier)
 

@@ -18,6 +18,9 @@ from layerflow.storage import Journal
 DELIVERY = "_delivery"
 """The first partition column of an appended table: the delivery that brought the row."""
 
+SHARD = "_shard"
+"""The partition column of a table that is merged in shards: a hash of the row's key."""
+
 
 @dataclass(frozen=True)
 class Table:

@@ -10,7 +10,7 @@ from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.functions.columns import columns
 from layerflow.sinks import catalog
-from layerflow.sinks.layout import DELIVERY, Layout, Table, Upkeep, read_layout, write_layout
+from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Table, Upkeep, read_layout, write_layout
 
 
 def _partition_columns(rows: DataFrame, table: Table) -> tuple[str, ...]:
@@ -24,9 +24,10 @@ def _partition_columns(rows: DataFrame, table: Table) -> tuple[str, ...]:
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     partition_columns = _partition_columns(rows, table)
-    if partition_columns:
+    if partition_columns and partition_columns != (SHARD,):
         # Rebalancing gathers a small partition into one file and, unlike repartitioning by the
-        # same columns, spreads a large one over as many tasks as its size needs.
+        # same columns, spreads a large one over as many tasks as its size needs. Shards need
+        # neither: each leaves its merge in a task of its own.
         rows = rows.hint("rebalance", *columns(partition_columns))
     writer = rows.write.format("parquet").mode("overwrite").options(**table.options)
     return writer.option("partitionOverwriteMode", "static").partitionBy(*partition_columns)
@@ -86,12 +87,12 @@ def _is_current(spark: SparkSession, table: Table, layout: Layout) -> bool:
     return same_place and set(known.columns) == set(layout.schema.names)
 
 
-def replace_partitions(rows: DataFrame, table: Table) -> None:
+def replace_partitions(rows: DataFrame, table: Table, upkeep: Upkeep = Upkeep.REPLACED) -> None:
     """Replace or add exactly the partitions that ``rows`` has rows for."""
     if not table.partition_columns:
         raise ConfigError(f"{table.identifier} has no partitions to replace")
     spark = rows.sparkSession
-    incoming = Layout(rows.schema.toNullable(), _partition_columns(rows, table))
+    incoming = Layout(rows.schema.toNullable(), _partition_columns(rows, table), upkeep)
     layout = _grow_layout(spark, table, incoming)
     _writer(rows, table).option("partitionOverwriteMode", "dynamic").save(table.path)
     if _is_current(spark, table, layout):
@@ -100,15 +101,37 @@ def replace_partitions(rows: DataFrame, table: Table) -> None:
         catalog.reset(spark, table, layout)
 
 
+def replace_shards(rows: DataFrame, table: Table, shards: set[int]) -> None:
+    """Make the given shards of a merged table hold ``rows``, which may leave some of them empty."""
+    filled = {shard for (shard,) in rows.select(SHARD).distinct().collect()}
+    replace_partitions(rows, replace(table, partition_columns=(SHARD,)), Upkeep.MERGED)
+    for shard in shards - filled:
+        _writer(rows.drop(SHARD).limit(0), table).save(f"{table.path}/{SHARD}={shard}")
+    rows.sparkSession.catalog.refreshTable(table.identifier)
+
+
+def _checked(delivery: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
+        raise ConfigError(f"a delivery is named with letters, digits and _ . - only: {delivery!r}")
+    return delivery
+
+
+def mark(spark: SparkSession, path: str, delivery: str) -> None:
+    """Note in a folder that a delivery is complete."""
+    storage.write_text(spark, f"{path}/_deliveries/{_checked(delivery)}", "")
+
+
+def is_marked(spark: SparkSession, path: str, delivery: str) -> bool:
+    return storage.exists(spark, f"{path}/_deliveries/{_checked(delivery)}")
+
+
 def deliveries(spark: SparkSession, path: str) -> list[str]:
-    """The deliveries that an appended table holds completely."""
+    """The deliveries that are marked complete in a folder."""
     return storage.names_in(spark, f"{path}/_deliveries")
 
 
 def delivery_folder(path: str, delivery: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
-        raise ConfigError(f"a delivery is named with letters, digits and _ . - only: {delivery!r}")
-    return f"{path}/{DELIVERY}={delivery}"
+    return f"{path}/{DELIVERY}={_checked(delivery)}"
 
 
 def write_delivery(rows: DataFrame, table: Table, delivery: str) -> None:
@@ -125,8 +148,7 @@ def append(rows: DataFrame, table: Table, delivery: str) -> None:
     """
     spark = rows.sparkSession
     folder = delivery_folder(table.path, delivery)
-    mark = f"{table.path}/_deliveries/{delivery}"
-    if storage.exists(spark, mark):
+    if is_marked(spark, table.path, delivery):
         catalog.register(spark, table)
         return
     schema = StructType([*rows.schema.toNullable(), StructField(DELIVERY, StringType())])
@@ -138,4 +160,4 @@ def append(rows: DataFrame, table: Table, delivery: str) -> None:
         catalog.add_partitions(spark, table, written, len(partition_columns))
     else:
         catalog.reset(spark, table, layout)
-    storage.write_text(spark, mark, "")
+    mark(spark, table.path, delivery)

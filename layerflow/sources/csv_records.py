@@ -125,7 +125,7 @@ def _typed(
     texts = {f"_text{i}": dialect.value(F.get("_fields", at)) for i, at in enumerate(positions)}
     values, misfits = [], {}
     for name, field in zip(texts, schema):
-        value = to_type(F.col(name), field.dataType, dialect.time_formats)
+        value = F.expr(to_type(name, field.dataType, dialect.time_formats))
         values.append(value.alias(field.name))
         if not isinstance(field.dataType, T.StringType):
             misfits[field.name] = F.col(name).isNotNull() & value.isNull()
@@ -217,9 +217,9 @@ class HeadedFiles:
         """
         bit = {name: 1 << place for place, name in enumerate(_CANDIDATES)}
         masks = bit | {"integer": bit["integer"] | bit["double"]}
-        text = F.col("text")
+        formats = self._dialect.time_formats
         fitting = [
-            F.when(to_type(text, kind, self._dialect.time_formats).isNotNull(), masks[name])
+            F.when(F.expr(to_type("text", kind, formats)).isNotNull(), masks[name])
             for name, kind in _CANDIDATES.items()
         ]
         evidence = (

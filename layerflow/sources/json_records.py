@@ -1,26 +1,24 @@
-"""Turning JSON lines into rows, and finding out what fields they have."""
+"""Turning JSON lines into rows without losing what does not fit."""
 
-import re
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from layerflow.functions import json_values
-from layerflow.functions.columns import computed_once, first_label
-from layerflow.functions.json_values import JsonValue
+from layerflow.functions.columns import computed_once, quote
+from layerflow.functions.json_values import JsonValue, parse_objects
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats
-from layerflow.schemas import collect_columns
 from layerflow.sources.lines import file_keys, has_content, numbered
 
 CORRUPT_RECORD = "_corrupt_record"
 """Holds the whole text of a line or payload that is no JSON object."""
 
 
-def _storable(names: Sequence[str]) -> list[str]:
-    """Number the names that differ from an earlier one only in case; a table cannot hold both."""
-    taken, storable = {CORRUPT_RECORD}, []
+def storable_names(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """Number the names that a table cannot hold: empty ones, and those taken in any case."""
+    taken, storable = {name.lower() for name in reserved}, []
     for name in names:
         candidate, number = name, 1
         while candidate.lower() in taken or not candidate:
@@ -31,163 +29,57 @@ def _storable(names: Sequence[str]) -> list[str]:
     return storable
 
 
-def declared_columns(
+def decode_objects(
     rows: DataFrame,
     text_column: str,
-    schema: T.StructType,
-    formats: TimeFormats,
-    rescued_column: str | None,
-) -> tuple[DataFrame, list[Column]]:
-    """Decode a column of JSON objects; returns the rows to select from and the columns to select.
-
-    There is a column per field of ``schema``, matched by exact name, in which unfit values are
-    null. ``rescued_column`` gets a JSON object of the unfit and undeclared values, or null if there
-    are none. ``_corrupt_record`` comes last.
-    """
-    parsed, record = json_values.parse(rows, text_column)
-    needs_spelling = record.needs_spelling(schema)
-    if rescued_column:
-        parsed = computed_once(parsed, "_surplus", record.surplus(schema, formats))
-        needs_spelling |= json_values.has_inexact_value(F.col("_surplus"))
-    parsed, record = json_values.with_spelling(parsed, text_column, where=needs_spelling)
-
-    values = [
-        record[field.name].as_type(field.dataType, formats).alias(name)
-        for field, name in zip(schema, _storable(schema.names))
-    ]
-    if rescued_column:
-        values.append(record.object_of(F.col("_surplus")).alias(rescued_column))
-    unreadable = F.when(~record.is_object, F.col(text_column))
-    return parsed.withColumn(CORRUPT_RECORD, unreadable), [*values, F.col(CORRUPT_RECORD)]
-
-
-def records(
-    lines: DataFrame,
-    schema: T.StructType,
+    schema: StructType,
     formats: TimeFormats = ISO_FORMATS,
     keep: Sequence[str] = (),
     rescued_column: str | None = None,
 ) -> DataFrame:
-    """One row per non-blank line. One that is no JSON object has only ``_corrupt_record``."""
-    filled = lines.where(has_content())
-    decoded, values = declared_columns(filled, "line", schema, formats, rescued_column)
-    return decoded.select(*map(F.expr, keep), *values)
+    """Decode a column of JSON objects into the ``keep`` SQL expressions and a column per field.
+
+    Fields are matched by exact name, and unfit values are null. ``rescued_column`` gets a JSON
+    object of the unfit and undeclared values, or null if there are none. A text that is no JSON
+    object fills only ``_corrupt_record``.
+    """
+    parsed, record = parse_objects(rows, text_column)
+    extras = {CORRUPT_RECORD: f"if({record.is_absent}, {quote(text_column)}, NULL)"}
+    if rescued_column:
+        parsed = computed_once(parsed, "_surplus", F.expr(record.surplus(schema, formats).members))
+        extras = {rescued_column: replace(record, members="_surplus").json} | extras
+    names = storable_names(schema.names, [*rows.selectExpr(*keep).columns, *extras])
+    values = {n: record[f.name].as_type(f.dataType, formats) for n, f in zip(names, schema)}
+    named = [f"{sql} AS {quote(name)}" for name, sql in (values | extras).items()]
+    return parsed.selectExpr(*keep, *named)
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines that are no JSON object, with their ``line_no`` in the file."""
-    parsed, record = json_values.parse(lines, "line")
+    parsed, record = parse_objects(lines, "line")
     # Every line has to be counted, but only the corrupt ones take their text through the shuffle.
-    text = F.when(has_content() & ~record.is_object, F.col("line")).alias("line")
-    counted = numbered(parsed.select("line_id", *file_keys(lines), text))
+    text = F.when(has_content() & F.expr(record.is_absent), F.col("line")).alias("line")
+    counted = numbered(parsed.select("line_id", *file_keys(lines), text), sized_from=lines)
     return counted.where("line IS NOT NULL").select("line_id", *file_keys(lines), "line_no", "line")
 
 
-def _members(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per top-level field of each line that is a JSON object."""
-    parsed, record = json_values.parse(lines, "line")
-    return parsed.select(*keep, F.explode(record.members).alias("field_name", "value"))
-
-
-def infer_fields(lines: DataFrame) -> DataFrame:
-    """Each top-level field with the ``inferred_type`` and ``value_count`` of its non-null values.
-
-    Whole numbers widen to double, and any other disagreement gives string. ``nested_type`` spells
-    out the members of structs and arrays.
-    """
-    sql_type = F.col("sql_type")
-    nested = F.when(sql_type.isin("OBJ", "ARR"), F.col("value"))
-    fits = {
-        "bigint": ["BIG"],
-        "double": ["BIG", "DEC", "DOU"],
-        "boolean": ["BOO"],
-        "struct": ["OBJ"],
-        "array": ["ARR"],
-    }
-    verdicts = {name: F.bool_and(sql_type.isin(types)) for name, types in fits.items()}
-    return (
-        _members(lines)
-        .withColumn(
-            "sql_type",
-            F.when(~F.is_variant_null("value"), F.substring(F.schema_of_variant("value"), 1, 3)),
-        )
-        .groupBy("field_name")
-        .agg(
-            first_label(verdicts, "string").alias("inferred_type"),
-            F.count(sql_type).alias("value_count"),
-            F.schema_of_variant_agg(nested).alias("nested_type"),
-        )
-    )
-
-
-def _widened(data_type: T.DataType) -> T.DataType:
-    """Apply the rules of :func:`infer_fields` inside a type that Spark merged from variants."""
-    match data_type:
-        case T.LongType() | T.BooleanType():
-            return data_type
-        case T.FractionalType():
-            return T.DoubleType()
-        case T.ArrayType(elementType=inner):
-            return T.ArrayType(_widened(inner))
-        case T.StructType(names=names) if names and _storable(names) == names:
-            return T.StructType([T.StructField(f.name, _widened(f.dataType)) for f in data_type])
-    return T.StringType()
-
-
-def schema_of(fields: DataFrame) -> T.StructType:
-    """The schema for the result of :func:`infer_fields`, in alphabetical order."""
-    schema = T.StructType()
-    found = collect_columns(fields)
-    for row in sorted(found, key=lambda row: (row.field_name.lower(), row.field_name.swapcase())):
-        sql_type = row.inferred_type
-        if sql_type in ("struct", "array"):
-            sql_type = re.sub(r"(`[^`]*`)|OBJECT<", lambda m: m[1] or "STRUCT<", row.nested_type)
-        schema.add(row.field_name, _widened(T.DataType.fromDDL(sql_type)))
-    return schema
-
-
-def field_drift(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """For each field and kind of value: on how many lines, in how many files, and when."""
-    per_file = (
-        _members(lines, [*file_keys(lines), "landed_at"])
-        .withColumn("value_kind", JsonValue(F.col("value")).kind)
-        .groupBy("field_name", "value_kind", *file_keys(lines))
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("landed_at").alias("first"),
-            F.max("landed_at").alias("last"),
-        )
-    )
-    return per_file.groupBy("field_name", "value_kind").agg(
-        F.col("field_name").isin(*declared).alias("is_declared"),
-        F.sum("lines").alias("line_count"),
-        F.count("*").alias("file_count"),
-        F.min("first").alias("first_landed_at"),
-        F.max("last").alias("last_landed_at"),
-    )
-
-
 def rescued_values(
     rows: DataFrame, rescued_column: str, declared: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """Unpack a rescued-data column into one row per value, with the reason it was rescued."""
-    rescued = rows.where(F.col(rescued_column).isNotNull())
-    parsed, _ = json_values.parse(rescued, rescued_column)
-    parsed, record = json_values.with_spelling(parsed, rescued_column)
+    rescued = rows.where(f"{quote(rescued_column)} IS NOT NULL")
+    parsed, record = parse_objects(rescued, rescued_column)
 
-    def described(value: JsonValue) -> Column:
-        return F.struct(
-            value.kind.alias("value_kind"), value.text.alias("text"), value.json.alias("value_json")
-        )
+    def described(value: JsonValue) -> str:
+        return f"struct({value.kind} AS kind, {value.text} AS text, {value.json} AS json)"
 
-    members = F.explode_outer(record.map_members(described)).alias("field_name", "value")
+    members = f"explode_outer({record.as_map(described)}) AS (field_name, value)"
     is_declared = F.col("field_name").isin(*declared)
-    is_scalar = ~F.col("value.value_kind").isin("object", "array")
-    return parsed.select(*keep, members).select(
+    return parsed.selectExpr(*keep, members).select(
         *keep,
         "field_name",
         F.when(is_declared, "wrong_type").otherwise("unknown_field").alias("reason"),
-        "value.value_kind",
-        F.when(is_scalar, F.col("value.text")).alias("scalar_value"),
-        "value.value_json",
+        F.expr("value.kind AS value_kind"),
+        F.expr("if(value.kind IN ('object', 'array'), NULL, value.text) AS scalar_value"),
+        F.expr("value.json AS value_json"),
     )

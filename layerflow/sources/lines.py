@@ -50,22 +50,24 @@ def landed_by_file(lines: DataFrame) -> DataFrame:
     return join_lookup(lines.drop("landed_at"), times, keys, spread_by=["line_id"])
 
 
-def numbered(lines: DataFrame) -> DataFrame:
+def numbered(lines: DataFrame, sized_from: DataFrame | None = None) -> DataFrame:
     """Add ``line_no``, each line's position in its file from 1.
 
     Lines are counted within blocks, and only the blocks' sizes are summed along the file.
+    ``sized_from`` may give the same lines in a form that is cheaper to count.
     """
-    keys = file_keys(lines)
-    blocked = lines.withColumn("_block", line_block())
-    lines_so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
+    block = [*file_keys(lines), "_block"]
+    lines_so_far = F.sum("count").over(Window.partitionBy(*file_keys(lines)).orderBy("_block"))
     starts = (
-        blocked.groupBy(*keys, "_block")
+        (lines if sized_from is None else sized_from)
+        .withColumn("_block", line_block())
+        .groupBy(*block)
         .count()
-        .select(*keys, "_block", (lines_so_far - F.col("count")).alias("_before"))
+        .select(*block, (lines_so_far - F.col("count")).alias("_before"))
     )
-    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy("line_id"))
     return (
-        blocked.withColumn("_place", place)
-        .join(starts, [*keys, "_block"])
+        lines.withColumn("_block", line_block())
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy("line_id")))
+        .join(starts, block)
         .select(*lines.columns, (F.col("_before") + F.col("_place")).alias("line_no"))
     )

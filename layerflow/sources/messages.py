@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import first_label
-from layerflow.sources.json_records import CORRUPT_RECORD, declared_columns
+from layerflow.sources.json_records import CORRUPT_RECORD, decode_objects
 from layerflow.sources.source import Source
 
 MESSAGE_SCHEMA = (
@@ -68,9 +67,10 @@ def decode_payloads(messages: DataFrame, source: Source) -> DataFrame:
     """
     if source.schema is None:
         return messages
-    decoded, values = declared_columns(
-        messages, "msg_value", source.schema, source.time_formats, source.rescued_column
+    envelope = [*MESSAGE_KEY, "enqueued_at", "msg_key"]
+    keep = [*envelope, "if(msg_value IS NULL, 'tombstone', 'decoded') AS payload_state"]
+    decoded = decode_objects(
+        messages, "msg_value", source.schema, source.time_formats, keep, source.rescued_column
     )
-    states = {"tombstone": F.isnull("msg_value"), "corrupt": F.isnotnull(CORRUPT_RECORD)}
-    state = first_label(states, "decoded").alias("payload_state")
-    return decoded.select(*MESSAGE_KEY, "enqueued_at", "msg_key", state, *values)
+    state = f"if({CORRUPT_RECORD} IS NULL, payload_state, 'corrupt')"
+    return decoded.withColumn("payload_state", F.expr(state))

@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from layerflow import schemas
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import quote
+from layerflow.operators.skew import spread
 from layerflow.sinks import tables
-from layerflow.sinks.layout import DELIVERY, Layout, Upkeep, read_layout
-from layerflow.sources import csv_records, json_records, messages
+from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
+from layerflow.sources import csv_records, json_fields, messages
 from layerflow.sources.csv_records import Dialect, HeadedFiles
+from layerflow.sources.json_records import decode_objects
 from layerflow.sources.lines import has_content, without_headers
 from layerflow.sources.source import FILE_FORMATS, Source
 
@@ -143,8 +145,9 @@ def decode(
         return scanned
     keep, rescued = source.origin_columns, source.rescued_column
     if source.content == "json":
-        schema = choose_schema(lambda: json_records.schema_of(json_records.infer_fields(scanned)))
-        return json_records.records(scanned, schema, source.time_formats, keep, rescued)
+        schema = choose_schema(lambda: json_fields.infer_schema(scanned))
+        lines = scanned.where(has_content())
+        return decode_objects(lines, "line", schema, source.time_formats, keep, rescued)
     dialect = Dialect.of(source)
     if _matches_headers(source):
         if not source.is_archive:
@@ -171,7 +174,7 @@ def read_target(
     """
     reader = spark.read.schema(layout.schema)
     if layout.upkeep != Upkeep.APPENDED:
-        return reader.parquet(path)
+        return reader.parquet(path).drop(SHARD)
     if deliveries is None:
         deliveries = tables.deliveries(spark, path)
     folders = [tables.delivery_folder(path, delivery) for delivery in deliveries]
@@ -192,4 +195,6 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     scanned = scan(spark.read, source)
     if source.content == "messages":
         scanned = scanned.dropDuplicates(messages.MESSAGE_KEY)
+    elif source.is_archive:
+        scanned = spread(scanned)
     return decode(scanned, source, lambda infer: source.schema or infer(), headless)

@@ -52,6 +52,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in glob(spark, f"{folder}/*")]
 
 
+def stored_bytes(scanned: DataFrame) -> int:
+    """The size of the files behind a freshly read table, which Spark knows from listing them."""
+    return int(str(scanned._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file such as a schema or a rule set."""
     files, location = _locate(spark, path)

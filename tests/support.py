@@ -1,13 +1,18 @@
-"""Helpers for comparing DataFrames with expected rows."""
+"""Helpers for building small inputs and comparing DataFrames with expected rows."""
 
 import json
 import os
 from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from layerflow.jobs.quality_checks import CHECKED_TABLES
 from layerflow.jobs.quality_checks_sql import judged_view
@@ -20,6 +25,38 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark: SparkSession, tuples: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of the given rows; built through Arrow, it needs no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def line_table(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The lines of the named files, which land a day apart."""
+    lines = [
+        (name, datetime(2024, 1, day), line)
+        for day, (name, content) in enumerate(files.items(), start=1)
+        for line in content
+    ]
+    numbered = [(number, *line) for number, line in enumerate(lines, start=1)]
+    columns = "line_id long, file_name string, landed_at timestamp_ntz, line string"
+    return frame(spark, numbered, columns)
+
+
+def land(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files into a folder, exactly as given, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def data_files(path: str) -> set[Path]:
+    """The Parquet files below a folder. Their names change whenever they are rewritten."""
+    return set(Path(path).rglob("part-*.parquet"))
+
+
 @cache
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
@@ -27,7 +64,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for path in Path(folder).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    rules_of = "SELECT env, rule_action, rule_name, predicate FROM quality_rules WHERE source_table = ?"
+    rules_of = """SELECT env, rule_action, rule_name, predicate
+                  FROM quality_rules WHERE source_table = ?"""
     for table in CHECKED_TABLES:
         connection.execute(judged_view(table, connection.execute(rules_of, [table]).fetchall()))
     return connection
@@ -52,9 +90,9 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def rows(frame: DataFrame, *names: str) -> list[tuple]:
-    """The frame's rows, or the named columns of them, as tuples in a fixed order."""
-    return ordered(tuple(row) for row in (frame.select(*names) if names else frame).collect())
+def rows(result: DataFrame, *names: str) -> list[tuple]:
+    """The result's rows, or the named columns of them, as tuples in a fixed order."""
+    return ordered(tuple(row) for row in (result.select(*names) if names else result).collect())
 
 
 def ordered(tuples) -> list[tuple]:
@@ -62,7 +100,7 @@ def ordered(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run the frame and return the physical plan that was carried out."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def final_plan(result: DataFrame) -> str:
+    """Compute the result and return the physical plan that was carried out."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
