@@ -24,8 +24,9 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The names quoted, for ``select``, ``groupBy`` and the like."""
+    return [quote(name) for name in names]
 
 
 def ordering(names: Sequence[str]) -> Column:

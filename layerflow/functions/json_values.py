@@ -84,8 +84,10 @@ class JsonValue:
     @property
     def kind(self) -> str:
         """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
-        return f"""CASE WHEN {self.marked} IS NULL THEN 'null' WHEN {self.is_string} THEN 'string'
-                        WHEN {self.is_object} THEN 'object' WHEN {self._starts_with("[")} THEN 'array'
+        return f"""CASE WHEN {self.marked} IS NULL THEN 'null'
+                        WHEN {self.is_string} THEN 'string'
+                        WHEN {self.is_object} THEN 'object'
+                        WHEN {self._starts_with("[")} THEN 'array'
                         WHEN {self.marked} IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
 
     @property
@@ -237,7 +239,8 @@ def parse_object_list(rows: DataFrame, text: str, name: str) -> DataFrame:
     # Spark's parser stops after the first value. The text has been read to its end exactly if the
     # list closes with this last object, whose unmarked name no text can bring.
     listed = _read(f"""'[' || {_marked(text)} || ',{{"end":""}}]'""", f"array<{_MEMBERS}>")
-    objects = "if(try_element_at(_listed, -1)['end'] = '', slice(_listed, 1, size(_listed) - 1), NULL)"
+    is_whole = "try_element_at(_listed, -1)['end'] = ''"
+    objects = f"if({is_whole}, slice(_listed, 1, size(_listed) - 1), NULL)"
     parsed = rows.withColumn("_listed", F.expr(listed))
     return computed_once(parsed, name, F.expr(objects)).drop("_listed")
 

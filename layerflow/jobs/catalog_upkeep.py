@@ -26,7 +26,8 @@ def catalog_register_external(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = work.table("raw", "customers")
     old, new = (replace(table, path=work.path(name)) for name in ("old", "new"))
     first, last = first_and_last_export(work.rows("customer_extracts"))
-    side_by_side(spark, [partial(first.write.parquet, old.path), partial(last.write.parquet, new.path)])
+    writes = [partial(first.write.parquet, old.path), partial(last.write.parquet, new.path)]
+    side_by_side(spark, writes)
 
     actions = [
         ("register", catalog.register, old),

@@ -20,6 +20,7 @@ from layerflow.jobs.workspace import Workspace, arrivals, source_table
 from layerflow.operators import change_reports, changes, extracts, merge
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.quality import FAILED_RULES
+from layerflow.operators.skew import spread
 from layerflow.plans import loading
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
@@ -31,12 +32,12 @@ CONTACT_COLUMNS = ["id", "change_id", "changed_at", *CONTACT_VALUES]
 
 def _applied(spark: SparkSession, sf_dir: str, layer: str, mode: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
-    settings = replace(CONTACT_CHANGES, mode=mode)
-    return work.load(FlowSpec(work.source("sales_changes"), work.table(layer, "contacts"), settings))
+    source, target = work.source("sales_changes"), work.table(layer, "contacts")
+    return work.load(FlowSpec(source, target, replace(CONTACT_CHANGES, mode=mode)))
 
 
 def _usable_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return changes.usable(source_table(spark, sf_dir, "sales_changes"), CONTACT_CHANGES)
+    return changes.usable(spread(source_table(spark, sf_dir, "sales_changes")), CONTACT_CHANGES)
 
 
 def cdc_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def cdc_partial_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cdc_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every version of each contact with its period, for looking up past states."""
+    period = ["valid_from", "valid_to", "is_current"]
     history = _applied(spark, sf_dir, "intg", "history")
-    return history.select("change_id", "id", *CONTACT_VALUES, "valid_from", "valid_to", "is_current")
+    return history.select("change_id", "id", *CONTACT_VALUES, *period)
 
 
 def cdc_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,9 +90,8 @@ def cdc_composite_key_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     is_early = F.col("export_date") < SECOND_INVOICE_DELIVERY
     loading.add(exports.where(is_early), spec, "first")
     loading.add(exports.where(~is_early), spec, "second")
-    return work.read(spec.target).select(
-        *spec.changes.identity, "cus_id", "status", "invoice_date", "updated_at", "currency", "total"
-    )
+    values = ["cus_id", "status", "invoice_date", "updated_at", "currency", "total"]
+    return work.read(spec.target).select(*spec.changes.identity, *values)
 
 
 def cdc_initial_load_then_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

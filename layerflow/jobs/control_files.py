@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.jobs.workspace import Workspace, source_table
 from layerflow.operators import lineage
-from layerflow.operators.skew import spread
+from layerflow.operators.skew import spread_text
 from layerflow.plans import control, spec_tables, validation
 from layerflow.plans.control import ENTRY_KEY
 from layerflow.sinks import tables
@@ -26,7 +26,7 @@ _SPEC_TAIL = [
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(source_table(spark, sf_dir, "control_files"))
+    return spread_text(source_table(spark, sf_dir, "control_files"))
 
 
 def _entries(spark: SparkSession, sf_dir: str) -> DataFrame:

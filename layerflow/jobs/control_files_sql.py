@@ -47,7 +47,7 @@ SELECT file_id, entry_no, data_flow_id, e ->> 'data_flow_group' AS data_flow_gro
        e ->> 'raw_table' AS target_table,
        e ->> 'raw_table_path_dev' AS target_path,
        coalesce(e ->> 'raw_partition_columns', '') AS partition_columns,
-       e ->> 'raw_cdc_apply_changes' AS cdc_apply_changes
+       nullif((e -> 'raw_cdc_apply_changes')::VARCHAR, 'null') AS cdc_apply_changes
 FROM entries JOIN verdicts USING (file_id) LEFT JOIN options USING (file_id, entry_no)
 WHERE verdict = 'accepted'
 """
@@ -64,7 +64,7 @@ SELECT file_id, entry_no, data_flow_id, e ->> 'data_flow_group' AS data_flow_gro
        e ->> 'intg_table' AS target_table,
        e ->> 'intg_table_path_prod' AS target_path,
        e ->> 'intg_partition_columns' AS partition_columns,
-       e ->> 'intg_cdc_apply_changes' AS cdc_apply_changes
+       nullif((e -> 'intg_cdc_apply_changes')::VARCHAR, 'null') AS cdc_apply_changes
 FROM entries JOIN verdicts USING (file_id)
 WHERE verdict = 'accepted'
 """

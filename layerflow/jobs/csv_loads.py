@@ -11,18 +11,19 @@ from layerflow.jobs.feeds import (
     RESCUED_DATA,
     text_schema,
 )
-from layerflow.jobs.workspace import Workspace, arrivals
+from layerflow.jobs.workspace import Workspace, periods
 from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.quality import Action, Rule
-from layerflow.operators.skew import spread
+from layerflow.operators.skew import spread_text
 from layerflow.plans import loading
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
-from layerflow.sources import archive, csv_records
-from layerflow.sources.csv_records import Dialect, HeadedFiles
+from layerflow.sources import archive
+from layerflow.sources.csv_headers import HeadedFiles, save_schemas
+from layerflow.sources.csv_records import Dialect
 from layerflow.sources.reading import read_source
 from layerflow.sources.source import Source
 from layerflow.storage import materialize
@@ -104,9 +105,9 @@ def csv_multiline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each partner's column types from all its values, and save them as schemas."""
     work = Workspace(spark, sf_dir)
-    files = HeadedFiles(spread(work.rows("partner_csv")), Dialect(quote=""))
+    files = HeadedFiles.of(spread_text(work.rows("partner_csv")), Dialect(quote=""))
     found = materialize(files.typed_columns(by=["folder"]), "columns")
-    csv_records.save_schemas(found, "folder", work.path("schemas"))
+    save_schemas(found, "folder", work.path("schemas"))
     return found.select("folder", "column_name", "inferred_type", "value_count")
 
 
@@ -156,7 +157,8 @@ def customers_csv_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     latest_arrival = ChangeSettings(keys=["cus_id"], sequence_by=["landed_at", "line_id"])
     intg = raw.onward(work.table("intg", "customers"), changes=latest_arrival)
-    for number, records in enumerate(arrivals(read_source(spark, raw.source), "landed_at", 2)):
-        loading.add(records, raw, f"run-{number}")
+    records = read_source(spark, raw.source)
+    for number, period in enumerate(periods(work.rows("customer_csv"), "landed_at", 2)):
+        loading.add(records.where(period), raw, f"run-{number}")
         run_flow(spark, intg, overwrite=False)
     return work.read(intg.target).select(*CUSTOMER_FIELDS, "file_name")

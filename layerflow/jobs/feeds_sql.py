@@ -14,7 +14,8 @@ def whole_number(text: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def json_integer(document: str, name: str) -> str:
@@ -27,7 +28,9 @@ def json_texts(document: str, names: list[str]) -> str:
     return ", ".join(f"({document} ->> '{name}') AS {name}" for name in names)
 
 
-IS_USABLE = "id IS NOT NULL AND operation IN ('INSERT', 'UPDATE', 'DELETE') AND changed_at IS NOT NULL"
+IS_USABLE = """
+id IS NOT NULL AND operation IN ('INSERT', 'UPDATE', 'DELETE') AND changed_at IS NOT NULL
+"""
 
 TIMED_CHANGES = f"SELECT *, {source_time('operation_date')} AS changed_at FROM sales_changes"
 

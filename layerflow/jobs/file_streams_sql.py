@@ -32,3 +32,9 @@ FROM judged_invoice_exports
 WHERE prod_drop = []
 GROUP BY ALL
 """
+
+# How many values each record must still have, in its columns or rescued, once it is loaded.
+VALUES_PER_PARTNER_RECORD = f"""
+WITH {PARTNER_CELLS}
+SELECT folder, file_name, len([field FOR field IN fields IF field <> '']) FROM partner_records
+"""

@@ -17,7 +17,7 @@ from layerflow.jobs.feeds import (
 )
 from layerflow.jobs.workspace import Workspace, source_table
 from layerflow.operators.quality import Action, Rule
-from layerflow.operators.skew import spread
+from layerflow.operators.skew import spread_text
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
@@ -68,22 +68,35 @@ def json_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer the fields of a JSON source from all its lines, and save them as a schema."""
     work = Workspace(spark, sf_dir)
-    lines = spread(work.rows("sales_json"))
+    lines = spread_text(work.rows("sales_json"))
     fields = materialize(json_fields.infer_fields(lines), "fields")
     schema = json_fields.infer_schema(lines, top_level=fields)
     schemas.save_schema(spark, work.path("schemas", "sales.json"), schema)
     return fields
 
 
-def json_rescued_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load JSON lines so that nothing is lost, and list the values that had to be rescued."""
-    work = Workspace(spark, sf_dir)
+def _sales_with_rescued_data(work: Workspace) -> DataFrame:
     options = {"rescuedDataColumn": RESCUED_DATA, "originColumns": "line_id"}
     source = work.source("sales_json", "json_lines", options=options, schema=SALES_SCHEMA)
-    raw = work.load(FlowSpec(source, work.table("raw", "sales")))
+    return work.load(FlowSpec(source, work.table("raw", "sales")))
+
+
+def json_rescued_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load JSON lines so that nothing is lost, and list the values that had to be rescued."""
+    raw = _sales_with_rescued_data(Workspace(spark, sf_dir))
     return json_records.rescued_values(raw, RESCUED_DATA, SALES_SCHEMA.names, keep=["line_id"])
 
 
+def json_promote_rescued(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give intg columns for three fields that raw only rescued, without reading the files again."""
+    work = Workspace(spark, sf_dir)
+    raw, intg = _sales_with_rescued_data(work), work.table("intg", "sales")
+    fields = schemas.parse_schema("discount double, till bigint, opt_in boolean")
+    tables.overwrite(json_records.promote_rescued(raw, RESCUED_DATA, fields), intg)
+    still_rescued = f"{RESCUED_DATA} IS NOT NULL AS still_rescued"
+    return work.read(intg).where(_IS_READABLE).selectExpr("line_id", *fields.names, still_rescued)
+
+
 def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the readable lines, and set aside the others with their place for the sender."""
     work = Workspace(spark, sf_dir)
@@ -93,7 +106,7 @@ def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         work.table("raw", "sales"),
         rules=(Rule("readable", Action.DROP, _IS_READABLE),),
     )
-    corrupt = json_records.corrupt_lines(spread(work.rows("sales_json")))
+    corrupt = json_records.corrupt_lines(spread_text(work.rows("sales_json")))
     quarantine = work.table("quarantine", "corrupt_sales")
     side_by_side(
         spark, [partial(run_flow, spark, raw), partial(tables.overwrite, corrupt, quarantine)]
@@ -103,7 +116,7 @@ def json_corrupt_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When fields appeared, vanished or changed their kind, before a schema loses them."""
-    lines = spread(source_table(spark, sf_dir, "sales_json"))
+    lines = spread_text(source_table(spark, sf_dir, "sales_json"))
     return json_fields.field_drift(lines, CONTACT_FIELDS)
 
 

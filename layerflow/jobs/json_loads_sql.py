@@ -1,7 +1,14 @@
 """What the JSON jobs should return, in DuckDB SQL."""
 
 from layerflow.jobs.feeds import CONTACT_FIELDS
-from layerflow.jobs.feeds_sql import IS_USABLE, SALES_LINES, json_integer, json_texts, source_time
+from layerflow.jobs.feeds_sql import (
+    IS_USABLE,
+    SALES_LINES,
+    json_integer,
+    json_texts,
+    source_time,
+    whole_number,
+)
 
 _CONTACT_TEXTS = json_texts("doc", CONTACT_FIELDS)
 
@@ -24,7 +31,8 @@ SELECT file_name, {json_texts("doc", ["id", "operation"])},
        CASE WHEN json_type(doc, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(doc ->> 'amount' AS DOUBLE) END AS amount,
        {json_integer("doc", "points")} AS points,
-       CASE WHEN json_type(doc, '$.opt_in') = 'BOOLEAN' THEN (doc ->> 'opt_in') = 'true' END AS opt_in,
+       CASE WHEN json_type(doc, '$.opt_in') = 'BOOLEAN'
+            THEN (doc ->> 'opt_in') = 'true' END AS opt_in,
        doc ->> '$.device.os' AS device_os
 FROM ({SALES_LINES})
 WHERE doc IS NOT NULL
@@ -50,7 +58,8 @@ RESCUED_VALUES = rf"""
 SELECT line_id, field_name,
        if(field_name IN ('amount', 'points'), 'wrong_type', 'unknown_field') AS reason, value_kind,
        CASE WHEN value_kind = 'number'
-                THEN regexp_extract(line, '"' || regexp_escape(field_name) || '"\s*:\s*([^,}}\s]+)', 1)
+                THEN regexp_extract(
+                    line, '"' || regexp_escape(field_name) || '"\s*:\s*([^,}}\s]+)', 1)
             WHEN value_kind IN ('string', 'boolean') THEN member ->> '$' END AS scalar_value,
        member::VARCHAR AS value_json
 FROM ({_MEMBERS})
@@ -60,6 +69,25 @@ WHERE value_kind <> 'null'
   AND NOT (field_name = 'points' AND is_integer)
 """
 
+PROMOTED_VALUES = f"""
+WITH placed AS (
+    SELECT line_id,
+           if(field_name = 'discount' AND value_kind = 'number',
+              try_cast(scalar_value AS DOUBLE), NULL) AS discount,
+           if(field_name = 'till' AND value_kind = 'number', {whole_number("scalar_value")}, NULL)
+               AS till,
+           if(field_name = 'opt_in' AND value_kind = 'boolean', scalar_value = 'true', NULL)
+               AS opt_in,
+           discount IS NULL AND till IS NULL AND opt_in IS NULL AS stays
+    FROM ({RESCUED_VALUES})
+)
+SELECT line_id, max(discount) AS discount, max(till) AS till, max(opt_in) AS opt_in,
+       coalesce(bool_or(stays), false) AS still_rescued
+FROM ({SALES_LINES}) LEFT JOIN placed USING (line_id)
+WHERE doc IS NOT NULL
+GROUP BY line_id
+"""
+
 CORRUPT_LINES = f"""
 SELECT line_id, file_name, line_no, line
 FROM (SELECT line_id, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no

@@ -35,9 +35,9 @@ def message_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_messages_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the sales topic into raw without redeliveries; unreadable messages go aside."""
     work = Workspace(spark, sf_dir)
-    source = replace(work.new_files("messages", CONTACT_SCHEMA), details={"subscribe": "shop.sales"})
+    source = work.new_files("messages", CONTACT_SCHEMA)
     spec = FlowSpec(
-        source,
+        replace(source, details={"subscribe": "shop.sales"}),
         work.table("raw", "sales_messages"),
         rules=(Rule("decoded", Action.QUARANTINE, "payload_state = 'decoded'"),),
         quarantine=work.table("quarantine", "dead_letters"),

@@ -3,7 +3,9 @@
 from layerflow.jobs.feeds import CONTACT_FIELDS, CUSTOMER_VALUES
 from layerflow.jobs.feeds_sql import json_integer, json_object, json_texts
 
-_MESSAGES = f"SELECT *, {json_object('msg_value')} AS doc FROM (SELECT DISTINCT * FROM topic_messages)"
+_MESSAGES = f"""
+SELECT *, {json_object("msg_value")} AS doc FROM (SELECT DISTINCT * FROM topic_messages)
+"""
 
 DECODED_CUSTOMER_MESSAGES = f"""
 SELECT partition_no, offset_no, enqueued_at, msg_key,

@@ -23,7 +23,8 @@ _LANDING_DAY = {"landed_on": "to_date(landed_at)"}
 
 def deployed_rules(work: Workspace, env: str, table: str, *actions: Action) -> tuple[Rule, ...]:
     """The rules that table ``quality_rules`` has for a source, with one of these actions."""
-    return quality.having(quality.rules_from_table(work.rows("quality_rules"), env, table), *actions)
+    rules = quality.rules_from_table(work.rows("quality_rules"), env, table)
+    return quality.having(rules, *actions)
 
 
 def _checked_changes(work: Workspace, *quarantine_partitions: str) -> FlowSpec:
@@ -43,7 +44,8 @@ def quality_rule_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def metrics(table: str) -> DataFrame:
         rules = quality.rules_from_table(rule_table, "prod", table)
-        return quality.rule_metrics(work.rows(table), rules).withColumn("source_table", F.lit(table))
+        counts = quality.rule_metrics(work.rows(table), rules)
+        return counts.withColumn("source_table", F.lit(table))
 
     rule_ids = rule_table.where("env = 'prod'").select("rule_id", "source_table", "rule_name")
     counted = rule_ids.join(union_all(map(metrics, CHECKED_TABLES)), ["source_table", "rule_name"])

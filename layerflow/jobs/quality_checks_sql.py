@@ -83,7 +83,8 @@ WITH staged AS (
 )
 SELECT landed_at::DATE AS landed_on,
        coalesce(setback, CASE WHEN copy_no > 1 THEN 'repeat' WHEN age > 1 THEN 'superseded'
-                              WHEN operation = 'DELETE' THEN 'deleted' ELSE 'current' END) AS outcome,
+                              WHEN operation = 'DELETE' THEN 'deleted'
+                              ELSE 'current' END) AS outcome,
        count(*) AS row_count
 FROM ranked
 GROUP BY ALL

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.columns import union_all
 from layerflow.jobs.workspace import Workspace
-from layerflow.operators import profile
+from layerflow.operators import copies
+from layerflow.operators.skew import spread
 from layerflow.plans.runner import reload_specs, run
 from layerflow.plans.spec_tables import ControlMetadata
 from layerflow.session import side_by_side
@@ -38,7 +39,7 @@ class Deployment:
         rows = self.work.rows(details["source_table"].lower())
         folder = self.work.path(details[f"source_path_{env}"])
         if flow["source_format"].lower() == "parquet":
-            rows.write.parquet(folder)
+            spread(rows).write.parquet(folder)
         else:
             header = (options.get("header") or "").lower() == "true"
             archive.restore_lines(rows, folder, header=header, comment=options.get("comment") or "")
@@ -84,7 +85,7 @@ def run_database_mirror(spark: SparkSession, sf_dir: str) -> DataFrame:
     run(spark, control_file, work.control_metadata(), "prod", flows_at_once=FLOWS_AT_ONCE)
 
     def comparison(name: str) -> DataFrame:
-        compared = profile.compare_copy(work.rows(name), work.read(work.table("intg", name)))
+        compared = copies.compare_copy(work.rows(name), work.read(work.table("intg", name)))
         return compared.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(map(comparison, MIRRORED_TABLES))

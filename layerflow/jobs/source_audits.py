@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from layerflow.jobs.feeds import CONTACT_CHANGES, CONTACT_FIELDS, CUSTOMER_VALUES
 from layerflow.jobs.workspace import source_table
 from layerflow.operators import changes, keys, offsets, profile
+from layerflow.operators.skew import spread
 
 HOT_KEY_SHARE = 0.002
 LAG_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -14,15 +15,23 @@ LAG_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def extract_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers that an export has more than once, as plain repeats or in conflict.
 
-    To refuse such an export instead, see :func:`layerflow.operators.keys.require_unique`.
+    To refuse such an export instead, give its flow ``unique_by`` columns.
     """
     extracts = source_table(spark, sf_dir, "customer_extracts")
     return keys.key_conflicts(extracts, ["extract_date", "cus_id"], CUSTOMER_VALUES, "row_id")
 
 
+def invoice_orphan_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers that invoices name but no export has, which a rule on one row cannot find."""
+    invoices = source_table(spark, sf_dir, "invoice_exports")
+    customers = source_table(spark, sf_dir, "customer_extracts")
+    return keys.orphan_keys(invoices, customers, ["cus_id"], "export_date")
+
+
 def profile_columns_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile the contact feed's columns, to choose its keys, partition columns and rules."""
-    return profile.profile_columns(source_table(spark, sf_dir, "sales_changes"), CONTACT_FIELDS)
+    feed = spread(source_table(spark, sf_dir, "sales_changes"))
+    return profile.profile_columns(feed, CONTACT_FIELDS)
 
 
 def landing_lag_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

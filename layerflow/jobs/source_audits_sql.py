@@ -44,4 +44,12 @@ WHERE {IS_USABLE}
 GROUP BY operation
 """
 
-ROWS_PER_CONTACT = "SELECT id, count(*) AS row_count FROM sales_changes WHERE id NOTNULL GROUP BY id"
+ROWS_PER_CONTACT = "SELECT id, count(*) FROM sales_changes WHERE id IS NOT NULL GROUP BY id"
+
+ORPHAN_CUSTOMERS = """
+SELECT cus_id, count(*) AS row_count,
+       min(export_date) AS first_export_date, max(export_date) AS last_export_date
+FROM invoice_exports
+WHERE cus_id IS NOT NULL AND cus_id NOT IN (SELECT cus_id FROM customer_extracts)
+GROUP BY cus_id
+"""

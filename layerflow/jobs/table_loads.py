@@ -1,11 +1,12 @@
 """Jobs that write Parquet targets: full refreshes, partitions, deliveries, writer options."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.errors import DataError
 from layerflow.jobs.feeds import SECOND_INVOICE_DELIVERY, first_and_last_export
 from layerflow.jobs.workspace import Workspace
+from layerflow.operators import copies
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
 from layerflow.sinks import catalog, data_files, tables
@@ -16,7 +17,7 @@ ROWS_PER_FILE = 50_000
 BACKFILL_DAYS = ("2024-02-22", "2024-03-07")
 
 
-def _invoice_totals() -> list:
+def _invoice_totals() -> list[Column]:
     return [F.count("*").alias("row_count"), F.sum("total").alias("total_sum")]
 
 
@@ -46,6 +47,16 @@ def write_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     return work.load(raw, intg).groupBy("currency", "status").agg(*_invoice_totals())
 
 
+def layer_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the invoices and check, day by day, that both layers hold the source's very rows."""
+    work = Workspace(spark, sf_dir)
+    raw = FlowSpec(work.source("invoice_exports"), work.table("raw", "invoices"))
+    intg = raw.onward(work.table("intg", "invoices", "export_date"))
+    loaded = {"raw": work.load(raw), "intg": work.load(intg)}
+    source = {"source": work.rows("invoice_exports")}
+    return copies.compare_checksums(source | loaded, "export_date")
+
+
 def partition_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload a range of invoice days, late rows included, and leave all other days alone."""
     work = Workspace(spark, sf_dir)

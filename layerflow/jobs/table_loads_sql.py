@@ -29,3 +29,10 @@ GROUP BY extract_date
 """
 
 FIRST_EXPORTED_ROWS = "SELECT * FROM customer_extracts ORDER BY row_id LIMIT 20"
+
+IDENTICAL_LAYERS = """
+SELECT export_date, count(*) AS source_rows, count(*) AS raw_rows, count(*) AS intg_rows,
+       true AS identical
+FROM invoice_exports
+GROUP BY export_date
+"""

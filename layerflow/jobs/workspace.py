@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,18 +22,23 @@ def source_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def arrivals(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` consecutive, equally long periods of column ``time``."""
+def periods(rows: DataFrame, time: str, count: int) -> list[Column]:
+    """Conditions that cut all rows into ``count`` equally long periods of column ``time``."""
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
-        return [rows]
+        return [F.lit(True)]
     moment = F.col(time)
     cuts = [
         F.lit((first + (last - first) * i / count).isoformat()).cast(rows.schema[time].dataType)
         for i in range(1, count)
     ]
     middle = [(moment >= start) & (moment < end) for start, end in pairwise(cuts)]
-    return [rows.where(period) for period in (moment < cuts[0], *middle, moment >= cuts[-1])]
+    return [moment < cuts[0], *middle, moment >= cuts[-1]]
+
+
+def arrivals(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """The rows of each of the :func:`periods`, oldest first."""
+    return [rows.where(period) for period in periods(rows, time, count)]
 
 
 class Workspace:
@@ -57,9 +62,9 @@ class Workspace:
         """A source table as the source of a flow."""
         return Source(source_format, f"{self._sf_dir}/{name}.parquet", **settings)
 
-    def new_files(self, file_format: str, schema: StructType | None = None, **options: str) -> Source:
+    def new_files(self, content: str, schema: StructType | None = None, **options: str) -> Source:
         """The workspace's landing folder, as a source that yields each file once."""
-        options = {"cloudFiles.format": file_format, **options}
+        options = {"cloudFiles.format": content, **options}
         return Source("cloudFiles", self.path("landing"), options, schema)
 
     def path(self, *parts: str) -> str:

@@ -41,7 +41,7 @@ class Mode(ABC):
 
 
 class Latest(Mode):
-    """The last change of each key wins whole. Deletes stay in the state, to outrank late changes."""
+    """The last change of each key wins whole. The state keeps deletes, to outrank late changes."""
 
     def combine(self, states: DataFrame) -> DataFrame:
         return last_per_key(states, self.settings.keys, self.settings.sequence_by)
@@ -87,7 +87,7 @@ class Partial(Mode):
 
         rows = state.withColumns({name: surviving(column(name)) for name in self._values(state)})
         # Every change sets the sequence columns, so they survive exactly if the key is alive.
-        return rows.where(column(self.settings.sequence_by[0]).isNotNull())
+        return rows.where(column(self.settings.sequence_by[0]).isNotNull()).drop("_deleted_at")
 
 
 class History(Mode):
@@ -113,11 +113,12 @@ class History(Mode):
             last = [F.max_by(column(n), ordering(tie_breakers)).alias(n) for n in tie_breakers]
             closing = closing.groupBy(*columns([*keys, time])).agg(*last)
         ends = with_next(closing, keys, time, "_next").withColumn("_closes", F.lit(True))
+        end = F.when(F.col("_closes"), F.col("_next")).otherwise(column(time))
         return (
             state.where(~self.settings.is_delete)
             .join(ends, self.state_key, "left")
             .withColumn("valid_from", column(time))
-            .withColumn("valid_to", F.when(F.col("_closes"), F.col("_next")).otherwise(column(time)))
+            .withColumn("valid_to", end)
             .withColumn("is_current", F.col("valid_to").isNull())
             .select(*columns(state.columns), "valid_from", "valid_to", "is_current")
         )

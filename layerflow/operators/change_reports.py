@@ -16,7 +16,7 @@ from layerflow.session import shuffle_partitions
 def sequence_conflicts(
     changes: DataFrame, keys: Sequence[str], time: str, change_id: str, values: Sequence[str]
 ) -> DataFrame:
-    """The keys with several changes at one ``time``, and whether they differ in their ``values``."""
+    """The keys with several changes at one ``time``, and whether their ``values`` differ."""
     variants = changes.groupBy(*columns([*keys, time, *values])).agg(
         F.count_distinct(column(change_id)).alias("_changes"),
         F.max(column(change_id)).alias("_last"),

@@ -1,4 +1,4 @@
-"""Keys that repeat: finding them, refusing them, and keeping the last row of each."""
+"""Keys: keeping the last row of each, and finding those that repeat or lead nowhere."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.errors import DataError
-from layerflow.functions.columns import column, columns, ordering
+from layerflow.functions.columns import all_of, column, columns, ordering
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -55,3 +55,18 @@ def key_conflicts(
         )
         .where("row_count > 1")
     )
+
+
+def orphan_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The keys of ``rows`` that ``parents`` lacks, with their rows and first and last ``time``.
+
+    A key with a null refers to nothing and is no orphan. Both sides are reduced to one row per key
+    before they meet, so a hot key does not weigh on the join.
+    """
+    filled = rows.where(all_of(column(name).isNotNull() for name in keys))
+    used = filled.groupBy(*columns(keys)).agg(
+        F.count("*").alias("row_count"),
+        F.min(column(time)).alias(f"first_{time}"),
+        F.max(column(time)).alias(f"last_{time}"),
+    )
+    return used.join(parents.select(*columns(keys)).distinct(), list(keys), "anti")

@@ -36,7 +36,7 @@ def _advance(known: DataFrame, jumps: DataFrame, depth: int, stride: int) -> tup
 
 
 def downstream(links: DataFrame) -> DataFrame:
-    """Every path that each origin reaches over ``source`` to ``target`` links, with fewest ``hops``.
+    """Every path that each origin reaches by ``source`` to ``target`` links, in fewest ``hops``.
 
     An origin is a path that links leave and none enters. Cycles are allowed and depth is unlimited.
 

@@ -92,7 +92,8 @@ def _advance(
         else:
             # The session has been resized. The state follows, at the price of one shuffle.
             stored = stored_state(spark, target)
-        state = mode.combine(stored.unionByName(state, allowMissingColumns=True))
+        # With the delivery first, Spark sees that both sides of the union are partitioned alike.
+        state = mode.combine(state.unionByName(stored, allowMissingColumns=True))
     first_part = 2 * _shard(settings)
     part = first_part + first_part.isin(old).cast("int")
     state.select(*columns(schema.names), part).write.insertInto(table.identifier, overwrite=True)

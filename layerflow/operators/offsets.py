@@ -21,7 +21,7 @@ def offset_words(messages: DataFrame) -> DataFrame:
 
 
 def shared_offsets(words: DataFrame, other_words: DataFrame) -> DataFrame:
-    """The offsets that are in both sets. One may be listed twice if ``other_words`` has it twice."""
+    """The offsets that are in both sets. One that ``other_words`` has twice comes twice."""
     others = other_words.select(*PARTITION, "word", F.col("bits").alias("other_bits"))
     return (
         words.join(others, [*PARTITION, "word"])

@@ -62,7 +62,8 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
     )
-    whole = lanes.agg(
+    # Grouped, so that a table without values gives no row; Spark cannot combine zero sketches.
+    whole = lanes.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
@@ -101,16 +102,3 @@ def null_counts(rows: DataFrame) -> DataFrame:
         for name, data_type in rows.dtypes
     ]
     return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
-
-
-def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Set the rows, nulls and type of each source column beside those of its copy."""
-    ours, theirs = null_counts(source).alias("source"), null_counts(copy).alias("copy")
-    return ours.join(theirs, "column_name", "left").selectExpr(
-        "column_name",
-        "copy.row_count",
-        "copy.null_count",
-        "source.row_count AS source_row_count",
-        "source.null_count AS source_null_count",
-        "copy.data_type <=> source.data_type AS type_kept",
-    )

@@ -16,30 +16,35 @@ BROADCAST_LIMIT = "spark.layerflow.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Compressed bytes: the least that is worth a task of its own, the least that Spark cuts a file
-# into, and a full Parquet row group.
-_SMALLEST_SHARE = 2**18
-_SMALLEST_SPLIT = 2**22
-_ROW_GROUP = 2**27
+# The compressed bytes that are worth a task of their own: of typed rows, and of text to parse.
+_ROW_BYTES_PER_TASK = 2**21
+_TEXT_BYTES_PER_TASK = 2**18
 
+_SMALLEST_SPLIT_BYTES = 2**22
+_LARGEST_DEALT_BYTES = 2**29
 
-def spread(scanned: DataFrame) -> DataFrame:
+
+def spread(scanned: DataFrame, bytes_per_task: int = _ROW_BYTES_PER_TASK) -> DataFrame:
     """Deal out a freshly read Parquet table if its row groups would leave most cores idle.
 
-    A few megabytes of compressed text can be minutes of parsing for the one task that reads them.
-    A table with a row group for every core, and so any large table, is returned as it is.
+    Only small tables are ever shuffled for this: one of more than 512 MiB is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     size = stored_bytes(scanned)
-    tasks = min(cores, size // _SMALLEST_SHARE)
-    if tasks <= 2 or size >= cores * _ROW_GROUP:
+    tasks = min(cores, size // bytes_per_task)
+    if tasks <= 2 or size > _LARGEST_DEALT_BYTES:
         return scanned
     readers = 1
-    if size > _SMALLEST_SPLIT:
+    if size > _SMALLEST_SPLIT_BYTES:
         readers = len(scanned.select(F.spark_partition_id()).distinct().collect())
     return scanned.repartition(tasks) if 2 * readers < tasks else scanned
 
 
+def spread_text(scanned: DataFrame) -> DataFrame:
+    """:func:`spread` for text, of which a few compressed megabytes take one task long to parse."""
+    return spread(scanned, _TEXT_BYTES_PER_TASK)
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     size = F.sum(F.octet_length(F.to_json(F.struct(*columns(lookup.columns)))))

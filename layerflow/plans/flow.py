@@ -1,15 +1,12 @@
 """Running one flow: read its source, write its tables and register them."""
 
-from itertools import combinations
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
-from layerflow.errors import ConfigError
 from layerflow.operators.merge import merge, merged_deliveries
 from layerflow.plans import loading
-from layerflow.plans.spec import FlowSpec
+from layerflow.plans.spec import FlowSpec, require_separate_folders
 from layerflow.sinks import catalog, tables
 from layerflow.sinks.layout import Layout, Upkeep, read_layout
 from layerflow.sources.reading import read_source, read_target
@@ -17,17 +14,6 @@ from layerflow.sources.source import Source
 from layerflow.streaming.ingest import drain_flow
 
 
-def require_separate_folders(spark: SparkSession, spec: FlowSpec) -> None:
-    """Refuse a flow that would write into its own source, or one of its tables into the other.
-
-    Spark clears a folder before overwriting it, so by the time it noticed, the data would be gone.
-    """
-    paths = [table.path for table in spec.outputs] + [spec.source.path] * bool(spec.source.path)
-    for first, second in combinations([storage.qualify(spark, path) for path in paths], 2):
-        if storage.overlaps(first, second):
-            raise ConfigError(f"the folders {first} and {second} of one flow overlap")
-
-
 def _fingerprint(spark: SparkSession, source: Source) -> str:
     """Name a delivery after its files' names, sizes and times. Their contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source.path)
@@ -43,7 +29,7 @@ def _follow(spark: SparkSession, spec: FlowSpec, upstream: Layout) -> None:
     def pending(done: list[str]) -> list[str]:
         return sorted(set(arrived) - set(done))
 
-    def split(*deliveries: str):
+    def split(*deliveries: str) -> tuple[DataFrame, DataFrame | None]:
         return loading.split(read_target(spark, path, upstream, deliveries), spec)
 
     if spec.quarantine:

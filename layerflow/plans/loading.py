@@ -17,8 +17,8 @@ from layerflow.session import side_by_side
 from layerflow.sinks import tables
 
 
-def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame]:
-    """The records that go on to the target and those for quarantine.
+def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame | None]:
+    """The records that go on to the target and those for quarantine, if the flow has one.
 
     Fatal rules and repeated keys raise here, before anything is written.
     """
@@ -32,7 +32,7 @@ def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame]:
     kept = quality.accepted(records, rules)
     if spec.unique_by:
         keys.require_unique(kept, spec.unique_by)
-    return kept, quality.quarantined(records, rules)
+    return kept, quality.quarantined(records, rules) if spec.quarantine else None
 
 
 def replace(records: DataFrame, spec: FlowSpec) -> None:

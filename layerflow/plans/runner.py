@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +41,6 @@ class Step:
         return bool(path) and any(storage.overlaps(path, out.path) for out in other.spec.outputs)
 
 
-def _steps(
-    spark: SparkSession, specs: Mapping[str, Sequence[Row]], group: str | None, root: str | None
-) -> list[Step]:
-    """The steps that the specs of each layer call for: raw before intg, each layer by flow id."""
-    return [
-        Step(row.dataFlowId, layer, row.targetDetails["path"], spec_from_row(spark, row, root))
-        for layer in LAYERS
-        for row in sorted(specs[layer], key=lambda row: row.dataFlowId or "")
-        if group is None or row.dataFlowGroup == group
-    ]
-
-
 def _require_own_targets(steps: Sequence[Step], metadata: ControlMetadata) -> None:
     """Refuse a flow that would take the folder or name of another's table or of a spec table."""
     outputs = [*metadata.tables.values(), *(table for step in steps for table in step.spec.outputs)]
@@ -64,6 +52,40 @@ def _require_own_targets(steps: Sequence[Step], metadata: ControlMetadata) -> No
             raise ConfigError(f"two targets are named {first}")
 
 
+def _require_safe_sources(steps: Sequence[Step]) -> None:
+    """Refuse a target that would wipe out a source.
+
+    Only Parquet can be meant as another flow's target, and no flow can mean one of its own.
+    """
+    readers = [step for step in steps if step.layer == "raw"]
+    for reader, writer in product(readers, steps):
+        may_chain = reader.flow_id != writer.flow_id and reader.spec.source.is_stored_as_parquet
+        if not may_chain and reader.reads_from(writer):
+            raise ConfigError(
+                f"the source of flow {reader.flow_id} and the {writer.layer} target "
+                f"of flow {writer.flow_id} overlap"
+            )
+
+
+def _checked_steps(
+    spark: SparkSession,
+    specs: Mapping[str, Sequence[Row]],
+    metadata: ControlMetadata,
+    group: str | None,
+    root: str | None,
+) -> list[Step]:
+    """The steps that the specs of each layer call for: raw before intg, each layer by flow id."""
+    steps = [
+        Step(row.dataFlowId, layer, row.targetDetails["path"], spec_from_row(spark, row, root))
+        for layer in LAYERS
+        for row in sorted(specs[layer], key=lambda row: row.dataFlowId or "")
+        if group is None or row.dataFlowGroup == group
+    ]
+    _require_own_targets(steps, metadata)
+    _require_safe_sources(steps)
+    return steps
+
+
 def reload_specs(
     spark: SparkSession,
     control_file: str,
@@ -84,7 +106,7 @@ def reload_specs(
     _, raw, intg = side_by_side(spark, [partial(require_runnable, file, env), *projections])
     raw = [spec_tables.with_schema(spark, spec, schema_loader, root) for spec in raw]
     specs = {"raw": raw, "intg": intg}
-    _require_own_targets(_steps(spark, specs, None, root), metadata)
+    _checked_steps(spark, specs, metadata, None, root)
     saves = [partial(spec_tables.save_specs, spark, specs[n], metadata.tables[n]) for n in LAYERS]
     side_by_side(spark, saves)
     return specs
@@ -98,7 +120,7 @@ def saved_steps(
 ) -> list[Step]:
     """The steps that the saved spec tables call for, in the order in which they run."""
     specs = {layer: spec_tables.read_specs(spark, metadata.tables[layer]) for layer in LAYERS}
-    return _steps(spark, specs, group, root)
+    return _checked_steps(spark, specs, metadata, group, root)
 
 
 def _waves(steps: Sequence[Step]) -> Iterator[list[Step]]:
@@ -165,14 +187,13 @@ def run(
     metadata = ControlMetadata.load(spark, control_metadata, root)
     if not reload:
         steps = saved_steps(spark, metadata, group, root)
-        _require_own_targets(steps, metadata)
     elif control_file is None:
         raise ConfigError("reloading the specs needs a control file")
     else:
         specs = reload_specs(
             spark, control_file, metadata, env, root=root, schema_loader=schema_loader
         )
-        steps = _steps(spark, specs, group, root)
+        steps = _checked_steps(spark, specs, metadata, group, root)
 
     def carry_out(step: Step) -> None:
         log.info("flow %s: loading %s", step.flow_id, step.spec.target.identifier)

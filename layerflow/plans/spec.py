@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import combinations
 
 from pyspark.sql import Row, SparkSession
 
@@ -22,7 +23,7 @@ class FlowSpec:
     The records of ``source`` get the ``derived`` columns (name to SQL expression), are checked
     against ``rules``, and are applied as ``changes`` if the flow has such settings. Rows that a
     rule holds back go to ``quarantine``. So do unusable changes; without a quarantine table these
-    are skipped. A load in which two accepted records agree in the ``unique_by`` columns is refused.
+    are skipped. A load is refused if two of its records agree in the ``unique_by`` columns.
     """
 
     source: Source
@@ -46,6 +47,17 @@ class FlowSpec:
         return FlowSpec(Source("parquet", self.target.path), target, **settings)
 
 
+def require_separate_folders(spark: SparkSession, spec: FlowSpec) -> None:
+    """Refuse a flow that would write into its own source, or one of its tables into the other.
+
+    Spark clears a folder before overwriting it, so by the time it noticed, the data would be gone.
+    """
+    paths = [table.path for table in spec.outputs] + [spec.source.path] * bool(spec.source.path)
+    for first, second in combinations([storage.qualify(spark, path) for path in paths], 2):
+        if storage.overlaps(first, second):
+            raise ConfigError(f"the folders {first} and {second} of one flow overlap")
+
+
 def _column_list(*texts: str | None) -> tuple[str, ...]:
     names = (name.strip() for text in texts for name in (text or "").split(","))
     return tuple(filter(None, names))
@@ -61,7 +73,7 @@ def spec_from_row(spark: SparkSession, row: Row, root: str | None = None) -> Flo
         return storage.qualify(spark, path, root) if path else None
 
     def table(prefix: str, partition_columns: tuple[str, ...]) -> Table:
-        database, name, path = (details.get(prefix + part) for part in ("database", "table", "path"))
+        database, name, path = (details.get(prefix + key) for key in ("database", "table", "path"))
         if not (database and name and path):
             raise ConfigError(f"flow {row.dataFlowId} lacks its {prefix}database, table or path")
         options = row.writerConfigOptions or {}

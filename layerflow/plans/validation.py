@@ -1,17 +1,19 @@
 """Finding what is wrong with control files before any of their flows runs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import any_of, first_label, is_missing, labels, union_all
+from layerflow.functions.columns import any_of, first_label, holds, is_missing, labels
 from layerflow.functions.json_values import JsonValue
 from layerflow.operators.keys import repeated_keys
 from layerflow.operators.skew import join_lookup
 from layerflow.plans import control
 from layerflow.plans.control import ENTRY_KEY, LAYERS
+from layerflow.session import side_by_side
 from layerflow.sources.source import ALL_FORMATS, BROKER_FORMATS, FILE_FORMATS
 from layerflow.storage import materialize
 
@@ -49,7 +51,7 @@ def violations(entries: DataFrame, env: str, formats: Sequence[str] = FILE_FORMA
     """One row per entry and reason why it could not run in ``env``."""
     raw, intg = (control.target(layer, env) for layer in LAYERS)
     source_format, source_path = F.lower(control.text("source_format")), control.source_path(env)
-    pathless = F.coalesce(source_format, F.lit("")).isin([f for f in formats if f in BROKER_FORMATS])
+    pathless = holds(source_format.isin([name for name in formats if name in BROKER_FORMATS]))
     own_faults = {
         "missing_id": is_missing(control.text("data_flow_id")),
         "missing_format": is_missing(source_format),
@@ -66,8 +68,9 @@ def violations(entries: DataFrame, env: str, formats: Sequence[str] = FILE_FORMA
     )
     # The rows of this window come from one file, which itself arrived as a single value.
     namesakes = F.count("*").over(Window.partitionBy("file_id", "data_flow_id"))
+    shared_id = F.when(namesakes > 1, "duplicate_id")
     return (
-        checked.withColumn("faults", F.array_append("faults", F.when(namesakes > 1, "duplicate_id")))
+        checked.withColumn("faults", F.array_append("faults", shared_id))
         .select(*ENTRY_KEY, F.explode("faults").alias("violation"))
         .where("violation IS NOT NULL")
     )
@@ -79,7 +82,7 @@ def duplicate_ids(entries: DataFrame) -> DataFrame:
     return repeated_keys(ids, ["file_id", "data_flow_id"], count_as="entry_count")
 
 
-def _per_layer(entries: DataFrame, values_of) -> DataFrame:
+def _per_layer(entries: DataFrame, values_of: Callable[[str], list[Column]]) -> DataFrame:
     """One row per entry and ``layer``, with the columns that ``values_of(layer)`` gives."""
     layers = [F.struct(F.lit(layer).alias("layer"), *values_of(layer)) for layer in LAYERS]
     return entries.select(*ENTRY_KEY, F.inline(F.array(*layers)))
@@ -118,16 +121,13 @@ def change_settings(entries: DataFrame) -> DataFrame:
     )
 
 
-def _writers(entries: DataFrame, env: str) -> DataFrame:
+def target_conflicts(entries: DataFrame, env: str) -> DataFrame:
+    """Each entry and layer that writes a folder which another one writes too."""
+
     def folder(layer: str) -> list[Column]:
         return [F.rtrim(control.target(layer, env)["path"], F.lit("/")).alias("target_path")]
 
-    return _per_layer(entries, folder).where("target_path != ''")
-
-
-def target_conflicts(entries: DataFrame, env: str) -> DataFrame:
-    """Each entry and layer that writes a folder which another one writes too."""
-    writers = materialize(_writers(entries, env), "writers")
+    writers = materialize(_per_layer(entries, folder).where("target_path != ''"), "writers")
     shared = materialize(repeated_keys(writers, ["target_path"], "writer_count"), "shared")
     conflicts = join_lookup(writers, shared, ["target_path"], spread_by=ENTRY_KEY)
     return conflicts.select(*writers.columns, "writer_count")
@@ -146,19 +146,19 @@ def require_runnable(file: DataFrame, env: str, formats: Sequence[str] = ALL_FOR
     """Raise, naming all its faults at once, unless every flow of one control file can run."""
     parsed = control.parse_files(file)
     entries = control.explode_entries(parsed)
-    faults = [
-        judge_files(parsed, formats)
-        .where("verdict IN ('bad_extension', 'unreadable')")
-        .selectExpr("file_name || ': ' || verdict AS fault"),
-        violations(entries, env, formats).selectExpr(
-            "'entry ' || entry_no || ': ' || violation AS fault"
-        ),
-        change_settings(entries)
-        .where("verdict != 'valid'")
-        .selectExpr("'entry ' || entry_no || ': ' || verdict || ' in ' || layer AS fault"),
-        repeated_keys(_writers(entries, env), ["target_path"]).selectExpr(
-            "target_path || ': shared_target' AS fault"
-        ),
-    ]
-    if found := sorted(row.fault for row in union_all(faults).collect()):
-        raise ConfigError(f"the control file cannot run in {env}: {'; '.join(found)}")
+
+    def in_file() -> list[str]:
+        refused = judge_files(parsed, formats).where("verdict IN ('bad_extension', 'unreadable')")
+        return [f"{row.file_name}: {row.verdict}" for row in refused.drop("entries").collect()]
+
+    def in_entries() -> list[str]:
+        found = violations(entries, env, formats).collect()
+        return [f"entry {row.entry_no}: {row.violation}" for row in found]
+
+    def in_change_settings() -> list[str]:
+        found = change_settings(entries).where("verdict != 'valid'").collect()
+        return [f"entry {row.entry_no}: {row.verdict} in {row.layer}" for row in found]
+
+    checks = side_by_side(file.sparkSession, [in_file, in_entries, in_change_settings])
+    if faults := sorted(chain(*checks)):
+        raise ConfigError(f"the control file cannot run in {env}: {'; '.join(faults)}")

@@ -96,6 +96,12 @@ def reset(spark: SparkSession, table: Table, layout: Layout | None = None) -> No
     register(spark, table, layout)
 
 
+def refresh(spark: SparkSession, table: Table) -> None:
+    """Make this session forget which files a table had, if the table is registered."""
+    if is_registered(spark, table):
+        spark.catalog.refreshTable(table.identifier)
+
+
 def reset_bucketed(
     spark: SparkSession, table: Table, layout: Layout, keys: Sequence[str], buckets: int
 ) -> None:

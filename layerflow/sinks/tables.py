@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
-from layerflow.functions.columns import columns
+from layerflow.functions.columns import column
 from layerflow.sinks import catalog
 from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Table, Upkeep, read_layout, write_layout
 
@@ -28,7 +28,7 @@ def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and, unlike repartitioning by the
         # same columns, spreads a large one over as many tasks as its size needs. Shards need
         # neither: each leaves its merge in a task of its own.
-        rows = rows.hint("rebalance", *columns(partition_columns))
+        rows = rows.hint("rebalance", *map(column, partition_columns))
     writer = rows.write.format("parquet").mode("overwrite").options(**table.options)
     return writer.option("partitionOverwriteMode", "static").partitionBy(*partition_columns)
 
@@ -107,7 +107,7 @@ def replace_shards(rows: DataFrame, table: Table, shards: set[int]) -> None:
     replace_partitions(rows, replace(table, partition_columns=(SHARD,)), Upkeep.MERGED)
     for shard in shards - filled:
         _writer(rows.drop(SHARD).limit(0), table).save(f"{table.path}/{SHARD}={shard}")
-    rows.sparkSession.catalog.refreshTable(table.identifier)
+    catalog.refresh(rows.sparkSession, table)
 
 
 def _checked(delivery: str) -> str:

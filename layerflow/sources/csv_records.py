@@ -1,7 +1,7 @@
 """Turning CSV lines into rows without losing what does not fit.
 
-Spark's CSV reader gives all files of a folder the columns of one of them and cannot say which
-value of a record was unfit. Flows that need more read their files as lines and decode them here.
+Spark's CSV reader converts leniently, drops surplus fields and cannot say which value of a record
+was unfit. Flows that need to know read their files as lines and decode them here.
 """
 
 import re
@@ -12,21 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.functions.columns import any_of, computed_once, first_label, holds
+from layerflow.functions.columns import any_of, computed_once
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats, to_type
-from layerflow.operators.skew import join_lookup
-from layerflow.schemas import collect_columns
-from layerflow.sources.lines import file_keys, has_content
+from layerflow.sources.lines import has_content
 from layerflow.sources.source import Source
-from layerflow.storage import materialize
-
-# The types that inference tries, narrowest first.
-_CANDIDATES = {
-    "integer": T.LongType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "date": T.DateType(),
-}
 
 
 @dataclass(frozen=True)
@@ -60,13 +49,15 @@ class Dialect:
     @property
     def _marks(self) -> tuple[str, str, str]:
         """Separator, quote and escape, ready for use in a regular expression."""
-        return re.escape(self.separator), re.escape(self.quote), re.escape(self.escape or self.quote)
+        escape = self.escape or self.quote
+        return re.escape(self.separator), re.escape(self.quote), re.escape(escape)
 
     @property
     def _field_pattern(self) -> str:
         """One field as written. A quote that does not enclose a whole field is ordinary text."""
         separator, quote, escape = self._marks
-        bare = rf"[^{separator}\n]*+" if len(self.separator) == 1 else rf"(?:(?!{separator})[^\n])*+"
+        is_one_sign = len(self.separator) == 1
+        bare = rf"[^{separator}\n]*+" if is_one_sign else rf"(?:(?!{separator})[^\n])*+"
         if not self.quote:
             return bare
         escaped = quote * 2 if escape == quote else f"{escape}(?s:.)"
@@ -100,7 +91,8 @@ class Dialect:
             _, quote, escape = self._marks
             inside = F.length(field) - 2
             enclosed = field.startswith(self.quote) & field.endswith(self.quote) & (inside >= 0)
-            text = F.regexp_replace(F.substring(field, 2, inside), f"{escape}([{quote}{escape}])", "$1")
+            escaped = f"{escape}([{quote}{escape}])"
+            text = F.regexp_replace(F.substring(field, 2, inside), escaped, "$1")
             field = F.when(enclosed, text).otherwise(field)
         return F.when(~field.isin("", self.null_marker), field)
 
@@ -114,7 +106,7 @@ def multiline_records(files: DataFrame, dialect: Dialect, header: bool) -> DataF
     return numbered.where(F.col("_record_no") >= int(header)).drop("content", "_record_no")
 
 
-def _typed(
+def typed_fields(
     split: DataFrame, positions: Sequence[Column], schema: T.StructType, dialect: Dialect
 ) -> tuple[DataFrame, list[Column], dict[str, Column]]:
     """Read each column from its position in ``_fields``.
@@ -145,159 +137,9 @@ def by_position(
     field or the wrong number of fields. ``keep`` are SQL expressions to carry along.
     """
     split = computed_once(records, "_fields", dialect.split(F.col("line")))
-    rows, values, misfits = _typed(split, [F.lit(i) for i in range(len(schema))], schema, dialect)
+    positions = [F.lit(i) for i in range(len(schema))]
+    rows, values, misfits = typed_fields(split, positions, schema, dialect)
     if rescued_column:
         malformed = any_of([F.size("_fields") != len(schema), *misfits.values()])
         values.append(F.when(malformed, F.col("line")).alias(rescued_column))
     return rows.select(*map(F.expr, keep), *values)
-
-
-class HeadedFiles:
-    """CSV files whose fields take their names from each file's own header.
-
-    Names are lower-cased. A field has no name if its header is empty or repeats an earlier one.
-    ``records`` may give the lines without their headers, for readers that can skip them;
-    otherwise the headers are told apart by ``line_id``.
-    """
-
-    def __init__(self, lines: DataFrame, dialect: Dialect, records: DataFrame | None = None):
-        self._dialect = dialect
-        self._keys = file_keys(lines)
-        self._skips_headers = records is not None
-        self._content = (lines if records is None else records).where(has_content(dialect.comment))
-        first_line = F.min_by(F.struct("line_id", "landed_at", "line"), "line_id")
-        written = F.transform(dialect.split(F.col("first.line")), lambda f: F.lower(dialect.value(f)))
-        names = F.transform(
-            "written", lambda name, i: F.when(F.array_position("written", name) == i + 1, name)
-        )
-        headers = (
-            lines.where(has_content(dialect.comment))
-            .groupBy(*self._keys)
-            .agg(first_line.alias("first"))
-            .withColumn("written", written)
-            .select(
-                *self._keys,
-                F.col("first.line_id").alias("_header_id"),
-                F.col("first.landed_at").alias("_header_landed_at"),
-                names.alias("_names"),
-            )
-        )
-        self._headers = materialize(headers, "headers")
-
-    def _split_records(self, headers: DataFrame) -> DataFrame:
-        """Each record with its file's row of ``headers`` and its own ``_fields``."""
-        if self._skips_headers:
-            records = join_lookup(self._content, headers, self._keys, spread_by=["line"])
-        else:
-            records = join_lookup(self._content, headers, self._keys, spread_by=["line_id"])
-            records = records.where("line_id > _header_id")
-        return computed_once(records, "_fields", self._dialect.split(F.col("line")))
-
-    def columns(self, by: Sequence[str] = ()) -> DataFrame:
-        """Each ``column_name`` in the headers, with when and at which position it first came.
-
-        ``by`` names file columns, such as ``folder``, whose values are reported apart.
-        """
-        named = self._headers.select(
-            *by, "_header_landed_at", F.posexplode("_names").alias("position", "column_name")
-        )
-        first = F.min(F.struct(F.col("_header_landed_at").alias("first_landed_at"), "position"))
-        return (
-            named.where("column_name IS NOT NULL")
-            .groupBy(*by, "column_name")
-            .agg(first.alias("first"))
-            .select(*by, "column_name", "first.*")
-        )
-
-    def typed_columns(self, by: Sequence[str] = ()) -> DataFrame:
-        """:meth:`columns` with ``value_count`` and the narrowest ``inferred_type`` of all values.
-
-        Each value gives a bit mask of the types it fits. The masks are combined before the
-        shuffle, which therefore carries one row per column and task.
-        """
-        bit = {name: 1 << place for place, name in enumerate(_CANDIDATES)}
-        masks = bit | {"integer": bit["integer"] | bit["double"]}
-        formats = self._dialect.time_formats
-        fitting = [
-            F.when(F.expr(to_type("text", kind, formats)).isNotNull(), masks[name])
-            for name, kind in _CANDIDATES.items()
-        ]
-        evidence = (
-            self._split_records(self._headers)
-            .select(*by, F.inline(F.arrays_zip("_names", "_fields")).alias("column_name", "field"))
-            .withColumn("text", self._dialect.value(F.col("field")))
-            .where("column_name IS NOT NULL AND text IS NOT NULL")
-            .groupBy(*by, "column_name")
-            .agg(F.count("*").alias("values"), F.bit_and(F.coalesce(*fitting, F.lit(0))).alias("fit"))
-        )
-        verdicts = [F.when(F.col("fit").bitwiseAND(bit[name]) > 0, name) for name in _CANDIDATES]
-        return (
-            self.columns(by)
-            .join(evidence, [*by, "column_name"], "left")
-            .withColumn("inferred_type", F.coalesce(*verdicts, F.lit("string")))
-            .withColumn("value_count", F.coalesce("values", F.lit(0)))
-            .drop("values", "fit")
-        )
-
-    def infer_schema(self, types: bool) -> T.StructType:
-        """A column for every header name: all text, or with inferred ``types``."""
-        return schema_of(collect_columns(self.typed_columns() if types else self.columns()))
-
-    def records(
-        self, schema: T.StructType, keep: Sequence[str] = (), rescued_column: str | None = None
-    ) -> DataFrame:
-        """Decode the records; a column that a file's header lacks is null.
-
-        ``rescued_column`` gets a JSON object of the values that are unfit or have no column,
-        under their header name, or ``FIELD_<n>`` if they have none.
-        """
-        wanted = [name.lower() for name in schema.names]
-        # Positions are looked up once per file, not once per record.
-        places = [(F.array_position("_names", name) - 1).cast("int") for name in wanted]
-        headers = self._headers.withColumns(
-            {
-                "_positions": F.array(*places),
-                "_all_placed": F.forall("_names", lambda name: holds(name.isin(wanted))),
-            }
-        )
-        positions = [F.get("_positions", i) for i in range(len(schema))]
-        rows, values, misfits = _typed(self._split_records(headers), positions, schema, self._dialect)
-        if rescued_column:
-            values.append(self._rescued(wanted, misfits).alias(rescued_column))
-        return rows.select(*map(F.expr, keep), *values)
-
-    def _rescued(self, placed: Sequence[str], misfits: dict[str, Column]) -> Column:
-        def entry(field: Column, i: Column) -> Column:
-            name = F.coalesce(F.get("_names", i), F.concat(F.lit("FIELD_"), (i + 1).cast("string")))
-            return F.struct(name.alias("key"), self._dialect.value(field).alias("value"))
-
-        def is_lost(pair: Column) -> Column:
-            unfit = any_of((pair["key"] == name.lower()) & bad for name, bad in misfits.items())
-            return pair["value"].isNotNull() & (~pair["key"].isin(placed) | unfit)
-
-        lost = F.to_json(F.map_from_entries(F.filter(F.transform("_fields", entry), is_lost)))
-        suspect = [~F.col("_all_placed"), F.size("_fields") > F.size("_names"), *misfits.values()]
-        return F.when(any_of(suspect), F.nullif(lost, F.lit("{}")))
-
-
-def schema_of(found: Sequence[T.Row]) -> T.StructType:
-    """The schema for rows of ``columns`` or ``typed_columns``, oldest column first."""
-    schema = T.StructType()
-    for row in sorted(found, key=lambda row: (row.first_landed_at, row.position, row.column_name)):
-        data_type = _CANDIDATES.get(row.asDict().get("inferred_type"), T.StringType())
-        first_seen = {"first_landed_at": row.first_landed_at.isoformat()}
-        schema.add(row.column_name, data_type, metadata=first_seen)
-    return schema
-
-
-def save_schemas(typed_columns: DataFrame, by: str, folder: str) -> None:
-    """Write one schema per value of ``by``, each as ``<folder>/<by>=<value>``, for flows to name."""
-
-    def as_field(found: Column) -> Column:
-        types = {kind.typeName(): found["inferred_type"] == n for n, kind in _CANDIDATES.items()}
-        return F.struct(found["column_name"].alias("name"), first_label(types, "string").alias("type"))
-
-    described = F.struct("first_landed_at", "position", "column_name", "inferred_type")
-    fields = F.transform(F.sort_array(F.collect_list(described)), as_field)
-    schema = F.to_json(F.struct(F.lit("struct").alias("type"), fields.alias("fields")))
-    typed_columns.groupBy(by).agg(schema).write.mode("overwrite").partitionBy(by).text(folder)

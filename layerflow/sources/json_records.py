@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.functions.columns import computed_once, quote
+from layerflow.functions.columns import columns, computed_once, quote
 from layerflow.functions.json_values import JsonValue, parse_objects
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats
 from layerflow.sources.lines import file_keys, has_content, numbered
@@ -44,11 +44,13 @@ def decode_objects(
     object fills only ``_corrupt_record``.
     """
     parsed, record = parse_objects(rows, text_column)
-    extras = {CORRUPT_RECORD: f"if({record.is_absent}, {quote(text_column)}, NULL)"}
+    kept, extras = rows.selectExpr(*keep).columns, {}
     if rescued_column:
         parsed = computed_once(parsed, "_surplus", F.expr(record.surplus(schema, formats).members))
-        extras = {rescued_column: replace(record, members="_surplus").json} | extras
-    names = storable_names(schema.names, [*rows.selectExpr(*keep).columns, *extras])
+        extras[rescued_column] = replace(record, members="_surplus").json
+    if CORRUPT_RECORD not in kept:
+        extras[CORRUPT_RECORD] = f"if({record.is_absent}, {quote(text_column)}, NULL)"
+    names = storable_names(schema.names, [*kept, *extras])
     values = {n: record[f.name].as_type(f.dataType, formats) for n, f in zip(names, schema)}
     named = [f"{sql} AS {quote(name)}" for name, sql in (values | extras).items()]
     return parsed.selectExpr(*keep, *named)
@@ -63,6 +65,17 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     return counted.where("line IS NOT NULL").select("line_id", *file_keys(lines), "line_no", "line")
 
 
+def promote_rescued(
+    rows: DataFrame, rescued_column: str, fields: StructType, formats: TimeFormats = ISO_FORMATS
+) -> DataFrame:
+    """Move rescued values into new columns, so that a wider schema needs no reload of the files.
+
+    Whatever is not one of ``fields``, or does not fit it, stays rescued.
+    """
+    keep = columns(name for name in rows.columns if name != rescued_column)
+    return decode_objects(rows, rescued_column, fields, formats, keep, rescued_column)
+
+
 def rescued_values(
     rows: DataFrame, rescued_column: str, declared: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:

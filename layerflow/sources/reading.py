@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 from layerflow import schemas
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import quote
-from layerflow.operators.skew import spread
+from layerflow.operators.skew import spread, spread_text
 from layerflow.sinks import tables
 from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
 from layerflow.sources import csv_records, json_fields, messages
-from layerflow.sources.csv_records import Dialect, HeadedFiles
+from layerflow.sources.csv_headers import HeadedFiles
+from layerflow.sources.csv_records import Dialect
 from layerflow.sources.json_records import decode_objects
 from layerflow.sources.lines import has_content, without_headers
 from layerflow.sources.source import FILE_FORMATS, Source
@@ -53,7 +54,7 @@ def reads_text(source: Source) -> bool:
         raise ConfigError(f"unsupported source format {source.stored_format!r}")
     if source.content == "messages":
         return False
-    asked = bool(source.rescued_column or source.flag("matchHeader") or source.flag("strictParsing"))
+    asked = any([source.rescued_column, source.flag("matchHeader"), source.flag("strictParsing")])
     if source.content != "parquet" and not source.flag("multiLine"):
         return asked or source.is_archive or source.is_incremental
     if asked and (source.content != "csv" or _matches_headers(source)):
@@ -77,9 +78,11 @@ def _with_folder_columns(schema: StructType, source: Source) -> StructType:
 
 def _with_file_facts(files: DataFrame) -> DataFrame:
     """Add where and when each row landed. Folder columns of the same names take precedence."""
-    return files.withColumns(
-        {name: F.expr(sql) for name, sql in _FILE_FACTS.items() if name not in files.columns}
-    )
+    facts = {name: F.expr(sql) for name, sql in _FILE_FACTS.items() if name not in files.columns}
+    if "file_name" in files.columns:
+        # A folder level with an empty value reads as null, but every file has a name.
+        facts["file_name"] = F.expr("coalesce(string(file_name), '')")
+    return files.withColumns(facts)
 
 
 def _text_reader(reader: Reader, source: Source, column: str) -> Reader:
@@ -92,7 +95,7 @@ def _scan_lines(reader: Reader, source: Source, skip_headers: bool) -> DataFrame
     if source.content == "json" and not source.option("encoding"):
         return _with_file_facts(reader.text(source.path))
     lines = reader.options(**_WHOLE_LINES, header=skip_headers).csv(source.path)
-    return _with_file_facts(lines).withColumn("_split", F.col("_metadata.file_block_start"))
+    return _with_file_facts(lines.withColumn("_split", F.col("_metadata.file_block_start")))
 
 
 def _scan_contents(reader: Reader, source: Source) -> DataFrame:
@@ -129,6 +132,17 @@ def scan(reader: Reader, source: Source, stored_schema: StructType | None = None
     return located.selectExpr(*source.origin_columns, *map(quote, data))
 
 
+def _headed_files(scanned: DataFrame, source: Source, headless: DataFrame | None) -> HeadedFiles:
+    """The CSV files of a scan, which start with a header unless the source says otherwise."""
+    dialect = Dialect.of(source)
+    if source.option("header", "").lower() == "false":
+        return HeadedFiles.numbered(scanned, dialect)
+    if not source.is_archive:
+        place = F.struct("_split", F.monotonically_increasing_id().alias("row"))
+        scanned = scanned.withColumn("line_id", place)
+    return HeadedFiles.of(scanned, dialect, headless)
+
+
 def decode(
     scanned: DataFrame,
     source: Source,
@@ -150,10 +164,7 @@ def decode(
         return decode_objects(lines, "line", schema, source.time_formats, keep, rescued)
     dialect = Dialect.of(source)
     if _matches_headers(source):
-        if not source.is_archive:
-            place = F.struct("_split", F.monotonically_increasing_id().alias("row"))
-            scanned = scanned.withColumn("line_id", place)
-        files = HeadedFiles(scanned, dialect, headless)
+        files = _headed_files(scanned, source, headless)
         schema = choose_schema(lambda: files.infer_schema(source.flag("inferColumnTypes")))
         return files.records(schema, keep, rescued)
     if source.flag("multiLine"):
@@ -196,5 +207,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     if source.content == "messages":
         scanned = scanned.dropDuplicates(messages.MESSAGE_KEY)
     elif source.is_archive:
+        scanned = spread_text(scanned)
+    elif source.content == "parquet":
         scanned = spread(scanned)
     return decode(scanned, source, lambda infer: source.schema or infer(), headless)

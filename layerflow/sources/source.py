@@ -79,6 +79,10 @@ class Source:
     def is_archive(self) -> bool:
         return self.stored_format in ARCHIVE_FORMATS
 
+    @property
+    def is_stored_as_parquet(self) -> bool:
+        return self.is_archive or self.stored_format == "parquet"
+
     @property
     def content(self) -> str:
         """What the records are: 'csv', 'json', 'parquet' or 'messages'."""

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerflow.errors import ConfigError
+
 
 def _hadoop_path(spark: SparkSession, *parts: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
@@ -60,6 +62,8 @@ def stored_bytes(scanned: DataFrame) -> int:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file such as a schema or a rule set."""
     files, location = _locate(spark, path)
+    if not files.exists(location):
+        raise ConfigError(f"{path} does not exist")
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -113,7 +117,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="layerflow-"))
     return context.getCheckpointDir()
 

@@ -1,20 +1,25 @@
 """Handing the micro-batches of a stream to a function, each under a stable name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from layerflow.sinks import catalog
+from layerflow.sinks.layout import Table
+
 
 def start(
     stream: DataFrame,
     state_path: str,
     deliver: Callable[[DataFrame, str], None],
+    outputs: Sequence[Table],
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``deliver(batch, name)`` for each micro-batch; a replayed batch gets the same name.
 
-    The query ends when it has caught up, unless ``every`` (such as "1 minute") keeps it polling.
+    ``outputs`` are the tables that it writes. The query ends when it has caught up, unless
+    ``every`` (such as "1 minute") keeps it polling.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -22,6 +27,9 @@ def start(
         # from being mistaken for ones that were already loaded.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         deliver(batch, f"stream-{stream_id[:8]}-{number:010d}")
+        # A batch runs in a copy of the session; the original still has the old list of files.
+        for table in outputs:
+            catalog.refresh(stream.sparkSession, table)
 
     writer = stream.writeStream.option("checkpointLocation", f"{state_path}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}

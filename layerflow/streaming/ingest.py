@@ -3,11 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from layerflow import storage
 from layerflow.plans import loading
-from layerflow.plans.spec import FlowSpec
+from layerflow.plans.spec import FlowSpec, require_separate_folders
 from layerflow.sources import messages, reading
 from layerflow.sources.source import Source
 from layerflow.streaming import batches
@@ -15,11 +15,16 @@ from layerflow.streaming.pinned_schema import PinnedSchema
 from layerflow.streaming.redelivery import first_deliveries
 
 
+def _new_files(spark: SparkSession) -> DataStreamReader:
+    # By default Spark ignores a file whose time is a week behind that of the newest one.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def message_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The messages of a broker, or those in the new files of an archive."""
     if source.is_broker:
         return messages.broker_stream(spark, source)
-    return reading.scan(spark.readStream, source)
+    return reading.scan(_new_files(spark), source)
 
 
 def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
@@ -35,7 +40,7 @@ def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
         stored_schema = PinnedSchema(spark, spec).choose(
             lambda: reading.scan(spark.read, files).schema
         )
-    return reading.scan(spark.readStream, source, stored_schema)
+    return reading.scan(_new_files(spark), source, stored_schema)
 
 
 def _load(scanned: DataFrame, spec: FlowSpec, delivery: str) -> None:
@@ -50,6 +55,7 @@ def start_flow(spark: SparkSession, spec: FlowSpec, every: str | None = None) ->
     Each batch is a delivery to the flow's tables, so a batch that is replayed after a failure
     changes nothing. The query ends when it has caught up, unless ``every`` keeps it polling.
     """
+    require_separate_folders(spark, spec)
     state_path = spec.target.state_path
 
     def deliver(batch: DataFrame, name: str) -> None:
@@ -59,7 +65,7 @@ def start_flow(spark: SparkSession, spec: FlowSpec, every: str | None = None) ->
         else:
             _load(batch, spec, name)
 
-    return batches.start(_stream(spark, spec), state_path, deliver, every)
+    return batches.start(_stream(spark, spec), state_path, deliver, spec.outputs, every)
 
 
 def drain_flow(spark: SparkSession, spec: FlowSpec) -> None:

@@ -25,7 +25,8 @@ def first_deliveries(batch: DataFrame, state_path: str, name: str) -> Iterator[D
     own = recorded.where(F.col("batch") == name)
     low, high = own.agg(F.min("word"), F.max("word")).first()
     earlier = recorded.where((F.col("batch") != name) & F.col("word").between(low, high))
-    fresh = batch.dropDuplicates(MESSAGE_KEY).join(shared_offsets(own, earlier), MESSAGE_KEY, "anti")
+    repeats = shared_offsets(own, earlier)
+    fresh = batch.dropDuplicates(MESSAGE_KEY).join(repeats, MESSAGE_KEY, "anti")
     try:
         yield fresh.persist()
     finally:

@@ -48,4 +48,5 @@ def start_routing(
             ]
             side_by_side(batch.sparkSession, appends)
 
-    return batches.start(message_stream(spark, source), state_path, deliver, every)
+    stream = message_stream(spark, source)
+    return batches.start(stream, state_path, deliver, routes.destinations, every)

@@ -1,6 +1,8 @@
 """One Spark session for all tests, and fresh tables for each."""
 
 import uuid
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
@@ -50,3 +52,18 @@ def setting(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at():
+    """Makes a block fail when it calls the given function, as if the job had been killed there."""
+
+    @contextmanager
+    def stopping(owner: object, function: str):
+        with (
+            patch.object(owner, function, side_effect=OSError("stopped by the test")),
+            pytest.raises(Exception, match="stopped by the test"),
+        ):
+            yield
+
+    return stopping

@@ -1,5 +1,9 @@
 """Each job returns what an independent SQL statement over the same tables says it should."""
 
+import json
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from layerflow.jobs import (
@@ -26,7 +30,8 @@ from layerflow.jobs import (
     table_loads,
     table_loads_sql,
 )
-from tests.support import assert_matches_sql, data_folder
+from tests import awkward_rows
+from tests.support import assert_matches_sql, data_folder, duck, rows
 
 EXPECTED = {
     runs.run_all_flows: runs_sql.DEV_TABLE_SIZES,
@@ -55,12 +60,14 @@ EXPECTED = {
     json_loads.json_declared_schema: json_loads_sql.TYPED_SALES,
     json_loads.json_infer_schema: json_loads_sql.FIELD_TYPES,
     json_loads.json_rescued_data: json_loads_sql.RESCUED_VALUES,
+    json_loads.json_promote_rescued: json_loads_sql.PROMOTED_VALUES,
     json_loads.json_corrupt_lines: json_loads_sql.CORRUPT_LINES,
     json_loads.json_schema_drift: json_loads_sql.FIELD_DRIFT,
     json_loads.sales_json_to_current: json_loads_sql.CONTACTS_FROM_LINES,
     table_loads.invoices_parquet_to_intg: table_loads_sql.ALL_INVOICES,
     table_loads.full_refresh_extracts: table_loads_sql.LATEST_EXPORT_ROWS,
     table_loads.write_partitioned: table_loads_sql.PARTITION_TOTALS,
+    table_loads.layer_checksums: table_loads_sql.IDENTICAL_LAYERS,
     table_loads.partition_backfill: table_loads_sql.DAYS_AFTER_BACKFILL,
     table_loads.append_deliveries: table_loads_sql.DELIVERY_SIZES,
     table_loads.table_preview: table_loads_sql.FIRST_EXPORTED_ROWS,
@@ -83,6 +90,7 @@ EXPECTED = {
     quality_checks.quality_fail_gate: quality_checks_sql.DELIVERY_VERDICTS,
     quality_checks.layer_reconciliation: quality_checks_sql.ROW_OUTCOMES,
     source_audits.extract_duplicate_keys: source_audits_sql.REPEATED_CUSTOMERS,
+    source_audits.invoice_orphan_customers: source_audits_sql.ORPHAN_CUSTOMERS,
     source_audits.message_offset_audit: source_audits_sql.OFFSET_GAPS,
     message_loads.message_decode: message_loads_sql.DECODED_CUSTOMER_MESSAGES,
     message_loads.stream_messages_to_raw: message_loads_sql.DECODED_SALES_MESSAGES,
@@ -95,7 +103,59 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    """The smallest set of tables, with awkward rows added to it."""
+    return awkward_rows.add_to(data_folder("sf0.001"), tmp_path_factory.mktemp("tables"))
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, job):
-    folder = data_folder("sf0.001")
+def test_job_matches_its_sql(spark, folder, job):
     assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+
+
+def test_the_file_report_agrees_with_the_files_footers(spark):
+    report = table_loads.write_with_options(spark, data_folder("sf0.01"))
+    footers = [pq.read_metadata(path.removeprefix("file://")) for path in report.inputFiles()]
+    sizes = [footer.num_rows for footer in footers]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"GZIP"}
+    assert sum(sizes) == len(duck(data_folder("sf0.01")).table("lineitem"))
+    assert max(sizes) <= table_loads.ROWS_PER_FILE
+    assert rows(report) == [(sum(sizes), "gzip", 0, len(sizes), max(sizes))]
+
+
+def test_the_profile_is_near_the_exact_one(spark, folder):
+    exact = sorted(duck(folder).sql(source_audits_sql.EXACT_COLUMN_PROFILE).fetchall())
+    expected = [(*figures, pytest.approx(count, rel=0.05, abs=2)) for *figures, count in exact]
+    assert rows(source_audits.profile_columns_approx(spark, folder)) == expected
+
+
+def test_hot_keys_agree_with_exact_counts(spark):
+    folder = data_folder("sf0.1")
+    counts = Counter(dict(duck(folder).sql(source_audits_sql.ROWS_PER_CONTACT).fetchall()))
+    leeway = counts.total() / 1_000
+    found = rows(source_audits.feed_hot_keys(spark, folder))
+    assert {key for key, count in counts.items() if count >= 2 * leeway} <= {f[0] for f in found}
+    for key, estimate, total in found:
+        assert counts[key] >= leeway >= abs(estimate - counts[key]) and total == counts.total()
+
+
+def test_lag_quantiles_stand_near_their_ranks(spark, folder):
+    lags_of = dict(duck(folder).sql(source_audits_sql.SORTED_LAGS).fetchall())
+    for row in source_audits.landing_lag_quantiles(spark, folder).collect():
+        lags = lags_of.pop(row.operation)
+        assert (row.row_count, row.max_lag) == (len(lags), lags[-1])
+        for name, level in source_audits.LAG_LEVELS.items():
+            ranks = [rank for rank, lag in enumerate(lags, start=1) if lag == row[f"{name}_lag"]]
+            assert min(abs(rank - level * len(lags)) for rank in ranks) <= len(lags) / 1_000 + 1
+    assert not lags_of
+
+
+def test_the_inferred_flow_keeps_every_value_in_a_column_or_rescued(spark, folder):
+    written = file_streams_sql.VALUES_PER_PARTNER_RECORD
+    table = file_streams.stream_inferred_csv_flow(spark, folder)
+    loaded = Counter(
+        (partner, name, sum(v is not None for v in values) + len(json.loads(rescued or "{}")))
+        for partner, name, *values, rescued in table.collect()
+    )
+    assert loaded == Counter(duck(folder).sql(written).fetchall())
