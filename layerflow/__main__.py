@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 
 from layerflow.errors import LayerflowError
+from layerflow.plans.control import LAYERS
 from layerflow.plans.runner import run
 from layerflow.session import build_session
 from layerflow.sinks import catalog
@@ -29,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     switch("--local_mode", "n", "run on this machine alone")
     switch("--preview", "n", "print the first rows of each loaded table")
     parser.add_argument("--group", help="run only the flows of this group")
+    parser.add_argument("--layer", choices=LAYERS, help="run only this layer")
     parser.add_argument("--delivery", help="name of the delivery when overwrite is off")
     parser.add_argument("--root", help="folder in which relative paths start")
     parser.add_argument("--flows_at_once", type=int, default=1, help="concurrent flows per layer")
@@ -57,8 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LayerflowError as error:
         print(f"layerflow: {error}", file=sys.stderr)
         return 1
-    in_run_order = summary.sort(summary.layer.desc(), "data_flow_id")
-    for flow_id, layer, database, name, path, row_count in in_run_order.collect():
+    for flow_id, layer, database, name, path, row_count in summary.collect():
         print(f"flow {flow_id}, {layer}: {database}.{name} has {row_count} rows")
         if given.preview == "y":
             catalog.preview(spark, Table(database, name, path)).show(truncate=False)

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,16 @@ def is_missing(text: Column) -> Column:
     return F.coalesce(text, F.lit("")) == ""
 
 
+def lowered(text: Column) -> Column:
+    """A text in lower case.
+
+    ASCII avoids ``lower``, whose first call in each JVM spends seconds on Unicode tables.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, plain).otherwise(F.lower(text))
+
+
 def labels(conditions: Mapping[str, Column]) -> list[Column]:
     """For each named condition, its name where it is true and null elsewhere."""
     return [F.when(condition, name) for name, condition in conditions.items()]

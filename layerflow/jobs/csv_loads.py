@@ -16,7 +16,6 @@ from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.quality import Action, Rule
-from layerflow.operators.skew import spread_text
 from layerflow.plans import loading
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
@@ -62,7 +61,7 @@ def csv_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
         "raw_quarantine_table": malformed.name,
         "raw_quarantine_table_path_prod": malformed.path,
     }
-    run(spark, work.control_file([entry]), work.control_metadata(), "prod")
+    run(spark, work.control_file([entry]), work.control_metadata(), "prod", layer="raw")
     return work.read(work.table("raw", "customers")).select("file_name", *CUSTOMER_FIELDS)
 
 
@@ -105,7 +104,7 @@ def csv_multiline_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each partner's column types from all its values, and save them as schemas."""
     work = Workspace(spark, sf_dir)
-    files = HeadedFiles.of(spread_text(work.rows("partner_csv")), Dialect(quote=""))
+    files = HeadedFiles.of(work.rows("partner_csv"), Dialect(quote=""))
     found = materialize(files.typed_columns(by=["folder"]), "columns")
     save_schemas(found, "folder", work.path("schemas"))
     return found.select("folder", "column_name", "inferred_type", "value_count")

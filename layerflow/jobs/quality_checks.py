@@ -1,5 +1,7 @@
 """Jobs that apply the deployed quality rules: metrics, quarantine, gates and reconciliation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from layerflow.operators.quality import FAILED_RULES, Action, Rule
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
+from layerflow.session import side_by_side
 from layerflow.storage import materialize
 
 CHECKED_TABLES = ("sales_changes", "invoice_exports", "customer_extracts")
@@ -115,11 +118,14 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
         "raw_quarantine_table_path_prod": held.path,
         "intg_cdc_apply_changes": CONTACT_CHANGES.as_dict(),
     }
-    run(spark, work.control_file([entry]), work.control_metadata(), "prod")
+    load = partial(run, spark, work.control_file([entry]), work.control_metadata(), "prod")
+
+    def account_for_source() -> DataFrame:
+        feed = work.rows("sales_changes").withColumn("landed_on", F.to_date("landed_at"))
+        outcomes = change_reports.row_outcomes(feed, rules, CONTACT_CHANGES, "landed_on")
+        return materialize(outcomes, "outcomes")
 
-    feed = work.rows("sales_changes").withColumn("landed_on", F.to_date("landed_at"))
-    account = change_reports.row_outcomes(feed, rules, CONTACT_CHANGES, "landed_on")
-    account = materialize(account, "outcomes")
+    _, account = side_by_side(spark, [load, account_for_source])
     totals = dict(account.groupBy("outcome").sum("row_count").collect())
     expected = {
         "quarantine": totals.get("quarantined", 0),

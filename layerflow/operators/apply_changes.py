@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.columns import column, columns, holds, ordering
 from layerflow.operators.changes import ChangeSettings
-from layerflow.operators.keys import last_per_key
+from layerflow.operators.keys import last_per_key, without_copies
 from layerflow.operators.skew import with_next
 
 
@@ -102,7 +102,7 @@ class History(Mode):
         return self.settings.identity
 
     def combine(self, states: DataFrame) -> DataFrame:
-        return states.dropDuplicates(self.state_key)
+        return without_copies(states, self.state_key)
 
     def table_rows(self, state: DataFrame) -> DataFrame:
         keys, (time, *tie_breakers) = self.settings.keys, self.settings.sequence_by

@@ -11,6 +11,7 @@ from layerflow.operators.changes import ChangeSettings, usability_rules, with_ti
 from layerflow.operators.keys import last_per_key
 from layerflow.operators.quality import Action, Rule
 from layerflow.session import shuffle_partitions
+from layerflow.storage import materialize
 
 
 def sequence_conflicts(
@@ -91,12 +92,8 @@ def row_outcomes(
     }
     is_applied = F.col("outcome").isin("deleted", "current")
     identity = [F.when(is_applied, column(name)).alias(name) for name in settings.identity]
-    distinct = (
-        with_times(feed, settings)
-        .withColumn("outcome", first_label(setbacks, "current"))
-        .groupBy(by, "outcome", *identity)
-        .count()
-    )
+    judged = with_times(feed, settings).withColumn("outcome", first_label(setbacks, "current"))
+    distinct = materialize(judged.groupBy(by, "outcome", *identity).count(), "judged")
 
     def tally(outcome: Column, rows: Column) -> Column:
         return F.struct(outcome.alias("outcome"), rows.cast("bigint").alias("rows"))

@@ -2,26 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.errors import DataError
-from layerflow.functions.columns import all_of, column, columns, ordering
+from layerflow.functions.columns import all_of, column, columns
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order_by``.
 
-    An aggregate, not a window: each task sends one row per key to the shuffle, so a hot key costs
-    no more than any other.
+    Spark applies a limit on ``row_number`` before the shuffle too (a partial ``WindowGroupLimit``).
+    Each task therefore sends one row per key, and a hot key costs no more than any other.
     """
-    others = F.struct(*columns(name for name in rows.columns if name not in keys))
-    return (
-        rows.groupBy(*columns(keys))
-        .agg(F.max_by(others, ordering(order_by)).alias("_last"))
-        .select(*columns(keys), "_last.*")
-        .select(*columns(rows.columns))
-    )
+    last_first = Window.partitionBy(*columns(keys)).orderBy(*map(F.desc, columns(order_by)))
+    return rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1").drop("_age")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``keys``; faster than ``dropDuplicates`` on wide rows."""
+    return last_per_key(rows, keys, keys[:1])
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count_as: str = "row_count") -> DataFrame:

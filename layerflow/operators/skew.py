@@ -16,35 +16,29 @@ BROADCAST_LIMIT = "spark.layerflow.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# The compressed bytes that are worth a task of their own: of typed rows, and of text to parse.
-_ROW_BYTES_PER_TASK = 2**21
-_TEXT_BYTES_PER_TASK = 2**18
+# Compressed bytes of JSON: the least that is worth a task, the least that Spark cuts a file into,
+# and the most that is ever shuffled only to be parsed.
+_SMALLEST_SHARE = 2**18
+_SMALLEST_SPLIT = 2**22
+_LARGEST_DEALT = 2**28
 
-_SMALLEST_SPLIT_BYTES = 2**22
-_LARGEST_DEALT_BYTES = 2**29
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out a small Parquet table of JSON texts if its row groups would leave most cores idle.
 
-def spread(scanned: DataFrame, bytes_per_task: int = _ROW_BYTES_PER_TASK) -> DataFrame:
-    """Deal out a freshly read Parquet table if its row groups would leave most cores idle.
-
-    Only small tables are ever shuffled for this: one of more than 512 MiB is returned as it is.
+    A few compressed megabytes can be minutes of parsing for the one task that reads them. A table
+    of more than 256 MiB has row groups enough and is returned as it is.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
     size = stored_bytes(scanned)
-    tasks = min(cores, size // bytes_per_task)
-    if tasks <= 2 or size > _LARGEST_DEALT_BYTES:
+    tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE)
+    if tasks <= 2 or size > _LARGEST_DEALT:
         return scanned
     readers = 1
-    if size > _SMALLEST_SPLIT_BYTES:
+    if size > _SMALLEST_SPLIT:
         readers = len(scanned.select(F.spark_partition_id()).distinct().collect())
     return scanned.repartition(tasks) if 2 * readers < tasks else scanned
 
 
-def spread_text(scanned: DataFrame) -> DataFrame:
-    """:func:`spread` for text, of which a few compressed megabytes take one task long to parse."""
-    return spread(scanned, _TEXT_BYTES_PER_TASK)
-
-
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     size = F.sum(F.octet_length(F.to_json(F.struct(*columns(lookup.columns)))))

@@ -7,11 +7,10 @@ from functools import partial
 from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from layerflow import storage
 from layerflow.errors import ConfigError, FlowError
-from layerflow.functions.columns import small_frame, union_all
+from layerflow.functions.columns import literal, small_frame, union_all
 from layerflow.plans import control, spec_tables
 from layerflow.plans.control import LAYERS
 from layerflow.plans.flow import run_flow
@@ -136,20 +135,18 @@ def _waves(steps: Sequence[Step]) -> Iterator[list[Step]]:
 
 def summary(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     """One row per step with its target's ``row_count``, null if it has not been loaded yet."""
-    starts, tallies = [], []
+    schema = ", ".join(f"{name} string" for name in _SUMMARY_LABELS) + ", row_count bigint"
+    counted, unloaded = [], []
     for step in steps:
         target = step.spec.target
         values = (step.flow_id, step.layer, target.database, target.name, step.configured_path)
         labels = dict(zip(_SUMMARY_LABELS, values))
-        is_loaded = storage.exists(spark, target.path) and catalog.is_registered(spark, target)
-        starts.append(labels | {"rows": 0 if is_loaded else None})
-        if is_loaded:
-            constants = [F.lit(value).alias(name) for name, value in (labels | {"rows": 1}).items()]
-            tallies.append(catalog.read(spark, target).select(*constants))
-    # One stage counts all tables, and reads no column of any.
-    schema = ", ".join(f"{name} string" for name in _SUMMARY_LABELS) + ", rows bigint"
-    everything = union_all([small_frame(spark, starts, schema), *tallies])
-    return everything.groupBy(*_SUMMARY_LABELS).agg(F.sum("rows").alias("row_count"))
+        if storage.exists(spark, target.path) and catalog.is_registered(spark, target):
+            named = [f"{literal(value)} AS {name}" for name, value in labels.items()]
+            counted.append(catalog.read(spark, target).selectExpr(*named, "count(*) AS row_count"))
+        else:
+            unloaded.append(labels)
+    return union_all([*counted, small_frame(spark, unloaded, schema)])
 
 
 def run(
@@ -160,6 +157,7 @@ def run(
     *,
     reload: bool = True,
     group: str | None = None,
+    layer: str | None = None,
     overwrite: bool = True,
     delivery: str | None = None,
     root: str | None = None,
@@ -177,12 +175,15 @@ def run(
         env: The environment whose fields are taken from the control file.
         reload: Rebuild the spec tables first. Otherwise the saved ones alone decide what runs.
         group: Run only the flows with exactly this ``data_flow_group``.
+        layer: Run only this layer, 'raw' or 'intg'.
         overwrite: Replace the targets. Otherwise each source is a delivery that adds to them.
         delivery: A name for that delivery, by which a retry is recognised.
         root: The folder in which relative paths start; the working folder by default.
         flows_at_once: How many independent flows of a layer may share the cluster.
         schema_loader: Reads the file that a flow names in ``source_schema_path``.
     """
+    if layer not in (None, *LAYERS):
+        raise ConfigError(f"the layers are {LAYERS}, not {layer!r}")
     tune(spark)
     metadata = ControlMetadata.load(spark, control_metadata, root)
     if not reload:
@@ -194,6 +195,7 @@ def run(
             spark, control_file, metadata, env, root=root, schema_loader=schema_loader
         )
         steps = _checked_steps(spark, specs, metadata, group, root)
+    steps = [step for step in steps if layer in (None, step.layer)]
 
     def carry_out(step: Step) -> None:
         log.info("flow %s: loading %s", step.flow_id, step.spec.target.identifier)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from layerflow import storage
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import small_frame
+from layerflow.functions.columns import lowered, small_frame
 from layerflow.plans import control
 from layerflow.plans.control import ENTRY_KEY, LAYERS
 from layerflow.sinks import catalog, tables
@@ -68,7 +68,7 @@ def _filled(settings: Column) -> Column:
 
 
 def _is_broker() -> Column:
-    return F.lower(control.text("source_format")).isin(*BROKER_FORMATS)
+    return lowered(control.text("source_format")).isin(*BROKER_FORMATS)
 
 
 def _source_details(env: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.errors import ConfigError
-from layerflow.functions.columns import any_of, first_label, holds, is_missing, labels
+from layerflow.functions.columns import any_of, first_label, holds, is_missing, labels, lowered
 from layerflow.functions.json_values import JsonValue
 from layerflow.operators.keys import repeated_keys
 from layerflow.operators.skew import join_lookup
@@ -30,11 +30,11 @@ def judge_files(parsed_files: DataFrame, formats: Sequence[str] = FILE_FORMATS)
     count = F.coalesce(F.array_size("entries"), F.lit(0))
     source_formats = of_entries("source_format")
     faults = {
-        "bad_extension": ~F.lower("file_name").endswith(".json"),
+        "bad_extension": ~lowered(F.col("file_name")).endswith(".json"),
         "unreadable": count == 0,
         "duplicate_id": F.size(F.array_distinct(of_entries("data_flow_id"))) < count,
         "missing_format": F.exists(source_formats, lambda name: name.isNull()),
-        "unsupported_format": F.exists(source_formats, lambda name: ~F.lower(name).isin(*formats)),
+        "unsupported_format": F.exists(source_formats, lambda name: ~lowered(name).isin(*formats)),
     }
     return parsed_files.withColumns(
         {"entry_count": count.cast("bigint"), "verdict": first_label(faults, "accepted")}
@@ -50,7 +50,7 @@ def accepted_entries(files: DataFrame, formats: Sequence[str] = FILE_FORMATS) ->
 def violations(entries: DataFrame, env: str, formats: Sequence[str] = FILE_FORMATS) -> DataFrame:
     """One row per entry and reason why it could not run in ``env``."""
     raw, intg = (control.target(layer, env) for layer in LAYERS)
-    source_format, source_path = F.lower(control.text("source_format")), control.source_path(env)
+    source_format, source_path = lowered(control.text("source_format")), control.source_path(env)
     pathless = holds(source_format.isin([name for name in formats if name in BROKER_FORMATS]))
     own_faults = {
         "missing_id": is_missing(control.text("data_flow_id")),

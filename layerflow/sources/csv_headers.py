@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.functions.columns import any_of, computed_once, first_label, holds
+from layerflow.functions.columns import any_of, computed_once, first_label, holds, lowered
 from layerflow.functions.scalars import to_type
 from layerflow.operators.skew import join_lookup
 from layerflow.schemas import collect_columns
@@ -60,7 +60,7 @@ class HeadedFiles:
             lines.where(has_content(dialect.comment))
             .groupBy(*file_keys(lines))
             .agg(first_line.alias("first"))
-            .withColumn("written", F.transform(fields, lambda f: F.lower(dialect.value(f))))
+            .withColumn("written", F.transform(fields, lambda f: lowered(dialect.value(f))))
             .select(
                 *file_keys(lines),
                 F.col("first.line_id").alias("_header_id"),

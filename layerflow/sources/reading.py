@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from layerflow import schemas
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import quote
-from layerflow.operators.skew import spread, spread_text
+from layerflow.operators.keys import without_copies
+from layerflow.operators.skew import spread
 from layerflow.sinks import tables
 from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
 from layerflow.sources import csv_records, json_fields, messages
@@ -205,9 +206,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
         headless = _scan_lines(spark.read, source, skip_headers=True)
     scanned = scan(spark.read, source)
     if source.content == "messages":
-        scanned = scanned.dropDuplicates(messages.MESSAGE_KEY)
-    elif source.is_archive:
-        scanned = spread_text(scanned)
-    elif source.content == "parquet":
+        scanned = without_copies(scanned, messages.MESSAGE_KEY)
+    elif source.stored_format == "json_lines":
         scanned = spread(scanned)
     return decode(scanned, source, lambda infer: source.schema or infer(), headless)

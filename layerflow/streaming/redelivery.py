@@ -11,9 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.operators.keys import without_copies
 from layerflow.operators.offsets import WORD_SCHEMA, offset_words, shared_offsets
 from layerflow.sources.messages import MESSAGE_KEY
 
+_MESSAGES_PER_TASK = 10_000
+
 
 @contextmanager
 def first_deliveries(batch: DataFrame, state_path: str, name: str) -> Iterator[DataFrame]:
@@ -23,10 +26,12 @@ def first_deliveries(batch: DataFrame, state_path: str, name: str) -> Iterator[D
     offset_words(batch).write.mode("overwrite").parquet(f"{ledger}/batch={name}")
     recorded = spark.read.schema(f"{WORD_SCHEMA}, batch string").parquet(ledger)
     own = recorded.where(F.col("batch") == name)
-    low, high = own.agg(F.min("word"), F.max("word")).first()
+    low, high, size = own.agg(F.min("word"), F.max("word"), F.sum("copies")).first()
     earlier = recorded.where((F.col("batch") != name) & F.col("word").between(low, high))
     repeats = shared_offsets(own, earlier)
-    fresh = batch.dropDuplicates(MESSAGE_KEY).join(repeats, MESSAGE_KEY, "anti")
+    fresh = without_copies(batch, MESSAGE_KEY).join(repeats, MESSAGE_KEY, "anti")
+    # A cache keeps all shuffle partitions, and each would become a file, however small the batch.
+    fresh = fresh.coalesce(1 + (size or 0) // _MESSAGES_PER_TASK)
     try:
         yield fresh.persist()
     finally:

@@ -104,3 +104,17 @@ def final_plan(result: DataFrame) -> str:
     """Compute the result and return the physical plan that was carried out."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute the result and return how many rows each of its shuffles carried."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return counts

@@ -11,7 +11,7 @@ from layerflow.operators import change_reports, changes
 from layerflow.operators.apply_changes import apply_changes
 from layerflow.operators.extracts import changes_between_exports
 from tests.change_feed import COLUMNS, random_feed, replayed, settings
-from tests.support import final_plan, frame, ordered, rows
+from tests.support import frame, ordered, rows, shuffled_rows
 
 FEED = random_feed(seed=1)
 
@@ -33,9 +33,10 @@ def test_columns_without_an_order_are_carried_along(feed, mode):
 
 
 @pytest.mark.parametrize("mode", ["latest", "partial"])
-def test_a_hot_key_is_reduced_before_the_only_shuffle(feed, mode):
-    after, before = final_plan(apply_changes(feed, settings(mode))).split("Exchange")
-    assert "partial_max" in before and "Window" not in after
+def test_each_task_shuffles_one_row_of_a_hot_key(spark, mode):
+    flood = spark.range(1, 10_000, numPartitions=4).toDF("no")
+    feed = flood.selectExpr("string(sign(no)) AS id", "no AS at", "no", "'PUT' AS operation")
+    assert shuffled_rows(apply_changes(feed, settings(mode))) == [4]
 
 
 @pytest.mark.parametrize(

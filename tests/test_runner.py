@@ -72,6 +72,12 @@ def test_a_group_runs_alone_but_all_specs_are_saved(site):
     assert rows(site.table("raw_specs"), "sourceFormat") == [("JSON",), ("csv",)]
 
 
+def test_the_layers_can_run_apart(site):
+    assert site.run(group="people", layer="raw") == [("1", "raw", 2)]
+    assert not (site.root / "intg").exists()
+    assert site.run(group="people", layer="intg", reload=False) == [("1", "intg", 2)]
+
+
 def test_saved_specs_outlive_a_faulty_control_file_and_the_catalog(site):
     site.run(group="nothing")
     specs = data_files(site.root / "specs")
