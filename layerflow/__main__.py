@@ -12,6 +12,14 @@ from layerflow.session import build_session
 from layerflow.sinks import catalog
 from layerflow.sinks.layout import Table
 
+_ANSWERS = {"y": True, "yes": True, "true": True, "n": False, "no": False, "false": False}
+
+
+def _yes_or_no(answer: str) -> bool:
+    if answer.lower() not in _ANSWERS:
+        raise argparse.ArgumentTypeError(f"expected y or n, not {answer!r}")
+    return _ANSWERS[answer.lower()]
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -20,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def switch(name: str, default: str, meaning: str) -> None:
         text = f"{meaning} (default: {default})"
-        parser.add_argument(name, type=str.lower, choices=["y", "n"], default=default, help=text)
+        parser.add_argument(name, type=_yes_or_no, metavar="y|n", default=default, help=text)
 
     parser.add_argument("--control_file_path", help="JSON control file")
     parser.add_argument("--control_metadata_path", required=True, help="where the specs are kept")
@@ -42,16 +50,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("layerflow").setLevel(logging.INFO)
-    spark = build_session("local[*]" if given.local_mode == "y" else None)
+    spark = build_session("local[*]" if given.local_mode else None)
     try:
         summary = run(
             spark,
             given.control_file_path,
             given.control_metadata_path,
             given.env,
-            reload=given.reload_control_flow == "y",
+            reload=given.reload_control_flow,
             group=given.group,
-            overwrite=given.overwrite == "y",
+            layer=given.layer,
+            overwrite=given.overwrite,
             delivery=given.delivery,
             root=given.root,
             flows_at_once=given.flows_at_once,
@@ -61,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     for flow_id, layer, database, name, path, row_count in summary.collect():
         print(f"flow {flow_id}, {layer}: {database}.{name} has {row_count} rows")
-        if given.preview == "y":
+        if given.preview:
             catalog.preview(spark, Table(database, name, path)).show(truncate=False)
     return 0
 

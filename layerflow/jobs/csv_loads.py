@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import schemas
-from layerflow.jobs.feeds import (
-    CONTACT_SCHEMA,
-    CUSTOMER_FIELDS,
-    CUSTOMER_SCHEMA,
-    RESCUED_DATA,
-    text_schema,
-)
+from layerflow.jobs.feeds import CONTACT_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_SCHEMA, RESCUED_DATA
 from layerflow.jobs.workspace import Workspace, periods
 from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
@@ -79,7 +73,7 @@ def csv_reader_options(spark: SparkSession, sf_dir: str) -> DataFrame:
         "folderColumns": "file_name string",
         "originColumns": "file_name",
     }
-    source = Source("csv", work.path("landing"), options, text_schema(CUSTOMER_FIELDS))
+    source = Source("csv", work.path("landing"), options, schemas.text_schema(CUSTOMER_FIELDS))
     archive.restore_lines(work.rows("legacy_csv"), source.path)
     return work.load(FlowSpec(source, work.table("raw", "legacy_customers")))
 

@@ -4,9 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from layerflow.operators.changes import ChangeSettings
+from layerflow.schemas import text_schema
 
 RESCUED_DATA = "_rescued_data"
 
@@ -23,11 +24,6 @@ IS_KNOWN_OPERATION = "operation IN ('INSERT', 'UPDATE', 'DELETE')"
 # Invoices exported before this day form the first delivery, the others the second.
 SECOND_INVOICE_DELIVERY = "2024-03-01"
 
-
-def text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 CONTACT_SCHEMA = text_schema(CONTACT_FIELDS)
 SALES_SCHEMA = text_schema(CONTACT_FIELDS).add("amount", DoubleType()).add("points", LongType())
 CUSTOMER_SCHEMA = StructType([StructField("cus_id", LongType()), *text_schema(CUSTOMER_VALUES)])

@@ -5,6 +5,7 @@ resumes from its checkpoint, as a scheduled run does.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from layerflow.operators.quality import Action
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
+from layerflow.session import shuffle_partitions
 from layerflow.sinks.layout import DELIVERY
 from layerflow.sources import archive
 from layerflow.sources.json_records import CORRUPT_RECORD
@@ -123,9 +125,10 @@ def stream_cdc_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the contacts current from a stream of changes, through late arrivals and restarts."""
     work = Workspace(spark, sf_dir)
     feed = work.rows("sales_changes")
-    spec = FlowSpec(
-        work.new_files("parquet", feed.schema), work.table("intg", "contacts"), CONTACT_CHANGES
-    )
+    # In shards, so that a small batch rewrites only a small part of the table.
+    settings = replace(CONTACT_CHANGES, shards=shuffle_partitions(spark))
+    source = work.new_files("parquet", feed.schema)
+    spec = FlowSpec(source, work.table("intg", "contacts"), settings)
     _stream_rows(work, arrivals(feed, "landed_at", 3), spec)
     return work.read(spec.target).select(*CONTACT_COLUMNS)
 

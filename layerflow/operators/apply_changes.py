@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.columns import column, columns, holds, ordering
 from layerflow.operators.changes import ChangeSettings
-from layerflow.operators.keys import last_per_key, without_copies
+from layerflow.operators.keys import last_per_key
 from layerflow.operators.skew import with_next
 
 
@@ -39,6 +39,10 @@ class Mode(ABC):
     def table_rows(self, state: DataFrame) -> DataFrame:
         """The rows that readers of the target see."""
 
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """The table that results from a whole feed."""
+        return self.table_rows(self.combine(self.as_state(changes)))
+
 
 class Latest(Mode):
     """The last change of each key wins whole. The state keeps deletes, to outrank late changes."""
@@ -102,13 +106,20 @@ class History(Mode):
         return self.settings.identity
 
     def combine(self, states: DataFrame) -> DataFrame:
-        return without_copies(states, self.state_key)
+        return states.dropDuplicates(self.state_key)
 
     def table_rows(self, state: DataFrame) -> DataFrame:
+        return self._with_periods(state, timeline=state)
+
+    def apply(self, changes: DataFrame) -> DataFrame:
+        # Copies do not alter the timeline, so it is spared the shuffle that removes them.
+        return self._with_periods(self.combine(changes), timeline=changes)
+
+    def _with_periods(self, state: DataFrame, timeline: DataFrame) -> DataFrame:
         keys, (time, *tie_breakers) = self.settings.keys, self.settings.sequence_by
         # Only the last change of an instant lasts beyond it. Those are linked on their sequence
         # columns alone, and the wide rows join them on a key that is unique and so cannot be hot.
-        closing = state.select(*columns(self.state_key))
+        closing = timeline.select(*columns(self.state_key))
         if tie_breakers:
             last = [F.max_by(column(n), ordering(tie_breakers)).alias(n) for n in tie_breakers]
             closing = closing.groupBy(*columns([*keys, time])).agg(*last)
@@ -130,5 +141,4 @@ def mode_of(settings: ChangeSettings) -> Mode:
 
 def apply_changes(changes: DataFrame, settings: ChangeSettings) -> DataFrame:
     """The table that results from a whole feed of usable changes."""
-    mode = mode_of(settings)
-    return mode.table_rows(mode.combine(mode.as_state(changes)))
+    return mode_of(settings).apply(changes)

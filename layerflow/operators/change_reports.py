@@ -10,6 +10,7 @@ from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings, usability_rules, with_times
 from layerflow.operators.keys import last_per_key
 from layerflow.operators.quality import Action, Rule
+from layerflow.operators.skew import join_lookup
 from layerflow.session import shuffle_partitions
 from layerflow.storage import materialize
 
@@ -17,13 +18,19 @@ from layerflow.storage import materialize
 def sequence_conflicts(
     changes: DataFrame, keys: Sequence[str], time: str, change_id: str, values: Sequence[str]
 ) -> DataFrame:
-    """The keys with several changes at one ``time``, and whether their ``values`` differ."""
-    variants = changes.groupBy(*columns([*keys, time, *values])).agg(
-        F.count_distinct(column(change_id)).alias("_changes"),
-        F.max(column(change_id)).alias("_last"),
+    """The keys with several changes at one ``time``, and whether their ``values`` differ.
+
+    Ties are found on the ids alone, so that only tied changes take their values through a shuffle.
+    """
+    instant, number = [*keys, time], column(change_id)
+    is_tied = (F.min(number) < F.max(number)).alias("_tied")
+    ties = changes.groupBy(*columns(instant)).agg(is_tied).where("_tied").drop("_tied")
+    tied = join_lookup(changes, materialize(ties, "ties"), instant, spread_by=[change_id])
+    variants = tied.groupBy(*columns([*instant, *values])).agg(
+        F.count_distinct(number).alias("_changes"), F.max(number).alias("_last")
     )
     return (
-        variants.groupBy(*columns([*keys, time]))
+        variants.groupBy(*columns(instant))
         .agg(
             F.sum("_changes").alias("change_count"),
             F.count("*").alias("variant_count"),
@@ -45,7 +52,8 @@ def daily_effects(changes: DataFrame, settings: ChangeSettings, day: str) -> Dat
     # Only each lane's winner goes through the window over the key.
     lane = F.pmod(F.xxhash64(settings.position), F.lit(shuffle_partitions(changes.sparkSession)))
     lane_key = [*settings.keys, day, "_lane"]
-    distinct = changes.select(*keys, day, lane.alias("_lane"), change.alias("_change")).distinct()
+    dealt = changes.select(*keys, day, lane.alias("_lane"), change.alias("_change"))
+    distinct = dealt.distinct().repartition(*columns(lane_key))
 
     days = Window.partitionBy(*keys).orderBy(F.unix_date(day))
     earlier_days = days.rangeBetween(Window.unboundedPreceding, -1)
@@ -62,7 +70,8 @@ def daily_effects(changes: DataFrame, settings: ChangeSettings, day: str) -> Dat
     was_live, is_live = holds(F.col("_before.live")), F.col("_after.live")
     net_growth = F.sum(F.col("inserted_count") - F.col("deleted_count"))
     return (
-        distinct.join(winners, lane_key)
+        # Every change finds its lane. As a left join, both sides share one scan and shuffle.
+        distinct.join(winners, lane_key, "left")
         .groupBy(day)
         .agg(
             F.count("*").alias("change_count"),

@@ -4,17 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.columns import union_all
+from layerflow.operators.skew import join_lookup
 from layerflow.session import side_by_side
 from layerflow.storage import materialize
 
 _JUMPS_PER_LINK = 4
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    """For each ``path``, the number of links that ``enter`` and ``leave`` it."""
+    ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (path, enter, leave)")
+    return ends.groupBy("path").agg(F.sum("enter").alias("enter"), F.sum("leave").alias("leave"))
+
+
+def _first_hops(links: DataFrame) -> DataFrame:
+    origins = _degrees(links).where("enter = 0").selectExpr("path AS source")
+    first = join_lookup(links, materialize(origins, "origins"), ["source"], spread_by=["target"])
+    pairs = first.selectExpr("source AS origin_path", "target AS downstream_path", "1 AS hops")
+    return materialize(pairs, "reached")
+
+
 def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
     """Jumps of twice the length, or None if joining them would make more than ``budget`` rows."""
-    ends = jumps.selectExpr("stack(2, source, 0D, 1D, target, 1D, 0D) AS (path, enters, leaves)")
-    pairs = ends.groupBy("path").agg((F.sum("enters") * F.sum("leaves")).alias("pairs"))
-    if (pairs.agg(F.sum("pairs")).first()[0] or 0) > budget:
+    if (_degrees(jumps).selectExpr("sum(double(enter) * leave)").first()[0] or 0) > budget:
         return None
     onward = jumps.toDF("source", "via").join(jumps.toDF("via", "target"), "via")
     return materialize(onward.select("source", "target").distinct(), "jumps")
@@ -48,8 +60,7 @@ def downstream(links: DataFrame) -> DataFrame:
     proper = links.select("source", "target").where("source NOT IN ('', target) AND target != ''")
     jumps = materialize(proper.distinct(), "links")
     budget = _JUMPS_PER_LINK * jumps.count()
-    first = jumps.join(jumps.select(F.col("target").alias("source")), "source", "anti")
-    levels = [first.toDF("origin_path", "downstream_path").withColumn("hops", F.lit(1))]
+    levels = [_first_hops(jumps)]
     depth, stride, goes_on, may_double = 2, 1, True, True
     while goes_on:
         known = union_all(levels)

@@ -31,14 +31,12 @@ class Action(StrEnum):
 
 @dataclass(frozen=True)
 class Rule:
+    """A named SQL condition, and the :class:`Action` for rows that do not meet it."""
+
     name: str
     action: str
     predicate: str
 
-    def __post_init__(self):
-        if self.action not in Action:
-            raise ConfigError(f"rule {self.name} has the unknown action {self.action!r}")
-
     @property
     def failed(self) -> Column:
         return ~holds(F.expr(self.predicate))

@@ -35,6 +35,9 @@ class FlowSpec:
     unique_by: tuple[str, ...] = ()
 
     def __post_init__(self):
+        for rule in self.rules:
+            if rule.action not in Action:
+                raise ConfigError(f"rule {rule.name} has the unknown action {rule.action!r}")
         if self.quarantine is None and quality.having(self.rules, Action.QUARANTINE):
             raise ConfigError(f"{self.target.identifier} has quarantine rules but no such table")
 

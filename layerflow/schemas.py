@@ -1,9 +1,10 @@
 """Schemas as JSON files, and how a schema grows when a source gains columns."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from layerflow import storage
 from layerflow.errors import ConfigError, DataError
@@ -12,6 +13,10 @@ MAX_COLUMNS = 20_480
 """The widest schema that is inferred; Spark's CSV reader stops at the same width."""
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def parse_schema(text: str) -> StructType:
     """Read a schema written as Spark's schema JSON, or as a column list like ``id int, x date``."""
     if not text.lstrip().startswith("{"):
@@ -52,3 +57,14 @@ def changed_types(known: StructType, found: StructType) -> list[str]:
     types = {field.name.lower(): field.dataType.simpleString() for field in known}
     shared = [field for field in found if field.name.lower() in types]
     return [f.name for f in shared if f.dataType.simpleString() != types[f.name.lower()]]
+
+
+def has_case_twins(data_type: DataType) -> bool:
+    """Whether any struct in a type has names that differ only in case, which no table can hold."""
+    match data_type:
+        case ArrayType(elementType=inner):
+            return has_case_twins(inner)
+        case StructType(names=names, fields=fields):
+            has_twins = len({name.lower() for name in names}) < len(names)
+            return has_twins or any(has_case_twins(field.dataType) for field in fields)
+    return False

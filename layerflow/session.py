@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Flows and batches repeat the same plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # An unattended load has no use for a web page.
     "spark.ui.enabled": "false",
 }

@@ -1,22 +1,17 @@
-"""Reading a flow's source, whole or as a stream.
-
-Reading has two steps. A *scan* gives rows, text lines or messages, and works the same on a batch
-and on a streaming reader. *Decoding* turns a batch of those into records. Files go through Spark's
-own CSV, JSON and Parquet readers unless the flow asks for something that these cannot do.
-"""
+"""Reading a flow's source: a scan of it, decoded into records."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from layerflow import schemas
-from layerflow.errors import ConfigError
-from layerflow.functions.columns import quote
-from layerflow.operators.keys import without_copies
+from layerflow.errors import ConfigError, DataError
 from layerflow.operators.skew import spread
+from layerflow.schemas import has_case_twins
+from layerflow.session import tune
 from layerflow.sinks import tables
 from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
 from layerflow.sources import csv_records, json_fields, messages
@@ -24,114 +19,12 @@ from layerflow.sources.csv_headers import HeadedFiles
 from layerflow.sources.csv_records import Dialect
 from layerflow.sources.json_records import decode_objects
 from layerflow.sources.lines import has_content, without_headers
-from layerflow.sources.source import FILE_FORMATS, Source
+from layerflow.sources.scanning import scan, scan_lines
+from layerflow.sources.source import Source
 
-type Reader = DataFrameReader | DataStreamReader
 type SchemaChoice = Callable[[Callable[[], StructType]], StructType]
 """Returns the schema to decode with; it may call its argument to infer one from the data."""
 
-_FILE_FACTS = {
-    "file_path": "_metadata.file_path",
-    "file_name": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
-    "landed_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
-}
-
-# With a separator that cannot occur inside a line, the CSV reader yields whole lines. Unlike the
-# text reader, it can skip each file's header and knows other encodings.
-_WHOLE_LINES = {
-    "sep": "\r",
-    "quote": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "mode": "PERMISSIVE",
-    "enforceSchema": True,
-}
-
-
-def reads_text(source: Source) -> bool:
-    """Whether the source is scanned as plain text and decoded by layerflow."""
-    if source.content not in (*FILE_FORMATS, "messages"):
-        raise ConfigError(f"unsupported source format {source.stored_format!r}")
-    if source.content == "messages":
-        return False
-    asked = any([source.rescued_column, source.flag("matchHeader"), source.flag("strictParsing")])
-    if source.content != "parquet" and not source.flag("multiLine"):
-        return asked or source.is_archive or source.is_incremental
-    if asked and (source.content != "csv" or _matches_headers(source)):
-        raise ConfigError(
-            "rescuedDataColumn, matchHeader and strictParsing need a record per line, "
-            "or multi-line CSV that is read by position under a declared schema"
-        )
-    return asked
-
-
-def _matches_headers(source: Source) -> bool:
-    return source.content == "csv" and (
-        source.schema is None or source.evolves or source.flag("matchHeader")
-    )
-
-
-def _with_folder_columns(schema: StructType, source: Source) -> StructType:
-    declared = source.option("folderColumns")
-    return schemas.grown(schema, StructType.fromDDL(declared)) if declared else schema
-
-
-def _with_file_facts(files: DataFrame) -> DataFrame:
-    """Add where and when each row landed. Folder columns of the same names take precedence."""
-    facts = {name: F.expr(sql) for name, sql in _FILE_FACTS.items() if name not in files.columns}
-    if "file_name" in files.columns:
-        # A folder level with an empty value reads as null, but every file has a name.
-        facts["file_name"] = F.expr("coalesce(string(file_name), '')")
-    return files.withColumns(facts)
-
-
-def _text_reader(reader: Reader, source: Source, column: str) -> Reader:
-    schema = _with_folder_columns(StructType().add(column, "string"), source)
-    return reader.options(**source.reader_options).schema(schema)
-
-
-def _scan_lines(reader: Reader, source: Source, skip_headers: bool) -> DataFrame:
-    reader = _text_reader(reader, source, "line")
-    if source.content == "json" and not source.option("encoding"):
-        return _with_file_facts(reader.text(source.path))
-    lines = reader.options(**_WHOLE_LINES, header=skip_headers).csv(source.path)
-    return _with_file_facts(lines.withColumn("_split", F.col("_metadata.file_block_start")))
-
-
-def _scan_contents(reader: Reader, source: Source) -> DataFrame:
-    files = _text_reader(reader, source, "content").text(source.path, wholetext=True)
-    return _with_file_facts(files)
-
-
-def scan(reader: Reader, source: Source, stored_schema: StructType | None = None) -> DataFrame:
-    """Scan the files at the source's path.
-
-    ``stored_schema`` stands in for a declared schema where a stream needs one up front.
-    """
-    if source.content == "messages":
-        stored = reader.options(**source.reader_options).schema(messages.MESSAGE_SCHEMA)
-        return messages.subscribed(stored.parquet(source.path), source)
-    if source.is_archive:
-        reader = reader.schema(stored_schema) if stored_schema else reader
-        return reader.options(**source.reader_options).parquet(source.path)
-    if reads_text(source) and source.flag("multiLine"):
-        return _scan_contents(reader, source)
-    if reads_text(source):
-        skip_headers = source.content == "csv" and source.flag("header")
-        return _scan_lines(reader, source, skip_headers and not _matches_headers(source))
-    reader = reader.option("inferSchema", source.flag("inferColumnTypes"))
-    reader = reader.format(source.content).options(**source.reader_options)
-    if schema := stored_schema or source.schema:
-        reader = reader.schema(_with_folder_columns(schema, source))
-    rows = reader.load(source.path)
-    if not source.origin_columns:
-        return rows
-    located = _with_file_facts(rows)
-    origin = located.selectExpr(*source.origin_columns).columns
-    data = [name for name in rows.columns if name not in origin]
-    return located.selectExpr(*source.origin_columns, *map(quote, data))
-
 
 def _headed_files(scanned: DataFrame, source: Source, headless: DataFrame | None) -> HeadedFiles:
     """The CSV files of a scan, which start with a header unless the source says otherwise."""
@@ -156,7 +49,7 @@ def decode(
     """
     if source.content == "messages":
         return messages.decode_payloads(scanned, source)
-    if not reads_text(source):
+    if not source.is_read_as_text:
         return scanned
     keep, rescued = source.origin_columns, source.rescued_column
     if source.content == "json":
@@ -164,7 +57,7 @@ def decode(
         lines = scanned.where(has_content())
         return decode_objects(lines, "line", schema, source.time_formats, keep, rescued)
     dialect = Dialect.of(source)
-    if _matches_headers(source):
+    if source.matches_headers:
         files = _headed_files(scanned, source, headless)
         schema = choose_schema(lambda: files.infer_schema(source.flag("inferColumnTypes")))
         return files.records(schema, keep, rescued)
@@ -193,6 +86,33 @@ def read_target(
     return reader.option("basePath", path).parquet(*folders).drop(DELIVERY)
 
 
+def _with_json_schema(spark: SparkSession, source: Source) -> Source:
+    """The source with the schema that Spark infers for it, or else set to strict parsing.
+
+    Spark's reader keeps only one of two names that differ in case. Inferring in a session that
+    tells them apart shows whether there are any; strict parsing then keeps both.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", True)
+    tune(exact)
+    schema = exact.read.options(**source.reader_options).json(source.path).schema
+    if has_case_twins(schema):
+        return replace(source, options={**source.options, "strictParsing": "true"})
+    return replace(source, schema=schema)
+
+
+def _read_files(spark: SparkSession, source: Source) -> DataFrame:
+    scanned, headless = scan(spark.read, source), None
+    if source.content == "messages":
+        scanned = scanned.dropDuplicates(messages.MESSAGE_KEY)
+    elif source.stored_format == "json_lines":
+        scanned = spread(scanned)
+    elif source.stored_format == "csv" and source.is_read_as_text and source.matches_headers:
+        # Row numbers of a file scan can differ between two actions, so they cannot mark headers.
+        headless = scan_lines(spark.read, source, skip_headers=True)
+    return decode(scanned, source, lambda infer: source.schema or infer(), headless)
+
+
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Read all records that the source holds now."""
     if source.is_broker:
@@ -200,13 +120,11 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     if source.content == "parquet" and source.schema is None and not source.options:
         if layout := read_layout(spark, source.path):
             return read_target(spark, source.path, layout)
-    headless = None
-    if reads_text(source) and _matches_headers(source) and not source.is_archive:
-        # Row numbers of a file scan can differ between two actions, so they cannot mark headers.
-        headless = _scan_lines(spark.read, source, skip_headers=True)
-    scanned = scan(spark.read, source)
-    if source.content == "messages":
-        scanned = without_copies(scanned, messages.MESSAGE_KEY)
-    elif source.stored_format == "json_lines":
-        scanned = spread(scanned)
-    return decode(scanned, source, lambda infer: source.schema or infer(), headless)
+    try:
+        if source.stored_format == "json" and not source.schema and not source.is_read_as_text:
+            source = _with_json_schema(spark, source)
+        return _read_files(spark, source)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise DataError(f"{source.path} has no files, and no schema is declared") from error
+        raise

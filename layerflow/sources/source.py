@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
+from layerflow.errors import ConfigError
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats
 
 # The values of ``source_format``, in lower case.
@@ -47,6 +48,17 @@ class Source:
     schema: StructType | None = None
     details: Mapping[str, str | None] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.stored_format not in (*FILE_FORMATS, *ARCHIVE_FORMATS) and not self.is_broker:
+            raise ConfigError(f"unsupported source format {self.stored_format!r}")
+        if self._asks_for_decoding and self.content != "messages":
+            by_position = self.content == "csv" and not self.matches_headers
+            if self.content == "parquet" or (self.flag("multiLine") and not by_position):
+                raise ConfigError(
+                    "rescuedDataColumn, matchHeader and strictParsing need a record per line, "
+                    "or multi-line CSV that is read by position under a declared schema"
+                )
+
     @property
     def reader_options(self) -> dict[str, str]:
         """The options under plain, lower-case names."""
@@ -88,6 +100,22 @@ class Source:
         """What the records are: 'csv', 'json', 'parquet' or 'messages'."""
         return "messages" if self.is_broker else self.stored_format.removesuffix("_lines")
 
+    @property
+    def _asks_for_decoding(self) -> bool:
+        return any([self.rescued_column, self.flag("matchHeader"), self.flag("strictParsing")])
+
+    @property
+    def is_read_as_text(self) -> bool:
+        """Whether layerflow decodes the files, and not Spark's reader for their format."""
+        by_line = (self.is_archive or self.is_incremental) and not self.flag("multiLine")
+        return self.content in ("csv", "json") and (self._asks_for_decoding or by_line)
+
+    @property
+    def matches_headers(self) -> bool:
+        """Whether CSV that is read as text takes its field names from the files."""
+        named_by_files = self.schema is None or self.evolves or self.flag("matchHeader")
+        return self.content == "csv" and named_by_files
+
     @property
     def evolves(self) -> bool:
         return self.option("schemaEvolutionMode", "").lower() == "addnewcolumns"
@@ -100,6 +128,11 @@ class Source:
     def origin_columns(self) -> list[str]:
         return [part for part in self.option("originColumns", "").split(",") if part.strip()]
 
+    @property
+    def folder_columns(self) -> StructType:
+        declared = self.option("folderColumns")
+        return StructType.fromDDL(declared) if declared else StructType()
+
     @property
     def time_formats(self) -> TimeFormats:
         timestamp = self.option("timestampNTZFormat") or self.option("timestampFormat")

@@ -9,6 +9,7 @@ from layerflow import storage
 from layerflow.plans import loading
 from layerflow.plans.spec import FlowSpec, require_separate_folders
 from layerflow.sources import messages, reading
+from layerflow.sources.scanning import scan
 from layerflow.sources.source import Source
 from layerflow.streaming import batches
 from layerflow.streaming.pinned_schema import PinnedSchema
@@ -24,7 +25,7 @@ def message_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The messages of a broker, or those in the new files of an archive."""
     if source.is_broker:
         return messages.broker_stream(spark, source)
-    return reading.scan(_new_files(spark), source)
+    return scan(_new_files(spark), source)
 
 
 def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
@@ -33,14 +34,14 @@ def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
         return message_stream(spark, source)
     stored_schema = None
     if source.is_archive:
-        stored_schema = reading.scan(spark.read, source).schema
-    elif not reading.reads_text(source):
+        stored_schema = scan(spark.read, source).schema
+    elif not source.is_read_as_text:
         own_columns = {**source.reader_options, "origincolumns": "", "mergeschema": "true"}
         files = replace(source, options=own_columns, schema=None)
         stored_schema = PinnedSchema(spark, spec).choose(
-            lambda: reading.scan(spark.read, files).schema
+            lambda: scan(spark.read, files).schema
         )
-    return reading.scan(_new_files(spark), source, stored_schema)
+    return scan(_new_files(spark), source, stored_schema)
 
 
 def _load(scanned: DataFrame, spec: FlowSpec, delivery: str) -> None:
@@ -73,4 +74,4 @@ def drain_flow(spark: SparkSession, spec: FlowSpec) -> None:
     start_flow(spark, spec).awaitTermination()
     if not spec.source.is_broker and not storage.exists(spark, spec.target.path):
         # Nothing has landed yet. Readers and the next layer get an empty table.
-        _load(reading.scan(spark.read, spec.source).limit(0), spec, "empty")
+        _load(scan(spark.read, spec.source).limit(0), spec, "empty")

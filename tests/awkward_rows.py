@@ -75,7 +75,7 @@ AWKWARD_ROWS = {
         folder="new/partner",
     ),
     "sales_json": _files(
-        ["", "{}", "null", '"text"', "{} and more", _contact(7), _contact("7", "DELETE")]
+        ["", "{}", "null", '"text"', "{} and more", _contact(7, ID=1), _contact("7", "DELETE")]
         + [_contact(True, amount="1", points=2**63, device="x", opt_in=1, **{"a.b": None})]
     ),
     "sales_csv": [

@@ -12,7 +12,7 @@ from layerflow.sinks import catalog, tables
 from layerflow.sinks.layout import SHARD
 from layerflow.storage import Journal
 from tests.change_feed import COLUMNS, random_feed, replayed, settings
-from tests.support import data_files, final_plan, frame, rows
+from tests.support import data_files, frame, rows, shuffled_rows
 
 FEED = random_feed(seed=2)
 VERSIONS = "id int, version int, gone boolean"
@@ -50,18 +50,17 @@ def test_only_the_touched_shard_is_rewritten(spark, table):
     assert published(spark, target) == [(n, 1 + (n == 7), False) for n in range(100)]
 
 
-def test_the_stored_state_is_not_shuffled(spark, table, monkeypatch):
-    target, plans, insert = table("things"), [], DataFrameWriter.insertInto
+def test_only_the_delivery_is_shuffled(spark, table, monkeypatch):
+    target, shuffled, insert = table("things"), [], DataFrameWriter.insertInto
     merge(frame(spark, [(n, 1, False) for n in range(50)], VERSIONS), target, BY_VERSION)
 
     def watched(writer, *arguments, **options):
-        plans.append(final_plan(writer._df))
+        shuffled.extend(shuffled_rows(writer._df))
         insert(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
     merge(frame(spark, [(n, 2, False) for n in range(9)], VERSIONS), target, BY_VERSION)
-    above_the_state, _ = plans[0].split("Bucketed: true")
-    assert "Exchange" not in above_the_state and plans[0].count("Exchange") == 1
+    assert shuffled == [9]
 
 
 @pytest.mark.parametrize("step", [(Journal, "add"), (tables, "overwrite"), (tables, "mark")])

@@ -71,10 +71,11 @@ def test_rules_round_trip_through_a_file(spark, tmp_path):
 
 
 def test_rules_that_cannot_be_carried_out_are_refused(table):
+    source, target = Source("parquet", "landing"), table("orders")
     with pytest.raises(ConfigError, match="unknown action"):
-        Rule("positive", "ignore", "total > 0")
+        FlowSpec(source, target, rules=(Rule("positive", "ignore", "total > 0"),))
     with pytest.raises(ConfigError, match="no such table"):
-        FlowSpec(Source("parquet", "landing"), table("orders"), rules=RULES)
+        FlowSpec(source, target, rules=RULES)
 
 
 @pytest.mark.parametrize("interrupted", [False, True])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow import ConfigError, Source
+from layerflow import ConfigError, DataError, Source
 from layerflow.sources import archive, lines, messages
 from layerflow.sources.reading import read_source
 from tests.support import land, line_table, rows
@@ -54,6 +54,15 @@ def test_headers_are_matched_in_files_that_several_tasks_read(spark, setting, tm
 def test_an_empty_folder_reads_as_no_rows_under_a_declared_schema(spark, tmp_path):
     source = Source("csv", str(tmp_path), HEADER, StructType.fromDDL("id long"))
     assert rows(read_source(spark, source), "id") == []
+    with pytest.raises(DataError, match="no schema is declared"):
+        read_source(spark, Source("csv", str(tmp_path), HEADER))
+
+
+def test_json_names_that_differ_only_in_case_are_both_kept(spark, tmp_path):
+    on_one_line = Source("json", land(tmp_path / "one", {"a": '{"Email": "a", "email": "b"}'}))
+    assert rows(read_source(spark, on_one_line), "email", "Email_2") == [("b", "a")]
+    on_two_lines = Source("json", land(tmp_path / "two", {"a": '{"Email": "a"}\n{"email": "b"}'}))
+    assert rows(read_source(spark, on_two_lines), "email", "Email_2") == [(None, "a"), ("b", None)]
 
 
 @pytest.mark.parametrize("source_format", ["xml", "cloudFiles", "kafka"])
