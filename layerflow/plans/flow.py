@@ -1,6 +1,6 @@
 """Running one flow: read its source, write its tables and register them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
@@ -8,8 +8,8 @@ from layerflow.operators.merge import merge, merged_deliveries
 from layerflow.plans import loading
 from layerflow.plans.spec import FlowSpec, require_separate_folders
 from layerflow.sinks import catalog, tables
-from layerflow.sinks.layout import Layout, Upkeep, read_layout
-from layerflow.sources.reading import read_source, read_target
+from layerflow.sinks.layout import DELIVERY, Layout, Upkeep, read_layout
+from layerflow.sources.reading import read_deliveries, read_source
 from layerflow.sources.source import Source
 from layerflow.streaming.ingest import drain_flow
 
@@ -22,27 +22,22 @@ def _fingerprint(spark: SparkSession, source: Source) -> str:
 
 
 def _follow(spark: SparkSession, spec: FlowSpec, upstream: Layout) -> None:
-    """Pass on those deliveries of an appended source table that the flow has not had yet."""
-    path = spec.source.path
-    arrived = tables.deliveries(spark, path)
+    """Pass on, all at once, the deliveries of an appended table that the flow has not had yet."""
+    arrived = set(tables.deliveries(spark, spec.source.path))
 
     def pending(done: list[str]) -> list[str]:
-        return sorted(set(arrived) - set(done))
+        return sorted(arrived.difference(done))
 
-    def split(*deliveries: str) -> tuple[DataFrame, DataFrame | None]:
-        return loading.split(read_target(spark, path, upstream, deliveries), spec)
+    def split(deliveries: list[str]) -> loading.Split:
+        return loading.split(read_deliveries(spark, spec.source.path, upstream, deliveries), spec)
 
-    if spec.quarantine:
-        for delivery in pending(tables.deliveries(spark, spec.quarantine.path)):
-            _, held = split(delivery)
-            tables.append(held, spec.quarantine, delivery)
-    if not spec.changes:
-        for delivery in pending(tables.deliveries(spark, spec.target.path)):
-            kept, _ = split(delivery)
-            tables.append(kept, spec.target, delivery)
-    elif new := pending(merged_deliveries(spark, spec.target)):
-        kept, _ = split(*new)
-        merge(kept, spec.target, spec.changes, new)
+    if spec.quarantine and (new := pending(tables.deliveries(spark, spec.quarantine.path))):
+        tables.append_deliveries(split(new).held, spec.quarantine, new)
+    if spec.changes:
+        if new := pending(merged_deliveries(spark, spec.target)):
+            merge(split(new).kept.drop(DELIVERY), spec.target, spec.changes, new)
+    elif new := pending(tables.deliveries(spark, spec.target.path)):
+        tables.append_deliveries(split(new).kept, spec.target, new)
 
 
 def run_flow(

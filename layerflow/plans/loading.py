@@ -5,6 +5,7 @@ Batch runs and streams share these steps, so a flow behaves the same however its
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ from layerflow.operators.merge import merge
 from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
 from layerflow.sinks import tables
+from layerflow.sinks.layout import DELIVERY
 
 
-def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame | None]:
-    """The records that go on to the target and those for quarantine, if the flow has one.
+class Split(NamedTuple):
+    """The records that go on to the target, and those for the quarantine if the flow has one."""
 
-    Fatal rules and repeated keys raise here, before anything is written.
-    """
+    kept: DataFrame
+    held: DataFrame | None
+
+
+def split(records: DataFrame, spec: FlowSpec) -> Split:
+    """Apply a flow's rules. Fatal rules and repeated keys raise here, before any write."""
     rules = spec.rules
     if spec.derived:
         records = records.withColumns({name: F.expr(sql) for name, sql in spec.derived.items()})
@@ -31,8 +37,9 @@ def split(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, DataFrame | No
     quality.enforce(records, rules)
     kept = quality.accepted(records, rules)
     if spec.unique_by:
-        keys.require_unique(kept, spec.unique_by)
-    return kept, quality.quarantined(records, rules) if spec.quarantine else None
+        per_delivery = [DELIVERY] if DELIVERY in kept.columns else []
+        keys.require_unique(kept, [*per_delivery, *spec.unique_by])
+    return Split(kept, quality.quarantined(records, rules) if spec.quarantine else None)
 
 
 def replace(records: DataFrame, spec: FlowSpec) -> None:

@@ -1,10 +1,12 @@
 """The ways to write a target table. Each registers it and can safely be repeated."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
@@ -139,25 +141,34 @@ def write_delivery(rows: DataFrame, table: Table, delivery: str) -> None:
     _writer(rows, table).save(delivery_folder(table.path, delivery))
 
 
-def append(rows: DataFrame, table: Table, delivery: str) -> None:
-    """Add a delivery to the table exactly once, however often it is tried.
+def append_deliveries(rows: DataFrame, table: Table, names: Sequence[str]) -> None:
+    """Add the named deliveries in one write; column ``_delivery`` tells which rows are whose.
 
-    Each delivery has its own partition and is marked complete last of all. A retry skips a marked
-    delivery and overwrites what an interrupted attempt left. New columns are added to the table;
-    earlier deliveries read them as null and are never rewritten.
+    Each delivery has its own partition and is marked complete last of all, so a retry overwrites
+    what an interrupted attempt left. New columns are added to the table; earlier deliveries read
+    them as null and are never rewritten.
     """
     spark = rows.sparkSession
-    folder = delivery_folder(table.path, delivery)
-    if is_marked(spark, table.path, delivery):
-        catalog.register(spark, table)
-        return
-    schema = StructType([*rows.schema.toNullable(), StructField(DELIVERY, StringType())])
-    partition_columns = (DELIVERY, *_partition_columns(rows, table))
-    layout = _grow_layout(spark, table, Layout(schema, partition_columns, Upkeep.APPENDED))
-    write_delivery(rows, table, delivery)
+    levels = (DELIVERY, *_partition_columns(rows, table))
+    layout = _grow_layout(spark, table, Layout(rows.schema.toNullable(), levels, Upkeep.APPENDED))
+    if len(names) == 1:
+        write_delivery(rows.drop(DELIVERY), table, names[0])
+    else:
+        writer = _writer(rows, replace(table, partition_columns=levels))
+        writer.option("partitionOverwriteMode", "dynamic").save(table.path)
     if _is_current(spark, table, layout):
-        written = storage.glob(spark, folder + "/*=*" * len(table.partition_columns))
-        catalog.add_partitions(spark, table, written, len(partition_columns))
+        below = "/*=*" * len(table.partition_columns)
+        written = (storage.glob(spark, delivery_folder(table.path, name) + below) for name in names)
+        catalog.add_partitions(spark, table, list(chain(*written)), len(levels))
     else:
         catalog.reset(spark, table, layout)
-    mark(spark, table.path, delivery)
+    for name in names:
+        mark(spark, table.path, name)
+
+
+def append(rows: DataFrame, table: Table, delivery: str) -> None:
+    """Add a delivery to the table exactly once, however often it is tried."""
+    if is_marked(rows.sparkSession, table.path, delivery):
+        catalog.register(rows.sparkSession, table)
+    else:
+        append_deliveries(rows.withColumn(DELIVERY, F.lit(delivery)), table, [delivery])

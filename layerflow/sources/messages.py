@@ -36,21 +36,22 @@ def broker_options(source: Source) -> dict[str, str]:
     return options | dict(source.options)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The records of Spark's Kafka source as messages."""
+    return records.selectExpr(
+        "topic",
+        "CAST(partition AS bigint) AS partition_no",
+        "offset AS offset_no",
+        "CAST(timestamp AS timestamp_ntz) AS enqueued_at",
+        "CAST(key AS string) AS msg_key",
+        "CAST(value AS string) AS msg_value",
+    )
+
+
 def broker_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Stream a broker's messages. The cluster needs Spark's Kafka connector for this."""
     stream = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-    return (
-        stream.options(**broker_options(source))
-        .load()
-        .selectExpr(
-            "topic",
-            "CAST(partition AS bigint) AS partition_no",
-            "offset AS offset_no",
-            "CAST(timestamp AS timestamp_ntz) AS enqueued_at",
-            "CAST(key AS string) AS msg_key",
-            "CAST(value AS string) AS msg_value",
-        )
-    )
+    return from_kafka(stream.options(**broker_options(source)).load())
 
 
 def subscribed(messages: DataFrame, source: Source) -> DataFrame:

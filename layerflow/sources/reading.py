@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from layerflow import storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.operators.skew import spread
 from layerflow.schemas import has_case_twins
@@ -70,20 +71,21 @@ def decode(
     return csv_records.by_position(lines, source.schema, dialect, keep, rescued)
 
 
-def read_target(
-    spark: SparkSession, path: str, layout: Layout, deliveries: Sequence[str] | None = None
+def read_deliveries(
+    spark: SparkSession, path: str, layout: Layout, deliveries: Sequence[str]
 ) -> DataFrame:
-    """Read the folder of another flow's target with the column types it was written with.
-
-    Of an appended table only complete deliveries are read: the given ones, or all.
-    """
-    reader = spark.read.schema(layout.schema)
-    if layout.upkeep != Upkeep.APPENDED:
-        return reader.parquet(path).drop(SHARD)
-    if deliveries is None:
-        deliveries = tables.deliveries(spark, path)
+    """Read some deliveries of an appended table, each row with its ``_delivery``."""
     folders = [tables.delivery_folder(path, delivery) for delivery in deliveries]
-    return reader.option("basePath", path).parquet(*folders).drop(DELIVERY)
+    # A delivery without rows may have no folder.
+    filled = [folder for folder in folders if storage.exists(spark, folder)]
+    return spark.read.schema(layout.schema).option("basePath", path).parquet(*filled)
+
+
+def _read_target(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read another flow's target with the types it was written with, less unfinished deliveries."""
+    if layout.upkeep == Upkeep.APPENDED:
+        return read_deliveries(spark, path, layout, tables.deliveries(spark, path)).drop(DELIVERY)
+    return spark.read.schema(layout.schema).parquet(path).drop(SHARD)
 
 
 def _with_json_schema(spark: SparkSession, source: Source) -> Source:
@@ -119,7 +121,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
         raise ConfigError("a broker is read as a stream; archive its messages to read them whole")
     if source.content == "parquet" and source.schema is None and not source.options:
         if layout := read_layout(spark, source.path):
-            return read_target(spark, source.path, layout)
+            return _read_target(spark, source.path, layout)
     try:
         if source.stored_format == "json" and not source.schema and not source.is_read_as_text:
             source = _with_json_schema(spark, source)

@@ -1,5 +1,7 @@
 """Reading folders of files, archives of lines, and broker settings."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from layerflow import ConfigError, DataError, Source
 from layerflow.sources import archive, lines, messages
 from layerflow.sources.reading import read_source
-from tests.support import land, line_table, rows
+from tests.support import frame, land, line_table, rows
 
 PEOPLE = {"a.csv": "id,zip\n1,007\n", "b.csv": "id,zip\n2,\n", "empty.csv": "id,zip\n"}
 HEADER = {"header": "true"}
@@ -104,3 +106,11 @@ def test_broker_details_become_kafka_options():
     assert messages.broker_options(hub)["subscribe"] == "c"
     with pytest.raises(ConfigError, match="eventhub.name"):
         messages.broker_options(Source("eventhub"))
+
+
+def test_kafka_records_take_the_shape_of_archived_messages(spark):
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    records = frame(spark, [(None, "é".encode(), "a", 3, 7)], columns)
+    converted = messages.from_kafka(records.withColumn("timestamp", F.timestamp_seconds(F.lit(0))))
+    assert converted.schema.toNullable() == StructType.fromDDL(messages.MESSAGE_SCHEMA)
+    assert rows(converted) == [("a", 3, 7, datetime(1970, 1, 1), None, "é")]
