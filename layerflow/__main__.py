@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -50,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("layerflow").setLevel(logging.INFO)
-    spark = build_session("local[*]" if given.local_mode else None)
+    one_machine = {"spark.sql.shuffle.partitions": str(os.cpu_count() or 1)}
+    spark = build_session("local[*]", one_machine) if given.local_mode else build_session()
     try:
         summary = run(
             spark,

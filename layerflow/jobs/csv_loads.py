@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import schemas
-from layerflow.jobs.feeds import CONTACT_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_SCHEMA, RESCUED_DATA
+from layerflow.jobs.feeds import CONTACT_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_SCHEMA
 from layerflow.jobs.workspace import Workspace, periods
 from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
@@ -18,7 +18,7 @@ from layerflow.sources import archive
 from layerflow.sources.csv_headers import HeadedFiles, save_schemas
 from layerflow.sources.csv_records import Dialect
 from layerflow.sources.reading import read_source
-from layerflow.sources.source import Source
+from layerflow.sources.source import RESCUED_DATA, Source
 from layerflow.storage import materialize
 
 PARTNER_FIELDS = [*CUSTOMER_FIELDS, "balance", "joined_on", "is_active", "visits"]

@@ -9,8 +9,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from layerflow.operators.changes import ChangeSettings
 from layerflow.schemas import text_schema
 
-RESCUED_DATA = "_rescued_data"
-
 CONTACT_VALUES = ["firstname", "lastname", "email", "address"]
 CONTACT_FIELDS = ["id", *CONTACT_VALUES, "operation", "operation_date"]
 CONTACT_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"

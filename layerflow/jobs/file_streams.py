@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.columns import columns, small_frame
 from layerflow.jobs.change_feeds import CONTACT_COLUMNS
-from layerflow.jobs.feeds import CONTACT_CHANGES, CONTACT_SCHEMA, CUSTOMER_SCHEMA, RESCUED_DATA
+from layerflow.jobs.feeds import CONTACT_CHANGES, CONTACT_SCHEMA, CUSTOMER_SCHEMA
 from layerflow.jobs.quality_checks import deployed_rules
 from layerflow.jobs.workspace import Workspace, arrivals
 from layerflow.operators import profile, quality
@@ -20,11 +20,13 @@ from layerflow.operators.quality import Action
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
-from layerflow.session import shuffle_partitions
+from layerflow.session import tasks_for
 from layerflow.sinks.layout import DELIVERY
 from layerflow.sources import archive
 from layerflow.sources.json_records import CORRUPT_RECORD
 from layerflow.sources.lines import landed_by_file
+from layerflow.sources.source import RESCUED_DATA
+from layerflow.storage import stored_bytes
 from layerflow.streaming.pinned_schema import PinnedSchema
 
 _WITH_FILE_NAME = {"folderColumns": "file_name string", "originColumns": "file_name"}
@@ -126,7 +128,7 @@ def stream_cdc_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     feed = work.rows("sales_changes")
     # In shards, so that a small batch rewrites only a small part of the table.
-    settings = replace(CONTACT_CHANGES, shards=shuffle_partitions(spark))
+    settings = replace(CONTACT_CHANGES, shards=tasks_for(spark, stored_bytes(feed)))
     source = work.new_files("parquet", feed.schema)
     spec = FlowSpec(source, work.table("intg", "contacts"), settings)
     _stream_rows(work, arrivals(feed, "landed_at", 3), spec)

@@ -12,7 +12,6 @@ from layerflow.jobs.feeds import (
     CONTACT_SCHEMA,
     CONTACT_TIME_FORMAT,
     CONTACT_VALUES,
-    RESCUED_DATA,
     SALES_SCHEMA,
 )
 from layerflow.jobs.workspace import Workspace, source_table
@@ -24,7 +23,7 @@ from layerflow.session import side_by_side
 from layerflow.sinks import tables
 from layerflow.sources import archive, json_fields, json_records
 from layerflow.sources.json_records import CORRUPT_RECORD
-from layerflow.sources.source import Source
+from layerflow.sources.source import RESCUED_DATA, Source
 from layerflow.storage import materialize
 
 _IS_READABLE = f"{CORRUPT_RECORD} IS NULL"

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from layerflow import schemas
+from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.functions.columns import columns
 from layerflow.operators.apply_changes import mode_of
 from layerflow.operators.changes import ChangeSettings
-from layerflow.session import shuffle_partitions
+from layerflow.session import shuffle_partitions, tasks_for
 from layerflow.sinks import catalog, tables
 from layerflow.sinks.layout import SHARD, Layout, Table, Upkeep
 from layerflow.storage import Journal
@@ -61,7 +61,7 @@ def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -
     commit = _commits(spark, target).latest()
     tables.continued_layout(spark, target, Upkeep.MERGED, adopt=commit is not None)
     if commit is None:
-        return {"shape": _shape(settings), "schema": {"fields": []}, "buckets": None, "parts": []}
+        return {"shape": _shape(settings), "schema": {"fields": []}, "buckets": 0, "parts": []}
     if commit["shape"] != _shape(settings):
         raise ConfigError(f"{target.identifier} has been merged with {commit['shape']} so far")
     if changed := schemas.changed_types(StructType.fromJson(commit["schema"]), incoming.schema):
@@ -69,6 +69,14 @@ def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -
     return commit
 
 
+def _buckets(changes: DataFrame, target: Table, so_far: int) -> int:
+    """How many buckets an unsharded state needs with the changes; never fewer for lack of rows."""
+    spark = changes.sparkSession
+    inputs = [changes, stored_state(spark, target)] if so_far else [changes]
+    needed = tasks_for(spark, sum(map(storage.stored_bytes, inputs)))
+    return min(max(needed, so_far), shuffle_partitions(spark))
+
+
 def _advance(
     changes: DataFrame, target: Table, settings: ChangeSettings, shards: set[int]
 ) -> DataFrame:
@@ -78,22 +86,26 @@ def _advance(
     last = _last_commit(incoming, target, settings)
     schema = schemas.grown(StructType.fromJson(last["schema"]), incoming.schema.toNullable())
     layout = Layout(StructType([*schema, StructField(_PART, IntegerType())]), (_PART,))
-    buckets = settings.shards if settings.shards > 1 else shuffle_partitions(spark)
+    buckets = settings.shards if settings.shards > 1 else _buckets(changes, target, last["buckets"])
     old = {part for part in last["parts"] if part // 2 in shards}
     new = {2 * shard + (2 * shard in old) for shard in shards}
 
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return rows.repartition(buckets, *columns(mode.state_key))
+
+    def combined(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        # With the delivery first, Spark sees if both sides of the union are partitioned alike.
+        return mode.combine(delivery.unionByName(stored, allowMissingColumns=True))
+
+    storage.make_folder(spark, table.path)
     catalog.reset_bucketed(spark, table, layout, mode.state_key, buckets)
-    state = incoming.repartition(buckets, *columns(mode.state_key))
-    if old:
-        if last["buckets"] == buckets:
-            folders = [f"{table.path}/{_PART}={part}" for part in old]
-            catalog.add_partitions(spark, table, folders, depth=1)
-            stored = catalog.read(spark, table).drop(_PART)
-        else:
-            # The session has been resized. The state follows, at the price of one shuffle.
-            stored = stored_state(spark, target)
-        # With the delivery first, Spark sees that both sides of the union are partitioned alike.
-        state = mode.combine(state.unionByName(stored, allowMissingColumns=True))
+    if not old:
+        state = in_buckets(incoming)
+    elif last["buckets"] == buckets:
+        catalog.add_partitions(spark, table, [f"{table.path}/{_PART}={n}" for n in old], depth=1)
+        state = combined(in_buckets(incoming), catalog.read(spark, table).drop(_PART))
+    else:
+        state = in_buckets(combined(incoming, stored_state(spark, target)))
     first_part = 2 * _shard(settings)
     part = first_part + first_part.isin(old).cast("int")
     state.select(*columns(schema.names), part).write.insertInto(table.identifier, overwrite=True)

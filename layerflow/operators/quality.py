@@ -48,11 +48,10 @@ def _by_name(rules: Iterable[Rule]) -> tuple[Rule, ...]:
 
 def load_rules(spark: SparkSession, path: str) -> tuple[Rule, ...]:
     """Read a rule file, ``{action: {rule name: condition}}``, sorted by rule name."""
-    try:
-        actions = json.loads(storage.read_text(spark, path)).items()
-        return _by_name(Rule(n, action, p) for action, named in actions for n, p in named.items())
-    except (ValueError, AttributeError) as error:
-        raise ConfigError(f"{path} is not a rule file") from error
+    actions = storage.read_settings(spark, path).items()
+    if not all(isinstance(named, dict) for _, named in actions):
+        raise ConfigError(f"{path} must map each action to an object of named conditions")
+    return _by_name(Rule(n, action, p) for action, named in actions for n, p in named.items())
 
 
 def save_rules(spark: SparkSession, path: str, rules: Iterable[Rule]) -> None:

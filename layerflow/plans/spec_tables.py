@@ -1,6 +1,5 @@
 """The two spec tables: control entries resolved for one environment, a row per flow and layer."""
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -47,7 +46,7 @@ class ControlMetadata:
     ) -> "ControlMetadata":
         """Read the metadata from a JSON file, or take it from a dictionary of the same shape."""
         if isinstance(given, str):
-            given = json.loads(storage.read_text(spark, storage.qualify(spark, given, root)))
+            given = storage.read_settings(spark, storage.qualify(spark, given, root))
 
         def table(layer: str) -> Table:
             path = storage.qualify(spark, given[f"control_flow_table_path_{layer}"], root)

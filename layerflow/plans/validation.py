@@ -125,7 +125,8 @@ def target_conflicts(entries: DataFrame, env: str) -> DataFrame:
     """Each entry and layer that writes a folder which another one writes too."""
 
     def folder(layer: str) -> list[Column]:
-        return [F.rtrim(control.target(layer, env)["path"], F.lit("/")).alias("target_path")]
+        path = control.target(layer, env)["path"]
+        return [F.regexp_replace(path, r"/+\z", "").alias("target_path")]
 
     writers = materialize(_per_layer(entries, folder).where("target_path != ''"), "writers")
     shared = materialize(repeated_keys(writers, ["target_path"], "writer_count"), "shared")

@@ -17,6 +17,8 @@ _DEFAULTS = {
     # An unattended load has no use for a web page.
     "spark.ui.enabled": "false",
 }
+_FEWEST_TASKS = 8
+_BYTES_PER_TASK = 2**22
 
 
 def build_session(
@@ -32,6 +34,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Into how many parts to cut ``size`` stored bytes, where adaptive execution cannot decide.
+
+    A small table gets few files however large the cluster is. The number grows fourfold, and so
+    seldom changes, up to the session's shuffle partitions.
+    """
+    tasks = _FEWEST_TASKS
+    while tasks * _BYTES_PER_TASK < size:
+        tasks *= 4
+    return min(tasks, shuffle_partitions(spark))
+
+
 def tune(spark: SparkSession) -> None:
     """Give a running session two settings that speed up loads, unless it has its own.
 

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerflow.session import shuffle_partitions
+from layerflow.session import tasks_for
 from layerflow.sources.lines import file_keys, has_content, line_block
+from layerflow.storage import stored_bytes
 
 
 def _write_parts(texts: DataFrame, folder: str, levels: Sequence[str]) -> None:
@@ -43,7 +44,7 @@ def restore_lines(
     columns to keep as folder levels, such as ``landed_at``.
     """
     levels = [*file_keys(lines), *labels]
-    tasks = shuffle_partitions(lines.sparkSession)
+    tasks = tasks_for(lines.sparkSession, stored_bytes(lines))
     task = F.pmod(F.hash(*file_keys(lines)) + line_block(), F.lit(tasks)).cast("int")
     assigned = lines.select(*levels, task.alias("task"), "line_id", "line")
     if header:
@@ -54,5 +55,5 @@ def restore_lines(
 
 def restore_contents(files: DataFrame, folder: str, key: str) -> None:
     """Add files that are archived whole, in column ``content``, each under its unique ``key``."""
-    spread = files.select(key, "content").repartition(shuffle_partitions(files.sparkSession), key)
-    _write_parts(spread, folder, [key])
+    tasks = tasks_for(files.sparkSession, stored_bytes(files))
+    _write_parts(files.select(key, "content").repartition(tasks, key), folder, [key])

@@ -84,9 +84,9 @@ class Dialect:
     def value(self, field: Column) -> Column:
         """The text that a field stands for; null if it is empty or the null marker."""
         if self.trim_start:
-            field = F.ltrim(field, F.lit(" \t"))
+            field = F.regexp_replace(field, r"\A[ \t]+", "")
         if self.trim_end:
-            field = F.rtrim(field, F.lit(" \t"))
+            field = F.regexp_replace(field, r"(?<![ \t])[ \t]++\z", "")
         if self.quote:
             _, quote, escape = self._marks
             inside = F.length(field) - 2

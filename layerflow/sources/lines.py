@@ -24,7 +24,7 @@ def file_keys(lines: DataFrame) -> list[str]:
 def has_content(comment: str = "", line: Column | None = None) -> Column:
     """Whether a line, by default column ``line``, is neither blank nor a comment."""
     line = F.col("line") if line is None else line
-    filled = F.ltrim(line, F.lit(" \t")) != ""
+    filled = F.btrim(line, F.lit(" \t")) != ""
     return filled & ~line.startswith(comment) if comment else filled
 
 

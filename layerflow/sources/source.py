@@ -15,6 +15,8 @@ NEW_FILES_FORMAT = "cloudfiles"
 ARCHIVE_FORMATS = ("csv_lines", "json_lines", "messages")
 ALL_FORMATS = (*FILE_FORMATS, *BROKER_FORMATS, NEW_FILES_FORMAT, *ARCHIVE_FORMATS)
 
+RESCUED_DATA = "_rescued_data"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -122,7 +124,10 @@ class Source:
 
     @property
     def rescued_column(self) -> str | None:
-        return self.option("rescuedDataColumn")
+        """Where unfit values go. A schema inferred from the first files alone always needs one."""
+        is_text = self.content in ("csv", "json") and not self.flag("multiLine")
+        is_guessed = is_text and self.is_incremental and self.schema is None
+        return self.option("rescuedDataColumn", RESCUED_DATA if is_guessed else None)
 
     @property
     def origin_columns(self) -> list[str]:

@@ -54,9 +54,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in glob(spark, f"{folder}/*")]
 
 
-def stored_bytes(scanned: DataFrame) -> int:
-    """The size of the files behind a freshly read table, which Spark knows from listing them."""
-    return int(str(scanned._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from the files behind them. It is only fit for sizing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -71,6 +76,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_settings(spark: SparkSession, path: str) -> dict:
+    """Read a small file that holds one JSON object."""
+    try:
+        settings = json.loads(read_text(spark, path))
+    except ValueError as error:
+        raise ConfigError(f"{path} is not JSON: {error}") from error
+    if not isinstance(settings, dict):
+        raise ConfigError(f"{path} is not a JSON object")
+    return settings
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folders."""
     files, location = _locate(spark, path)

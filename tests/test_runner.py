@@ -167,7 +167,7 @@ def test_schemas_can_come_from_a_loader(site):
 
 
 def test_the_command_line_reports_tables_and_faults(site, capsys):
-    arguments = f"--root {site.root} --control_metadata_path metadata.json --local_mode Y".split()
+    arguments = f"--root {site.root} --control_metadata_path metadata.json --overwrite Yes".split()
     assert main([*arguments, "--control_file_path", "flows.json", "--preview", "y"]) == 0
     printed = capsys.readouterr().out
     assert printed.startswith(f"flow 1, raw: {site.database}.raw_people has 2 rows")

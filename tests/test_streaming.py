@@ -87,6 +87,24 @@ def test_types_of_the_first_run_are_kept_and_later_misfits_rescued(spark, table,
     assert (*second[:2], json.loads(second[2])) == (2, None, {"visits": "2.5", "fax": "77"})
 
 
+def test_an_inferred_schema_rescues_later_values_unasked(spark, table, landing):
+    spec = FlowSpec(new_files(landing, "json"), table("raw"))
+    for files in ({"a": '{"total": 5}'}, {"b": '{"total": 5.50}'}):
+        land(landing, files)
+        run_flow(spark, spec)
+    loaded = rows(catalog.read(spark, spec.target), "total", "_rescued_data")
+    assert loaded == [(None, '{"total":5.50}'), (5, None)]
+
+
+def test_a_large_partition_of_a_batch_is_written_by_several_tasks(spark, setting, table, landing):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 2**16)
+    sales = spark.range(100_000, numPartitions=8).selectExpr("id", "'hot' AS store")
+    sales.write.mode("append").parquet(str(landing))
+    spec = FlowSpec(new_files(landing, "parquet"), table("raw", "store"))
+    run_flow(spark, spec)
+    assert len(data_files(spec.target.path)) > 1
+
+
 @pytest.mark.parametrize(
     ("file_format", "old", "new"),
     [("csv", "id\na", "name,id\nbo,b"), ("json", '{"id": "a"}', '{"id": "b", "name": "bo"}')],
