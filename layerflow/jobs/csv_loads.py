@@ -124,7 +124,6 @@ def csv_file_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
         ["file_name"],
         malformed,
         work.table("raw", "customers"),
-        row_key=["line_id"],
         evidence=[F.min(F.when(malformed, F.col("line_id"))).alias("first_bad_line_id")],
     )
     # A file without records has nothing wrong with it.

@@ -97,7 +97,6 @@ def quality_fail_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
         ["export_date"],
         quality.fails(fatal),
         work.table("raw", "invoices"),
-        row_key=["store_code", "invoice_no", "revision"],
         evidence=[quality.names_failed_by_any(fatal).alias(FAILED_RULES)],
     )
 

@@ -10,7 +10,6 @@ from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings, usability_rules, with_times
 from layerflow.operators.keys import last_per_key
 from layerflow.operators.quality import Action, Rule
-from layerflow.operators.skew import join_lookup
 from layerflow.session import shuffle_partitions
 from layerflow.storage import materialize
 
@@ -18,15 +17,9 @@ from layerflow.storage import materialize
 def sequence_conflicts(
     changes: DataFrame, keys: Sequence[str], time: str, change_id: str, values: Sequence[str]
 ) -> DataFrame:
-    """The keys with several changes at one ``time``, and whether their ``values`` differ.
-
-    Ties are found on the ids alone, so that only tied changes take their values through a shuffle.
-    """
+    """The keys with several changes at one ``time``, and whether their ``values`` differ."""
     instant, number = [*keys, time], column(change_id)
-    is_tied = (F.min(number) < F.max(number)).alias("_tied")
-    ties = changes.groupBy(*columns(instant)).agg(is_tied).where("_tied").drop("_tied")
-    tied = join_lookup(changes, materialize(ties, "ties"), instant, spread_by=[change_id])
-    variants = tied.groupBy(*columns([*instant, *values])).agg(
+    variants = changes.groupBy(*columns([*instant, *values])).agg(
         F.count_distinct(number).alias("_changes"), F.max(number).alias("_last")
     )
     return (

@@ -36,7 +36,7 @@ def changes_between_exports(
     sightings = Window.partitionBy(*columns(keys)).orderBy(date)
     content = F.struct(*columns(values))
     representatives = last_per_key(wanted, [export_date, *keys], order_by)
-    dated = join_lookup(representatives, materialize(calendar, "dates"), [export_date], keys)
+    dated = join_lookup(representatives, materialize(calendar, "dates"), [export_date])
     compared = dated.withColumns(
         {
             "_stayed": holds(F.lag(date).over(sightings) == F.col("_before")),

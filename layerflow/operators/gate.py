@@ -17,14 +17,11 @@ def load_sound_units(
     unit: Sequence[str],
     faulty: Column,
     target: Table,
-    *,
-    row_key: Sequence[str],
     evidence: Sequence[Column] = (),
 ) -> DataFrame:
     """Overwrite ``target`` with the rows of every unit that has no ``faulty`` row.
 
     All units are judged before anything is written, and a refused one does not stop the others.
-    ``row_key`` tells the rows of a unit apart, so that a large unit can be spread over tasks.
 
     Returns one row per unit: ``row_count``, ``failing_count``, the ``evidence`` aggregates,
     ``accepted``, and ``loaded_count`` as read from the written table.
@@ -34,7 +31,7 @@ def load_sound_units(
     verdicts = materialize(judged.withColumn("accepted", F.col("failing_count") == 0), "verdicts")
 
     sound = verdicts.where("accepted").select(*columns(unit))
-    tables.overwrite(join_lookup(rows, sound, unit, spread_by=row_key), target)
+    tables.overwrite(join_lookup(rows, sound, unit), target)
 
     loaded = catalog.read(rows.sparkSession, target).groupBy(*columns(unit)).count()
     same_unit = all_of(verdicts[name].eqNullSafe(loaded[name]) for name in unit)

@@ -19,7 +19,7 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _first_hops(links: DataFrame) -> DataFrame:
     origins = _degrees(links).where("enter = 0").selectExpr("path AS source")
-    first = join_lookup(links, materialize(origins, "origins"), ["source"], spread_by=["target"])
+    first = join_lookup(links, materialize(origins, "origins"), ["source"])
     pairs = first.selectExpr("source AS origin_path", "target AS downstream_path", "1 AS hops")
     return materialize(pairs, "reached")
 

@@ -10,6 +10,8 @@ delivery touches are read and rewritten.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,23 @@ from layerflow.storage import Journal
 _PART = "_part"
 
 
-def _commits(spark: SparkSession, target: Table) -> Journal:
-    return Journal(spark, f"{target.state_path}/commits")
+@dataclass(frozen=True)
+class _Commit:
+    """A sound state: the settings it depends on, its columns and buckets, and its current parts."""
+
+    shape: dict
+    schema: StructType
+    buckets: int = 0
+    parts: Sequence[int] = ()
+
+    @classmethod
+    def latest(cls, spark: SparkSession, target: Table) -> Self | None:
+        record = Journal(spark, f"{target.state_path}/commits").latest()
+        return record and cls(**record | {"schema": StructType.fromJson(record["schema"])})
+
+    def save(self, spark: SparkSession, target: Table) -> None:
+        record = vars(self) | {"schema": self.schema.jsonValue()}
+        Journal(spark, f"{target.state_path}/commits").add(record)
 
 
 def _state_table(target: Table) -> Table:
@@ -38,6 +55,10 @@ def _state_table(target: Table) -> Table:
     return Table(target.database, f"{target.name}__state", f"{target.state_path}/rows", (), options)
 
 
+def _state_layout(schema: StructType) -> Layout:
+    return Layout(StructType([*schema, StructField(_PART, IntegerType())]), (_PART,))
+
+
 def _shape(settings: ChangeSettings) -> dict:
     """The settings that a stored state depends on."""
     identity = {"keys": [*settings.keys], "sequence_by": [*settings.sequence_by]}
@@ -55,16 +76,16 @@ def _touched_shards(changes: DataFrame, settings: ChangeSettings) -> set[int]:
     return {shard for (shard,) in changes.select(_shard(settings)).distinct().collect()}
 
 
-def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -> dict:
+def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -> _Commit:
     """The commit to go on from, after checking that the settings and the new rows fit it."""
     spark = incoming.sparkSession
-    commit = _commits(spark, target).latest()
+    commit = _Commit.latest(spark, target)
     tables.continued_layout(spark, target, Upkeep.MERGED, adopt=commit is not None)
     if commit is None:
-        return {"shape": _shape(settings), "schema": {"fields": []}, "buckets": 0, "parts": []}
-    if commit["shape"] != _shape(settings):
-        raise ConfigError(f"{target.identifier} has been merged with {commit['shape']} so far")
-    if changed := schemas.changed_types(StructType.fromJson(commit["schema"]), incoming.schema):
+        return _Commit(_shape(settings), StructType())
+    if commit.shape != _shape(settings):
+        raise ConfigError(f"{target.identifier} has been merged with {commit.shape} so far")
+    if changed := schemas.changed_types(commit.schema, incoming.schema):
         raise DataError(f"columns {changed} of {target.identifier} would change their type")
     return commit
 
@@ -84,10 +105,9 @@ def _advance(
     spark, mode, table = changes.sparkSession, mode_of(settings), _state_table(target)
     incoming = mode.combine(mode.as_state(changes))
     last = _last_commit(incoming, target, settings)
-    schema = schemas.grown(StructType.fromJson(last["schema"]), incoming.schema.toNullable())
-    layout = Layout(StructType([*schema, StructField(_PART, IntegerType())]), (_PART,))
-    buckets = settings.shards if settings.shards > 1 else _buckets(changes, target, last["buckets"])
-    old = {part for part in last["parts"] if part // 2 in shards}
+    schema = schemas.grown(last.schema, incoming.schema.toNullable())
+    buckets = settings.shards if settings.shards > 1 else _buckets(changes, target, last.buckets)
+    old = {part for part in last.parts if part // 2 in shards}
     new = {2 * shard + (2 * shard in old) for shard in shards}
 
     def in_buckets(rows: DataFrame) -> DataFrame:
@@ -98,21 +118,20 @@ def _advance(
         return mode.combine(delivery.unionByName(stored, allowMissingColumns=True))
 
     storage.make_folder(spark, table.path)
-    catalog.reset_bucketed(spark, table, layout, mode.state_key, buckets)
+    catalog.reset_bucketed(spark, table, _state_layout(schema), mode.state_key, buckets)
     if not old:
         state = in_buckets(incoming)
-    elif last["buckets"] == buckets:
+    elif last.buckets == buckets:
         catalog.add_partitions(spark, table, [f"{table.path}/{_PART}={n}" for n in old], depth=1)
         state = combined(in_buckets(incoming), catalog.read(spark, table).drop(_PART))
     else:
+        # The number of buckets changes, so for once the stored rows are shuffled too.
         state = in_buckets(combined(incoming, stored_state(spark, target)))
     first_part = 2 * _shard(settings)
     part = first_part + first_part.isin(old).cast("int")
     state.select(*columns(schema.names), part).write.insertInto(table.identifier, overwrite=True)
 
-    parts = sorted({*last["parts"]} - old | new)
-    commit = last | {"schema": schema.jsonValue(), "buckets": buckets, "parts": parts}
-    _commits(spark, target).add(commit)
+    _Commit(last.shape, schema, buckets, sorted({*last.parts} - old | new)).save(spark, target)
     return catalog.read(spark, table).where(F.col(_PART).isin(new)).drop(_PART)
 
 
@@ -142,12 +161,12 @@ def merge(
 
 def stored_state(spark: SparkSession, target: Table) -> DataFrame:
     """The committed state of a merged table, which also has the keys that were deleted."""
-    commit = _commits(spark, target).latest()
+    commit = _Commit.latest(spark, target)
     if commit is None:
         raise ConfigError(f"nothing has been merged into {target.identifier}")
-    schema = StructType.fromJson(commit["schema"]).add(_PART, IntegerType())
+    schema = _state_layout(commit.schema).schema
     stored = spark.read.schema(schema).parquet(_state_table(target).path)
-    return stored.where(F.col(_PART).isin(commit["parts"])).drop(_PART)
+    return stored.where(F.col(_PART).isin(commit.parts)).drop(_PART)
 
 
 def merged_deliveries(spark: SparkSession, target: Table) -> list[str]:

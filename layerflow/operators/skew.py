@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import column, columns
 from layerflow.session import shuffle_partitions
-from layerflow.storage import stored_bytes
+from layerflow.storage import materialize, stored_bytes
 
 BROADCAST_LIMIT = "spark.layerflow.broadcastLimitBytes"
 """Session setting: the largest lookup table that is sent to every executor."""
@@ -45,24 +45,37 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(size).first()[0] or 0) <= limit
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Join on ``_key``, giving each busy key as many salts as its share of the rows calls for."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    # A key that is not among the busiest has less than one task's share, and needs no salt. The
+    # limit is also what makes this table safe to broadcast.
+    busiest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(tasks)
+    shares = busiest.selectExpr("_key", f"ceil({tasks} * count / sum(count) OVER ()) AS _salts")
+    salts = F.broadcast(materialize(shares, "salts"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(salts, "_key", "left").withColumn("_salts", F.expr("nvl(_salts, 1)"))
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    # Unlike a hash of the row, its partition also tells copies apart, and unlike a random number
+    # it stays the same when a task is run again.
+    salted = with_salt(rows, "spark_partition_id() % _salts")
+    copies = with_salt(lookup, "explode(sequence(0, _salts - 1))")
+    return salted.join(copies.hint("merge"), ["_key", "_salt"]).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join ``rows`` to a stored table with one row per key. Null keys match each other.
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` stay where they are.
-    Otherwise the rows of each key are salted by the ``spread_by`` columns, and a lookup row is
-    copied only to the salts that its key's rows use, so rare keys are not multiplied.
+    Otherwise both are shuffled, with the rows of each busy key salted over several tasks.
     """
     key = F.struct(*columns(keys)).alias("_key")
-    rows = rows.select("*", key)
-    keyed = lookup.select("*", key).drop(*keys)
+    rows, keyed = rows.select("*", key), lookup.select("*", key).drop(*keys)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(keyed), "_key").drop("_key")
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*columns(spread_by)), F.lit(salts)))
-    copies = salted.select("_key", "_salt").distinct().join(keyed.hint("merge"), "_key")
-    return salted.join(copies.hint("merge"), ["_key", "_salt"]).drop("_key", "_salt")
+    return _salted_join(rows, keyed).drop("_key")
 
 
 def _stretch(name: str, data_type: T.DataType) -> Column:

@@ -130,7 +130,7 @@ def target_conflicts(entries: DataFrame, env: str) -> DataFrame:
 
     writers = materialize(_per_layer(entries, folder).where("target_path != ''"), "writers")
     shared = materialize(repeated_keys(writers, ["target_path"], "writer_count"), "shared")
-    conflicts = join_lookup(writers, shared, ["target_path"], spread_by=ENTRY_KEY)
+    conflicts = join_lookup(writers, shared, ["target_path"])
     return conflicts.select(*writers.columns, "writer_count")
 
 

@@ -63,6 +63,14 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session that has this one's settings but for the changes; other threads are unaffected."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(changes)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def side_by_side[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

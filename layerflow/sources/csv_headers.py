@@ -87,8 +87,7 @@ class HeadedFiles:
     def _split_records(self, headers: DataFrame) -> DataFrame:
         """Each record with its file's row of ``headers`` and its own ``_fields``."""
         content = self.lines.where(has_content(self.dialect.comment))
-        spread_by = ["line_id" if "line_id" in content.columns else "line"]
-        records = join_lookup(content, headers, file_keys(content), spread_by)
+        records = join_lookup(content, headers, file_keys(content))
         if "_header_id" in headers.columns:
             records = records.where("line_id > _header_id")
         return computed_once(records, "_fields", self.dialect.split(F.col("line")))

@@ -47,7 +47,7 @@ def landed_by_file(lines: DataFrame) -> DataFrame:
     keys = file_keys(lines)
     firsts = lines.where(has_content()).groupBy(*keys)
     times = materialize(firsts.agg(F.min_by("landed_at", "line_id").alias("landed_at")), "arrivals")
-    return join_lookup(lines.drop("landed_at"), times, keys, spread_by=["line_id"])
+    return join_lookup(lines.drop("landed_at"), times, keys)
 
 
 def numbered(lines: DataFrame, sized_from: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from layerflow import storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.operators.skew import spread
 from layerflow.schemas import has_case_twins
-from layerflow.session import tune
+from layerflow.session import session_with
 from layerflow.sinks import tables
 from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
 from layerflow.sources import csv_records, json_fields, messages
@@ -94,9 +94,7 @@ def _with_json_schema(spark: SparkSession, source: Source) -> Source:
     Spark's reader keeps only one of two names that differ in case. Inferring in a session that
     tells them apart shows whether there are any; strict parsing then keeps both.
     """
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", True)
-    tune(exact)
+    exact = session_with(spark, {"spark.sql.caseSensitive": "true"})
     schema = exact.read.options(**source.reader_options).json(source.path).schema
     if has_case_twins(schema):
         return replace(source, options={**source.options, "strictParsing": "true"})

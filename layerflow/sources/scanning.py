@@ -37,7 +37,8 @@ _WHOLE_LINES = {
 
 def _under_schema(reader: Reader, source: Source, schema: StructType) -> Reader:
     """Folder levels are read as text, or Spark would guess at their types."""
-    return reader.schema(schemas.grown(schema, schemas.text_schema(source.folder_columns.names)))
+    levels = schemas.text_schema(source.folder_columns.names)
+    return reader.schema(StructType([*(f for f in schema if f.name not in levels.names), *levels]))
 
 
 def _with_file_facts(files: DataFrame, source: Source) -> DataFrame:

@@ -38,9 +38,7 @@ def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
     elif not source.is_read_as_text:
         own_columns = {**source.reader_options, "origincolumns": "", "mergeschema": "true"}
         files = replace(source, options=own_columns, schema=None)
-        stored_schema = PinnedSchema(spark, spec).choose(
-            lambda: scan(spark.read, files).schema
-        )
+        stored_schema = PinnedSchema(spark, spec).choose(lambda: scan(spark.read, files).schema)
     return scan(_new_files(spark), source, stored_schema)
 
 

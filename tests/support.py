@@ -80,9 +80,9 @@ def _bag(records: list[dict]) -> Counter:
     return Counter(repr([comparable(*item) for item in record.items()]) for record in records)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The result has the columns, types and rows of the SQL query, in any row order."""
-    actual, expected = result.toArrow(), duck(folder).sql(sql).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, folder: str, sql: str) -> None:
+    """The table has the columns, types and rows of the SQL query, in any row order."""
+    expected = duck(folder).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert duckdb.from_arrow(actual).types == duckdb.from_arrow(expected).types
     got, wanted = _bag(actual.to_pylist()), _bag(expected.to_pylist())

@@ -54,6 +54,12 @@ def test_a_backlog_of_deliveries_is_passed_on_once(spark, table, raw, stop_at, p
     assert rows(catalog.read(spark, current.target)) == [(1, 2, "008")]
 
 
+def test_an_empty_delivery_gives_an_empty_table(spark, table, raw):
+    deliver(spark, raw, "tuesday")
+    run_flow(spark, raw.onward(table("intg")))
+    assert rows(catalog.read(spark, table("intg")), "id", "store") == []
+
+
 def test_an_unfinished_delivery_is_not_passed_on(spark, table, raw, stop_at):
     deliver(spark, raw, "wednesday")
     with stop_at(tables, "mark"):

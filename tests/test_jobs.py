@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -109,9 +110,28 @@ def folder(tmp_path_factory):
     return awkward_rows.add_to(data_folder("sf0.001"), tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """Starts the selected jobs a few at a time, as each spends most of its time on one core."""
+    calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [call["job"] for call in calls if "job" in call]
+
+    def result(job):
+        return job(spark, folder).toArrow()
+
+    # Runs of the deployed control table share their table names, so they have to take turns.
+    in_turn, together = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
+    yield {
+        job: (in_turn if job.__module__ == runs.__name__ else together).submit(result, job)
+        for job in selected
+    }
+    for pool in (in_turn, together):
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+def test_job_matches_its_sql(results, folder, job):
+    assert_matches_sql(results[job].result(), folder, EXPECTED[job])
 
 
 def test_the_file_report_agrees_with_the_files_footers(spark):

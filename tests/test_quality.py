@@ -100,7 +100,7 @@ def test_one_faulty_row_keeps_out_its_whole_unit(spark, table, setting, broadcas
     setting(BROADCAST_LIMIT, broadcast_limit)
     orders = frame(spark, [("a", 1), ("a", -2), ("b", 3), (None, 4)], "file string, total int")
     target = table("orders")
-    verdicts = load_sound_units(orders, ["file"], F.col("total") < 0, target, row_key=["total"])
+    verdicts = load_sound_units(orders, ["file"], F.col("total") < 0, target)
     assert rows(verdicts) == [(None, 1, 0, True, 1), ("a", 2, 1, False, 0), ("b", 1, 0, True, 1)]
     assert rows(catalog.read(spark, target)) == [(None, 4), ("b", 3)]
 

@@ -1,5 +1,6 @@
 """Scans, joins and orderings that stay balanced."""
 
+import re
 from datetime import date, datetime, timedelta
 from itertools import zip_longest
 
@@ -17,9 +18,9 @@ def task_sizes(result):
 @pytest.fixture
 def joined(spark):
     def join():
-        hot = spark.range(4_000).selectExpr("id", "if(id < 2, id, NULL) AS key")
+        hot = spark.range(4_000, numPartitions=32).selectExpr("if(id < 2, id, NULL) AS key")
         lookup = frame(spark, [(None, "hot"), (1, "rare"), (9, "unused")], "key long, label string")
-        return join_lookup(hot, lookup, ["key"], spread_by=["id"])
+        return join_lookup(hot, lookup, ["key"])
 
     return join
 
@@ -29,12 +30,14 @@ def test_a_small_lookup_is_broadcast(joined):
     assert rows(joined().groupBy("label").count()) == [("hot", 3_998), ("rare", 1)]
 
 
-def test_a_large_lookup_spreads_the_hot_key_instead(joined, setting):
+def test_a_large_lookup_spreads_even_the_copies_of_one_row(joined, setting):
     setting(BROADCAST_LIMIT, 10)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert "Broadcast" not in final_plan(joined())
+    setting("spark.sql.shuffle.partitions", 32)
+    plan = final_plan(joined())
+    assert re.search("SortMergeJoin.*Inner", plan) and not re.search("Broadcast.*Inner", plan)
     assert rows(joined().groupBy("label").count()) == [("hot", 3_998), ("rare", 1)]
-    assert max(task_sizes(joined())) < 2_000
+    assert max(task_sizes(joined())) < 1_000
 
 
 @pytest.mark.parametrize(

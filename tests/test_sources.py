@@ -1,6 +1,6 @@
 """Reading folders of files, archives of lines, and broker settings."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def test_json_gets_a_column_for_every_field_and_keeps_broken_lines(spark, tmp_pa
     ]
 
 
+def test_folder_columns_keep_their_declared_types(spark, tmp_path):
+    land(tmp_path / "store=007/day=2024-01-02", {"a.json": '{"id": 1}'})
+    source = Source("json", str(tmp_path), {"folderColumns": "store string, day date"})
+    assert rows(read_source(spark, source)) == [(1, "007", date(2024, 1, 2))]
+
+
 def test_origin_columns_tell_each_rows_file(spark, tmp_path):
     folder = land(tmp_path, {"a b+c.csv": "id\n1\n"})
     source = Source("csv", folder, HEADER | {"originColumns": "file_name AS origin"})
