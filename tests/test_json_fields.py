@@ -8,8 +8,8 @@ from tests.support import line_table, rows
 
 def test_types_widen_over_all_lines(spark):
     lines = [
-        '{"whole": 1, "round": 1, "huge": 1, "mixed": 1, "flag": true, "void": null, "list": []}',
-        '{"whole": null, "round": 2.0, "huge": 9223372036854775808, "mixed": "2", "Flag": {}}',
+        '{"whole": 1, "real": 1, "huge": 1, "mixed": 1, "flag": true, "void": null, "list": []}',
+        '{"whole": null, "real": 2.0, "huge": 9223372036854775808, "mixed": "2", "Flag": {}}',
         "not json",
     ]
     assert rows(json_fields.infer_fields(line_table(spark, {"a": lines}))) == [
@@ -18,7 +18,7 @@ def test_types_widen_over_all_lines(spark):
         ("huge", "double", 2),
         ("list", "array", 1),
         ("mixed", "string", 2),
-        ("round", "double", 2),
+        ("real", "double", 2),
         ("void", "string", 0),
         ("whole", "bigint", 1),
     ]
