@@ -67,7 +67,9 @@ def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSessio
     """A session that has this one's settings but for the changes; other threads are unaffected."""
     session = spark.newSession()
     for name, value in (spark.conf.getAll | dict(changes)).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # What is neither an SQL setting nor a file system's belongs to the whole application.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session
 
 
