@@ -103,7 +103,10 @@ def _with_json_schema(spark: SparkSession, source: Source) -> Source:
 
 def _read_files(spark: SparkSession, source: Source) -> DataFrame:
     scanned, headless = scan(spark.read, source), None
-    if source.content == "messages":
+    if source.folder_columns and not storage.has_files(scanned):
+        # With no folder to take them from, Spark would look for the folder columns in the text.
+        scanned = scanned.limit(0)
+    elif source.content == "messages":
         scanned = scanned.dropDuplicates(messages.MESSAGE_KEY)
     elif source.stored_format == "json_lines":
         scanned = spread(scanned)

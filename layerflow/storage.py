@@ -59,6 +59,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def has_files(scanned: DataFrame) -> bool:
+    """Whether a scan found any file. Unlike ``inputFiles``, this leaves their names in the JVM."""
+    return len(scanned._jdf.inputFiles()) > 0
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, from the files behind them. It is only fit for sizing."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -66,6 +66,14 @@ def test_an_empty_folder_reads_as_no_rows_under_a_declared_schema(spark, tmp_pat
         read_source(spark, Source("csv", str(tmp_path), HEADER))
 
 
+@pytest.mark.parametrize(("source_format", "multiline"), [("json", "false"), ("csv", "true")])
+def test_folder_columns_need_no_folder_to_exist_yet(spark, tmp_path, source_format, multiline):
+    options = {"strictParsing": "true", "multiLine": multiline}
+    options |= {"folderColumns": "store int", "originColumns": "store"}
+    source = Source(source_format, str(tmp_path), options, StructType.fromDDL("id long"))
+    assert rows(read_source(spark, source), "store", "id") == []
+
+
 def test_json_names_that_differ_only_in_case_are_both_kept(spark, tmp_path):
     on_one_line = Source("json", land(tmp_path / "one", {"a": '{"Email": "a", "email": "b"}'}))
     assert rows(read_source(spark, on_one_line), "email", "Email_2") == [("b", "a")]
