@@ -45,7 +45,7 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(size).first()[0] or 0) <= limit
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     """Join on ``_key``, giving each busy key as many salts as its share of the rows calls for."""
     tasks = shuffle_partitions(rows.sparkSession)
     # A key that is not among the busiest has less than one task's share, and needs no salt. The
@@ -62,20 +62,23 @@ def _salted_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     # it stays the same when a task is run again.
     salted = with_salt(rows, "spark_partition_id() % _salts")
     copies = with_salt(lookup, "explode(sequence(0, _salts - 1))")
-    return salted.join(copies.hint("merge"), ["_key", "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join ``rows`` to a stored table with one row per key. Null keys match each other.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per key. Null keys match each other.
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` stay where they are.
     Otherwise both are shuffled, with the rows of each busy key salted over several tasks.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     key = F.struct(*columns(keys)).alias("_key")
     rows, keyed = rows.select("*", key), lookup.select("*", key).drop(*keys)
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(keyed), "_key").drop("_key")
-    return _salted_join(rows, keyed).drop("_key")
+        return rows.join(F.broadcast(keyed), "_key", how).drop("_key")
+    return _salted_join(rows, keyed, how).drop("_key")
 
 
 def _stretch(name: str, data_type: T.DataType) -> Column:

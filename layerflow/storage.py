@@ -92,16 +92,29 @@ def read_settings(spark: SparkSession, path: str) -> dict:
     return settings
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, creating its folders."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folders."""
     files, location = _locate(spark, path)
     stream = files.create(location)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file under a draft name and rename it: it appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    files, final = _locate(spark, path)
+    if not files.rename(_hadoop_path(spark, draft), final):
+        raise OSError(f"could not commit {path}")
+
+
 @dataclass(frozen=True)
 class Journal:
     """A folder of numbered JSON records, of which the newest is in force.
@@ -124,12 +137,7 @@ class Journal:
         return json.loads(read_text(self.spark, self._record_path(number))) if number else None
 
     def add(self, record: dict) -> None:
-        number = self._last_number() + 1
-        draft = f"{self.folder}/{uuid.uuid4().hex}.draft"
-        write_text(self.spark, draft, json.dumps(record))
-        files, final = _locate(self.spark, self._record_path(number))
-        if not files.rename(_hadoop_path(self.spark, draft), final):
-            raise OSError(f"could not add record {number} to {self.folder}")
+        commit_text(self.spark, self._record_path(self._last_number() + 1), json.dumps(record))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -157,3 +165,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
+    spark = rows.sparkSession
+    folder = _shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
