@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -84,9 +85,18 @@ def side_by_side[T](
     actions = list(actions)
     if at_once <= 1 or len(actions) <= 1:
         return [action() for action in actions]
-    pool = ThreadPoolExecutor(at_once)
+    stopped = Event()
+
+    def unless_stopped(action: Callable[[], T]) -> T | None:
+        try:
+            return None if stopped.is_set() else action()
+        except BaseException:
+            stopped.set()
+            raise
+
+    pool, inheriting = ThreadPoolExecutor(at_once), inheritable_thread_target(spark)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheriting(unless_stopped), action) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
