@@ -29,8 +29,12 @@ def _row_hash(schema: StructType) -> Column:
     for field in sorted(schema, key=lambda field: field.name):
         name = quote(field.name)
         # Spark's hash passes over nulls, so their places are spelled out.
-        value = name if isinstance(field.dataType, AtomicType) else f"string({name})"
-        parts += [value, f"{name} IS NULL"]
+        parts.append(f"{name} IS NULL")
+        if isinstance(field.dataType, AtomicType):
+            parts.append(name)
+        else:
+            # JSON tells a null from the text "null", and the cast keeps microseconds.
+            parts += [f"to_json({name}, map('ignoreNullFields', 'false'))", f"string({name})"]
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
