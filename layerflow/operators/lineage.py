@@ -1,14 +1,16 @@
 """Following links between folders to everything that an original source feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.functions.columns import union_all
-from layerflow.operators.skew import join_lookup
+from layerflow.operators.skew import join_lookup, join_multiplying
 from layerflow.session import side_by_side
 from layerflow.storage import materialize
 
-_JUMPS_PER_LINK = 4
+_PAIR = ["origin_path", "downstream_path"]
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -24,27 +26,26 @@ def _first_hops(links: DataFrame) -> DataFrame:
     return materialize(pairs, "reached")
 
 
-def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
-    """Jumps of twice the length, or None if joining them would make more than ``budget`` rows."""
-    if (_degrees(jumps).selectExpr("sum(double(enter) * leave)").first()[0] or 0) > budget:
-        return None
-    onward = jumps.toDF("source", "via").join(jumps.toDF("via", "target"), "via")
-    return materialize(onward.select("source", "target").distinct(), "jumps")
-
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps of twice the length, through each folder where that makes no more than it joins."""
+    quiet = _degrees(jumps).where("double(enter) * leave BETWEEN 1 AND enter + leave")
+    into = jumps.toDF("source", "path", "length").join(quiet, "path", "semi")
+    onward = into.join(jumps.toDF("path", "target", "length"), ["path", "length"])
+    longer = onward.where("source != target").selectExpr("source", "target", "2 * length AS length")
+    return materialize(longer.distinct(), "jumps")
 
-def _advance(known: DataFrame, jumps: DataFrame, depth: int, stride: int) -> tuple[DataFrame, bool]:
-    """Given all pairs below ``depth`` hops, find those of the next ``stride`` hop counts.
 
-    Also tells whether the last of these counts was reached; if not, nothing lies beyond.
-    """
-    frontier = known.where(F.col("hops") >= depth - stride)
-    reached = (
-        frontier.join(jumps, F.col("downstream_path") == F.col("source"))
-        .groupBy("origin_path", F.col("target").alias("downstream_path"))
-        .agg((F.min("hops") + stride).alias("hops"))
+def _advance(frontier: DataFrame, jumps: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that one jump from the frontier reaches first, or in fewer hops than known."""
+    starts = frontier.withColumnRenamed("downstream_path", "source")
+    reached = join_multiplying(starts, jumps, "source").selectExpr(
+        "origin_path", "target AS downstream_path", "hops + length AS hops", "true AS is_new"
+    )
+    both = reached.unionByName(known.withColumn("is_new", F.lit(False)))
+    best = both.groupBy(*_PAIR).agg(
+        F.min("hops").alias("hops"), F.expr("min(if(is_new, NULL, hops))").alias("before")
     )
-    found = materialize(reached.join(known, ["origin_path", "downstream_path"], "anti"), "reached")
-    return found, not found.where(F.col("hops") == depth + stride - 1).isEmpty()
+    return materialize(best.where("NOT hops <=> before").drop("before"), "reached")
 
 
 def downstream(links: DataFrame) -> DataFrame:
@@ -52,27 +53,16 @@ def downstream(links: DataFrame) -> DataFrame:
 
     An origin is a path that links leave and none enters. Cycles are allowed and depth is unlimited.
 
-    The search is breadth-first, over jumps whose length doubles at every step, so a chain of n
-    links takes about log2(n) steps. The size of the doubled jump table is worked out beforehand:
-    where busy folders would blow it up, the search goes on with the jumps that it has.
+    Each step goes on from the pairs that the last one improved, by links and by jumps. The longest
+    jumps double at every step, so a chain of n links takes about log2(n) steps. They never lead
+    through a busy folder, where they would multiply; that slows only the ways through it.
     """
-    spark = links.sparkSession
     proper = links.select("source", "target").where("source NOT IN ('', target) AND target != ''")
-    jumps = materialize(proper.distinct(), "links")
-    budget = _JUMPS_PER_LINK * jumps.count()
-    levels = [_first_hops(jumps)]
-    depth, stride, goes_on, may_double = 2, 1, True, True
-    while goes_on:
-        known = union_all(levels)
-        (found, goes_on), longer = side_by_side(
-            spark,
-            [
-                lambda: _advance(known, jumps, depth, stride),
-                lambda: _doubled(jumps, budget) if may_double else None,
-            ],
-        )
-        levels.append(found)
-        depth += stride
-        if may_double := longer is not None:
-            jumps, stride = longer, 2 * stride
-    return union_all(levels)
+    jumps = [materialize(proper.distinct().withColumn("length", F.lit(1)), "links")]
+    found = [_first_hops(jumps[0])]
+    while not found[-1].isEmpty():
+        advance = partial(_advance, found[-1], union_all(jumps), union_all(found))
+        reached, longer = side_by_side(links.sparkSession, [advance, partial(_doubled, jumps[-1])])
+        found.append(reached)
+        jumps.append(longer)
+    return union_all(found).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))

@@ -9,34 +9,24 @@ from pyspark.sql import types as T
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import column, columns
 from layerflow.session import shuffle_partitions
-from layerflow.storage import materialize, stored_bytes
+from layerflow.storage import materialize
 
 BROADCAST_LIMIT = "spark.layerflow.broadcastLimitBytes"
 """Session setting: the largest lookup table that is sent to every executor."""
 
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+PARSE_TASKS = "spark.layerflow.parseTasks"
+"""Session setting: among how many tasks archived JSON is dealt out before it is parsed."""
 
-# Compressed bytes of JSON: the least that is worth a task, the least that Spark cuts a file into,
-# and the most that is ever shuffled only to be parsed.
-_SMALLEST_SHARE = 2**18
-_SMALLEST_SPLIT = 2**22
-_LARGEST_DEALT = 2**28
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out a small Parquet table of JSON texts if its row groups would leave most cores idle.
+    """Shuffle a Parquet table of JSON texts if, and only if, :data:`PARSE_TASKS` is set.
 
-    A few compressed megabytes can be minutes of parsing for the one task that reads them. A table
-    of more than 256 MiB has row groups enough and is returned as it is.
+    That pays where the table has far fewer row groups than the cluster has cores.
     """
-    size = stored_bytes(scanned)
-    tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE)
-    if tasks <= 2 or size > _LARGEST_DEALT:
-        return scanned
-    readers = 1
-    if size > _SMALLEST_SPLIT:
-        readers = len(scanned.select(F.spark_partition_id()).distinct().collect())
-    return scanned.repartition(tasks) if 2 * readers < tasks else scanned
+    tasks = scanned.sparkSession.conf.get(PARSE_TASKS, None)
+    return scanned.repartition(int(tasks)) if tasks else scanned
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
@@ -45,6 +35,11 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(size).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast if it is measured to fit, and else for a shuffle."""
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     """Join on ``_key``, giving each busy key as many salts as its share of the rows calls for."""
     tasks = shuffle_partitions(rows.sparkSession)
@@ -81,6 +76,35 @@ def join_lookup(
     return _salted_join(rows, keyed, how).drop("_key")
 
 
+def join_multiplying(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner-join two stored tables of distinct rows on a key that may be busy on both sides.
+
+    Adaptive execution goes by the size of a join's input, and misses a key whose output is huge.
+    So each key gets as many salts as its share of the output calls for. Its larger side is dealt
+    out among them, and its smaller side is copied to all.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    ends = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    degrees = ends.groupBy(key).agg(
+        F.expr("double(count_if(is_left)) * count_if(NOT is_left)").alias("pairs"),
+        F.expr("count_if(is_left) > count_if(NOT is_left)").alias("_deal_left"),
+    )
+    # As in a salted lookup, the limit leaves out only keys that need no salt.
+    busiest = degrees.where("pairs > 0").orderBy(F.desc("pairs"), key).limit(tasks)
+    share = f"int(ceil({tasks} * pairs / sum(pairs) OVER ())) AS _salts"
+    salts = F.broadcast(materialize(busiest.selectExpr(key, "_deal_left", share), "salts"))
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        count = F.coalesce("_salts", F.lit(1))
+        own = F.pmod(F.xxhash64(*columns(side.columns)), count).cast("int")
+        salt = F.explode(F.when(is_dealt, F.array(own)).otherwise(F.sequence(F.lit(0), count - 1)))
+        rows = side.join(salts, key, "left").select(*columns(side.columns), salt.alias("_salt"))
+        return rows.repartition(tasks, key, "_salt")
+
+    deal_left = F.col("_deal_left")
+    return salted(left, deal_left).join(salted(right, ~deal_left), [key, "_salt"]).drop("_salt")
+
+
 def _stretch(name: str, data_type: T.DataType) -> Column:
     """A coarser value that keeps the order: the hour of a time, or a run of 65,536 numbers."""
     value = column(name)

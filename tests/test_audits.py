@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -40,6 +41,13 @@ def test_lineage_matches_a_breadth_first_search(spark, name):
     assert rows(lineage.downstream(links)) == ordered(breadth_first(GRAPHS[name]))
 
 
+def test_a_busy_folder_does_not_slow_the_chain_beside_it(spark):
+    graph = [*pairwise(f"link{n}" for n in range(33)), *GRAPHS["busy folder"][:60]]
+    with patch.object(lineage, "_advance", wraps=lineage._advance) as step:
+        found = lineage.downstream(frame(spark, graph, "source string, target string"))
+    assert rows(found) == ordered(breadth_first(graph)) and step.call_count == 6
+
+
 def test_offset_gaps_are_found_within_and_between_words(spark):
     draw = random.Random(5)
     scattered = draw.choices(range(900), k=500)
@@ -105,3 +113,9 @@ def test_checksums_notice_every_kind_of_damage(spark):
     assert rows(compared.where("identical")) == [(1, 2, 2, True)]
     differing = rows(compared.where("NOT identical"), "day", "copy_rows")
     assert differing == [(2, 1), (3, 1), (4, 1), (5, 0)]
+
+
+def test_checksums_tell_a_nested_null_from_its_name(spark):
+    columns = "day int, place struct<town: string>"
+    both = {str(town): frame(spark, [(1, {"town": town})], columns) for town in (None, "null")}
+    assert rows(copies.compare_checksums(both, "day"), "identical") == [(False,)]

@@ -7,7 +7,14 @@ from itertools import zip_longest
 import pytest
 from pyspark.sql import functions as F
 
-from layerflow.operators.skew import BROADCAST_LIMIT, join_lookup, spread, with_next
+from layerflow.operators.skew import (
+    BROADCAST_LIMIT,
+    PARSE_TASKS,
+    join_lookup,
+    join_multiplying,
+    spread,
+    with_next,
+)
 from tests.support import final_plan, frame, rows
 
 
@@ -55,12 +62,16 @@ def test_next_values_are_found_across_stretches(spark, sql_type, values):
     assert rows(with_next(table, ["key"], "value", "next")) == expected
 
 
-@pytest.mark.parametrize("files", [1, 64])
-def test_only_a_table_that_few_tasks_would_read_is_dealt_out(spark, tmp_path, files):
-    if spark.sparkContext.defaultParallelism < 4:
-        pytest.skip("dealing out needs cores that would be idle")
-    digests = spark.range(80_000, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
-    digests.write.parquet(str(tmp_path / "texts"))
-    dealt = spread(spark.read.parquet(str(tmp_path / "texts")))
-    assert len(task_sizes(dealt)) > 2
-    assert ("Exchange" in final_plan(dealt.select(F.length("text")))) == (files == 1)
+def test_a_key_that_is_busy_on_both_sides_is_joined_by_many_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", 16)
+    left = spark.range(300).selectExpr("greatest(id, 289) AS key", "id AS left")
+    right = spark.range(200, 300).selectExpr("greatest(id, 289) AS key", "id AS right")
+    sizes = task_sizes(join_multiplying(left, right, "key"))
+    assert sum(sizes) == 290 * 90 + 10 and max(sizes) < sum(sizes) / 3
+
+
+def test_a_table_is_dealt_out_for_parsing_only_if_that_is_set(spark, setting):
+    texts = spark.range(100, numPartitions=1)
+    assert spread(texts) is texts
+    setting(PARSE_TASKS, 4)
+    assert task_sizes(spread(texts)) == [25] * 4
