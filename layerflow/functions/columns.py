@@ -8,6 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+"""SQL for the path of the file that a scanned row came from, as a reader would be given it."""
+
 
 def quote(name: str) -> str:
     """Quote a name for SQL, so that dots, spaces and backticks in it are taken literally."""

@@ -39,6 +39,14 @@ class Mode(ABC):
     def table_rows(self, state: DataFrame) -> DataFrame:
         """The rows that readers of the target see."""
 
+    def remembered(self, state: DataFrame) -> DataFrame:
+        """What a state holds beyond its :meth:`table_rows`."""
+        return state.where(self.settings.is_delete)
+
+    def restored(self, rows: DataFrame, remembered: DataFrame) -> DataFrame:
+        """The state that was split into these two."""
+        return remembered.unionByName(rows.select(*columns(remembered.columns)))
+
     def apply(self, changes: DataFrame) -> DataFrame:
         """The table that results from a whole feed."""
         return self.table_rows(self.combine(self.as_state(changes)))
@@ -93,6 +101,19 @@ class Partial(Mode):
         # Every change sets the sequence columns, so they survive exactly if the key is alive.
         return rows.where(column(self.settings.sequence_by[0]).isNotNull()).drop("_deleted_at")
 
+    def remembered(self, state: DataFrame) -> DataFrame:
+        return state.withColumns({name: column(name)["at"] for name in self._values(state)})
+
+    def restored(self, rows: DataFrame, remembered: DataFrame) -> DataFrame:
+        def pair(name: str) -> Column:
+            both = F.struct(column(name).alias("at"), F.col("_row")[name].alias("value"))
+            return F.when(column(name).isNotNull(), both)
+
+        values = rows.select(*columns(self.state_key), F.struct("*").alias("_row"))
+        joined = remembered.join(values, self.state_key, "left")
+        paired = joined.withColumns({name: pair(name) for name in self._values(remembered)})
+        return paired.select(*columns(remembered.columns))
+
 
 class History(Mode):
     """Every version is kept, with ``valid_from``, ``valid_to`` (excluded) and ``is_current``.
@@ -123,6 +144,8 @@ class History(Mode):
         if tie_breakers:
             last = [F.max_by(column(n), ordering(tie_breakers)).alias(n) for n in tie_breakers]
             closing = closing.groupBy(*columns([*keys, time])).agg(*last)
+        else:
+            closing = closing.distinct()
         ends = with_next(closing, keys, time, "_next").withColumn("_closes", F.lit(True))
         end = F.when(F.col("_closes"), F.col("_next")).otherwise(column(time))
         return (

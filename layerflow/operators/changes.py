@@ -58,8 +58,6 @@ class ChangeSettings:
             raise ConfigError(f"apply-changes mode must be one of {MODES}, not {self.mode!r}")
         if not isinstance(self.shards, int) or self.shards < 1:
             raise ConfigError(f"shards must be a positive whole number, not {self.shards!r}")
-        if self.shards > 1 and self.mode == "history":
-            raise ConfigError("a history has no shards: a key's versions would share one task")
         if any(set(parse) != {"from", "format"} for parse in self.parse_times.values()):
             raise ConfigError('each of parse_times needs exactly "from" and "format"')
 

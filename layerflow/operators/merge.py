@@ -1,62 +1,28 @@
 """Merging deliveries of changes into a stored table, on plain Parquet.
 
-Parquet has no ``MERGE``, and a folder that is being overwritten is gone if the job stops. So the
-state, deleted keys included, lives beside the target, where each of its shards has two partitions
-that take turns. A merge reads one, writes the other, commits by a journal record and then
-publishes the target. Stopping at any point leaves a sound state; repeating the merge completes it.
-
-The state is bucketed by key, so only the delivery is shuffled, and only the shards that the
-delivery touches are read and rewritten.
+Only the keys of a delivery are combined with their stored state. The other rows of the partitions
+that these keys leave or enter are copied as they are, and all other partitions keep their files.
+The delivery's keys are broadcast if they are measured to fit, so the table is not shuffled by key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
-from layerflow.functions.columns import columns
+from layerflow.functions.columns import column, columns
 from layerflow.operators.apply_changes import mode_of
 from layerflow.operators.changes import ChangeSettings
-from layerflow.session import shuffle_partitions, tasks_for
-from layerflow.sinks import catalog, tables
-from layerflow.sinks.layout import SHARD, Layout, Table, Upkeep
-from layerflow.storage import Journal
-
-# The partition column of the state. Shard s takes turns in parts 2s and 2s + 1.
-_PART = "_part"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """A sound state: the settings it depends on, its columns and buckets, and its current parts."""
-
-    shape: dict
-    schema: StructType
-    buckets: int = 0
-    parts: Sequence[int] = ()
-
-    @classmethod
-    def latest(cls, spark: SparkSession, target: Table) -> Self | None:
-        record = Journal(spark, f"{target.state_path}/commits").latest()
-        return record and cls(**record | {"schema": StructType.fromJson(record["schema"])})
-
-    def save(self, spark: SparkSession, target: Table) -> None:
-        record = vars(self) | {"schema": self.schema.jsonValue()}
-        Journal(spark, f"{target.state_path}/commits").add(record)
-
-
-def _state_table(target: Table) -> Table:
-    options = {"partitionOverwriteMode": "dynamic"}
-    return Table(target.database, f"{target.name}__state", f"{target.state_path}/rows", (), options)
-
-
-def _state_layout(schema: StructType) -> Layout:
-    return Layout(StructType([*schema, StructField(_PART, IntegerType())]), (_PART,))
+from layerflow.operators.skew import broadcast_if_small
+from layerflow.session import side_by_side
+from layerflow.sinks import folders, markers, tables
+from layerflow.sinks.layout import SHARD, Table, read_layout
+from layerflow.sinks.merged import MergedTable, Partition, PartitionSet
 
 
 def _shape(settings: ChangeSettings) -> dict:
@@ -65,110 +31,158 @@ def _shape(settings: ChangeSettings) -> dict:
     return identity | {"mode": settings.mode, "shards": settings.shards}
 
 
-def _shard(settings: ChangeSettings) -> Column:
-    """A key's shard. This is how Spark assigns buckets too, so a shard is written by one task."""
-    return F.pmod(F.hash(*columns(settings.keys)), F.lit(settings.shards))
-
-
-def _touched_shards(changes: DataFrame, settings: ChangeSettings) -> set[int]:
+def _with_shard(rows: DataFrame, settings: ChangeSettings) -> DataFrame:
     if settings.shards == 1:
-        return {0}
-    return {shard for (shard,) in changes.select(_shard(settings)).distinct().collect()}
-
-
-def _last_commit(incoming: DataFrame, target: Table, settings: ChangeSettings) -> _Commit:
-    """The commit to go on from, after checking that the settings and the new rows fit it."""
-    spark = incoming.sparkSession
-    commit = _Commit.latest(spark, target)
-    tables.continued_layout(spark, target, Upkeep.MERGED, adopt=commit is not None)
-    if commit is None:
-        return _Commit(_shape(settings), StructType())
-    if commit.shape != _shape(settings):
-        raise ConfigError(f"{target.identifier} has been merged with {commit.shape} so far")
-    if changed := schemas.changed_types(commit.schema, incoming.schema):
+        return rows
+    return rows.withColumn(SHARD, F.pmod(F.hash(*columns(settings.keys)), F.lit(settings.shards)))
+
+
+def _partitions(rows: DataFrame, levels: Sequence[str]) -> set[Partition]:
+    """The partitions that rows lie in, spelled as in the names of folders."""
+    if not levels:
+        return {()}
+    values = [F.nullif(column(name).cast("string"), F.lit("")) for name in levels]
+    return set(map(tuple, rows.select(*values).distinct().collect()))
+
+
+def _fitting_table(rows: DataFrame, target: Table, settings: ChangeSettings) -> MergedTable:
+    """The stored table, or an empty one, after checking that the settings and new rows fit it."""
+    levels = tables.partition_levels(rows, target)
+    wanted = MergedTable.empty(rows.sparkSession, target, _shape(settings), levels)
+    table = MergedTable.find(rows.sparkSession, target) or wanted
+    if table.shape != wanted.shape or table.rows.table != wanted.rows.table:
+        so_far = table.shape | {"partitions": table.rows.table.partition_columns}
+        raise ConfigError(f"{target.identifier} has been merged with {so_far} so far")
+    if changed := schemas.changed_types(table.rows.schema, rows.schema):
         raise DataError(f"columns {changed} of {target.identifier} would change their type")
-    return commit
+    for name in set(levels).intersection(settings.identity):
+        # A folder name cannot tell an empty text from null, and the row would lose its identity.
+        if dict(rows.dtypes)[name] == "string" and not rows.where(column(name) == "").isEmpty():
+            raise DataError(f"{name} partitions {target.identifier} and cannot be empty")
+    return table
+
+
+def _start(table: MergedTable, state: DataFrame, settings: ChangeSettings) -> None:
+    mode, state = mode_of(settings), storage.checkpointed(state)
+    writes = [
+        partial(table.rows.replacing, (), _with_shard(mode.table_rows(state), settings)),
+        partial(table.remembered.replacing, (), _with_shard(mode.remembered(state), settings)),
+    ]
+    rows, remembered = side_by_side(state.sparkSession, writes)
+    replace(table, rows=rows, remembered=remembered).commit()
+
+
+def _update_keys(
+    table: MergedTable,
+    keys: DataFrame,
+    settings: ChangeSettings,
+    update: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Give some keys the state that ``update`` makes of their stored one, and commit."""
+    mode, names = mode_of(settings), list(settings.keys)
+    keys = storage.materialize(keys.select(*columns(names)).distinct(), "keys")
+    shards = _partitions(_with_shard(keys, settings), table.remembered.table.partition_columns)
+    keys = broadcast_if_small(keys)
+    old = [own.read(shards).join(keys, names, "semi") for own in (table.rows, table.remembered)]
+    state = storage.checkpointed(update(mode.restored(*(rows.drop(SHARD) for rows in old))))
 
+    def rewritten(own: PartitionSet, leaving: DataFrame, entering: DataFrame) -> PartitionSet:
+        entering, levels = _with_shard(entering, settings), own.table.partition_columns
+        both = leaving.unionByName(entering, allowMissingColumns=True)
+        touched = _partitions(both, levels) if set(levels) - {SHARD} else shards
+        staying = own.read(touched).join(keys, names, "anti")
+        return own.replacing(touched, staying.unionByName(entering, allowMissingColumns=True))
 
-def _buckets(changes: DataFrame, target: Table, so_far: int) -> int:
-    """How many buckets an unsharded state needs with the changes; never fewer for lack of rows."""
-    spark = changes.sparkSession
-    inputs = [changes, stored_state(spark, target)] if so_far else [changes]
-    needed = tasks_for(spark, sum(map(storage.stored_bytes, inputs)))
-    return min(max(needed, so_far), shuffle_partitions(spark))
+    writes = [
+        partial(rewritten, table.rows, old[0], mode.table_rows(state)),
+        partial(rewritten, table.remembered, old[1], mode.remembered(state)),
+    ]
+    rows, remembered = side_by_side(state.sparkSession, writes)
+    replace(table, rows=rows, remembered=remembered).commit()
 
 
-def _advance(
-    changes: DataFrame, target: Table, settings: ChangeSettings, shards: set[int]
-) -> DataFrame:
-    """Combine the changes with the stored state of their ``shards``; commit and return it."""
-    spark, mode, table = changes.sparkSession, mode_of(settings), _state_table(target)
-    incoming = mode.combine(mode.as_state(changes))
-    last = _last_commit(incoming, target, settings)
-    schema = schemas.grown(last.schema, incoming.schema.toNullable())
-    buckets = settings.shards if settings.shards > 1 else _buckets(changes, target, last.buckets)
-    old = {part for part in last.parts if part // 2 in shards}
-    new = {2 * shard + (2 * shard in old) for shard in shards}
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        return rows.repartition(buckets, *columns(mode.state_key))
-
-    def combined(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-        # With the delivery first, Spark sees if both sides of the union are partitioned alike.
-        return mode.combine(delivery.unionByName(stored, allowMissingColumns=True))
-
-    storage.make_folder(spark, table.path)
-    catalog.reset_bucketed(spark, table, _state_layout(schema), mode.state_key, buckets)
-    if not old:
-        state = in_buckets(incoming)
-    elif last.buckets == buckets:
-        catalog.add_partitions(spark, table, [f"{table.path}/{_PART}={n}" for n in old], depth=1)
-        state = combined(in_buckets(incoming), catalog.read(spark, table).drop(_PART))
-    else:
-        # The number of buckets changes, so for once the stored rows are shuffled too.
-        state = in_buckets(combined(incoming, stored_state(spark, target)))
-    first_part = 2 * _shard(settings)
-    part = first_part + first_part.isin(old).cast("int")
-    state.select(*columns(schema.names), part).write.insertInto(table.identifier, overwrite=True)
+def too_late_table(target: Table) -> Table:
+    """Where the changes go that a merged table cannot judge, having forgotten their key."""
+    return Table(target.database, f"{target.name}_too_late", f"{target.state_path}/too_late")
+
 
-    _Commit(last.shape, schema, buckets, sorted({*last.parts} - old | new)).save(spark, target)
-    return catalog.read(spark, table).where(F.col(_PART).isin(new)).drop(_PART)
+def _cutoff(table: MergedTable) -> Column:
+    return F.lit(table.cutoff).cast(table.rows.schema[table.shape["sequence_by"][0]].dataType)
+
+
+def _in_time(
+    changes: DataFrame, state: DataFrame, table: MergedTable, settings: ChangeSettings
+) -> DataFrame:
+    """Set aside the changes before the cutoff whose key has no state, and return the others."""
+    spark, late_table, keys = changes.sparkSession, too_late_table(table.target), [*settings.keys]
+    is_old = column(settings.sequence_by[0]) < _cutoff(table)
+    old = changes.where(is_old).dropDuplicates(settings.identity)
+    late = old.join(state, keys, "anti")
+    if layout := read_layout(spark, late_table.path):
+        set_aside = folders.read_table(spark, late_table.path, layout)
+        late = late.join(set_aside, settings.identity, "anti")
+    tables.append(late.select(*columns(changes.columns)), late_table, uuid.uuid4().hex)
+    return changes.where(~is_old).unionByName(old.join(state, keys, "semi"))
 
 
 def merge(
     changes: DataFrame, target: Table, settings: ChangeSettings, deliveries: Sequence[str] = ()
 ) -> None:
-    """Merge usable changes, which may bring new columns, into the target's state and publish it.
+    """Merge usable changes, which may bring new columns, into the target and publish it.
 
     ``deliveries`` names what the changes were read from. If all of them have reached the target
     before, there is nothing to do.
     """
-    spark = changes.sparkSession
-    if settings.shards > 1 and target.partition_columns:
-        raise ConfigError(f"{target.identifier} cannot have both shards and partition columns")
-    if deliveries and all(tables.is_marked(spark, target.state_path, d) for d in deliveries):
+    spark, mode = changes.sparkSession, mode_of(settings)
+    if deliveries and all(markers.is_marked(spark, target.path, name) for name in deliveries):
         return
-    shards = _touched_shards(changes, settings)
-    rows = mode_of(settings).table_rows(_advance(changes, target, settings, shards))
-    if settings.shards == 1:
-        tables.overwrite(rows, target, Upkeep.MERGED)
+    table = _fitting_table(changes, target, settings)
+
+    def merged(state: DataFrame) -> DataFrame:
+        usable = changes if table.cutoff is None else _in_time(changes, state, table, settings)
+        return mode.combine(mode.as_state(usable).unionByName(state, allowMissingColumns=True))
+
+    if table.rows.schema:
+        _update_keys(table, changes, settings, merged)
     else:
-        tables.replace_shards(rows.withColumn(SHARD, _shard(settings)), target, shards)
-    catalog.deregister(spark, _state_table(target))
-    for delivery in deliveries:
-        tables.mark(spark, target.state_path, delivery)
+        _start(table, mode.combine(mode.as_state(changes)), settings)
+    markers.mark(spark, target.path, deliveries)
 
 
-def stored_state(spark: SparkSession, target: Table) -> DataFrame:
-    """The committed state of a merged table, which also has the keys that were deleted."""
-    commit = _Commit.latest(spark, target)
-    if commit is None:
-        raise ConfigError(f"nothing has been merged into {target.identifier}")
-    schema = _state_layout(commit.schema).schema
-    stored = spark.read.schema(schema).parquet(_state_table(target).path)
-    return stored.where(F.col(_PART).isin(commit.parts)).drop(_PART)
+def rebuild_keys(
+    keys: DataFrame, changes: DataFrame, target: Table, settings: ChangeSettings
+) -> None:
+    """Give some keys the state that ``changes`` alone lead to, whatever was merged before."""
+    mode, names = mode_of(settings), list(settings.keys)
+    keys = storage.materialize(keys.select(*columns(names)).distinct(), "keys")
+    if not keys.isEmpty():
+        state = mode.combine(mode.as_state(changes.join(broadcast_if_small(keys), names, "semi")))
+        _update_keys(_fitting_table(changes, target, settings), keys, settings, lambda _: state)
 
 
-def merged_deliveries(spark: SparkSession, target: Table) -> list[str]:
-    """The deliveries that were named to :func:`merge` and have reached the target."""
-    return tables.deliveries(spark, target.state_path)
+def forget_deletes(spark: SparkSession, target: Table, before: str) -> None:
+    """Drop the remembered deletes whose first sequence column is below ``before``, given as text.
+
+    The cutoff stays with the table and never moves back. From then on, an older change to a key
+    that has no state could undo a forgotten delete, and goes to the :func:`too_late_table` instead.
+    The table's own files are not touched.
+    """
+    table = MergedTable.open(spark, target)
+    if table.shape["mode"] != "latest":
+        raise ConfigError("only a table in mode latest can forget its deletes")
+    later = F.greatest(_cutoff(table), _cutoff(replace(table, cutoff=before)))
+    table = replace(table, cutoff=spark.range(1).select(later.cast("string")).first()[0])
+    kept = table.remembered.read().where(column(table.shape["sequence_by"][0]) >= _cutoff(table))
+    replace(table, remembered=table.remembered.replacing({()}, kept)).commit()
+
+
+def stored_cutoff(spark: SparkSession, target: Table) -> Column:
+    """The position before which a table has forgotten its deletes; null if it never has."""
+    return _cutoff(MergedTable.open(spark, target))
+
+
+def stored_state(spark: SparkSession, target: Table) -> DataFrame:
+    """The committed state of a merged table, which also has the keys that were deleted."""
+    table = MergedTable.open(spark, target)
+    stored = (own.read().drop(SHARD) for own in (table.rows, table.remembered))
+    return mode_of(ChangeSettings(**table.shape)).restored(*stored)

@@ -20,17 +20,17 @@ def offset_words(messages: DataFrame) -> DataFrame:
     )
 
 
-def shared_offsets(words: DataFrame, other_words: DataFrame) -> DataFrame:
-    """The offsets that are in both sets. One that ``other_words`` has twice comes twice."""
+def shared_words(words: DataFrame, other_words: DataFrame) -> DataFrame:
+    """The rows of ``words`` cut down to the offsets that ``other_words`` has too, if any."""
     others = other_words.select(*PARTITION, "word", F.col("bits").alias("other_bits"))
-    return (
-        words.join(others, [*PARTITION, "word"])
-        .selectExpr(*PARTITION, "word", "bits & other_bits AS shared")
-        .where("shared != 0")
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where("getbit(shared, bit) = 1")
-        .selectExpr(*PARTITION, "word * 64 + bit AS offset_no")
-    )
+    both = words.join(others, [*PARTITION, "word"]).withColumn("bits", F.expr("bits & other_bits"))
+    return both.where("bits != 0").drop("other_bits")
+
+
+def offsets_in(words: DataFrame) -> DataFrame:
+    """One row per offset of each word."""
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return bits.where("getbit(bits, bit) = 1").selectExpr(*PARTITION, "word * 64 + bit AS offset_no")
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:

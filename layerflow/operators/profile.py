@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from layerflow.functions.columns import column, columns
+from layerflow.storage import materialize
 
 _MERGE_LANES = 256
 _HLL_BITS = 14
@@ -90,6 +92,26 @@ def quantiles(
     return summary.select(*columns(by), "row_count", *named, column(f"max_{value}"))
 
 
+def exact_quantile(rows: DataFrame, value: Column, level: Fraction) -> int | None:
+    """The least integer value that at least ``level`` of all do not exceed; None without values.
+
+    It is found 16 bits at a time from counts of the distinct values, so nothing is sorted and no
+    more than 65,536 counts are ever collected.
+    """
+    values = rows.select(value.cast("long").alias("value")).dropna()
+    counts, rank, found = materialize(values.groupBy("value").count(), "counts"), None, None
+    for shift in (48, 32, 16, 0):
+        prefix = F.shiftright("value", shift)
+        histogram = sorted(counts.groupBy(prefix).sum("count").collect())
+        rank = math.ceil(level * sum(size for _, size in histogram)) if rank is None else rank
+        for found, size in histogram:
+            if rank <= size:
+                break
+            rank -= size
+        counts = counts.where(prefix == found)
+    return found
+
+
 def null_counts(rows: DataFrame) -> DataFrame:
     """For each column: its ``data_type``, the table's ``row_count`` and its own ``null_count``."""
     figures = [

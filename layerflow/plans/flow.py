@@ -1,43 +1,39 @@
 """Running one flow: read its source, write its tables and register them."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from layerflow import storage
-from layerflow.operators.merge import merge, merged_deliveries
+from layerflow.operators.merge import merge
 from layerflow.plans import loading
+from layerflow.plans.new_files import add_new_files
 from layerflow.plans.spec import FlowSpec, require_separate_folders
-from layerflow.sinks import catalog, tables
-from layerflow.sinks.layout import DELIVERY, Layout, Upkeep, read_layout
-from layerflow.sources.reading import read_deliveries, read_source
-from layerflow.sources.source import Source
+from layerflow.sinks import catalog, folders, markers, tables
+from layerflow.sinks.layout import DELIVERY, Layout, Table, Upkeep, read_layout
+from layerflow.sources.reading import read_source
 from layerflow.streaming.ingest import drain_flow
 
 
-def _fingerprint(spark: SparkSession, source: Source) -> str:
-    """Name a delivery after its files' names, sizes and times. Their contents are not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source.path)
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"files-{(digest or 0) % 2**64:016x}"
-
-
 def _follow(spark: SparkSession, spec: FlowSpec, upstream: Layout) -> None:
     """Pass on, all at once, the deliveries of an appended table that the flow has not had yet."""
-    arrived = set(tables.deliveries(spark, spec.source.path))
+    path, progress = spec.source.path, storage.Journal(spark, f"{spec.target.path}/_followed")
+    link = " ".join([path, *(table.path for table in spec.outputs)])
+    start = (progress.latest() or {}).get(link, 0)
+    arrived, end = markers.completed_since(spark, path, start)
 
-    def pending(done: list[str]) -> list[str]:
-        return sorted(arrived.difference(done))
+    def pending(table: Table) -> list[str]:
+        return [name for name in arrived if not markers.is_marked(spark, table.path, name)]
 
     def split(deliveries: list[str]) -> loading.Split:
-        return loading.split(read_deliveries(spark, spec.source.path, upstream, deliveries), spec)
+        return loading.split(folders.read_deliveries(spark, path, upstream, deliveries), spec)
 
-    if spec.quarantine and (new := pending(tables.deliveries(spark, spec.quarantine.path))):
+    if spec.quarantine and (new := pending(spec.quarantine)):
         tables.append_deliveries(split(new).held, spec.quarantine, new)
-    if spec.changes:
-        if new := pending(merged_deliveries(spark, spec.target)):
-            merge(split(new).kept.drop(DELIVERY), spec.target, spec.changes, new)
-    elif new := pending(tables.deliveries(spark, spec.target.path)):
+    if (new := pending(spec.target)) and spec.changes:
+        merge(split(new).kept.drop(DELIVERY), spec.target, spec.changes, new)
+    elif new:
         tables.append_deliveries(split(new).kept, spec.target, new)
+    if end > start:
+        progress.add({link: end})
 
 
 def run_flow(
@@ -46,7 +42,7 @@ def run_flow(
     """Bring a flow's tables up to date with its source.
 
     With ``overwrite`` the tables are replaced by what the source holds. Without, the source is one
-    ``delivery`` that is added to them once; unless named, it is recognised by its files.
+    ``delivery`` that is added to them once; unless named, only its new files are.
 
     Two kinds of source decide for themselves. Brokers, new-file sources and appended tables always
     pass on only what is new. Any other table that layerflow wrote is complete and replaces.
@@ -60,9 +56,11 @@ def run_flow(
         drain_flow(spark, spec)
     elif overwrite or upstream:
         loading.replace(read_source(spark, source), spec)
+    elif delivery:
+        loading.add(read_source(spark, source), spec, delivery)
     else:
-        loading.add(read_source(spark, source), spec, delivery or _fingerprint(spark, source))
+        add_new_files(spark, spec)
     # A run that found nothing new still has to make its tables known to a fresh catalog.
     for table in spec.outputs:
-        if storage.exists(spark, table.path):
+        if not catalog.is_registered(spark, table) and read_layout(spark, table.path):
             catalog.register(spark, table)

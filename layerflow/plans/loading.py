@@ -3,7 +3,7 @@
 Batch runs and streams share these steps, so a flow behaves the same however its rows arrive.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,8 @@ from layerflow.operators.merge import merge
 from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
 from layerflow.sinks import tables
-from layerflow.sinks.layout import DELIVERY
+from layerflow.sinks.layout import DELIVERY, Table, Upkeep
+from layerflow.storage import materialize
 
 
 class Split(NamedTuple):
@@ -26,14 +27,19 @@ class Split(NamedTuple):
     held: DataFrame | None
 
 
-def split(records: DataFrame, spec: FlowSpec) -> Split:
-    """Apply a flow's rules. Fatal rules and repeated keys raise here, before any write."""
-    rules = spec.rules
+def prepared(records: DataFrame, spec: FlowSpec) -> tuple[DataFrame, tuple[quality.Rule, ...]]:
+    """The records with the columns that the flow adds, and all the rules that they have to meet."""
     if spec.derived:
         records = records.withColumns({name: F.expr(sql) for name, sql in spec.derived.items()})
-    if spec.changes:
-        records = changes.with_times(records, spec.changes)
-        rules = (*rules, *changes.usability_rules(spec.changes))
+    if not spec.changes:
+        return records, spec.rules
+    rules = (*spec.rules, *changes.usability_rules(spec.changes))
+    return changes.with_times(records, spec.changes), rules
+
+
+def split(records: DataFrame, spec: FlowSpec) -> Split:
+    """Apply a flow's rules. Fatal rules and repeated keys raise here, before any write."""
+    records, rules = prepared(records, spec)
     quality.enforce(records, rules)
     kept = quality.accepted(records, rules)
     if spec.unique_by:
@@ -42,9 +48,22 @@ def split(records: DataFrame, spec: FlowSpec) -> Split:
     return Split(kept, quality.quarantined(records, rules) if spec.quarantine else None)
 
 
+def _decoded_once(records: DataFrame, spec: FlowSpec, is_merged: bool) -> DataFrame:
+    """Store records that were decoded from text if the load is going to read them again."""
+    is_fatal = quality.having(spec.rules, quality.Action.FAIL)
+    is_reread = is_merged or is_fatal or spec.unique_by or spec.quarantine
+    is_text = spec.source.content != "parquet"
+    return materialize(records, "records") if is_text and is_reread else records
+
+
 def replace(records: DataFrame, spec: FlowSpec) -> None:
-    """Make the flow's tables hold these records and nothing else."""
-    kept, held = split(records, spec)
+    """Make the flow's tables hold these records and nothing else.
+
+    If any of them has been added to so far, all are left as they are.
+    """
+    for table in spec.outputs:
+        tables.require_upkeep(records.sparkSession, table, Upkeep.REPLACED)
+    kept, held = split(_decoded_once(records, spec, is_merged=False), spec)
     rows = apply_changes(kept, spec.changes) if spec.changes else kept
     writes = [partial(tables.overwrite, rows, spec.target)]
     if spec.quarantine:
@@ -52,14 +71,21 @@ def replace(records: DataFrame, spec: FlowSpec) -> None:
     side_by_side(records.sparkSession, writes)
 
 
-def add(records: DataFrame, spec: FlowSpec, delivery: str) -> None:
-    """Append a delivery, or merge it if the flow applies changes. Repeating it changes nothing."""
-    kept, held = split(records, spec)
-    writes: list[Callable[[], None]] = [
-        partial(merge, kept, spec.target, spec.changes, [delivery])
-        if spec.changes
-        else partial(tables.append, kept, spec.target, delivery)
-    ]
-    if spec.quarantine:
-        writes.append(partial(tables.append, held, spec.quarantine, delivery))
-    side_by_side(records.sparkSession, writes)
+def add(
+    records: DataFrame, spec: FlowSpec, delivery: str, outputs: Sequence[Table] | None = None
+) -> None:
+    """Append a delivery, or merge it if the flow applies changes. Repeating it changes nothing.
+
+    ``outputs`` may name those of the flow's tables that are to get it.
+    """
+    kept, held = split(_decoded_once(records, spec, is_merged=bool(spec.changes)), spec)
+
+    def write(table: Table) -> None:
+        if table != spec.target:
+            tables.append(held, table, delivery)
+        elif spec.changes:
+            merge(kept, table, spec.changes, [delivery])
+        else:
+            tables.append(kept, table, delivery)
+
+    side_by_side(records.sparkSession, [partial(write, table) for table in outputs or spec.outputs])

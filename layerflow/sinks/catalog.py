@@ -1,9 +1,8 @@
 """Databases and external tables in the Spark catalog. Nothing here touches a table's files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,10 +10,9 @@ from pyspark.sql.types import StructType
 from layerflow import storage
 from layerflow.errors import ConfigError
 from layerflow.functions.columns import columns, literal, quote
-from layerflow.sinks.layout import Layout, Table, read_layout
+from layerflow.sinks.folders import current_partitions, partition_of
+from layerflow.sinks.layout import Layout, Table, Upkeep, read_layout
 
-# The folder name that Spark gives a null or empty partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -26,6 +24,7 @@ class Description:
     table_type: str
     provider: str
     columns: dict[str, str]
+    partition_columns: tuple[str, ...] = ()
 
 
 def _name_list(names: Sequence[str]) -> str:
@@ -69,13 +68,16 @@ def register(spark: SparkSession, table: Table, layout: Layout | None = None) ->
     layout = layout or read_layout(spark, table.path)
     if layout is None:
         _create(spark, table, None)
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(table.identifier))
+        if any(c.isPartition for c in spark.catalog.listColumns(table.identifier)):
+            spark.catalog.recoverPartitions(table.identifier)
+    elif levels := layout.partition_columns:
+        _create(spark, table, layout.schema, f"PARTITIONED BY ({_name_list(levels)})")
+        if layout.upkeep == Upkeep.REPLACED:
+            spark.catalog.recoverPartitions(table.identifier)
+        else:
+            add_partitions(spark, table, current_partitions(spark, table.path, layout), len(levels))
     else:
-        partitioned = bool(layout.partition_columns)
-        clause = f"PARTITIONED BY ({_name_list(layout.partition_columns)})" if partitioned else ""
-        _create(spark, table, layout.schema, clause)
-    if partitioned:
-        spark.catalog.recoverPartitions(table.identifier)
+        _create(spark, replace(table, path="/".join([table.path, *layout.folders])), layout.schema)
 
 
 def deregister(spark: SparkSession, table: Table) -> None:
@@ -102,42 +104,46 @@ def refresh(spark: SparkSession, table: Table) -> None:
         spark.catalog.refreshTable(table.identifier)
 
 
-def reset_bucketed(
-    spark: SparkSession, table: Table, layout: Layout, keys: Sequence[str], buckets: int
-) -> None:
-    """Register afresh a table to insert into, bucketed by ``keys`` and with no partition yet."""
-    options = ", ".join(f"{quote(name)} {literal(text)}" for name, text in table.options.items())
-    clauses = f"""OPTIONS ({options}) PARTITIONED BY ({_name_list(layout.partition_columns)})
-                  CLUSTERED BY ({_name_list(keys)}) INTO {buckets} BUCKETS"""
+def switch(spark: SparkSession, table: Table, layout: Layout) -> None:
+    """Like :func:`reset`, but readers keep the old entry until the new one has all its folders."""
+    successor = replace(table, name=f"{table.name}__next")
+    reset(spark, successor, layout)
     deregister(spark, table)
-    _create(spark, table, layout.schema, clauses)
+    spark.sql(f"ALTER TABLE {successor.identifier} RENAME TO {table.identifier}")
 
 
 def add_partitions(spark: SparkSession, table: Table, folders: Sequence[str], depth: int) -> None:
-    """Make the given partition folders visible without listing the rest of the table.
+    """Make some partition folders inside a table visible without listing the rest of it.
 
     ``depth`` is the number of partition columns, whose values end each folder's path.
     """
+    root = storage.qualify(spark, table.path)
 
-    def value(segment: str) -> str:
-        name, _, text = map(unquote, segment.partition("="))
-        return f"{quote(name)} = {'NULL' if text == _NULL_PARTITION else literal(text)}"
+    def clause(folder: str) -> str:
+        values = partition_of(folder, depth).items()
+        spec = ", ".join(f"{quote(n)} = {'NULL' if v is None else literal(v)}" for n, v in values)
+        return f"PARTITION ({spec}) LOCATION {literal(f'{root}/{folder}')}"
 
-    for some in batched(folders, _PARTITIONS_PER_STATEMENT):
-        specs = [", ".join(map(value, folder.split("/")[-depth:])) for folder in some]
-        places = [literal(storage.qualify(spark, folder)) for folder in some]
-        clauses = [f"PARTITION ({spec}) LOCATION {place}" for spec, place in zip(specs, places)]
-        spark.sql(f"ALTER TABLE {table.identifier} ADD IF NOT EXISTS {' '.join(clauses)}")
+    for some in batched(map(clause, folders), _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table.identifier} ADD IF NOT EXISTS {' '.join(some)}")
     spark.catalog.refreshTable(table.identifier)
 
 
+def full_description(spark: SparkSession, table: Table) -> DataFrame:
+    """All that the catalog says of a table, a line per column or fact."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier}")
+
+
 def describe(spark: SparkSession, table: Table) -> Description:
-    """Look up a table's location, type, provider and columns."""
-    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier}").collect()
+    """Look up a table's location, type, provider, columns and partitioning."""
+    lines = full_description(spark, table).collect()
+    column_types = dict(read(spark, table).dtypes)
     # The table's own facts come last, so they win over a column that is named like one of them.
     facts = {line.col_name: line.data_type for line in lines}
-    column_types = dict(read(spark, table).dtypes)
-    return Description(facts["Location"], facts["Type"], facts["Provider"].lower(), column_types)
+    # The columns are followed by two headings and the partition columns, if any, and an empty line.
+    section = [*takewhile(bool, (line.col_name for line in lines[len(column_types) :]))]
+    place = facts["Location"], facts["Type"], facts["Provider"].lower()
+    return Description(*place, column_types, tuple(section[2:]))
 
 
 def read(spark: SparkSession, table: Table) -> DataFrame:

@@ -5,8 +5,8 @@ back as the number 7), the columns of an empty partitioned table, or a schema th
 The note does. Its folder starts with an underscore, so Parquet readers skip it.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 from layerflow.functions.columns import quote
 from layerflow.storage import Journal
 
-DELIVERY = "_delivery"
+DELIVERY = "layerflow_delivery"
 """The first partition column of an appended table: the delivery that brought the row."""
 
-SHARD = "_shard"
+SHARD = "layerflow_shard"
 """The partition column of a table that is merged in shards: a hash of the row's key."""
 
+MERGE = "layerflow_merge"
+"""The first folder level of a merged table: the merge that wrote the files."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -52,27 +55,34 @@ class Upkeep(StrEnum):
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table folder, partition columns included, and how it is kept up."""
+    """The columns of a table folder, partition columns included, and how it is kept up.
+
+    Attributes:
+        folders: The folders that count among those that were written to replace others: the
+            partitions of a merged table, or the folds of an appended one.
+        replaced: The deliveries whose own folders the last fold has replaced.
+        state: What a merged table remembers besides its rows.
+    """
 
     schema: StructType
     partition_columns: tuple[str, ...] = ()
     upkeep: Upkeep = Upkeep.REPLACED
+    folders: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+    state: Mapping = field(default_factory=dict)
 
 
 def read_layout(spark: SparkSession, path: str) -> Layout | None:
     """The layout of a folder, or None if layerflow did not write it."""
     record = Journal(spark, f"{path}/_layout").latest()
-    if record is None:
-        return None
-    schema = StructType.fromJson(record["schema"])
-    return Layout(schema, tuple(record["partition_columns"]), Upkeep(record["upkeep"]))
+    return record and replace(
+        Layout(**record),
+        schema=StructType.fromJson(record["schema"]),
+        partition_columns=tuple(record["partition_columns"]),
+        upkeep=Upkeep(record["upkeep"]),
+    )
 
 
 def write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
-    Journal(spark, f"{path}/_layout").add(
-        {
-            "schema": layout.schema.jsonValue(),
-            "partition_columns": layout.partition_columns,
-            "upkeep": layout.upkeep,
-        }
-    )
+    """Note a new layout. This is what commits a merge or a fold."""
+    Journal(spark, f"{path}/_layout").add(vars(layout) | {"schema": layout.schema.jsonValue()})

@@ -1,6 +1,5 @@
 """The ways to write a target table. Each registers it and can safely be repeated."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import chain
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.functions.columns import column
-from layerflow.sinks import catalog
-from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Table, Upkeep, read_layout, write_layout
+from layerflow.sinks import catalog, folders, markers
+from layerflow.sinks.layout import DELIVERY, MERGE, Layout, Table, Upkeep, read_layout, write_layout
 
 
-def _partition_columns(rows: DataFrame, table: Table) -> tuple[str, ...]:
+def partition_levels(rows: DataFrame, table: Table) -> tuple[str, ...]:
     """The table's partition columns, spelled as the rows spell them."""
     spelling = {name.lower(): name for name in rows.columns}
     unknown = [name for name in table.partition_columns if name.lower() not in spelling]
@@ -25,43 +24,50 @@ def _partition_columns(rows: DataFrame, table: Table) -> tuple[str, ...]:
 
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
-    partition_columns = _partition_columns(rows, table)
-    if partition_columns and partition_columns != (SHARD,):
+    partition_columns = partition_levels(rows, table)
+    if partition_columns:
         # Rebalancing gathers a small partition into one file and, unlike repartitioning by the
-        # same columns, spreads a large one over as many tasks as its size needs. Shards need
-        # neither: each leaves its merge in a task of its own.
+        # same columns, spreads a large one over as many tasks as its size needs.
         rows = rows.hint("rebalance", *map(column, partition_columns))
     writer = rows.write.format("parquet").mode("overwrite").options(**table.options)
     return writer.option("partitionOverwriteMode", "static").partitionBy(*partition_columns)
 
 
-def overwrite(rows: DataFrame, table: Table, upkeep: Upkeep = Upkeep.REPLACED) -> None:
+def write_folder(rows: DataFrame, table: Table, folder: str) -> None:
+    """Fill one folder inside a table, with its partitions and options. Nothing is registered."""
+    storage.claim(rows.sparkSession, f"{table.path}/{folder}")
+    _writer(rows, table).save(f"{table.path}/{folder}")
+
+
+def require_upkeep(spark: SparkSession, table: Table, upkeep: Upkeep) -> Layout | None:
+    """The table's layout, if any. One kept up in another way is refused: it would lose rows."""
+    layout = read_layout(spark, table.path)
+    if layout and layout.upkeep != upkeep:
+        raise ConfigError(
+            f"{table.path} has been {layout.upkeep} so far and cannot be {upkeep}; "
+            "check the overwrite flag, or give the flow a new target"
+        )
+    return layout
+
+
+def overwrite(rows: DataFrame, table: Table) -> None:
     """Replace everything the table held, its columns included."""
     spark = rows.sparkSession
-    layout = Layout(rows.schema.toNullable(), _partition_columns(rows, table), upkeep)
+    require_upkeep(spark, table, Upkeep.REPLACED)
+    layout = Layout(rows.schema.toNullable(), partition_levels(rows, table))
     _writer(rows, table).save(table.path)
     write_layout(spark, table.path, layout)
     catalog.reset(spark, table, layout)
 
 
-def continued_layout(
-    spark: SparkSession, table: Table, upkeep: Upkeep, adopt: bool = False
-) -> Layout | None:
-    """The layout of a table that is about to be added to; None if it is still to be started.
-
-    A folder that was filled in another way is refused: mixing ways would hide or lose its rows.
-    With ``adopt``, files without a layout are taken for the remains of an interrupted write.
-    """
-    layout = read_layout(spark, table.path)
+def continued_layout(spark: SparkSession, table: Table, upkeep: Upkeep) -> Layout | None:
+    """The layout of a table that is about to be added to; None if it is still to be started."""
+    layout = require_upkeep(spark, table, upkeep)
     if layout is None:
-        names = [] if adopt else storage.names_in(spark, table.path)
-        if any(not name.startswith(("_", ".")) for name in names):
+        # A first merge that was stopped leaves its folder, but no layout.
+        own = ("_", ".", f"{MERGE}=")
+        if any(not name.startswith(own) for name in storage.names_in(spark, table.path)):
             raise ConfigError(f"{table.path} holds files that layerflow did not write")
-    elif layout.upkeep != upkeep:
-        raise ConfigError(
-            f"{table.path} has been {layout.upkeep} so far and cannot be {upkeep}; "
-            "give the flow a new target"
-        )
     return layout
 
 
@@ -89,12 +95,12 @@ def _is_current(spark: SparkSession, table: Table, layout: Layout) -> bool:
     return same_place and set(known.columns) == set(layout.schema.names)
 
 
-def replace_partitions(rows: DataFrame, table: Table, upkeep: Upkeep = Upkeep.REPLACED) -> None:
+def replace_partitions(rows: DataFrame, table: Table) -> None:
     """Replace or add exactly the partitions that ``rows`` has rows for."""
     if not table.partition_columns:
         raise ConfigError(f"{table.identifier} has no partitions to replace")
     spark = rows.sparkSession
-    incoming = Layout(rows.schema.toNullable(), _partition_columns(rows, table), upkeep)
+    incoming = Layout(rows.schema.toNullable(), partition_levels(rows, table))
     layout = _grow_layout(spark, table, incoming)
     _writer(rows, table).option("partitionOverwriteMode", "dynamic").save(table.path)
     if _is_current(spark, table, layout):
@@ -103,72 +109,42 @@ def replace_partitions(rows: DataFrame, table: Table, upkeep: Upkeep = Upkeep.RE
         catalog.reset(spark, table, layout)
 
 
-def replace_shards(rows: DataFrame, table: Table, shards: set[int]) -> None:
-    """Make the given shards of a merged table hold ``rows``, which may leave some of them empty."""
-    filled = {shard for (shard,) in rows.select(SHARD).distinct().collect()}
-    replace_partitions(rows, replace(table, partition_columns=(SHARD,)), Upkeep.MERGED)
-    for shard in shards - filled:
-        _writer(rows.drop(SHARD).limit(0), table).save(f"{table.path}/{SHARD}={shard}")
-    catalog.refresh(rows.sparkSession, table)
-
-
-def _checked(delivery: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
-        raise ConfigError(f"a delivery is named with letters, digits and _ . - only: {delivery!r}")
-    return delivery
-
-
-def mark(spark: SparkSession, path: str, delivery: str) -> None:
-    """Note in a folder that a delivery is complete."""
-    storage.write_text(spark, f"{path}/_deliveries/{_checked(delivery)}", "")
-
-
-def is_marked(spark: SparkSession, path: str, delivery: str) -> bool:
-    return storage.exists(spark, f"{path}/_deliveries/{_checked(delivery)}")
-
-
-def deliveries(spark: SparkSession, path: str) -> list[str]:
-    """The deliveries that are marked complete in a folder."""
-    return storage.names_in(spark, f"{path}/_deliveries")
-
-
-def delivery_folder(path: str, delivery: str) -> str:
-    return f"{path}/{DELIVERY}={_checked(delivery)}"
-
-
-def write_delivery(rows: DataFrame, table: Table, delivery: str) -> None:
-    """Replace the files of one delivery, leaving the catalog to the caller."""
-    _writer(rows, table).save(delivery_folder(table.path, delivery))
+def _show(spark: SparkSession, table: Table, layout: Layout, deliveries: Sequence[str]) -> None:
+    """Make complete deliveries visible in the catalog."""
+    if not _is_current(spark, table, layout):
+        catalog.reset(spark, table, layout)
+        return
+    depth = len(layout.partition_columns)
+    own = map(folders.folder_of, set(deliveries).difference(layout.replaced))
+    written = (folders.partitions_in(spark, table.path, folder, depth - 1) for folder in own)
+    catalog.add_partitions(spark, table, list(chain(*written)), depth)
 
 
 def append_deliveries(rows: DataFrame, table: Table, names: Sequence[str]) -> None:
-    """Add the named deliveries in one write; column ``_delivery`` tells which rows are whose.
+    """Add the named deliveries in one write; the delivery column tells which rows are whose.
 
-    Each delivery has its own partition and is marked complete last of all, so a retry overwrites
-    what an interrupted attempt left. New columns are added to the table; earlier deliveries read
-    them as null and are never rewritten.
+    Each delivery has its own partition, which counts only once it is marked complete. A retry
+    overwrites what an interrupted attempt left. New columns are added to the table; earlier
+    deliveries read them as null and are not rewritten.
     """
-    spark = rows.sparkSession
-    levels = (DELIVERY, *_partition_columns(rows, table))
+    spark, levels = rows.sparkSession, (DELIVERY, *partition_levels(rows, table))
+    own_folders = [folders.folder_of(markers.checked(name)) for name in names]
     layout = _grow_layout(spark, table, Layout(rows.schema.toNullable(), levels, Upkeep.APPENDED))
     if len(names) == 1:
-        write_delivery(rows.drop(DELIVERY), table, names[0])
+        write_folder(rows.drop(DELIVERY), table, *own_folders)
     else:
+        for folder in own_folders:
+            storage.claim(spark, f"{table.path}/{folder}")
         writer = _writer(rows, replace(table, partition_columns=levels))
         writer.option("partitionOverwriteMode", "dynamic").save(table.path)
-    if _is_current(spark, table, layout):
-        below = "/*=*" * len(table.partition_columns)
-        written = (storage.glob(spark, delivery_folder(table.path, name) + below) for name in names)
-        catalog.add_partitions(spark, table, list(chain(*written)), len(levels))
-    else:
-        catalog.reset(spark, table, layout)
-    for name in names:
-        mark(spark, table.path, name)
+    markers.mark(spark, table.path, names)
+    _show(spark, table, layout, names)
 
 
 def append(rows: DataFrame, table: Table, delivery: str) -> None:
     """Add a delivery to the table exactly once, however often it is tried."""
-    if is_marked(rows.sparkSession, table.path, delivery):
-        catalog.register(rows.sparkSession, table)
+    spark = rows.sparkSession
+    if markers.is_marked(spark, table.path, delivery):
+        _show(spark, table, require_upkeep(spark, table, Upkeep.APPENDED), [delivery])
     else:
         append_deliveries(rows.withColumn(DELIVERY, F.lit(delivery)), table, [delivery])

@@ -1,22 +1,32 @@
 """Paths, small metadata files and scratch tables on whatever file system Spark is set up for."""
 
 import json
+import re
 import tempfile
+import time
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow.errors import ConfigError
 
+_own_folders: set[str] = set()
 
-def _hadoop_path(spark: SparkSession, *parts: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and configuration. Looking them up takes several calls into the JVM."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
 def _locate(spark: SparkSession, *parts: str):
-    location = _hadoop_path(spark, *parts)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(*parts)
+    return location.getFileSystem(configuration), location
 
 
 def qualify(spark: SparkSession, path: str, root: str | None = None) -> str:
@@ -39,16 +49,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def _matches(spark: SparkSession, pattern: str):
     files, location = _locate(spark, pattern)
     return files.globStatus(location) or []
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    return len(_matches(spark, pattern)) > 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a glob pattern, sorted."""
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if it does not exist."""
     return [path.rpartition("/")[2] for path in glob(spark, f"{folder}/*")]
@@ -59,6 +83,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a name that is still free, creating the folders above it."""
+    files, location = _locate(spark, destination)
+    files.mkdirs(location.getParent())
+    if not files.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {destination}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.setTimes(location, int(time.time() * 1000), -1)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this run is about to create a folder. One that exists is not its own."""
+    if not exists(spark, folder):
+        _own_folders.add(qualify(spark, folder))
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder if this very run created it, and tell whether that was so."""
+    parts = qualify(spark, folder).split("/")
+    if not any("/".join(parts[: depth + 1]) in _own_folders for depth in range(len(parts))):
+        return False
+    files, location = _locate(spark, folder)
+    return files.delete(location, True)
+
+
 def has_files(scanned: DataFrame) -> bool:
     """Whether a scan found any file. Unlike ``inputFiles``, this leaves their names in the JVM."""
     return len(scanned._jdf.inputFiles()) > 0
@@ -110,9 +162,7 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file under a draft name and rename it: it appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    files, final = _locate(spark, path)
-    if not files.rename(_hadoop_path(spark, draft), final):
-        raise OSError(f"could not commit {path}")
+    move(spark, draft, path)
 
 
 @dataclass(frozen=True)
@@ -125,19 +175,29 @@ class Journal:
     spark: SparkSession
     folder: str
 
-    def _last_number(self) -> int:
-        records = _matches(self.spark, f"{self.folder}/*.json")
-        return int(records[-1].getPath().getName().removesuffix(".json")) if records else 0
-
     def _record_path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 
+    def last_number(self) -> int:
+        """The number of records. They have no gaps, so a binary search spares listing them."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._record_path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
+    def record(self, number: int) -> dict:
+        return json.loads(read_text(self.spark, self._record_path(number)))
+
     def latest(self) -> dict | None:
-        number = self._last_number()
-        return json.loads(read_text(self.spark, self._record_path(number))) if number else None
+        number = self.last_number()
+        return self.record(number) if number else None
 
     def add(self, record: dict) -> None:
-        commit_text(self.spark, self._record_path(self._last_number() + 1), json.dumps(record))
+        commit_text(self.spark, self._record_path(self.last_number() + 1), json.dumps(record))
 
 
 def _shared_folder(spark: SparkSession) -> str:

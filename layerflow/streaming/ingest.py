@@ -1,6 +1,8 @@
 """Running a flow as a stream: new files or messages, each loaded exactly once."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -8,12 +10,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from layerflow import storage
 from layerflow.plans import loading
 from layerflow.plans.spec import FlowSpec, require_separate_folders
+from layerflow.sinks.layout import Table
 from layerflow.sources import messages, reading
 from layerflow.sources.scanning import scan
 from layerflow.sources.source import Source
 from layerflow.streaming import batches
 from layerflow.streaming.pinned_schema import PinnedSchema
-from layerflow.streaming.redelivery import first_deliveries
+from layerflow.streaming.redelivery import deliver_once
 
 
 def _new_files(spark: SparkSession) -> DataStreamReader:
@@ -36,16 +39,18 @@ def _stream(spark: SparkSession, spec: FlowSpec) -> DataFrame:
     if source.is_archive:
         stored_schema = scan(spark.read, source).schema
     elif not source.is_read_as_text:
-        own_columns = {**source.reader_options, "origincolumns": "", "mergeschema": "true"}
+        own_columns = {**source.reader_options, "origincolumns": ""}
         files = replace(source, options=own_columns, schema=None)
         stored_schema = PinnedSchema(spark, spec).choose(lambda: scan(spark.read, files).schema)
     return scan(_new_files(spark), source, stored_schema)
 
 
-def _load(scanned: DataFrame, spec: FlowSpec, delivery: str) -> None:
+def _load(
+    spec: FlowSpec, delivery: str, scanned: DataFrame, outputs: Sequence[Table] | None = None
+) -> None:
     records = reading.decode(scanned, spec.source, PinnedSchema(scanned.sparkSession, spec).choose)
     if records.columns:
-        loading.add(records, spec, delivery)
+        loading.add(records, spec, delivery, outputs)
 
 
 def start_flow(spark: SparkSession, spec: FlowSpec, every: str | None = None) -> StreamingQuery:
@@ -59,10 +64,9 @@ def start_flow(spark: SparkSession, spec: FlowSpec, every: str | None = None) ->
 
     def deliver(batch: DataFrame, name: str) -> None:
         if spec.source.content == "messages":
-            with first_deliveries(batch, state_path, name) as fresh:
-                _load(fresh, spec, name)
+            deliver_once(batch, name, state_path, spec.outputs, partial(_load, spec, name))
         else:
-            _load(batch, spec, name)
+            _load(spec, name, batch)
 
     return batches.start(_stream(spark, spec), state_path, deliver, spec.outputs, every)
 
@@ -72,4 +76,4 @@ def drain_flow(spark: SparkSession, spec: FlowSpec) -> None:
     start_flow(spark, spec).awaitTermination()
     if not spec.source.is_broker and not storage.exists(spark, spec.target.path):
         # Nothing has landed yet. Readers and the next layer get an empty table.
-        _load(scan(spark.read, spec.source).limit(0), spec, "empty")
+        _load(spec, "empty", scan(spark.read, spec.source).limit(0))

@@ -2,36 +2,62 @@
 
 ``dropDuplicates`` would keep every offset ever seen in executor state, and a watermark would let
 late repeats through. Instead each batch leaves a bitmap of its offsets in a Parquet ledger, which
-is 64 times smaller than the keys and is read only in the offset range of the batch at hand.
+is 64 times smaller than the keys. The ledger has a folder per topic and block of offsets, and a
+batch lists and reads only those of its own offsets.
+
+An entry counts for a table only once its batch is complete there. A batch that failed therefore
+hides nothing, even if the stream goes on from a new checkpoint.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.operators.offsets import WORD_SCHEMA, offset_words, shared_offsets
+from layerflow.operators.offsets import WORD_SCHEMA, offset_words, offsets_in, shared_words
+from layerflow.sinks import markers
+from layerflow.sinks.layout import Table
 from layerflow.sources.messages import MESSAGE_KEY
 
 _MESSAGES_PER_TASK = 10_000
+_WORDS_PER_BLOCK = 2**12
+
+
+def record_offsets(batch: DataFrame, ledger: str, name: str) -> tuple[DataFrame, int]:
+    """Enter a batch in the ledger. Returns the blocks that it has offsets in, and its size."""
+    block = F.expr(f"hex(xxhash64(topic)) || '_' || (word div {_WORDS_PER_BLOCK})")
+    words = offset_words(batch).withColumns({"block": block, "batch": F.lit(name)})
+    words.hint("rebalance", "block").write.partitionBy("block").parquet(ledger, "append")
+    sizes = dict(words.groupBy("block").sum("copies").collect())
+    reader = batch.sparkSession.read.schema(f"{WORD_SCHEMA}, batch string")
+    return reader.parquet(*(f"{ledger}/block={own}" for own in sizes)), sum(sizes.values())
 
 
-@contextmanager
-def first_deliveries(batch: DataFrame, state_path: str, name: str) -> Iterator[DataFrame]:
-    """The messages of batch ``name`` that no other batch had, once each, cached for the block."""
+def deliver_once(
+    batch: DataFrame,
+    name: str,
+    state_path: str,
+    outputs: Sequence[Table],
+    deliver: Callable[[DataFrame, Sequence[Table]], None],
+) -> None:
+    """Call ``deliver(messages, tables)`` with the batch's messages that are new to those tables."""
     spark = batch.sparkSession
-    ledger = f"{state_path}/offsets"
-    offset_words(batch).write.mode("overwrite").parquet(f"{ledger}/batch={name}")
-    recorded = spark.read.schema(f"{WORD_SCHEMA}, batch string").parquet(ledger)
-    own = recorded.where(F.col("batch") == name)
-    low, high, size = own.agg(F.min("word"), F.max("word"), F.sum("copies")).first()
-    earlier = recorded.where((F.col("batch") != name) & F.col("word").between(low, high))
-    repeats = shared_offsets(own, earlier)
-    fresh = batch.dropDuplicates(MESSAGE_KEY).join(repeats, MESSAGE_KEY, "anti")
-    # A cache keeps all shuffle partitions, and each would become a file, however small the batch.
-    fresh = fresh.coalesce(1 + (size or 0) // _MESSAGES_PER_TASK)
-    try:
-        yield fresh.persist()
-    finally:
-        fresh.unpersist()
+    blocks, size = record_offsets(batch, f"{state_path}/offsets", name)
+    is_own = F.col("batch") == name
+    repeats = shared_words(blocks.where(~is_own), blocks.where(is_own))
+    earlier = [other for (other,) in repeats.select("batch").distinct().collect()]
+
+    def completed_in(table: Table) -> list[str]:
+        return [other for other in earlier if markers.is_marked(spark, table.path, other)]
+
+    for complete, tables in markers.by_progress(outputs, completed_in).items():
+        fresh = batch.dropDuplicates(MESSAGE_KEY)
+        if complete:
+            loaded = offsets_in(repeats.where(F.col("batch").isin(*complete)))
+            fresh = fresh.join(loaded, MESSAGE_KEY, "anti")
+        # A cache keeps all shuffle partitions, and each would become a file, however small.
+        fresh = fresh.coalesce(1 + size // _MESSAGES_PER_TASK).persist()
+        try:
+            deliver(fresh, tables)
+        finally:
+            fresh.unpersist()

@@ -1,6 +1,6 @@
 """Routing one stream of many topics to the table of each."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from layerflow.sinks.layout import Table
 from layerflow.sources.source import Source
 from layerflow.streaming import batches
 from layerflow.streaming.ingest import message_stream
-from layerflow.streaming.redelivery import first_deliveries
+from layerflow.streaming.redelivery import deliver_once
 
 
 @dataclass(frozen=True)
@@ -40,13 +40,15 @@ def start_routing(
 ) -> StreamingQuery:
     """Store each message once, undecoded, in the table that its topic is routed to."""
 
+    def store(name: str, messages: DataFrame, destinations: Sequence[Table]) -> None:
+        appends = [
+            partial(tables.append, messages.where(routes.leads_to(table)), table, name)
+            for table in destinations
+        ]
+        side_by_side(messages.sparkSession, appends)
+
     def deliver(batch: DataFrame, name: str) -> None:
-        with first_deliveries(batch, state_path, name) as fresh:
-            appends = [
-                partial(tables.append, fresh.where(routes.leads_to(table)), table, name)
-                for table in routes.destinations
-            ]
-            side_by_side(batch.sparkSession, appends)
+        deliver_once(batch, name, state_path, routes.destinations, partial(store, name))
 
     stream = message_stream(spark, source)
     return batches.start(stream, state_path, deliver, routes.destinations, every)

@@ -2,6 +2,7 @@
 
 import random
 from collections import namedtuple
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from layerflow import ChangeSettings
@@ -13,7 +14,8 @@ COLUMNS = """id string, at timestamp_ntz, no long, operation string,
 
 
 def settings(mode: str = "latest", **more) -> ChangeSettings:
-    return ChangeSettings(["id"], ["at", "no"], "operation = 'DELETE'", mode=mode, **more)
+    usual = ChangeSettings(["id"], ["at", "no"], "operation = 'DELETE'")
+    return replace(usual, mode=mode, **more)
 
 
 def random_feed(seed: int, size: int = 300) -> list[Change]:

@@ -1,7 +1,7 @@
 """Applying a whole change feed, and the reports on one."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ def test_a_feed_gives_what_applying_it_change_by_change_gives(feed, mode):
     assert rows(apply_changes(feed, settings(mode))) == replayed(FEED, mode)
 
 
+@pytest.mark.parametrize("mode", changes.MODES)
+def test_copies_count_once_with_a_single_sequence_column(spark, mode):
+    untied = [change._replace(at=change.at + timedelta(seconds=change.no)) for change in FEED]
+    applied = apply_changes(frame(spark, untied * 2, COLUMNS), settings(mode, sequence_by=["at"]))
+    assert rows(applied) == replayed(untied, mode)
+
+
 @pytest.mark.parametrize("mode", changes.MODES)
 def test_columns_without_an_order_are_carried_along(feed, mode):
     applied = apply_changes(feed.withColumn("a.map", F.expr("map('no', no)")), settings(mode))

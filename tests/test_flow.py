@@ -1,11 +1,13 @@
 """Running single flows, and passing deliveries on from one layer to the next."""
 
+import os
 from dataclasses import replace
 
 import pytest
 
 from layerflow import ChangeSettings, ConfigError, FlowSpec, Rule, Source, run_flow
-from layerflow.sinks import catalog, tables
+from layerflow.sinks import catalog, markers, tables
+from layerflow.sinks.layout import DELIVERY
 from tests.support import data_files, frame, land, rows
 
 SALES = "id int, version int, store string"
@@ -39,11 +41,11 @@ def test_a_backlog_of_deliveries_is_passed_on_once(spark, table, raw, stop_at, p
     run_flow(spark, intg)
     files = data_files(intg.target.path)
     deliver(spark, raw, *DELIVERIES)
-    with stop_at(tables, "mark"):
+    with stop_at(markers, "mark"):
         run_flow(spark, intg)
     run_flow(spark, intg)
 
-    loaded = rows(catalog.read(spark, intg.target), "id", "store", "_delivery")
+    loaded = rows(catalog.read(spark, intg.target), "id", "store", DELIVERY)
     assert loaded == [(1, "007", "monday"), (1, "008", "wednesday")]
     assert rows(catalog.read(spark, intg.quarantine), "id") == [(2,), (3,)]
     assert files < data_files(intg.target.path)
@@ -62,7 +64,7 @@ def test_an_empty_delivery_gives_an_empty_table(spark, table, raw):
 
 def test_an_unfinished_delivery_is_not_passed_on(spark, table, raw, stop_at):
     deliver(spark, raw, "wednesday")
-    with stop_at(tables, "mark"):
+    with stop_at(markers, "mark"):
         deliver(spark, raw, "thursday")
     run_flow(spark, raw.onward(table("intg")))
     assert rows(catalog.read(spark, table("intg")), "id") == [(1,)]
@@ -76,6 +78,35 @@ def test_the_next_layer_of_a_sharded_table_has_only_its_own_columns(spark, table
     assert rows(catalog.read(spark, table("copy"))) == [(1, 2, "008")]
 
 
+@pytest.mark.parametrize("changes", [None, ChangeSettings(["_c0"], ["_c1"])])
+def test_a_run_that_overwrites_is_refused_by_a_table_that_was_added_to(
+    spark, table, tmp_path, changes
+):
+    spec = FlowSpec(Source("csv", land(tmp_path / "in", {"a.csv": "1,1"})), table("raw"), changes)
+    run_flow(spark, spec, overwrite=False, delivery="first")
+    files = data_files(tmp_path)
+    with pytest.raises(ConfigError, match="cannot be replaced"):
+        run_flow(spark, replace(spec, quarantine=table("held")))
+    assert data_files(tmp_path) == files
+
+
+def test_only_files_with_new_names_or_contents_add_rows(spark, table, tmp_path, stop_at):
+    folder, odd_name = tmp_path / "in/day=1", "a [1]+%20*.csv"
+    spec = FlowSpec(Source("csv", str(tmp_path / "in")), table("raw"))
+
+    def run_with(files):
+        land(folder, files)
+        run_flow(spark, spec, overwrite=False)
+        return rows(catalog.read(spark, spec.target), "_c0", "day")
+
+    assert run_with({odd_name: "x"}) == [("x", 1)]
+    os.utime(folder / odd_name, (1e9, 1e9))
+    assert run_with({}) == [("x", 1)]
+    with stop_at(markers, "mark"):
+        run_with({"b.csv": "x"})
+    assert run_with({odd_name: "y"}) == [("x", 1), ("x", 1), ("y", 1)]
+
+
 def test_a_flow_never_writes_into_its_source(spark, table, tmp_path):
     source = Source("csv", land(tmp_path / "landing", {"a.csv": "1"}))
     with pytest.raises(ConfigError, match="overlap"):

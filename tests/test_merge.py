@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from layerflow import ChangeSettings, ConfigError, DataError
+from layerflow import ChangeSettings, ConfigError, DataError, storage
 from layerflow.operators.changes import MODES
-from layerflow.operators.merge import merge, merged_deliveries, stored_state
-from layerflow.sinks import catalog, tables
+from layerflow.operators.merge import forget_deletes, merge, stored_state, too_late_table
+from layerflow.operators.skew import BROADCAST_LIMIT
+from layerflow.sinks import catalog, folders, markers, tables
 from layerflow.sinks.layout import SHARD
 from layerflow.storage import Journal
 from tests.change_feed import COLUMNS, random_feed, replayed, settings
@@ -43,42 +44,91 @@ def test_a_late_change_does_not_revive_a_deleted_key(spark, table, shards):
 def test_only_the_touched_shard_is_rewritten(spark, table):
     target, sharded = table("things"), replace(BY_VERSION, shards=6)
     merge(frame(spark, [(n, 1, False) for n in range(100)], VERSIONS), target, sharded)
-    before = {path: data_files(path) for path in (target.path, target.state_path)}
+    files = data_files(target.path)
     merge(frame(spark, [(7, 2, False)], VERSIONS), target, sharded)
-    for path, files in before.items():
-        assert len(files) == 6 and len(data_files(path) - files) == 1
+    assert len(files) == 6 and len(data_files(target.path) - files) == 1
     assert published(spark, target) == [(n, 1 + (n == 7), False) for n in range(100)]
+    assert sorted(pq.read_table(target.path)["id"].to_pylist()) == list(range(100))
+
+
+def test_live_rows_are_written_once_and_only_where_keys_leave_or_enter(spark, table, tmp_path):
+    target, columns = table("things", "day"), f"{VERSIONS}, day string"
+    days = ["a/b", None, "50%", "kept", "kept too"]
+    first = [(n, 1, False, days[n // 200]) for n in range(1_000)]
+    merge(frame(spark, first, columns), target, BY_VERSION)
+    before = data_files(tmp_path)
+    moved = [(n, 2, n < 10, "") for n in range(150)] + [(n, 2, True, "x") for n in range(400, 600)]
+    merge(frame(spark, moved, columns), target, BY_VERSION)
+
+    written = sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - before)
+    assert written == (50 + 340) + 210
+    assert {file.parent.name for file in before if file.exists()} == {"day=kept", "day=kept too"}
+    sizes = rows(catalog.read(spark, target).groupBy("day").count())
+    assert sizes == [(None, 340), ("a/b", 50), ("kept", 200), ("kept too", 200)]
 
 
-def test_only_the_delivery_is_shuffled(spark, table, monkeypatch):
-    target, shuffled, insert = table("things"), [], DataFrameWriter.insertInto
+def test_only_the_changed_keys_are_shuffled(spark, table, monkeypatch):
+    target, shuffled = table("things"), []
     merge(frame(spark, [(n, 1, False) for n in range(50)], VERSIONS), target, BY_VERSION)
 
-    def watched(writer, *arguments, **options):
-        shuffled.extend(shuffled_rows(writer._df))
-        insert(writer, *arguments, **options)
+    def watch(owner, name):
+        write = getattr(owner, name)
 
-    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+        def watched(written, *arguments):
+            shuffled.extend(shuffled_rows(written))
+            return write(written, *arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(storage, "checkpointed")
+    watch(tables, "write_folder")
     merge(frame(spark, [(n, 2, False) for n in range(9)], VERSIONS), target, BY_VERSION)
-    assert shuffled == [9]
+    assert shuffled == [9 + 9]
+
+
+def test_keys_that_are_too_many_to_broadcast_are_merged_alike(spark, table, setting):
+    setting(BROADCAST_LIMIT, 0)
+    target = table("contacts", "day")
+    for delivery in (FEED[150:], FEED[:150]):
+        merge(frame(spark, delivery, COLUMNS), target, settings("partial", shards=2))
+    assert published(spark, target) == replayed(FEED, "partial")
 
 
-@pytest.mark.parametrize("step", [(Journal, "add"), (tables, "overwrite"), (tables, "mark")])
+STEPS = [(Journal, "add"), (catalog, "register"), (folders, "clear_away"), (markers, "mark")]
+
+
+@pytest.mark.parametrize("step", STEPS)
 def test_a_stopped_merge_is_completed_by_its_retry(spark, table, stop_at, step):
     target = table("things")
-    merge(frame(spark, [(1, 1, False), (2, 1, False)], VERSIONS), target, BY_VERSION, ["first"])
+    old, new = [(1, 1, False), (2, 1, False)], [(1, 1, False), (3, 1, False)]
+    merge(frame(spark, old, VERSIONS), target, BY_VERSION, ["first"])
     second = frame(spark, [(2, 2, True), (3, 1, False)], VERSIONS)
     with stop_at(*step):
         merge(second, target, BY_VERSION, ["second"])
-    assert merged_deliveries(spark, target) == ["first"]
+    assert markers.completed(spark, target.path) == ["first"]
+    assert published(spark, target) == (old if step in STEPS[:2] else new)
     merge(second, target, BY_VERSION, ["second"])
-    assert published(spark, target) == [(1, 1, False), (3, 1, False)]
+    assert published(spark, target) == new and len(pq.read_table(target.path)) == 2
 
     files = data_files(target.path)
     merge(second, target, BY_VERSION, ["second"])
     assert data_files(target.path) == files
 
 
+def test_changes_that_could_undo_a_forgotten_delete_are_set_aside_once(spark, table):
+    target = table("things")
+    merge(frame(spark, [(1, 3, True), (2, 12, True), (3, 1, False)], VERSIONS), target, BY_VERSION)
+    files = data_files(target.path)
+    for cutoff in ("10", "9"):
+        forget_deletes(spark, target, cutoff)
+    assert data_files(target.path) == files
+    for _ in range(2):
+        late = [(1, 2, False), (2, 9, False), (3, 2, False), (4, 9, False), (5, 10, False)]
+        merge(frame(spark, late * 2, VERSIONS), target, BY_VERSION)
+    assert rows(stored_state(spark, target)) == [(2, 12, True), (3, 2, False), (5, 10, False)]
+    assert rows(catalog.read(spark, too_late_table(target)), "id") == [(1,), (4,)]
+
+
 def test_a_merge_follows_new_columns_and_a_resized_session(spark, table, setting):
     target = table("things")
     merge(frame(spark, [(n, 1, False) for n in range(20)], VERSIONS), target, BY_VERSION)

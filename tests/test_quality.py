@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from layerflow import ConfigError, DataError, FlowSpec, Rule, Source, run_flow
-from layerflow.operators import keys, quality, quarantine
+from layerflow import ConfigError, DataError, FlowSpec, Rule, Source, replay, run_flow
+from layerflow.operators import keys, quality
+from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.skew import BROADCAST_LIMIT
 from layerflow.sinks import catalog
@@ -81,13 +82,13 @@ def test_rules_that_cannot_be_carried_out_are_refused(table):
 @pytest.mark.parametrize("interrupted", [False, True])
 def test_a_replay_releases_rows_exactly_once(spark, spec, stop_at, interrupted):
     run_flow(spark, spec, overwrite=False)
-    relaxed = RULES[:2]
+    relaxed = replace(spec, rules=RULES[:2])
     if interrupted:
         with stop_at(catalog, "reset"):
-            quarantine.replay(spark, spec.target, spec.quarantine, relaxed)
-    quarantine.replay(spark, spec.target, spec.quarantine, relaxed)
+            replay(spark, relaxed)
+    replay(spark, relaxed)
     files = [data_files(table.path) for table in spec.outputs]
-    again = quarantine.replay(spark, spec.target, spec.quarantine, relaxed)
+    again = replay(spark, relaxed)
 
     assert rows(again, "id", "outcome") == [(4, "held")]
     assert [data_files(table.path) for table in spec.outputs] == files
@@ -95,6 +96,21 @@ def test_a_replay_releases_rows_exactly_once(spark, spec, stop_at, interrupted):
     assert rows(catalog.read(spark, spec.quarantine), "id", "failed_rules") == [(4, "has_store")]
 
 
+def test_a_replay_merges_its_rows_under_the_new_warn_and_fail_rules(spark, spec):
+    spec = replace(spec, changes=ChangeSettings(["id"], ["total"]))
+    for delivery in ("first", "second"):
+        run_flow(spark, spec, overwrite=False, delivery=delivery)
+    with pytest.raises(DataError, match="positive"):
+        replay(spark, replace(spec, rules=(Rule("positive", "fail", "total > 0"),)))
+    assert catalog.read(spark, spec.quarantine).count() == 6
+
+    replay(spark, replace(spec, rules=(Rule("positive", "warn", "total > 0"),)))
+    merged = rows(catalog.read(spark, spec.target), "id", "warnings")
+    assert merged == [(1, ""), (2, "small"), (3, "positive")]
+    held = rows(catalog.read(spark, spec.quarantine), "id", "failed_rules")
+    assert held == [(4, "null_sequence")] * 2 and len(data_files(spec.quarantine.path)) == 1
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
 def test_one_faulty_row_keeps_out_its_whole_unit(spark, table, setting, broadcast_limit):
     setting(BROADCAST_LIMIT, broadcast_limit)

@@ -1,5 +1,6 @@
 """Session settings, sizing, concurrent actions and scratch tables."""
 
+import time
 from unittest.mock import MagicMock
 
 import pytest
@@ -37,6 +38,21 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
         side_by_side(spark, [spark.range(1).count, lambda: 1 / 0])
 
 
+def test_no_action_starts_after_one_has_failed(spark):
+    started = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [lambda: time.sleep(1), lambda: 1 / 0, lambda: started.append(1)], 2)
+    assert not started
+
+
+def test_a_journal_finds_its_newest_record(spark, tmp_path):
+    journal = storage.Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for number in range(1, 10):
+        journal.add({"number": number})
+        assert (journal.last_number(), journal.latest()) == (number, {"number": number})
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(2), "numbers")
     assert rows(stored) == [(0,), (1,)]

@@ -3,14 +3,16 @@
 import json
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from layerflow import FlowSpec, Rule, Source, run_flow, start_flow
 from layerflow.plans import loading
-from layerflow.sinks import catalog, tables
+from layerflow.sinks import catalog, markers
 from layerflow.sources.messages import MESSAGE_SCHEMA
+from layerflow.streaming.redelivery import deliver_once, record_offsets
 from layerflow.streaming.routing import Routes, start_routing
 from tests.change_feed import COLUMNS, random_feed, replayed, settings
 from tests.support import data_files, frame, land, rows
@@ -29,9 +31,13 @@ def new_files(folder, file_format, schema=None, **options):
     return Source("cloudFiles", str(folder), prefixed | {"cloudFiles.format": file_format}, schema)
 
 
-def publish(spark, folder, messages):
+def batch_of(spark, messages):
     full = [(topic, 0, offset, None, None, value) for topic, offset, value in messages]
-    frame(spark, full, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+    return frame(spark, full, MESSAGE_SCHEMA).coalesce(1)
+
+
+def publish(spark, folder, messages):
+    batch_of(spark, messages).write.mode("append").parquet(str(folder))
 
 
 def test_each_file_reaches_both_layers_exactly_once(spark, table, landing):
@@ -63,7 +69,7 @@ def test_no_file_is_too_old_to_be_picked_up(spark, table, landing):
     assert rows(catalog.read(spark, spec.target), "id") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("step", [(loading, "add"), (tables, "mark")])
+@pytest.mark.parametrize("step", [(loading, "add"), (markers, "mark")])
 def test_a_failed_batch_is_neither_lost_nor_doubled(spark, table, landing, stop_at, step):
     spec = FlowSpec(new_files(landing, "messages", ID_ONLY), table("raw"))
     publish(spark, landing, [("a", 1, '{"id": 1}')])
@@ -74,6 +80,40 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(spark, table, landing, stop_
     assert rows(catalog.read(spark, spec.target), "id") == [(1,), (2,)]
 
 
+def test_a_failed_batch_loses_nothing_under_a_new_checkpoint(spark, table, landing, stop_at):
+    spec = FlowSpec(new_files(landing, "messages"), table("raw"))
+    publish(spark, landing, [("a", 0, "loaded")])
+    run_flow(spark, spec)
+    publish(spark, landing, [("a", offset, "failed") for offset in range(1, 5)])
+    with stop_at(markers, "mark"):
+        run_flow(spark, spec)
+    checkpoint = Path(spec.target.state_path, "checkpoint")
+    checkpoint.rename(checkpoint.with_name("lost"))
+    run_flow(spark, spec)
+    catalog.reset(spark, spec.target)
+    assert rows(catalog.read(spark, spec.target), "offset_no") == [(n,) for n in range(5)]
+
+
+def test_a_batch_that_reached_one_of_two_tables_is_repeated_only_for_the_other(spark, table):
+    done, failed, batch, sizes = table("done"), table("failed"), batch_of(spark, [("a", 1, "")]), {}
+
+    def count(messages, outputs):
+        sizes.update({output.name: messages.count() for output in outputs})
+
+    record_offsets(batch, f"{done.state_path}/offsets", "first")
+    markers.mark(spark, done.path, ["first"])
+    deliver_once(batch, "second", done.state_path, [done, failed], count)
+    assert sizes == {"done": 0, "failed": 1}
+
+
+def test_a_batch_reads_only_the_ledger_blocks_of_its_own_offsets(spark, tmp_path):
+    earlier = [(topic, n * 10**6, None) for topic in "ab" for n in range(5)]
+    record_offsets(batch_of(spark, earlier), str(tmp_path), "earlier")
+    later = batch_of(spark, [("a", 1, None), ("a", 4 * 10**6 + 1, None)])
+    blocks, _ = record_offsets(later, str(tmp_path), "later")
+    assert len(blocks.inputFiles()) == 4 and len(data_files(tmp_path)) == 12
+
+
 def test_types_of_the_first_run_are_kept_and_later_misfits_rescued(spark, table, landing):
     source = new_files(landing, "csv", inferColumnTypes="true", rescuedDataColumn="rescued")
     raw = FlowSpec(source, table("raw"))

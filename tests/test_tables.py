@@ -2,10 +2,11 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from layerflow import ConfigError, DataError
-from layerflow.sinks import catalog, tables
+from layerflow.sinks import catalog, markers, tables
 from layerflow.sinks.data_files import file_report
 from tests.support import data_files, frame, ordered, rows
 
@@ -76,13 +77,14 @@ def test_a_delivery_is_added_once_and_never_rewritten(spark, table):
     expected = ordered([(1, "a", None), (1, "a", None), (2, None, True)])
     assert rows(catalog.read(spark, target), "id", "store", "gift") == expected
     assert files < data_files(target.path)
+    assert len(pq.read_table(target.path)) == 3
 
 
 def test_an_interrupted_delivery_is_completed_by_its_retry(spark, table, stop_at):
     target, sales = table("sales"), frame(spark, [(1, "a")], SALES)
-    with stop_at(tables, "mark"):
+    with stop_at(markers, "mark"):
         tables.append(sales, target, "monday")
-    assert tables.deliveries(spark, target.path) == []
+    assert markers.completed(spark, target.path) == []
     tables.append(sales, target, "monday")
     assert rows(catalog.read(spark, target)) == [(1, "a", "monday")]
 
