@@ -3,14 +3,11 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from layerflow import storage
-from layerflow.errors import ConfigError, DataError
-
-MAX_COLUMNS = 20_480
-"""The widest schema that is inferred; Spark's CSV reader stops at the same width."""
+from layerflow.errors import ConfigError
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -38,20 +35,17 @@ def save_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     storage.write_text(spark, path, json.dumps(schema.jsonValue(), indent=2))
 
 
-def collect_columns(found: DataFrame) -> list[Row]:
-    """Fetch one row per inferred column, refusing a source that is too wide to be a table."""
-    rows = found.limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise DataError(f"the source has more than {MAX_COLUMNS} columns; declare a schema")
-    return rows
-
-
 def grown(known: StructType, found: StructType) -> StructType:
     """``known`` followed by the columns of ``found`` that it lacks. Names match in any case."""
     taken = {name.lower() for name in known.names}
     return StructType([*known, *(field for field in found if field.name.lower() not in taken)])
 
 
+def hinted(inferred: StructType, hints: StructType) -> StructType:
+    """The hinted columns, whether they were seen or not, and then the other inferred ones."""
+    return StructType([*hints, *(field for field in inferred if field.name not in hints.names)])
+
+
 def changed_types(known: StructType, found: StructType) -> list[str]:
     """The columns that both schemas have, with different types."""
     types = {field.name.lower(): field.dataType.simpleString() for field in known}

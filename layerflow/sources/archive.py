@@ -37,11 +37,12 @@ def restore_lines(
     header: bool = False,
     comment: str = "",
     labels: Sequence[str] = (),
+    prefix: str = "",
 ) -> None:
     """Add the files of a line table to ``folder``.
 
     With ``header``, every part of a file starts with that file's header. ``labels`` are further
-    columns to keep as folder levels, such as ``landed_at``.
+    columns to keep as folder levels, such as ``landed_at``. The name of each level gets ``prefix``.
     """
     levels = [*file_keys(lines), *labels]
     tasks = tasks_for(lines.sparkSession, stored_bytes(lines))
@@ -50,7 +51,8 @@ def restore_lines(
     if header:
         assigned = assigned.unionByName(_header_copies(assigned, levels, comment))
     ordered = assigned.repartitionById(tasks, "task").sortWithinPartitions(*levels, "line_id")
-    _write_parts(ordered.select(*levels, "line"), folder, levels)
+    named = [prefix + level for level in levels]
+    _write_parts(ordered.select(*levels, "line").toDF(*named, "line"), folder, named)
 
 
 def restore_contents(files: DataFrame, folder: str, key: str) -> None:

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from layerflow.functions.columns import any_of, computed_once, first_label, holds, lowered
 from layerflow.functions.scalars import to_type
 from layerflow.operators.skew import join_lookup
-from layerflow.schemas import collect_columns
 from layerflow.sources.csv_records import Dialect, typed_fields
 from layerflow.sources.lines import file_keys, has_content
+from layerflow.sources.malformed import apply_mode
 from layerflow.storage import materialize
 
 # The types that inference tries, narrowest first.
@@ -141,15 +141,20 @@ class HeadedFiles:
 
     def infer_schema(self, types: bool) -> T.StructType:
         """A column for every header name: all text, or with inferred ``types``."""
-        return _schema_of(collect_columns(self.typed_columns() if types else self.columns()))
+        return _schema_of((self.typed_columns() if types else self.columns()).collect())
 
     def records(
-        self, schema: T.StructType, keep: Sequence[str] = (), rescued_column: str | None = None
+        self,
+        schema: T.StructType,
+        keep: Sequence[str] = (),
+        rescued_column: str | None = None,
+        mode: str = "PERMISSIVE",
     ) -> DataFrame:
         """Decode the records; a column that a file's header lacks is null.
 
         ``rescued_column`` gets a JSON object of the values that are unfit or have no column,
-        under their header name, or ``FIELD_<n>`` if they have none.
+        under their header name, or ``FIELD_<n>`` if they have none. For ``mode``, a record is
+        malformed if it has an unfit value, or not as many fields as its header.
         """
         wanted = [name.lower() for name in schema.names]
         # Positions are looked up once per file, not once per record.
@@ -165,7 +170,8 @@ class HeadedFiles:
         rows, values, misfits = typed_fields(split, positions, schema, self.dialect)
         if rescued_column:
             values.append(self._rescued(wanted, misfits).alias(rescued_column))
-        return rows.select(*map(F.expr, keep), *values)
+        malformed = any_of([F.size("_fields") != F.size("_names"), *misfits.values()])
+        return apply_mode(rows, mode, malformed, F.col("line")).select(*map(F.expr, keep), *values)
 
     def _rescued(self, placed: Sequence[str], misfits: dict[str, Column]) -> Column:
         def entry(field: Column, i: Column) -> Column:

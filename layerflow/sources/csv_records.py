@@ -6,17 +6,19 @@ was unfit. Flows that need to know read their files as lines and decode them her
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.functions.columns import any_of, computed_once
+from layerflow.functions.columns import any_of, computed_once, holds
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats, to_type
-from layerflow.sources.lines import has_content
+from layerflow.sources.malformed import apply_mode
 from layerflow.sources.source import Source
 
+_KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -65,12 +67,6 @@ class Dialect:
         quoted = f"{before}{quote}(?:[^{quote}{escape}]++|{escaped})*+{quote}{after}"
         return rf"(?:{quoted}(?={separator}|\n|\z)|{bare})"
 
-    def records(self, content: Column) -> Column:
-        """The records of a whole file, which may end them with LF or CRLF as it pleases."""
-        field, separator = self._field_pattern, self._marks[0]
-        record = rf"({field}(?:{separator}{field})*+)(?:\n|\z)"
-        return F.regexp_extract_all(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit(record))
-
     def split(self, line: Column) -> Column:
         """All fields of a record as written, however many there are."""
         separator = self._marks[0]
@@ -97,15 +93,6 @@ class Dialect:
         return F.when(~field.isin("", self.null_marker), field)
 
 
-def multiline_records(files: DataFrame, dialect: Dialect, header: bool) -> DataFrame:
-    """Cut each file's ``content`` into one ``line`` per record, keeping quoted line breaks."""
-    records = F.filter(
-        dialect.records(F.col("content")), lambda record: has_content(dialect.comment, record)
-    )
-    numbered = files.select("*", F.posexplode(records).alias("_record_no", "line"))
-    return numbered.where(F.col("_record_no") >= int(header)).drop("content", "_record_no")
-
-
 def typed_fields(
     split: DataFrame, positions: Sequence[Column], schema: T.StructType, dialect: Dialect
 ) -> tuple[DataFrame, list[Column], dict[str, Column]]:
@@ -124,22 +111,70 @@ def typed_fields(
     return split.withColumns(texts), values, misfits
 
 
+def _decoded(
+    split: DataFrame,
+    is_uneven: Column,
+    schema: T.StructType,
+    dialect: Dialect,
+    keep: Sequence[str],
+    rescued_column: str | None,
+    mode: str,
+) -> DataFrame:
+    positions = [F.lit(i) for i in range(len(schema))]
+    rows, values, misfits = typed_fields(split, positions, schema, dialect)
+    malformed = any_of([is_uneven, *misfits.values()])
+    if rescued_column:
+        values.append(F.when(malformed, F.col("line")).alias(rescued_column))
+    return apply_mode(rows, mode, malformed, F.col("line")).select(*map(F.expr, keep), *values)
+
+
 def by_position(
     records: DataFrame,
     schema: T.StructType,
     dialect: Dialect,
     keep: Sequence[str] = (),
     rescued_column: str | None = None,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Decode record lines whose fields are in the order of ``schema``.
 
-    Missing and unfit fields are null. ``rescued_column`` gets the whole line if it has an unfit
-    field or the wrong number of fields. ``keep`` are SQL expressions to carry along.
+    Missing and unfit fields are null. ``rescued_column`` gets the whole line if it is malformed:
+    if it has an unfit field or the wrong number of fields. ``keep`` are SQL expressions to carry
+    along.
     """
     split = computed_once(records, "_fields", dialect.split(F.col("line")))
-    positions = [F.lit(i) for i in range(len(schema))]
-    rows, values, misfits = typed_fields(split, positions, schema, dialect)
-    if rescued_column:
-        malformed = any_of([F.size("_fields") != len(schema), *misfits.values()])
-        values.append(F.when(malformed, F.col("line")).alias(rescued_column))
-    return rows.select(*map(F.expr, keep), *values)
+    is_uneven = F.size("_fields") != len(schema)
+    return _decoded(split, is_uneven, schema, dialect, keep, rescued_column, mode)
+
+
+def field_names(schema: T.StructType) -> list[str]:
+    """The columns under which a scan of multi-line files gives the fields of a record."""
+    return [f"_field{i}" for i in range(len(schema))]
+
+
+def multiline_by_position(
+    scanned: DataFrame,
+    schema: T.StructType,
+    dialect: Dialect,
+    keep: Sequence[str] = (),
+    rescued_column: str | None = None,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """Like :func:`by_position`, for records that Spark's reader has split at LF and unquoted.
+
+    A file may mix LF and CRLF, so what is left of the latter is removed here. ``_uneven`` has the
+    text of a record with the wrong number of fields.
+    """
+    written, fields = [F.col(name) for name in field_names(schema)], []
+    for i, field in enumerate(written):
+        is_last = F.coalesce(*written[i + 1 :], F.lit(None)).isNull()
+        ended = F.when(field.endswith("\r") & is_last, F.left(field, F.length(field) - 1))
+        fields.append(F.replace(ended.otherwise(field), F.lit("\r\n"), F.lit("\n")))
+    as_read = F.concat("_uneven", written[0]) if len(schema) > 1 else written[0]
+    marks = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.escape}
+    rewritten = F.to_csv(F.struct(*fields), marks | _KEEP_WHITE_SPACE)
+    line = F.coalesce(F.rtrim("_uneven", F.lit("\r\n")), rewritten)
+    records = scanned.where(~holds(as_read.rlike(r"\A[ \t\r\n]+\z")))
+    split = records.withColumns({"_fields": F.array(*fields), "line": line})
+    how = schema, replace(dialect, quote=""), keep, rescued_column, mode
+    return _decoded(split, F.col("_uneven").isNotNull(), *how)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions.json_values import JsonValue, parse_objects
-from layerflow.schemas import collect_columns
 from layerflow.sources.json_records import storable_names
 from layerflow.sources.lines import file_keys
 
@@ -68,7 +67,7 @@ def _fields_at(path: Path, found: Mapping[Path, Mapping[str, str]]) -> T.StructT
 
     def data_type(name: str, inferred: str) -> T.DataType:
         inner = _fields_at((*path, name), found)
-        if inferred == "array":
+        if inferred == "array" and (*path, name) in found:
             return T.ArrayType(inner[0].dataType if inner else T.StringType())
         # Parquet has no empty structs, and none whose names differ only in case. These stay JSON.
         if inferred == "struct" and inner and storable_names(inner.names) == inner.names:
@@ -80,25 +79,34 @@ def _fields_at(path: Path, found: Mapping[Path, Mapping[str, str]]) -> T.StructT
     return T.StructType([T.StructField(name, data_type(name, types[name])) for name in names])
 
 
-def infer_schema(lines: DataFrame, top_level: DataFrame | None = None) -> T.StructType:
-    """A schema that holds every value of every line. It takes one pass per level of nesting.
+def schema_of(fields: DataFrame) -> T.StructType:
+    """The schema for a result of :func:`infer_fields`. Objects and arrays are kept as JSON text."""
+    return _fields_at((), {(): {row.field_name: row.inferred_type for row in fields.collect()}})
 
-    ``top_level`` may give the stored result of :func:`infer_fields`, which saves the first pass.
+
+def infer_schema(lines: DataFrame) -> T.StructType:
+    """A column for every top-level field, found in one pass however wide or deep its values are."""
+    return schema_of(infer_fields(lines))
+
+
+def infer_nested_schema(lines: DataFrame) -> T.StructType:
+    """A schema with structs and arrays at every depth. It takes one pass per level of nesting.
+
+    Every name becomes a field, so this does not suit objects that are keyed by data.
     """
     found: dict[Path, dict[str, str]] = {}
     values = _members(lines)
-    level = _types(values) if top_level is None else top_level
     while True:
         nested = set()
-        for *parent, name, inferred, _ in collect_columns(level):
+        for *parent, name, inferred, _ in _types(values).collect():
             found.setdefault(tuple(parent), {})[name] = inferred
             if inferred in ("struct", "array"):
+                found[*parent, name] = {}
                 nested.add(name)
         if not nested:
             return _fields_at((), found)
         *path, _ = values.columns
         values = _children(values.where(F.col(path[-1]).isin(nested)), f"name_{len(path)}")
-        level = _types(values)
 
 
 def field_drift(lines: DataFrame, declared: Sequence[str]) -> DataFrame:

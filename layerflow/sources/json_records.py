@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.functions.columns import columns, computed_once, quote
+from layerflow.functions.columns import any_of, column, columns, computed_once, quote
 from layerflow.functions.json_values import JsonValue, parse_objects
 from layerflow.functions.scalars import ISO_FORMATS, TimeFormats
 from layerflow.sources.lines import file_keys, has_content, numbered
+from layerflow.sources.malformed import apply_mode
 
 CORRUPT_RECORD = "_corrupt_record"
 """Holds the whole text of a line or payload that is no JSON object."""
@@ -36,14 +37,19 @@ def decode_objects(
     formats: TimeFormats = ISO_FORMATS,
     keep: Sequence[str] = (),
     rescued_column: str | None = None,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Decode a column of JSON objects into the ``keep`` SQL expressions and a column per field.
 
     Fields are matched by exact name, and unfit values are null. ``rescued_column`` gets a JSON
     object of the unfit and undeclared values, or null if there are none. A text that is no JSON
-    object fills only ``_corrupt_record``.
+    object fills only ``_corrupt_record``. For ``mode``, that and an unfit value are malformed.
     """
     parsed, record = parse_objects(rows, text_column)
+    if mode != "PERMISSIVE":
+        faults = [record[field.name].misfits(field.dataType, formats) for field in schema]
+        faults.append(f"{record.is_absent} AND {quote(text_column)} IS NOT NULL")
+        parsed = apply_mode(parsed, mode, any_of(map(F.expr, faults)), column(text_column))
     kept, extras = rows.selectExpr(*keep).columns, {}
     if rescued_column:
         parsed = computed_once(parsed, "_surplus", F.expr(record.surplus(schema, formats).members))

@@ -42,11 +42,14 @@ def without_headers(lines: DataFrame, comment: str = "") -> DataFrame:
     return content.join(materialize(headers, "headers"), [*keys, "line_id"], "left_anti")
 
 
-def landed_by_file(lines: DataFrame) -> DataFrame:
-    """Give all lines of a file the ``landed_at`` of its first, so that no cut in time splits it."""
-    keys = file_keys(lines)
-    firsts = lines.where(has_content()).groupBy(*keys)
-    times = materialize(firsts.agg(F.min_by("landed_at", "line_id").alias("landed_at")), "arrivals")
+def landed_by_file(lines: DataFrame, earliest: bool = False) -> DataFrame:
+    """Give all lines of a file one ``landed_at``, so that no cut in time splits it.
+
+    It is that of the first line with content, or else the ``earliest`` of all.
+    """
+    keys, order = file_keys(lines), "landed_at" if earliest else "line_id"
+    files = (lines if earliest else lines.where(has_content())).groupBy(*keys)
+    times = materialize(files.agg(F.min_by("landed_at", order).alias("landed_at")), "arrivals")
     return join_lookup(lines.drop("landed_at"), times, keys)
 
 

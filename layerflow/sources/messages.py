@@ -70,8 +70,7 @@ def decode_payloads(messages: DataFrame, source: Source) -> DataFrame:
         return messages
     envelope = [*MESSAGE_KEY, "enqueued_at", "msg_key"]
     keep = [*envelope, "if(msg_value IS NULL, 'tombstone', 'decoded') AS payload_state"]
-    decoded = decode_objects(
-        messages, "msg_value", source.schema, source.time_formats, keep, source.rescued_column
-    )
+    how = source.time_formats, keep, source.rescued_column, source.parse_mode
+    decoded = decode_objects(messages, "msg_value", source.schema, *how)
     state = f"if({CORRUPT_RECORD} IS NULL, payload_state, 'corrupt')"
     return decoded.withColumn("payload_state", F.expr(state))

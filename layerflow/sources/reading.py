@@ -1,6 +1,6 @@
 """Reading a flow's source: a scan of it, decoded into records."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow import storage
+from layerflow import schemas, storage
 from layerflow.errors import ConfigError, DataError
 from layerflow.operators.skew import spread
-from layerflow.schemas import has_case_twins
 from layerflow.session import session_with
-from layerflow.sinks import tables
-from layerflow.sinks.layout import DELIVERY, SHARD, Layout, Upkeep, read_layout
+from layerflow.sinks import folders
+from layerflow.sinks.layout import DELIVERY, SHARD, read_layout
 from layerflow.sources import csv_records, json_fields, messages
 from layerflow.sources.csv_headers import HeadedFiles
 from layerflow.sources.csv_records import Dialect
@@ -52,40 +51,28 @@ def decode(
         return messages.decode_payloads(scanned, source)
     if not source.is_read_as_text:
         return scanned
-    keep, rescued = source.origin_columns, source.rescued_column
+    how = source.origin_columns, source.rescued_column, source.parse_mode
+
+    def chosen(infer: Callable[[], StructType]) -> StructType:
+        return choose_schema(lambda: schemas.hinted(infer(), source.schema_hints))
+
     if source.content == "json":
-        schema = choose_schema(lambda: json_fields.infer_schema(scanned))
+        is_deep = source.flag("inferNestedTypes")
+        infer = json_fields.infer_nested_schema if is_deep else json_fields.infer_schema
+        schema = chosen(lambda: infer(scanned))
         lines = scanned.where(has_content())
-        return decode_objects(lines, "line", schema, source.time_formats, keep, rescued)
+        return decode_objects(lines, "line", schema, source.time_formats, *how)
     dialect = Dialect.of(source)
     if source.matches_headers:
         files = _headed_files(scanned, source, headless)
-        schema = choose_schema(lambda: files.infer_schema(source.flag("inferColumnTypes")))
-        return files.records(schema, keep, rescued)
+        return files.records(chosen(lambda: files.infer_schema(source.infers_types)), *how)
     if source.flag("multiLine"):
-        lines = csv_records.multiline_records(scanned, dialect, source.flag("header"))
-    elif source.is_archive and source.flag("header"):
+        return csv_records.multiline_by_position(scanned, source.schema, dialect, *how)
+    if source.is_archive and source.flag("header"):
         lines = without_headers(scanned, dialect.comment)
     else:
         lines = scanned.where(has_content(dialect.comment))
-    return csv_records.by_position(lines, source.schema, dialect, keep, rescued)
-
-
-def read_deliveries(
-    spark: SparkSession, path: str, layout: Layout, deliveries: Sequence[str]
-) -> DataFrame:
-    """Read some deliveries of an appended table, each row with its ``_delivery``."""
-    folders = [tables.delivery_folder(path, delivery) for delivery in deliveries]
-    # A delivery without rows may have no folder.
-    filled = [folder for folder in folders if storage.exists(spark, folder)]
-    return spark.read.schema(layout.schema).option("basePath", path).parquet(*filled)
-
-
-def _read_target(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read another flow's target with the types it was written with, less unfinished deliveries."""
-    if layout.upkeep == Upkeep.APPENDED:
-        return read_deliveries(spark, path, layout, tables.deliveries(spark, path)).drop(DELIVERY)
-    return spark.read.schema(layout.schema).parquet(path).drop(SHARD)
+    return csv_records.by_position(lines, source.schema, dialect, *how)
 
 
 def _with_json_schema(spark: SparkSession, source: Source) -> Source:
@@ -96,7 +83,7 @@ def _with_json_schema(spark: SparkSession, source: Source) -> Source:
     """
     exact = session_with(spark, {"spark.sql.caseSensitive": "true"})
     schema = exact.read.options(**source.reader_options).json(source.path).schema
-    if has_case_twins(schema):
+    if schemas.has_case_twins(schema):
         return replace(source, options={**source.options, "strictParsing": "true"})
     return replace(source, schema=schema)
 
@@ -122,7 +109,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
         raise ConfigError("a broker is read as a stream; archive its messages to read them whole")
     if source.content == "parquet" and source.schema is None and not source.options:
         if layout := read_layout(spark, source.path):
-            return _read_target(spark, source.path, layout)
+            return folders.read_table(spark, source.path, layout).drop(DELIVERY, SHARD)
     try:
         if source.stored_format == "json" and not source.schema and not source.is_read_as_text:
             source = _with_json_schema(spark, source)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from layerflow import schemas
+from layerflow import schemas, storage
 from layerflow.functions.columns import column, columns
-from layerflow.sources import messages
+from layerflow.sources import csv_records, messages
 from layerflow.sources.source import Source
 
 type Reader = DataFrameReader | DataStreamReader
@@ -22,11 +22,7 @@ _FILE_FACTS = {
     "landed_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
 }
 
-# With a separator that cannot occur inside a line, the CSV reader yields whole lines. Unlike the
-# text reader, it can skip each file's header and knows other encodings.
-_WHOLE_LINES = {
-    "sep": "\r",
-    "quote": "",
+_UNCONVERTED = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -34,6 +30,18 @@ _WHOLE_LINES = {
     "enforceSchema": True,
 }
 
+# With a separator that cannot occur inside a line, the CSV reader yields whole lines. Unlike the
+# text reader, it can skip each file's header and knows other encodings.
+_WHOLE_LINES = _UNCONVERTED | {"sep": "\r", "quote": ""}
+
+
+def _load(reader: Reader, source: Source, file_format: str) -> DataFrame:
+    if not source.files:
+        return reader.format(file_format).load(source.path)
+    if all(file.startswith(source.path + "/") for file in source.files):
+        reader = reader.option("basePath", source.path)
+    return reader.format(file_format).load(list(map(storage.literally, source.files)))
+
 
 def _under_schema(reader: Reader, source: Source, schema: StructType) -> Reader:
     """Folder levels are read as text, or Spark would guess at their types."""
@@ -51,26 +59,33 @@ def _with_file_facts(files: DataFrame, source: Source) -> DataFrame:
 
 
 def scan_lines(reader: Reader, source: Source, skip_headers: bool) -> DataFrame:
-    """One row per ``line``. That of a CSV file also has the ``_split`` of the file it lies in."""
+    """One row per ``line``; where headers matter, also with the ``_split`` that it lies in."""
     reader = _under_schema(reader, source, schemas.text_schema(["line"]))
     reader = reader.options(**source.reader_options)
-    if source.content == "json" and not source.option("encoding"):
-        return _with_file_facts(reader.text(source.path), source)
-    lines = reader.options(**_WHOLE_LINES, header=skip_headers).csv(source.path)
+    encoding = source.option("encoding") or source.option("charset")
+    if not (encoding or skip_headers or source.matches_headers):
+        return _with_file_facts(_load(reader, source, "text"), source)
+    lines = _load(reader.options(**_WHOLE_LINES, header=skip_headers), source, "csv")
     return _with_file_facts(lines.withColumn("_split", F.col("_metadata.file_block_start")), source)
 
 
-def _scan_contents(reader: Reader, source: Source) -> DataFrame:
-    reader = _under_schema(reader, source, schemas.text_schema(["content"]))
-    return _with_file_facts(reader.text(source.path, wholetext=True), source)
+def _scan_fields(reader: Reader, source: Source) -> DataFrame:
+    """Stream the records of multi-line CSV files, one at a time, with all fields as text."""
+    names = [*csv_records.field_names(source.schema), "_uneven"]
+    reader = _under_schema(reader, source, schemas.text_schema(names))
+    reader = reader.options(**_UNCONVERTED, lineSep="\n", columnNameOfCorruptRecord="_uneven")
+    return _with_file_facts(_load(reader, source, "csv"), source)
 
 
 def _scan_rows(reader: Reader, source: Source, schema: StructType | None) -> DataFrame:
     if schema:
         reader = _under_schema(reader, source, schema)
-    elif source.flag("inferColumnTypes"):
+    elif source.content == "parquet":
+        # Otherwise Spark takes the columns of one file, and drops those that only others have.
+        reader = reader.option("mergeSchema", source.option("mergeSchema", "true"))
+    elif source.infers_types:
         reader = reader.option("inferSchema", True)
-    rows = reader.format(source.content).load(source.path)
+    rows = _load(reader, source, source.content)
     if not source.origin_columns and not source.folder_columns:
         return rows
     located = _with_file_facts(rows, source)
@@ -86,13 +101,13 @@ def scan(reader: Reader, source: Source, stored_schema: StructType | None = None
     """
     reader = reader.options(**source.reader_options)
     if source.content == "messages":
-        stored = reader.schema(messages.MESSAGE_SCHEMA).parquet(source.path)
+        stored = _load(reader.schema(messages.MESSAGE_SCHEMA), source, "parquet")
         return messages.subscribed(stored, source)
     if source.is_archive:
-        return (reader.schema(stored_schema) if stored_schema else reader).parquet(source.path)
+        return _load(reader.schema(stored_schema) if stored_schema else reader, source, "parquet")
     if not source.is_read_as_text:
         return _scan_rows(reader, source, stored_schema or source.schema)
     if source.flag("multiLine"):
-        return _scan_contents(reader, source)
+        return _scan_fields(reader, source)
     has_headers = source.content == "csv" and source.flag("header")
     return scan_lines(reader, source, skip_headers=has_headers and not source.matches_headers)

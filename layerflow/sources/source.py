@@ -17,6 +17,21 @@ ALL_FORMATS = (*FILE_FORMATS, *BROKER_FORMATS, NEW_FILES_FORMAT, *ARCHIVE_FORMAT
 
 RESCUED_DATA = "_rescued_data"
 
+PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
+
+# Options of Spark's CSV and JSON readers that layerflow's own decoding cannot honour.
+_SPARK_ONLY_OPTIONS = """
+    allowBackslashEscapingAnyCharacter allowComments allowNonNumericNumbers
+    allowNumericLeadingZeros allowSingleQuotes allowUnquotedControlChars allowUnquotedFieldNames
+    charToEscapeQuoteEscaping columnNameOfCorruptRecord dropFieldIfAllNull emptyValue locale
+    nanValue negativeInf positiveInf prefersDecimal primitivesAsString samplingRatio
+    singleVariantColumn timeZone unescapedQuoteHandling
+""".split()
+
+
+def _declared(columns: str) -> StructType:
+    return StructType.fromDDL(columns) if columns else StructType()
+
 
 @dataclass(frozen=True)
 class Source:
@@ -36,12 +51,16 @@ class Source:
 
     - ``rescuedDataColumn``: a column that keeps whatever does not fit the schema.
     - ``inferColumnTypes``: infer the types of CSV columns instead of reading text.
+    - ``inferNestedTypes``: infer structs and arrays in JSON instead of keeping them as text.
+    - ``schemaHints``: names and types of columns that are not left to inference.
     - ``schemaEvolutionMode``: ``addNewColumns`` lets the schema of new files grow.
     - ``matchHeader``: match CSV fields to columns by each file's header, not by position.
     - ``strictParsing``: accept only values that are written exactly as their type demands.
     - ``originColumns``: comma-separated SQL expressions over ``file_name``, ``landed_at`` and
       the folder columns, to keep with each row.
     - ``folderColumns``: names and types of the ``name=value`` folder levels of the source.
+
+    ``files`` may narrow a read to some of the files at ``path``.
     """
 
     format: str
@@ -49,6 +68,7 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict)
     schema: StructType | None = None
     details: Mapping[str, str | None] = field(default_factory=dict)
+    files: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.stored_format not in (*FILE_FORMATS, *ARCHIVE_FORMATS) and not self.is_broker:
@@ -57,9 +77,15 @@ class Source:
             by_position = self.content == "csv" and not self.matches_headers
             if self.content == "parquet" or (self.flag("multiLine") and not by_position):
                 raise ConfigError(
-                    "rescuedDataColumn, matchHeader and strictParsing need a record per line, "
+                    "layerflow's own decoding options need a record per line, "
                     "or multi-line CSV that is read by position under a declared schema"
                 )
+        if self.is_read_as_text or self.content == "messages":
+            unmet = [n for n in _SPARK_ONLY_OPTIONS if self.option(n, "false").lower() != "false"]
+            if unmet:
+                raise ConfigError(f"layerflow decodes this source itself and cannot honour {unmet}")
+            if self.parse_mode not in PARSE_MODES:
+                raise ConfigError(f"mode must be one of {PARSE_MODES}, not {self.parse_mode!r}")
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -104,7 +130,16 @@ class Source:
 
     @property
     def _asks_for_decoding(self) -> bool:
-        return any([self.rescued_column, self.flag("matchHeader"), self.flag("strictParsing")])
+        flags = map(self.flag, ("matchHeader", "strictParsing"))
+        return any([self.rescued_column, self.option("schemaHints"), *flags])
+
+    @property
+    def parse_mode(self) -> str:
+        return self.option("mode", "PERMISSIVE").upper()
+
+    @property
+    def infers_types(self) -> bool:
+        return self.flag("inferColumnTypes") or self.flag("inferSchema")
 
     @property
     def is_read_as_text(self) -> bool:
@@ -135,8 +170,12 @@ class Source:
 
     @property
     def folder_columns(self) -> StructType:
-        declared = self.option("folderColumns")
-        return StructType.fromDDL(declared) if declared else StructType()
+        return _declared(self.option("folderColumns", ""))
+
+    @property
+    def schema_hints(self) -> StructType:
+        hints = self.option("schemaHints", "")
+        return _declared(hints.lower() if self.content == "csv" else hints)
 
     @property
     def time_formats(self) -> TimeFormats:

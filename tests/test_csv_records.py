@@ -8,12 +8,13 @@ import random
 import pytest
 from pyspark.sql.types import StructType
 
-from layerflow import schemas
+from layerflow import Source, schemas
 from layerflow.operators.skew import BROADCAST_LIMIT
 from layerflow.sources import csv_records
 from layerflow.sources.csv_headers import HeadedFiles, save_schemas
 from layerflow.sources.csv_records import Dialect
-from tests.support import frame, line_table, ordered, rows
+from layerflow.sources.reading import read_source
+from tests.support import final_plan, land, line_table, ordered, rows
 
 ID_AND_NAME = StructType().add("id", "long").add("name", "string")
 
@@ -24,6 +25,11 @@ def by_position(spark, lines, dialect):
     return [row[1:] for row in rows(result)]
 
 
+def multiline(spark, folder, files):
+    options = {"header": "true", "multiLine": "true", "escape": '"', "rescuedDataColumn": "rescued"}
+    return read_source(spark, Source("csv", land(folder, files), options, ID_AND_NAME))
+
+
 def test_well_formed_records_keep_their_text(spark):
     expected = {
         '1,"a, \\"b\\""': (1, 'a, "b"', None),
@@ -48,17 +54,30 @@ def test_a_dialect_sets_separator_null_marker_and_trimming(spark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_multiline_files_round_trip(spark, line_end):
+def test_multiline_files_round_trip(spark, tmp_path, line_end):
     draw = random.Random(3)
     signs = ['"', ",", "\n", "\\", " ", "é"]
     records = [(n, "".join(draw.choices(signs, k=draw.randint(1, 6)))) for n in range(200)]
     records.append((200, 'long "value"\n' * 5_000))
     content = io.StringIO()
     csv.writer(content, lineterminator=line_end).writerows([("id", "name"), (), *records])
-    dialect = Dialect(escape='"')
-    files = frame(spark, [(content.getvalue(),), ("id,name",)], "content string")
-    lines = csv_records.multiline_records(files, dialect, header=True)
-    assert rows(csv_records.by_position(lines, ID_AND_NAME, dialect)) == records
+    loaded = multiline(spark, tmp_path, {"a.csv": content.getvalue(), "b.csv": "id,name"})
+    assert rows(loaded) == [(*record, None) for record in records]
+    assert "FileScan csv" in final_plan(loaded)
+
+
+def test_a_multiline_file_may_mix_its_line_ends(spark, tmp_path):
+    content = 'id,name\r\n1,a\n2,"b\r\nc"\r\n \t\r\n\r\n3,\r\n,\n4\r\nx,"y,"\r\n5,a,b\r\n6,z'
+    assert rows(multiline(spark, tmp_path, {"a.csv": content})) == [
+        (None, None, None),
+        (None, "y,", 'x,"y,"'),
+        (1, "a", None),
+        (2, "b\nc", None),
+        (3, None, None),
+        (4, None, "4"),
+        (5, "a", "5,a,b"),
+        (6, "z", None),
+    ]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])

@@ -1,6 +1,7 @@
 """Inferring the fields of JSON lines, and watching them drift."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 from layerflow.sources import json_fields
 from tests.support import line_table, rows
@@ -30,12 +31,21 @@ def test_nested_types_widen_by_the_same_rules(spark):
         '{"items": [{"n": 2.0, "gift": true}, null], "grid": [[2], []], "either": {"n": 1}}',
         '{"either": [1]}',
     ]
-    assert json_fields.infer_schema(line_table(spark, {"a": lines})).simpleString() == (
+    assert json_fields.infer_nested_schema(line_table(spark, {"a": lines})).simpleString() == (
         "struct<cased:string,either:string,empty:string,grid:array<array<bigint>>,"
         "items:array<struct<gift:boolean,n:double,tags:array<string>>>>"
     )
 
 
+def test_one_pass_infers_a_schema_however_wide_or_deep_the_values_are(spark):
+    lines = [f'{{"id": {n}, "attrs": {{"k{n}": 1}}}}' for n in range(21_000)]
+    lines.append('{"deep": ' + "[" * 30 + "]" * 30 + "}")
+    with patch.object(json_fields, "_types", wraps=json_fields._types) as passes:
+        schema = json_fields.infer_schema(line_table(spark, {"a": lines}))
+    assert schema.simpleString() == "struct<attrs:string,deep:string,id:bigint>"
+    assert passes.call_count == 1
+
+
 def test_drift_shows_when_each_kind_was_seen(spark):
     files = {"a": ['{"id": "x"}', '{"id": "y", "new": null}'], "b": ['{"id": "z"}', '{"id": 1}']}
     first, second = datetime(2024, 1, 1), datetime(2024, 1, 2)

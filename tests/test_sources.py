@@ -35,6 +35,51 @@ def test_json_gets_a_column_for_every_field_and_keeps_broken_lines(spark, tmp_pa
     ]
 
 
+def test_hinted_fields_keep_the_spelling_of_numbers(spark, tmp_path):
+    ids = ["1.50", "12345678901234567890", "7"]
+    folder = land(tmp_path, {"a.json": "".join(f'{{"id": {n}, "of": [{n}]}}\n' for n in ids)})
+    records = read_source(spark, Source("json", folder, {"schemaHints": "id string, unseen date"}))
+    assert rows(records, "id", "unseen", "of") == [(n, None, f"[{n}]") for n in ids]
+
+
+def test_parquet_files_with_different_columns_keep_them_all(spark, tmp_path):
+    for columns in ("a int, b int", "a int, c int"):
+        frame(spark, [(1, 2)], columns).write.parquet(str(tmp_path), "append")
+    records = read_source(spark, Source("parquet", str(tmp_path)))
+    assert rows(records, "a", "b", "c") == [(1, None, 2), (1, 2, None)]
+
+
+@pytest.mark.parametrize(
+    ("source_format", "content", "option"),
+    [
+        ("csv", "id\n1\nzz", "strictParsing"),
+        ("csv", "id\n1\n2,zz", "matchHeader"),
+        ("json", '{"id": 1, "other": 2}\n{"id": "zz"}', "strictParsing"),
+    ],
+)
+def test_the_parse_mode_is_honoured(spark, tmp_path, source_format, content, option):
+    def read(mode):
+        options, schema = HEADER | {option: "true", "mode": mode}, StructType.fromDDL("id long")
+        source = Source(source_format, land(tmp_path, {"a": content}), options, schema)
+        return read_source(spark, source)
+
+    assert rows(read("dropMalformed"), "id") == [(1,)]
+    with pytest.raises(Exception, match="FAILFAST.*zz"):
+        rows(read("FAILFAST").where("id = 1"))
+
+
+def test_options_that_decoding_cannot_honour_are_refused():
+    with pytest.raises(ConfigError, match="allowComments"):
+        Source("cloudFiles", "landing", {"cloudFiles.format": "json", "allowComments": "true"})
+
+
+def test_strict_trimming_takes_only_spaces_and_tabs(spark, tmp_path):
+    flags = ["strictParsing", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"]
+    folder, schema = land(tmp_path, {"a": " \fx\f\t\n\f\n"}), StructType.fromDDL("a string")
+    source = Source("csv", folder, dict.fromkeys(flags, "true"), schema)
+    assert rows(read_source(spark, source)) == [("\f",), ("\fx\f",)]
+
+
 def test_folder_columns_keep_their_declared_types(spark, tmp_path):
     land(tmp_path / "store=007/day=2024-01-02", {"a.json": '{"id": 1}'})
     source = Source("json", str(tmp_path), {"folderColumns": "store string, day date"})
