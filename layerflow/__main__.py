@@ -31,13 +31,14 @@ def _parser() -> argparse.ArgumentParser:
         text = f"{meaning} (default: {default})"
         parser.add_argument(name, type=_yes_or_no, metavar="y|n", default=default, help=text)
 
-    parser.add_argument("--control_file_path", help="JSON control file")
+    parser.add_argument("--control_file_path", help="JSON control file, or a glob of several")
     parser.add_argument("--control_metadata_path", required=True, help="where the specs are kept")
     parser.add_argument("--env", default="dev", help="environment to resolve (default: dev)")
     switch("--reload_control_flow", "y", "rebuild the spec tables from the control file")
     switch("--overwrite", "y", "replace the targets instead of adding a delivery")
     switch("--local_mode", "n", "run on this machine alone")
     switch("--preview", "n", "print the first rows of each loaded table")
+    switch("--describe", "n", "print the specs and the description of each loaded table")
     parser.add_argument("--group", help="run only the flows of this group")
     parser.add_argument("--layer", choices=LAYERS, help="run only this layer")
     parser.add_argument("--delivery", help="name of the delivery when overwrite is off")
@@ -66,11 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             delivery=given.delivery,
             root=given.root,
             flows_at_once=given.flows_at_once,
+            describe=given.describe,
         )
     except LayerflowError as error:
         print(f"layerflow: {error}", file=sys.stderr)
         return 1
-    for flow_id, layer, database, name, path, row_count in summary.collect():
+    for flow_id, layer, database, name, path, row_count, *_ in summary.collect():
         print(f"flow {flow_id}, {layer}: {database}.{name} has {row_count} rows")
         if given.preview:
             catalog.preview(spark, Table(database, name, path)).show(truncate=False)

@@ -31,8 +31,13 @@ _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 
 # A quote that is written as its code point, after any number of escaped backslashes.
 _CODED_QUOTE = r"(?<!\\)((?:\\\\)*+\\)u0022"
-# Everything up to the next number that is outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+# Everything up to the next number outside a string, and that number if it is a valid value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+# Part of every number that Spark might print in another way.
+_RESPELLED = r"[0-9][.eE][0-9+-]|-0(?![0-9])"
 # A number that was put in quotes; unlike a string it has no mark.
 _QUOTED_NUMBER = r'"([0-9-][^"]*+)"'
 
@@ -42,6 +47,10 @@ def _marked(text: str) -> str:
     return f"""replace(if(contains({text}, 'u0022'), {uncoded}, {text}), '"', '" ')"""
 
 
+def _numbers_quoted(marked: str) -> str:
+    return f"""regexp_replace({marked}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
+
+
 def _marked_name(name: str) -> str:
     return literal(" " + name.replace('"', '" '))
 
@@ -62,7 +71,8 @@ class JsonValue:
         marked: The value as text with its marks; null if it is absent or a JSON null.
         spelled: The same value from a copy of the document that has its numbers in quotes. The
             copy is only made in rows where a number like ``12.50`` is read as text. Without it,
-            such a number is given as Spark prints it.
+            such a number is given as Spark prints it. It is ``marked`` itself where the document
+            was parsed with its numbers in quotes to begin with.
         depth: How many lambdas enclose the value; this keeps their variables apart.
     """
 
@@ -107,10 +117,17 @@ class JsonValue:
         if self.spelled:
             # Spark prints every fraction with a point or as infinite, and -0 without its sign.
             inexact = f"{value} = '0' OR contains({value}, '.') OR contains({value}, 'Infinity')"
+            if self.spelled == value:
+                inexact = f"""contains({value}, '"')"""
             written = f"regexp_replace({self.spelled}, {literal(_QUOTED_NUMBER)}, '$1')"
             other = f"if({inexact}, {written}, {value})"
         return _unmarked(f"if({self.is_string}, substr({value}, 2), {other})")
 
+    @property
+    def texts(self) -> str:
+        """An object as a map from names to texts, in one step; empty for any other value."""
+        return _read(f"if({self.is_object}, {_unmarked(self.marked)}, '{{}}')", _MEMBERS)
+
     @property
     def json(self) -> str:
         """The value as JSON text; null for a JSON null."""
@@ -231,14 +248,18 @@ class JsonObject:
         return f"if(size({self.members}) > 0, '{{' || {body} || '}}', NULL)"
 
 
-def parse_object_list(rows: DataFrame, text: str, name: str) -> DataFrame:
+def parse_object_list(rows: DataFrame, text: str, name: str, spelled: bool = False) -> DataFrame:
     """Add column ``name``: the members of each JSON object in a comma-separated ``text``.
 
-    It is null unless the whole text is valid and has nothing but objects and nulls.
+    It is null unless the whole text is valid and has nothing but objects and nulls. With
+    ``spelled``, the members keep the spelling of their numbers.
     """
+    marked = _marked(text)
+    if spelled:
+        marked = f"if({text} RLIKE {literal(_RESPELLED)}, {_numbers_quoted(marked)}, {marked})"
     # Spark's parser stops after the first value. The text has been read to its end exactly if the
     # list closes with this last object, whose unmarked name no text can bring.
-    listed = _read(f"""'[' || {_marked(text)} || ',{{"end":""}}]'""", f"array<{_MEMBERS}>")
+    listed = _read(f"""'[' || {marked} || ',{{"end":""}}]'""", f"array<{_MEMBERS}>")
     is_whole = "try_element_at(_listed, -1)['end'] = ''"
     objects = f"if({is_whole}, slice(_listed, 1, size(_listed) - 1), NULL)"
     parsed = rows.withColumn("_listed", F.expr(listed))
@@ -250,5 +271,4 @@ def parse_objects(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonObj
     text = quote(text_column)
     parsed = parse_object_list(rows, text, "_members")
     single = parsed.withColumn("_members", F.expr("if(size(_members) = 1, _members[0], NULL)"))
-    quoted = f"""regexp_replace({_marked(text)}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-    return single, JsonObject("_members", _read(quoted, _MEMBERS))
+    return single, JsonObject("_members", _read(_numbers_quoted(_marked(text)), _MEMBERS))

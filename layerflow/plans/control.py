@@ -10,28 +10,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
-from layerflow.functions.columns import small_frame
+from layerflow.functions.columns import FILE_PATH, small_frame
 from layerflow.functions.json_values import JsonObject, JsonValue, parse_object_list
 
 LAYERS = ("raw", "intg")
 ENTRY_KEY = ["file_id", "entry_no"]
 
-
-def read_control_file(spark: SparkSession, path: str) -> DataFrame:
-    """One control file, as the single row that the other functions expect."""
-    file = {"file_id": 1, "file_name": path, "content": storage.read_text(spark, path)}
-    return small_frame(spark, [file], "file_id bigint, file_name string, content string")
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def read_control_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for the control file at a qualified path, or for each one that it matches as a glob.
+
+    As for Spark's readers, a matching folder stands for the files in it, and lends them its name.
+    """
+    schema = "file_id string, file_name string, content string"
+    if storage.literally(path) == path or storage.is_file(spark, path):
+        file = {"file_id": path, "file_name": path, "content": storage.read_text(spark, path)}
+        return small_frame(spark, [file], schema)
+    if not storage.has_match(spark, path):
+        return small_frame(spark, [], schema)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    location = F.expr(FILE_PATH)
+    return files.select(
+        location.alias("file_id"),
+        F.substring_index(location, "/", path.count("/") + 1).alias("file_name"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("content"),
+    )
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file with its ``entries``: null unless it is one object or an array of them."""
+    """Each file with its ``entries``: null unless it is blank, an object or an array of them."""
     trimmed = files.selectExpr("file_id", "file_name", r"btrim(content, ' \t\r\n') AS content")
     shaped = trimmed.withColumn("is_array", F.expr("content LIKE '[%]'"))
-    listed = "if(is_array, substr(content, 2, length(content) - 2), content)"
+    listed = r"btrim(if(is_array, substr(content, 2, length(content) - 2), content), ' \t\r\n')"
+    shaped = shaped.withColumn("listed", F.expr(listed))
+    parsed = parse_object_list(shaped, "listed", "entries", spelled=True)
     is_readable = "(is_array OR size(entries) = 1) AND forall(entries, entry -> entry IS NOT NULL)"
-    return parse_object_list(shaped, listed, "entries").selectExpr(
-        "file_id", "file_name", f"if({is_readable}, entries, NULL) AS entries"
-    )
+    entries = f"CASE WHEN {is_readable} THEN entries WHEN listed = '' THEN array() END AS entries"
+    return parsed.selectExpr("file_id", "file_name", entries)
 
 
 def explode_entries(parsed_files: DataFrame) -> DataFrame:
@@ -47,7 +64,7 @@ def entries_of(files: DataFrame) -> DataFrame:
 
 def field(name: str) -> JsonValue:
     """The JSON value of a field of an ``entry``."""
-    return JsonObject("entry")[name]
+    return JsonObject("entry", spelled="entry")[name]
 
 
 def text(name: str) -> Column:
@@ -57,8 +74,7 @@ def text(name: str) -> Column:
 
 def text_map(name: str) -> Column:
     """An object of an entry as a map of texts; empty if the field is anything else."""
-    value = field(name)
-    return F.expr(f"from_json(if({value.is_object}, {value.text}, '{{}}'), 'map<string,string>')")
+    return F.expr(field(name).texts)
 
 
 def source_path(env: str) -> Column:

@@ -7,6 +7,7 @@ from functools import partial
 from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from layerflow import storage
 from layerflow.errors import ConfigError, FlowError
@@ -16,14 +17,19 @@ from layerflow.plans.control import LAYERS
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec, spec_from_row
 from layerflow.plans.spec_tables import ControlMetadata, SchemaLoader
-from layerflow.plans.validation import require_runnable
+from layerflow.plans.validation import judge_together, require_runnable
 from layerflow.schemas import load_schema
 from layerflow.session import side_by_side, tune
-from layerflow.sinks import catalog
+from layerflow.sinks import catalog, tables
+from layerflow.sources.source import ALL_FORMATS
 
 log = logging.getLogger(__name__)
 
 _SUMMARY_LABELS = ("data_flow_id", "layer", "target_database", "target_table", "target_path")
+_DESCRIBED = """data_flow_id string, layer string, location string, is_in_place boolean,
+    table_type string, provider string, levels string, has_its_levels boolean,
+    column_types string, column_names string"""
+_ALL_ROWS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -96,13 +102,14 @@ def reload_specs(
 ) -> dict[str, list[Row]]:
     """Overwrite and register both spec tables from a control file; returns each layer's specs.
 
-    The file, and the schemas and rules that it names, are checked first. If anything is wrong the
-    saved specs stay as they are, so runs without reload go on working.
+    The path may be a glob, whose files count as one. They are checked first, with the schemas and
+    rules that they name. If anything is wrong the saved specs stay as they are, so runs without
+    reload go on working.
     """
-    file = control.read_control_file(spark, storage.qualify(spark, control_file, root))
-    entries = control.entries_of(file)
+    files = control.read_control_files(spark, storage.qualify(spark, control_file, root))
+    entries = control.entries_of(files)
     projections = [spec_tables.layer_specs(entries, layer, env).collect for layer in LAYERS]
-    _, raw, intg = side_by_side(spark, [partial(require_runnable, file, env), *projections])
+    _, raw, intg = side_by_side(spark, [partial(require_runnable, files, env), *projections])
     raw = [spec_tables.with_schema(spark, spec, schema_loader, root) for spec in raw]
     specs = {"raw": raw, "intg": intg}
     _checked_steps(spark, specs, metadata, None, root)
@@ -111,6 +118,35 @@ def reload_specs(
     return specs
 
 
+def catalogue_specs(
+    spark: SparkSession,
+    control_file: str,
+    metadata: ControlMetadata,
+    env: str,
+    *,
+    root: str | None = None,
+    formats: Sequence[str] = ALL_FORMATS,
+) -> DataFrame:
+    """Like :func:`reload_specs`, for more flows than one run takes: all those of an organisation.
+
+    No entry is collected, and a flow is not checked in full until its group runs. The files are
+    refused together, and the saved specs kept, if one is unreadable, an id repeats, or a source has
+    none of the ``formats``. Each spec names its ``file_name``.
+
+    Returns what :func:`judge_together` says of each file, and whether all were ``accepted``.
+    """
+    path = storage.qualify(spark, control_file, root)
+    parsed = control.parse_files(control.read_control_files(spark, path))
+    parsed = storage.materialize(parsed.withColumn("file_id", F.col("file_name")), "control-files")
+    verdicts = storage.materialize(judge_together(parsed, formats), "verdicts")
+    accepted = verdicts.where("NOT is_readable OR repeated_count + unsupported_count > 0").isEmpty()
+    if accepted:
+        entries = control.explode_entries(parsed).withColumnRenamed("file_id", "file_name")
+        for layer, table in metadata.tables.items():
+            tables.overwrite(spec_tables.layer_specs(entries, layer, env, ["file_name"]), table)
+    return verdicts.withColumn("accepted", F.lit(accepted))
+
+
 def saved_steps(
     spark: SparkSession,
     metadata: ControlMetadata,
@@ -118,7 +154,8 @@ def saved_steps(
     root: str | None = None,
 ) -> list[Step]:
     """The steps that the saved spec tables call for, in the order in which they run."""
-    specs = {layer: spec_tables.read_specs(spark, metadata.tables[layer]) for layer in LAYERS}
+    specs = {n: spec_tables.read_specs(spark, table, group) for n, table in metadata.tables.items()}
+    specs["raw"] = [spec_tables.with_schema(spark, spec, load_schema, root) for spec in specs["raw"]]
     return _checked_steps(spark, specs, metadata, group, root)
 
 
@@ -149,6 +186,58 @@ def summary(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     return union_all([*counted, small_frame(spark, unloaded, schema)])
 
 
+def descriptions(spark: SparkSession, steps: Sequence[Step], metadata: ControlMetadata) -> DataFrame:
+    """One row per step: what its spec table holds, and how the catalog describes its target.
+
+    A ``location`` and ``partition_columns`` that agree with the spec are spelled as it spells them.
+    """
+    described = []
+    for step in steps:
+        target, known = step.spec.target, catalog.describe(spark, step.spec.target)
+        levels = [[name.lower() for name in own.partition_columns] for own in (target, known)]
+        described.append(
+            {
+                "data_flow_id": step.flow_id,
+                "layer": step.layer,
+                "location": known.location,
+                "is_in_place": storage.qualify(spark, known.location) == target.path,
+                "table_type": known.table_type,
+                "provider": known.provider,
+                "levels": ",".join(known.partition_columns),
+                "has_its_levels": levels[0] == levels[1],
+                "column_types": ", ".join(map(" ".join, known.columns.items())),
+                "column_names": ",".join(sorted(n for n in known.columns if not n.startswith("_"))),
+            }
+        )
+    specs = union_all(
+        catalog.read(spark, table).selectExpr("dataFlowId AS data_flow_id", f"'{n}' AS layer", "*")
+        for n, table in metadata.tables.items()
+    )
+    both = specs.join(small_frame(spark, described, _DESCRIBED), ["data_flow_id", "layer"])
+    return both.selectExpr(
+        "data_flow_id",
+        "layer",
+        "sourceFormat AS source_format",
+        "sourceDetails.path AS source_path",
+        "targetDetails.database AS target_database",
+        "targetDetails.table AS target_table",
+        "if(is_in_place, targetDetails.path, location) AS location",
+        "table_type",
+        "provider",
+        "if(has_its_levels, array_join(partitionColumns, ','), levels) AS partition_columns",
+        "column_types",
+        "column_names",
+    )
+
+
+def show_tables(spark: SparkSession, steps: Sequence[Step], metadata: ControlMetadata) -> None:
+    """Print the steps' rows of both spec tables and the description of each target, all uncut."""
+    is_run = F.col("dataFlowId").isin({step.flow_id for step in steps})
+    shown = [catalog.read(spark, table).where(is_run) for table in metadata.tables.values()]
+    for rows in [*shown, *(catalog.full_description(spark, step.spec.target) for step in steps)]:
+        rows.show(_ALL_ROWS, truncate=False)
+
+
 def run(
     spark: SparkSession,
     control_file: str | None,
@@ -162,6 +251,7 @@ def run(
     delivery: str | None = None,
     root: str | None = None,
     flows_at_once: int = 1,
+    describe: bool = False,
     schema_loader: SchemaLoader = load_schema,
 ) -> DataFrame:
     """Load every flow into raw and then into intg, and return the :func:`summary`.
@@ -170,7 +260,7 @@ def run(
     registered, and running again completes the load.
 
     Args:
-        control_file: Path of the JSON control file; not needed without ``reload``.
+        control_file: Path or glob of the JSON control files; not needed without ``reload``.
         control_metadata: Names and paths of the spec tables, or a JSON file that has them.
         env: The environment whose fields are taken from the control file.
         reload: Rebuild the spec tables first. Otherwise the saved ones alone decide what runs.
@@ -180,6 +270,8 @@ def run(
         delivery: A name for that delivery, by which a retry is recognised.
         root: The folder in which relative paths start; the working folder by default.
         flows_at_once: How many independent flows of a layer may share the cluster.
+        describe: Print the specs and each target's description after the load, and return the
+            :func:`descriptions` beside the summary.
         schema_loader: Reads the file that a flow names in ``source_schema_path``.
     """
     if layer not in (None, *LAYERS):
@@ -206,4 +298,8 @@ def run(
 
     for wave in _waves(steps):
         side_by_side(spark, [partial(carry_out, step) for step in wave], flows_at_once)
-    return summary(spark, steps)
+    if not describe:
+        return summary(spark, steps)
+    show_tables(spark, steps, metadata)
+    shared = ["data_flow_id", "layer", "target_database", "target_table"]
+    return summary(spark, steps).join(descriptions(spark, steps, metadata), shared)

@@ -125,7 +125,7 @@ def layer_specs(entries: DataFrame, layer: str, env: str, keep: Sequence[str] =
 def with_schema(spark: SparkSession, spec: Row, loader: SchemaLoader, root: str | None) -> Row:
     """Fill a spec's ``schema`` from the file that its flow names in ``source_schema_path``."""
     path = spec.sourceDetails.get("source_schema_path")
-    if not path:
+    if spec["schema"] or not path:
         return spec
     schema = loader(spark, storage.qualify(spark, path, root))
     return Row(**spec.asDict() | {"schema": schema.json()})
@@ -137,12 +137,13 @@ def save_specs(spark: SparkSession, specs: Sequence[Row], table: Table) -> None:
     tables.overwrite(small_frame(spark, [spec.asDict() for spec in specs], schema), table)
 
 
-def read_specs(spark: SparkSession, table: Table) -> list[Row]:
-    """A deployment's saved specs. The table is registered anew in case the catalog forgot it."""
+def read_specs(spark: SparkSession, table: Table, group: str | None = None) -> list[Row]:
+    """The saved specs, or a group's. The table is registered anew in case the catalog forgot it."""
     if not storage.exists(spark, table.path):
         raise ConfigError(f"no specs are saved at {table.path}; run once with reload on")
     catalog.reset(spark, table)
-    return catalog.read(spark, table).collect()
+    specs = catalog.read(spark, table)
+    return (specs if group is None else specs.where(F.col("dataFlowGroup") == group)).collect()
 
 
 def broker_details(entries: DataFrame, env: str) -> DataFrame:

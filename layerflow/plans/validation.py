@@ -143,23 +143,54 @@ def folder_links(entries: DataFrame, env: str) -> DataFrame:
     )
 
 
-def require_runnable(file: DataFrame, env: str, formats: Sequence[str] = ALL_FORMATS) -> None:
-    """Raise, naming all its faults at once, unless every flow of one control file can run."""
-    parsed = control.parse_files(file)
-    entries = control.explode_entries(parsed)
+def judge_together(parsed_files: DataFrame, formats: Sequence[str] = FILE_FORMATS) -> DataFrame:
+    """What each file holds against taking all of them as one control table.
 
-    def in_file() -> list[str]:
-        refused = judge_files(parsed, formats).where("verdict IN ('bad_extension', 'unreadable')")
-        return [f"{row.file_name}: {row.verdict}" for row in refused.drop("entries").collect()]
+    Returns each ``file_name`` with ``is_readable``, ``entry_count``, and how many of its entries
+    have an id that comes twice (``repeated_count``) or another format (``unsupported_count``).
+    """
+    outlines = "transform(entries, entry -> struct({} AS id, {} AS format)) AS outlines"
+    outlines = outlines.format(*(control.field(n).text for n in ("data_flow_id", "source_format")))
+    files = materialize(parsed_files.selectExpr("file_name", outlines), "outlines")
+    repeated = repeated_keys(files.select(F.inline("outlines")), ["id"], "uses")
+    entries = files.selectExpr(
+        "file_name", "outlines IS NOT NULL AS is_readable", "explode_outer(outlines) AS entry"
+    ).selectExpr("*", "entry IS NOT NULL AS is_entry", "entry.*")
+    is_entry, is_supported = F.col("is_entry"), holds(lowered(F.col("format")).isin(*formats))
+    return (
+        join_lookup(entries, repeated, ["id"], "left")
+        .groupBy("file_name")
+        .agg(
+            F.every("is_readable").alias("is_readable"),
+            F.count_if(is_entry).alias("entry_count"),
+            F.count_if(is_entry & F.col("uses").isNotNull()).alias("repeated_count"),
+            F.count_if(is_entry & ~is_supported).alias("unsupported_count"),
+        )
+    )
+
+
+def require_runnable(files: DataFrame, env: str, formats: Sequence[str] = ALL_FORMATS) -> None:
+    """Raise, naming all faults at once, unless every flow of a deployment's files can run."""
+    parsed = control.parse_files(files)
+    # All entries count as one file's, so that an id may not repeat across files either.
+    entries = control.explode_entries(parsed).selectExpr(
+        "0 AS file_id", "file_id || ', entry ' || entry_no AS entry_no", "entry"
+    )
+
+    def in_files() -> list[str]:
+        sizes = parsed.select("file_name", F.array_size("entries")).collect()
+        found = [f"{name}: unreadable" for name, size in sizes if size is None]
+        found += [f"{name}: bad_extension" for name, _ in sizes if name[-5:].lower() != ".json"]
+        return found or ([] if any(size for _, size in sizes) else ["it has no entries"])
 
     def in_entries() -> list[str]:
         found = violations(entries, env, formats).collect()
-        return [f"entry {row.entry_no}: {row.violation}" for row in found]
+        return [f"{row.entry_no}: {row.violation}" for row in found]
 
     def in_change_settings() -> list[str]:
         found = change_settings(entries).where("verdict != 'valid'").collect()
-        return [f"entry {row.entry_no}: {row.verdict} in {row.layer}" for row in found]
+        return [f"{row.entry_no}: {row.verdict} in {row.layer}" for row in found]
 
-    checks = side_by_side(file.sparkSession, [in_file, in_entries, in_change_settings])
+    checks = side_by_side(files.sparkSession, [in_files, in_entries, in_change_settings])
     if faults := sorted(chain(*checks)):
         raise ConfigError(f"the control file cannot run in {env}: {'; '.join(faults)}")

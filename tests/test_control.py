@@ -125,3 +125,16 @@ def test_broker_details_are_carried_unchanged(spark):
     given = entries(spark, entry("a"), entry("b", source_format="Kafka", source_details=details))
     found = rows(spec_tables.broker_details(given, "dev"), "detail_name", "detail_value")
     assert found == [("kafka.Group.id_dev", "7"), ("subscribe", None)]
+
+
+def test_numbers_keep_their_spelling(spark):
+    content = """[{"data_flow_id": 1.1, "source_format": "csv", "data_flow_group": -0},
+                  {"data_flow_id": 1.10, "source_format": "csv", "data_flow_group": "v 2.50,",
+                   "raw_reader_options": {"ratio": 0.0001}, "raw_cdc_apply_changes": [1e3, 7]}]"""
+    specs = spec_tables.layer_specs(validation.accepted_entries(files(spark, content)), "raw", "dev")
+    assert rows(specs, "dataFlowId", "dataFlowGroup", "readerConfigOptions", "cdcApplyChanges") == [
+        ("1.1", "-0", {}, None),
+        ("1.10", "v 2.50,", {"ratio": "0.0001"}, "[1e3,7]"),
+    ]
+    invalid = files(spark, '{"a": 1.5, "b": 01}', '{"a": 1.5.0}', "{1.5: 2}")
+    assert rows(control.entries_of(invalid)) == []

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,17 @@ def test_a_faulty_control_file_is_refused_before_anything_is_written(site, fault
     assert not data_files(site.root) and (site.root / "landing/people/a.csv").exists()
 
 
+def test_the_files_of_a_glob_are_one_control_table(site):
+    people, sales = site.flow("1", "people", "csv"), site.flow("2", "sales", "json")
+    files = {"a.json": json.dumps(people), "b.json": json.dumps([sales]), "c.json": "[]", "d": "?"}
+    land(site.root / "conf", files)
+    load = partial(run, site.spark, "conf/*.json", "metadata.json", "dev", root=str(site.root))
+    assert rows(load(layer="raw"), "data_flow_id", "row_count") == [("1", 3), ("2", 1)]
+    land(site.root / "conf", {"c.json": json.dumps(site.flow("1", "other", "csv")), "e.json": "?"})
+    with pytest.raises(ConfigError, match="c.json, entry 1: duplicate_id.*e.json: unreadable"):
+        load()
+
+
 def test_a_run_without_saved_specs_asks_for_a_reload(site):
     with pytest.raises(ConfigError, match="reload"):
         site.run(reload=False)
