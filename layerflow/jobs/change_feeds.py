@@ -11,6 +11,7 @@ from layerflow.jobs.feeds import (
     CUSTOMER_FIELDS,
     CUSTOMER_MESSAGE_SCHEMA,
     CUSTOMER_VALUES,
+    INVOICE_REVISIONS,
     IS_DELETE,
     IS_KNOWN_OPERATION,
     SECOND_INVOICE_DELIVERY,
@@ -80,11 +81,8 @@ def cdc_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cdc_composite_key_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert two deliveries of invoice revisions into a partitioned table; VOID deletes."""
     work = Workspace(spark, sf_dir)
-    spec = FlowSpec(
-        work.source("invoice_exports"),
-        work.table("intg", "invoices", "invoice_date"),
-        ChangeSettings(["store_code", "invoice_no"], ["revision"], delete_when="status = 'VOID'"),
-    )
+    target = work.table("intg", "invoices", "invoice_date")
+    spec = FlowSpec(work.source("invoice_exports"), target, INVOICE_REVISIONS)
     exports = read_source(spark, spec.source)
     is_early = F.col("export_date") < SECOND_INVOICE_DELIVERY
     loading.add(exports.where(is_early), spec, "first")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from layerflow import schemas
 from layerflow.jobs.feeds import CONTACT_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_SCHEMA
 from layerflow.jobs.workspace import Workspace, periods
-from layerflow.operators import quality
 from layerflow.operators.changes import ChangeSettings
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.quality import Action, Rule
@@ -44,17 +43,11 @@ def customers_csv_to_intg(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load customer files under the schema file that the flow names; quarantine malformed lines."""
     work = Workspace(spark, sf_dir)
-    schema_path, rules_path = work.path("config", "schema.json"), work.path("config", "rules.json")
+    schema_path = work.path("config", "schema.json")
     schemas.save_schema(spark, schema_path, CUSTOMER_SCHEMA)
-    quality.save_rules(spark, rules_path, [_WELL_FORMED])
     source = _customer_lines(work, "file_name", details={"source_schema_path": schema_path})
-    malformed = work.table("quarantine", "malformed_customers")
-    entry = work.control_entry("customers", source, "prod") | {
-        "raw_data_quality_expectations_json_prod": rules_path,
-        "raw_database_quarantine_prod": malformed.database,
-        "raw_quarantine_table": malformed.name,
-        "raw_quarantine_table_path_prod": malformed.path,
-    }
+    entry = work.control_entry("customers", source, "prod")
+    entry |= work.rule_fields("customers", [_WELL_FORMED], "prod")
     run(spark, work.control_file([entry]), work.control_metadata(), "prod", layer="raw")
     return work.read(work.table("raw", "customers")).select("file_name", *CUSTOMER_FIELDS)
 
@@ -70,6 +63,8 @@ def csv_reader_options(spark: SparkSession, sf_dir: str) -> DataFrame:
         "quote": "",
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
+        # Spark's own reader would trim all control characters, not only spaces and tabs.
+        "strictParsing": "true",
         "folderColumns": "file_name string",
         "originColumns": "file_name",
     }

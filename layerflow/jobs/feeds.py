@@ -21,6 +21,7 @@ IS_KNOWN_OPERATION = "operation IN ('INSERT', 'UPDATE', 'DELETE')"
 
 # Invoices exported before this day form the first delivery, the others the second.
 SECOND_INVOICE_DELIVERY = "2024-03-01"
+IS_EARLY = "landed_at < TIMESTAMP_NTZ '2024-03-01 00:00:00'"
 
 CONTACT_SCHEMA = text_schema(CONTACT_FIELDS)
 SALES_SCHEMA = text_schema(CONTACT_FIELDS).add("amount", DoubleType()).add("points", LongType())
@@ -35,6 +36,7 @@ CONTACT_CHANGES = ChangeSettings(
     parse_times={"changed_at": {"from": "operation_date", "format": CONTACT_TIME_FORMAT}},
 )
 CONTACT_LINE_CHANGES = replace(CONTACT_CHANGES, sequence_by=["changed_at", "line_id"])
+INVOICE_REVISIONS = ChangeSettings(["store_code", "invoice_no"], ["revision"], "status = 'VOID'")
 
 
 def first_and_last_export(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:

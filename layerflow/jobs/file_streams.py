@@ -20,15 +20,16 @@ from layerflow.operators.quality import Action
 from layerflow.plans.flow import run_flow
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
-from layerflow.session import tasks_for
 from layerflow.sinks.layout import DELIVERY
 from layerflow.sources import archive
 from layerflow.sources.json_records import CORRUPT_RECORD
 from layerflow.sources.lines import landed_by_file
 from layerflow.sources.source import RESCUED_DATA
-from layerflow.storage import stored_bytes
 from layerflow.streaming.pinned_schema import PinnedSchema
 
+STREAMED_CONTACTS = replace(CONTACT_CHANGES, shards=8)
+"""In shards, so that a batch leaves alone those in which it has no key."""
+
 _WITH_FILE_NAME = {"folderColumns": "file_name string", "originColumns": "file_name"}
 
 
@@ -127,10 +128,8 @@ def stream_cdc_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the contacts current from a stream of changes, through late arrivals and restarts."""
     work = Workspace(spark, sf_dir)
     feed = work.rows("sales_changes")
-    # In shards, so that a small batch rewrites only a small part of the table.
-    settings = replace(CONTACT_CHANGES, shards=tasks_for(spark, stored_bytes(feed)))
     source = work.new_files("parquet", feed.schema)
-    spec = FlowSpec(source, work.table("intg", "contacts"), settings)
+    spec = FlowSpec(source, work.table("intg", "contacts"), STREAMED_CONTACTS)
     _stream_rows(work, arrivals(feed, "landed_at", 3), spec)
     return work.read(spec.target).select(*CONTACT_COLUMNS)
 

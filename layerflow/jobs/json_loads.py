@@ -42,12 +42,12 @@ _TYPED_SALES_SCHEMA = """{"type": "struct", "fields": [
 def sales_json_to_intg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a folder of JSON lines into raw and intg, with a column for every field seen."""
     work = Workspace(spark, sf_dir)
-    options = {"strictParsing": "true", "recursiveFileLookup": "true"}
+    # Ids and names are text, even in a source that happens to write them all as numbers.
+    options = {"schemaHints": CONTACT_SCHEMA.toDDL(), "recursiveFileLookup": "true"}
     source = Source("json", work.path("landing"), options)
     archive.restore_lines(work.rows("sales_json"), source.path)
     sales = work.load(*work.both_layers(source, "sales"))
-    fields = [f"string({n if n in sales.columns else 'NULL'}) AS {n}" for n in CONTACT_FIELDS]
-    return sales.selectExpr(*fields, f"{CORRUPT_RECORD} AS corrupt_record")
+    return sales.selectExpr(*CONTACT_FIELDS, f"{CORRUPT_RECORD} AS corrupt_record")
 
 
 def json_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,10 +67,8 @@ def json_declared_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer the fields of a JSON source from all its lines, and save them as a schema."""
     work = Workspace(spark, sf_dir)
-    lines = spread(work.rows("sales_json"))
-    fields = materialize(json_fields.infer_fields(lines), "fields")
-    schema = json_fields.infer_schema(lines, top_level=fields)
-    schemas.save_schema(spark, work.path("schemas", "sales.json"), schema)
+    fields = materialize(json_fields.infer_fields(spread(work.rows("sales_json"))), "fields")
+    schemas.save_schema(spark, work.path("schemas", "sales.json"), json_fields.schema_of(fields))
     return fields
 
 

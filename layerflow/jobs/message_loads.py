@@ -19,6 +19,14 @@ OTHER_TOPICS_TABLE = "unrouted"
 _ENVELOPE = ["partition_no", "offset_no", "enqueued_at", "msg_key"]
 
 
+def _polls(messages: DataFrame) -> list[DataFrame]:
+    """All messages in three polls by time, but with every redelivery as late as the last poll."""
+    *earlier, last = arrivals(messages, "enqueued_at", 3)
+    copies = union_all(earlier).groupBy(*messages.columns).count().where("count > 1")
+    again = copies.select(*messages.columns, F.expr("explode(sequence(2, count)) AS copy"))
+    return [*(poll.distinct() for poll in earlier), last.unionByName(again.drop("copy"))]
+
+
 def message_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill raw from the stored customer messages, decoding each payload once."""
     work = Workspace(spark, sf_dir)
@@ -42,7 +50,7 @@ def stream_messages_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
         rules=(Rule("decoded", Action.QUARANTINE, "payload_state = 'decoded'"),),
         quarantine=work.table("quarantine", "dead_letters"),
     )
-    for messages in arrivals(work.rows("topic_messages"), "enqueued_at", 3):
+    for messages in _polls(work.rows("topic_messages")):
         messages.write.mode("append").parquet(source.path)
         run_flow(spark, spec)
     return work.read(spec.target).select(*_ENVELOPE, *CONTACT_FIELDS)
@@ -56,7 +64,7 @@ def stream_topic_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
         by_topic={topic: work.table("raw", name) for topic, name in TOPIC_TABLES.items()},
         fallback=work.table("raw", OTHER_TOPICS_TABLE),
     )
-    for messages in arrivals(work.rows("topic_messages"), "enqueued_at", 3):
+    for messages in _polls(work.rows("topic_messages")):
         messages.write.mode("append").parquet(source.path)
         start_routing(spark, source, routes, work.path("router")).awaitTermination()
     stored = union_all(

@@ -1,5 +1,6 @@
 """Jobs that apply the deployed quality rules: metrics, quarantine, gates and reconciliation."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from layerflow.errors import DataError
 from layerflow.functions.columns import union_all
 from layerflow.jobs.feeds import CONTACT_CHANGES
 from layerflow.jobs.workspace import Workspace
-from layerflow.operators import change_reports, quality, quarantine
+from layerflow.operators import change_reports, quality
 from layerflow.operators.gate import load_sound_units
 from layerflow.operators.quality import FAILED_RULES, Action, Rule
 from layerflow.plans.flow import run_flow
+from layerflow.plans.replay import OUTCOME, replay
 from layerflow.plans.runner import run
 from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
@@ -84,8 +86,8 @@ def quality_quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = _checked_changes(work)
     run_flow(spark, spec, overwrite=False, delivery="first")
     new_rules = deployed_rules(work, "dev", "sales_changes", *_BLOCKING)
-    verdicts = quarantine.replay(spark, spec.target, spec.quarantine, new_rules)
-    return verdicts.select("change_id", "id", quarantine.OUTCOME, FAILED_RULES)
+    verdicts = replay(spark, replace(spec, rules=new_rules))
+    return verdicts.select("change_id", "id", OUTCOME, FAILED_RULES)
 
 
 def quality_fail_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,15 +110,9 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = Workspace(spark, sf_dir)
     rules = deployed_rules(work, "prod", "sales_changes", *_BLOCKING)
-    rules_path, held = work.path("config", "rules.json"), work.table("quarantine", "contacts")
-    quality.save_rules(spark, rules_path, rules)
-    entry = work.control_entry("contacts", work.source("sales_changes"), "prod") | {
-        "raw_data_quality_expectations_json_prod": rules_path,
-        "raw_database_quarantine_prod": held.database,
-        "raw_quarantine_table": held.name,
-        "raw_quarantine_table_path_prod": held.path,
-        "intg_cdc_apply_changes": CONTACT_CHANGES.as_dict(),
-    }
+    entry = work.control_entry("contacts", work.source("sales_changes"), "prod")
+    entry |= work.rule_fields("contacts", rules, "prod")
+    entry["intg_cdc_apply_changes"] = CONTACT_CHANGES.as_dict()
     load = partial(run, spark, work.control_file([entry]), work.control_metadata(), "prod")
 
     def account_for_source() -> DataFrame:

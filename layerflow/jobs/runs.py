@@ -1,18 +1,30 @@
 """Whole runs of a control file: all flows, one group, saved specs, a mirrored database."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.columns import union_all
+from layerflow import storage
+from layerflow.functions.columns import small_frame, union_all
+from layerflow.jobs.feeds import (
+    CUSTOMER_FIELDS,
+    INVOICE_REVISIONS,
+    IS_EARLY,
+    SECOND_INVOICE_DELIVERY,
+)
+from layerflow.jobs.quality_checks import deployed_rules
 from layerflow.jobs.workspace import Workspace
 from layerflow.operators import copies
-from layerflow.plans.runner import reload_specs, run
+from layerflow.operators.quality import Action
+from layerflow.plans.runner import catalogue_specs, reload_specs, run
 from layerflow.plans.spec_tables import ControlMetadata
+from layerflow.schemas import save_schema, text_schema
 from layerflow.session import side_by_side
 from layerflow.sources import archive
+from layerflow.sources.lines import landed_by_file
+from layerflow.sources.source import FILE_FORMATS, Source
 
 FLOWS_AT_ONCE = 8
 MIRRORED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
@@ -41,7 +53,9 @@ class Deployment:
             rows.write.parquet(folder)
         else:
             header = (options.get("header") or "").lower() == "true"
-            archive.restore_lines(rows, folder, header=header, comment=options.get("comment") or "")
+            comment = options.get("comment") or ""
+            # The underscore sets the folder level apart from the columns of the files.
+            archive.restore_lines(rows, folder, header=header, comment=comment, prefix="_")
 
     def land(self, flows: list[dict], env: str) -> None:
         """Put the source table that each flow names into the folder that the flow reads."""
@@ -88,3 +102,87 @@ def run_database_mirror(spark: SparkSession, sf_dir: str) -> DataFrame:
         return compared.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(map(comparison, MIRRORED_TABLES))
+
+
+def run_describe_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all flows in dev, and report their specs and how the catalog describes their tables."""
+    deployment = Deployment.create(spark, sf_dir)
+    deployment.land(deployment.flows, "dev")
+    specs = ["source_format", "source_path", "target_database", "target_table"]
+    facts = ["location", "table_type", "provider", "partition_columns"]
+    report = deployment.run("dev", describe=True)
+    return report.select("data_flow_id", "layer", *specs, *facts, "column_types", "column_names")
+
+
+def control_glob_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reload the specs from a glob of the core flows' files, and then from one of all teams' files.
+
+    Returns the verdict on each matching file, and how many specs it has in the table at the end.
+    """
+    work = Workspace(spark, sf_dir)
+    metadata = ControlMetadata.load(spark, work.control_metadata())
+    core = "data_flow_id || '.json' AS name", "to_json(struct(*)) AS content"
+    teams = "file_id || '_' || file_name AS name", "content"
+
+    def reload(folder: str, files: DataFrame) -> DataFrame:
+        archive.restore_contents(files, work.path(folder), key="name")
+        pattern = work.path(folder, "*.json")
+        verdicts = catalogue_specs(spark, pattern, metadata, "dev", formats=FILE_FORMATS)
+        return verdicts.withColumn("folder", F.lit(folder))
+
+    verdicts = reload("core", work.rows("control_flows").selectExpr(*core))
+    verdicts = verdicts.union(reload("teams", work.rows("control_files").selectExpr(*teams)))
+    saved = work.read(metadata.tables["raw"]).groupBy("file_name").count()
+    return verdicts.join(saved, "file_name", "left").selectExpr(
+        "folder",
+        "url_decode(replace(substring_index(file_name, '/name=', -1), '+', '%2B')) AS file_name",
+        "is_readable",
+        "entry_count",
+        "repeated_count",
+        "accepted",
+        "zeroifnull(count) AS spec_count",
+    )
+
+
+def run_mixed_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a flow with rules, one with changes and a stream daily, and count each table each day.
+
+    The source folders grow before the second run. Before the third, their files only land again.
+    """
+    work = Workspace(spark, sf_dir)
+    rules = deployed_rules(work, "prod", "sales_changes", Action.DROP, Action.QUARANTINE)
+    contacts, invoices = (Source("parquet", work.path(name)) for name in ("contacts", "invoices"))
+    accounts = work.new_files("csv", header="true", recursiveFileLookup="true")
+    accounts = replace(accounts, details={"source_schema_path": work.path("config", "schema.json")})
+    save_schema(spark, accounts.details["source_schema_path"], text_schema(CUSTOMER_FIELDS))
+    revisions = {"intg_cdc_apply_changes": INVOICE_REVISIONS.as_dict()}
+    checks = work.rule_fields("contacts", rules, "prod")
+    entries = [
+        work.control_entry("contacts", contacts, "prod") | checks,
+        work.control_entry("invoices", invoices, "prod") | revisions,
+        work.control_entry("accounts", accounts, "prod"),
+    ]
+    deployment = Deployment(work, entries, work.control_file(entries), work.control_metadata())
+    lines = landed_by_file(work.rows("customer_csv"), earliest=True)
+
+    def land(early: bool) -> None:
+        is_due = F.expr(IS_EARLY) == early
+        is_exported = (F.col("export_date") < SECOND_INVOICE_DELIVERY) == early
+        work.rows("sales_changes").where(is_due).write.parquet(contacts.path, "append")
+        work.rows("invoice_exports").where(is_exported).write.parquet(invoices.path, "append")
+        archive.restore_lines(lines.where(is_due), accounts.path, header=True)
+
+    def land_again() -> None:
+        for folder in (contacts.path, invoices.path, f"{accounts.path}/*"):
+            for file in storage.glob(spark, f"{folder}/part-*"):
+                storage.touch(spark, file)
+
+    sizes = []
+    for run_no, arrive in enumerate([partial(land, True), partial(land, False), land_again], 1):
+        arrive()
+        loaded = deployment.run("prod", reload=run_no == 1, overwrite=False)
+        held = work.read(work.table("quarantine", "contacts"))
+        counts = loaded.select("data_flow_id", "layer", "row_count")
+        counts = counts.union(held.selectExpr("'contacts'", "'quarantine'", "count(*)"))
+        sizes += [{"run_no": run_no, **row.asDict()} for row in counts.collect()]
+    return small_frame(spark, sizes, "run_no int, data_flow_id string, layer string, row_count long")

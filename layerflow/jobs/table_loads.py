@@ -76,7 +76,8 @@ def append_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     folders = glob(spark, work.path("landing", "delivered_on=*")) or [work.path("landing")]
     for folder in [*folders, folders[-1]]:
         source = Source("parquet", folder, schema=extracts.schema)
-        run_flow(spark, FlowSpec(source, target), overwrite=False)
+        delivery = f"export-{folder.partition('/delivered_on=')[2]}"
+        run_flow(spark, FlowSpec(source, target), overwrite=False, delivery=delivery)
     sizes = work.read(target).groupBy("extract_date")
     sizes = sizes.agg(
         F.count("*").alias("row_count"), F.count_distinct("cus_id").alias("customer_count")

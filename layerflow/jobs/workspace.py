@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerflow import storage
+from layerflow.operators import quality
 from layerflow.plans.control import LAYERS
 from layerflow.plans.flow import run_flow
 from layerflow.plans.spec import FlowSpec
@@ -106,6 +107,17 @@ class Workspace:
             entry[f"{layer}_table_path_{env}"] = target.path
         return entry
 
+    def rule_fields(self, name: str, rules: Sequence[quality.Rule], env: str) -> dict:
+        """Write a rule file, and return the control fields that apply it to a flow's raw layer."""
+        path, held = self.path("config", f"{name}_rules.json"), self.table("quarantine", name)
+        quality.save_rules(self.spark, path, rules)
+        return {
+            f"raw_data_quality_expectations_json_{env}": path,
+            f"raw_database_quarantine_{env}": held.database,
+            "raw_quarantine_table": held.name,
+            f"raw_quarantine_table_path_{env}": held.path,
+        }
+
     def control_file(self, entries: Sequence[Mapping]) -> str:
         """Write entries as a control file and return its path."""
         path = self.path("config", "flows.json")

@@ -30,6 +30,8 @@ from layerflow.jobs import (
     source_audits_sql,
     table_loads,
     table_loads_sql,
+    table_upkeep,
+    table_upkeep_sql,
 )
 from tests import awkward_rows
 from tests.support import assert_matches_sql, data_folder, duck, rows
@@ -39,6 +41,10 @@ EXPECTED = {
     runs.run_saved_specs: runs_sql.PROD_TABLE_SIZES,
     runs.run_flow_group: runs_sql.CRM_TABLE_SIZES,
     runs.run_database_mirror: runs_sql.MIRRORED_COLUMNS,
+    runs.run_mixed_flows: runs_sql.SIZES_AFTER_EACH_RUN,
+    runs.control_glob_specs: runs_sql.GLOB_VERDICTS,
+    table_upkeep.cdc_forget_deletes: table_upkeep_sql.STATE_AFTER_FORGETTING,
+    table_upkeep.withdraw_deliveries: table_upkeep_sql.WITHDRAWAL_EFFECTS,
     control_files.load_raw_specs: control_files_sql.RAW_SPECS,
     control_files.load_intg_specs: control_files_sql.INTG_SPECS,
     control_files.control_file_gate: control_files_sql.FILE_VERDICTS,
@@ -134,6 +140,21 @@ def test_job_matches_its_sql(results, folder, job):
     assert_matches_sql(results[job].result(), folder, EXPECTED[job])
 
 
+def test_the_report_of_a_run_describes_every_table(spark, capsys):
+    report = runs.run_describe_tables(spark, data_folder("sf0.001"))
+    assert capsys.readouterr().out.count("# Detailed Table Information") == report.count()
+    described = report.drop("column_types").toArrow()
+    assert_matches_sql(described, data_folder("sf0.001"), runs_sql.DESCRIBED_TABLES)
+
+
+def test_no_stage_of_a_compaction_loses_or_doubles_a_row(spark, folder):
+    stages = table_upkeep.compact_deliveries(spark, folder)
+    days = stages.drop("file_count", "largest_file_rows").toArrow()
+    assert_matches_sql(days, folder, table_upkeep_sql.DAYS_AT_EACH_STAGE)
+    files = dict(rows(stages, "stage", "file_count"))
+    assert files["compacted"] == 1 < files["resumed"] < files["loaded"] == files["stopped"]
+
+
 def test_the_file_report_agrees_with_the_files_footers(spark):
     report = table_loads.write_with_options(spark, data_folder("sf0.01"))
     footers = [pq.read_metadata(path.removeprefix("file://")) for path in report.inputFiles()]
