@@ -1,6 +1,6 @@
-"""An exact Hamming self-join of 64-bit codes, by the general pigeonhole principle (Qin et al., 2018).
+"""An exact Hamming self-join by the general pigeonhole principle (Qin et al., 2018).
 
-The bits are split into m partitions. If thresholds t_1..t_m, each at least -1, add up to
+The 64 bits are split into m partitions. If thresholds t_1..t_m, each at least -1, add up to
 ``max_distance - m + 1``, two codes within ``max_distance`` are within t_i in some partition i. Each
 code picks the thresholds that promise it the least work, probes the buckets within them, and
 checks whom it meets there.

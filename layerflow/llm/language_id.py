@@ -93,12 +93,11 @@ class LanguageIdentifier:
 
     def _smoothed(self, rows: DataFrame, sites: DataFrame, level: str, prior: str) -> DataFrame:
         """Update column ``prior`` by the votes of the other rows with the same ``level``."""
-        tally = self._tally(sites.dropna(subset=level), level).toDF(level, "all_voters", "all_votes")
-        weight = f"{self.smoothing}D"
+        tally, weight = self._tally(sites.dropna(subset=level), level), f"{self.smoothing}D"
         others = f"greatest(all_votes[{{i}}] - votes[{{i}}], 0) + {weight} * {prior}[{{i}}]"
         updated = self._by_class(f"({others}) / (all_voters - voters + {weight})")
         known = F.when(F.col("all_voters").isNotNull(), updated).otherwise(F.col(prior))
-        tallied = join_lookup(rows, tally, [level], "left")
+        tallied = join_lookup(rows, tally.toDF(level, "all_voters", "all_votes"), [level], "left")
         return tallied.withColumn(prior, known).drop("all_votes", "all_voters")
 
     def _decide(
@@ -121,7 +120,8 @@ class LanguageIdentifier:
 
         # By Bayes' rule, P(tag | language) is proportional to P(language | tag) / P(language).
         logs = self._by_class("log_ratios[{i}] + ln(tagged[{i}] / overall[{i}]) + ln(prior[{i}])")
-        rows = self._normalised(rows, "posterior", logs).withColumn("best", F.array_max("posterior"))
+        rows = self._normalised(rows, "posterior", logs)
+        rows = rows.withColumn("best", F.array_max("posterior"))
         winner = F.get(F.lit(classes), F.expr("int(array_position(posterior, best)) - 1"))
         has_letters = F.col("letters") > 0
         language = F.when(has_letters, winner).otherwise(UNDETERMINED)

@@ -1,5 +1,7 @@
 """Column functions for what a web page and its address say."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def visible_text(html: Column) -> Column:
 
 def declared_language(html: Column) -> Column:
     """The primary language tag of the ``html`` element, or else of a ``meta`` one; or null."""
-    return lowered(F.coalesce(_found(html, _LANGUAGE_ATTRIBUTE), _found(html, _LANGUAGE_META)))
+    tag = F.coalesce(_found(html, _LANGUAGE_ATTRIBUTE), _found(html, _LANGUAGE_META))
+    return F.translate(tag, ascii_uppercase, ascii_lowercase)
 
 
 def host_of(url: Column) -> Column:

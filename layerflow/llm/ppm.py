@@ -116,7 +116,8 @@ class PpmModel:
         here = "if(novel > 0, log10(nvl(count, novel) / (mass + novel)), 0)"
         below = "if(depth = 0 AND count IS NULL, -log10(256 - symbols), 0)"
         log10p, seen = F.expr(f"sum({here} + {below})"), F.expr("every(count IS NOT NULL)")
-        return steps.where("reached").groupBy("unit").agg(log10p.alias("log10p"), seen.alias("seen"))
+        taken = steps.where("reached").groupBy("unit")
+        return taken.agg(log10p.alias("log10p"), seen.alias("seen"))
 
     def _priced(self, rows: DataFrame) -> DataFrame:
         grams = materialize(rows.select("unit").distinct(), "rare-grams")

@@ -18,7 +18,7 @@ from layerflow.llm.rows import labelled_sample
 from layerflow.llm.workers import Batches, as_bytes, map_batches, on_texts, text_runs
 from layerflow.storage import checkpointed
 
-# Small letters (with all of non-ASCII), capitals and digits are a class each; any other byte is one.
+# Small letters (with all of non-ASCII), capitals and digits are a class each, as is any other byte.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint64)
 _BYTE_CLASSES[[*ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
 _BYTE_CLASSES[list(ascii_uppercase.encode())] = ord("A")

@@ -33,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
     package, content = Path(storage.__file__).parent, io.BytesIO()
     # A package that was imported from an archive came through --py-files, and is there already.
     if package.is_dir():
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
         path = f"{storage.scratch_folder(spark, 'code')}/layerflow-{uuid.uuid4().hex}.zip"

@@ -83,14 +83,14 @@ def test_only_accepted_rows_are_kept_whatever_their_ids(spark, identifier):
 
 
 def test_profiles_of_nothing_know_no_language(spark):
-    profiles = LanguageProfiles.train(documents(spark, [], PAGES), "tag")
-    found = LanguageIdentifier(profiles).identify(documents(spark, [(1, "a")]), "doc_id", F.col("text"))
+    untrained = LanguageIdentifier(LanguageProfiles.train(documents(spark, [], PAGES), "tag"))
+    found = untrained.identify(documents(spark, [(1, "a")]), "doc_id", F.col("text"))
     assert rows(found) == [(1, "und", 1.0, False)]
 
 
 def test_markup_gives_its_text_and_its_declared_language(spark):
     expected = {
-        '<HTML class=a LANG="De-AT"><script>"</p>x"</script>a<!-- <b> -->b &amp; c': ("a b c", "de"),
+        '<HTML id=a LANG="De-AT"><script>"</p>x"</script>a<!-- <b> -->b &amp; c': ("a b c", "de"),
         "<html xml:lang=fr>1 < 2<style>never closed": ("1 < 2", "fr"),
         '<meta content="es" http-equiv="Content-Language"><p lang="en">a': ("a", "es"),
         '<html lang="english">': ("", None),

@@ -51,7 +51,8 @@ def assert_meets_targets(report, docs):
 
 
 def plan(docs):
-    return mixing.plan_mix(docs, mixing.repeating_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
+    weigh = mixing.repeating_weights([5, 2, 1])
+    return mixing.plan_mix(docs, weigh, budget_share=1.5, max_epochs=2)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,7 @@ def test_a_running_total_splits_a_large_group_over_the_tasks(spark, setting):
     numbers = spark.range(4_000).selectExpr("id", "if(id < 10, 'few', NULL) AS name")
     summed = with_total_before(numbers, "id", ["id"], "before", within=["name"])
     _, totals, tasks = zip(*rows(summed, "id", "before", F.spark_partition_id()))
-    assert list(totals) == [*accumulate(range(9), initial=0), *accumulate(range(10, 3_999), initial=0)]
+    assert totals == (0, *accumulate(range(9)), 0, *accumulate(range(10, 3_999)))
     assert max(Counter(tasks).values()) < 1_000
 
 

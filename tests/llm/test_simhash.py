@@ -93,7 +93,8 @@ def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
     costs = np.random.default_rng(1).random((3, 50, 6)).cumsum(axis=2) ** 3
     allowed = [own for own in product(range(-1, 5), repeat=3) if sum(own) == 4 - 3 + 1]
     for code, chosen in enumerate(hamming_join.allocate(costs).T):
-        assert tuple(chosen) == min(allowed, key=lambda t: costs[range(3), code, np.add(t, 1)].sum())
+        cheapest = min(allowed, key=lambda own: costs[range(3), code, np.add(own, 1)].sum())
+        assert tuple(chosen) == cheapest
 
 
 def test_correlated_bits_share_a_partition():

@@ -44,7 +44,8 @@ def test_likeness_is_the_jaccard_index_of_the_anchors(spark):
 
 def test_a_moved_passage_is_found_at_its_places(spark):
     passage, before, other_before = prose(1, 80), prose(2, 10, "xy z"), prose(3, 40, "qq w")
-    pair = documents(spark, [(before + passage, other_before + passage + "!")], "a string, b string")
+    texts = before + passage, other_before + passage + "!"
+    pair = documents(spark, [texts], "a string, b string")
     (found,) = pair.select(Syncmers().fingerprint(F.col("a"), moved=F.col("b"))).first()
     ((start, other_start, length),) = found.moved.passages
     assert start - len(before) == other_start - len(other_before)

@@ -1,5 +1,7 @@
 """The Voronoi join, against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def best_products(queries, data, k):
         return [(i, tuple(v)) for i, v in vectors if None not in (i, v) and None not in v]
 
     for query_id, query in sorted(set(usable(queries))):
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in usable(data) if i != query_id]
+        scores = [(-sum(map(mul, query, v)), i) for i, v in usable(data) if i != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
             yield query_id, rank, vec_id, -score
 
