@@ -185,4 +185,5 @@ def run_mixed_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = loaded.select("data_flow_id", "layer", "row_count")
         counts = counts.union(held.selectExpr("'contacts'", "'quarantine'", "count(*)"))
         sizes += [{"run_no": run_no, **row.asDict()} for row in counts.collect()]
-    return small_frame(spark, sizes, "run_no int, data_flow_id string, layer string, row_count long")
+    schema = "run_no int, data_flow_id string, layer string, row_count long"
+    return small_frame(spark, sizes, schema)

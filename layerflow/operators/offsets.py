@@ -30,7 +30,8 @@ def shared_words(words: DataFrame, other_words: DataFrame) -> DataFrame:
 def offsets_in(words: DataFrame) -> DataFrame:
     """One row per offset of each word."""
     bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    return bits.where("getbit(bits, bit) = 1").selectExpr(*PARTITION, "word * 64 + bit AS offset_no")
+    present = bits.where("getbit(bits, bit) = 1")
+    return present.selectExpr(*PARTITION, "word * 64 + bit AS offset_no")
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:

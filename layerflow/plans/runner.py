@@ -155,7 +155,7 @@ def saved_steps(
 ) -> list[Step]:
     """The steps that the saved spec tables call for, in the order in which they run."""
     specs = {n: spec_tables.read_specs(spark, table, group) for n, table in metadata.tables.items()}
-    specs["raw"] = [spec_tables.with_schema(spark, spec, load_schema, root) for spec in specs["raw"]]
+    specs["raw"] = [spec_tables.with_schema(spark, raw, load_schema, root) for raw in specs["raw"]]
     return _checked_steps(spark, specs, metadata, group, root)
 
 
@@ -186,7 +186,9 @@ def summary(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     return union_all([*counted, small_frame(spark, unloaded, schema)])
 
 
-def descriptions(spark: SparkSession, steps: Sequence[Step], metadata: ControlMetadata) -> DataFrame:
+def descriptions(
+    spark: SparkSession, steps: Sequence[Step], metadata: ControlMetadata
+) -> DataFrame:
     """One row per step: what its spec table holds, and how the catalog describes its target.
 
     A ``location`` and ``partition_columns`` that agree with the spec are spelled as it spells them.

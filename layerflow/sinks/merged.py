@@ -40,8 +40,8 @@ class PartitionSet:
         return list(filter(is_wanted, self.folders))
 
     def read(self, partitions: Collection[Partition] = ((),)) -> DataFrame:
-        own = self._folders_of(partitions)
-        return folders.read_folders(self.spark, self.table.path, own, self.schema, MERGE).drop(MERGE)
+        root, own = self.table.path, self._folders_of(partitions)
+        return folders.read_folders(self.spark, root, own, self.schema, MERGE).drop(MERGE)
 
     def replacing(self, partitions: Collection[Partition], rows: DataFrame) -> Self:
         """Write rows that take the place of these partitions once the result is committed."""
@@ -81,9 +81,9 @@ class MergedTable:
 
     @classmethod
     def empty(cls, spark: SparkSession, target: Table, shape: dict, levels: Sequence[str]) -> Self:
-        shard = (SHARD,) * (shape["shards"] > 1)
+        shard, beside = (SHARD,) * (shape["shards"] > 1), f"{target.state_path}/remembered"
         rows = replace(target, partition_columns=(*shard, *levels))
-        remembered = replace(target, path=f"{target.state_path}/remembered", partition_columns=shard)
+        remembered = replace(target, path=beside, partition_columns=shard)
         sets = (PartitionSet(spark, table, StructType()) for table in (rows, remembered))
         return cls(target, shape, *sets)
 

@@ -19,7 +19,7 @@ from layerflow.sources.csv_headers import HeadedFiles
 from layerflow.sources.csv_records import Dialect
 from layerflow.sources.json_records import decode_objects
 from layerflow.sources.lines import has_content, without_headers
-from layerflow.sources.scanning import scan, scan_lines
+from layerflow.sources.scanning import load, scan, scan_lines
 from layerflow.sources.source import Source
 
 type SchemaChoice = Callable[[Callable[[], StructType]], StructType]
@@ -82,7 +82,7 @@ def _with_json_schema(spark: SparkSession, source: Source) -> Source:
     tells them apart shows whether there are any; strict parsing then keeps both.
     """
     exact = session_with(spark, {"spark.sql.caseSensitive": "true"})
-    schema = exact.read.options(**source.reader_options).json(source.path).schema
+    schema = load(exact.read.options(**source.reader_options), source, "json").schema
     if schemas.has_case_twins(schema):
         return replace(source, options={**source.options, "strictParsing": "true"})
     return replace(source, schema=schema)

@@ -35,7 +35,8 @@ _UNCONVERTED = {
 _WHOLE_LINES = _UNCONVERTED | {"sep": "\r", "quote": ""}
 
 
-def _load(reader: Reader, source: Source, file_format: str) -> DataFrame:
+def load(reader: Reader, source: Source, file_format: str) -> DataFrame:
+    """Read the source's path, or only the files that it is narrowed to."""
     if not source.files:
         return reader.format(file_format).load(source.path)
     if all(file.startswith(source.path + "/") for file in source.files):
@@ -64,8 +65,8 @@ def scan_lines(reader: Reader, source: Source, skip_headers: bool) -> DataFrame:
     reader = reader.options(**source.reader_options)
     encoding = source.option("encoding") or source.option("charset")
     if not (encoding or skip_headers or source.matches_headers):
-        return _with_file_facts(_load(reader, source, "text"), source)
-    lines = _load(reader.options(**_WHOLE_LINES, header=skip_headers), source, "csv")
+        return _with_file_facts(load(reader, source, "text"), source)
+    lines = load(reader.options(**_WHOLE_LINES, header=skip_headers), source, "csv")
     return _with_file_facts(lines.withColumn("_split", F.col("_metadata.file_block_start")), source)
 
 
@@ -74,7 +75,7 @@ def _scan_fields(reader: Reader, source: Source) -> DataFrame:
     names = [*csv_records.field_names(source.schema), "_uneven"]
     reader = _under_schema(reader, source, schemas.text_schema(names))
     reader = reader.options(**_UNCONVERTED, lineSep="\n", columnNameOfCorruptRecord="_uneven")
-    return _with_file_facts(_load(reader, source, "csv"), source)
+    return _with_file_facts(load(reader, source, "csv"), source)
 
 
 def _scan_rows(reader: Reader, source: Source, schema: StructType | None) -> DataFrame:
@@ -85,7 +86,7 @@ def _scan_rows(reader: Reader, source: Source, schema: StructType | None) -> Dat
         reader = reader.option("mergeSchema", source.option("mergeSchema", "true"))
     elif source.infers_types:
         reader = reader.option("inferSchema", True)
-    rows = _load(reader, source, source.content)
+    rows = load(reader, source, source.content)
     if not source.origin_columns and not source.folder_columns:
         return rows
     located = _with_file_facts(rows, source)
@@ -101,10 +102,10 @@ def scan(reader: Reader, source: Source, stored_schema: StructType | None = None
     """
     reader = reader.options(**source.reader_options)
     if source.content == "messages":
-        stored = _load(reader.schema(messages.MESSAGE_SCHEMA), source, "parquet")
+        stored = load(reader.schema(messages.MESSAGE_SCHEMA), source, "parquet")
         return messages.subscribed(stored, source)
     if source.is_archive:
-        return _load(reader.schema(stored_schema) if stored_schema else reader, source, "parquet")
+        return load(reader.schema(stored_schema) if stored_schema else reader, source, "parquet")
     if not source.is_read_as_text:
         return _scan_rows(reader, source, stored_schema or source.schema)
     if source.flag("multiLine"):

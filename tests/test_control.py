@@ -131,7 +131,8 @@ def test_numbers_keep_their_spelling(spark):
     content = """[{"data_flow_id": 1.1, "source_format": "csv", "data_flow_group": -0},
                   {"data_flow_id": 1.10, "source_format": "csv", "data_flow_group": "v 2.50,",
                    "raw_reader_options": {"ratio": 0.0001}, "raw_cdc_apply_changes": [1e3, 7]}]"""
-    specs = spec_tables.layer_specs(validation.accepted_entries(files(spark, content)), "raw", "dev")
+    accepted = validation.accepted_entries(files(spark, content))
+    specs = spec_tables.layer_specs(accepted, "raw", "dev")
     assert rows(specs, "dataFlowId", "dataFlowGroup", "readerConfigOptions", "cdcApplyChanges") == [
         ("1.1", "-0", {}, None),
         ("1.10", "v 2.50,", {"ratio": "0.0001"}, "[1e3,7]"),
