@@ -141,6 +141,7 @@ class Codec:
         self._pieces = pa.array(
             [self._piece(spellings.get(token)) for token in range(max(spellings) + 1)], pa.binary()
         )
+        self.encode = text_encoder(lambda texts: list(map(self._ids, texts)))
 
     def _piece(self, spelling: str | None) -> bytes | None:
         if spelling is None:
@@ -159,9 +160,6 @@ class Codec:
                     ids += self._merges.encode(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        return list(map(self._ids, texts))
-
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         flat = ids.flatten().fill_null(-1).to_numpy()
         pieces = self._pieces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._pieces))))
@@ -174,6 +172,10 @@ class Codec:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
         return joined.view(pa.string())
 
+    def round_trip(self, texts: pa.BinaryArray) -> pa.StructArray:
+        ids = self.encode(texts)
+        return arrays.structs(ids=ids, decoded=self.decode(ids))
+
 
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
@@ -195,7 +197,7 @@ class BytePairEncoding:
 
     def encode(self, text: Column) -> Column:
         """The ids of a text."""
-        return on_texts(lambda: text_encoder(_codec(self._definition).encode), "array<int>", text)
+        return on_texts(lambda: _codec(self._definition).encode, "array<int>", text)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped; a null array is empty."""
@@ -212,15 +214,5 @@ class BytePairEncoding:
 
     def round_trip(self, text: Column) -> Column:
         """A struct of the text's ``ids`` and what they are ``decoded`` to, made in one pass."""
-
-        def make_kernel():
-            codec = _codec(self._definition)
-            encode = text_encoder(codec.encode)
-
-            def kernel(texts: pa.BinaryArray) -> pa.Array:
-                ids = encode(texts)
-                return arrays.structs(ids=ids, decoded=codec.decode(ids))
-
-            return kernel
-
-        return on_texts(make_kernel, "struct<ids: array<int>, decoded: string>", text)
+        result_type = "struct<ids: array<int>, decoded: string>"
+        return on_texts(lambda: _codec(self._definition).round_trip, result_type, text)

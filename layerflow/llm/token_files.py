@@ -8,7 +8,7 @@ With the two indexes, any token or document is found without decoding those befo
 
 import struct
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import accumulate, chain, pairwise
 
@@ -34,14 +34,6 @@ _TEXT_BYTES_PER_CALL = 2**10
 _TOKENS_PER_READ = 2**18
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _library_ids(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
     """Encode many small texts per call, on one thread, and tell their ids apart afterwards."""
     packed = []
@@ -54,6 +46,15 @@ def _library_ids(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
     return packed
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Callable[[pa.BinaryArray], pa.ListArray]:
+    """One encoder per Python worker, so that its word cache serves one task after the other."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return text_encoder(partial(_library_ids, tokenizer))
+
+
 class TokenFileWriter:
     """Writes blocks as they fill. Only the indexes, about 2% of the file, wait in memory."""
 
@@ -120,7 +121,7 @@ def _write_range(
     if first is None:
         return
     name = f"tokens-{first['range'][0].as_py():07d}.pfor"
-    encode = text_encoder(partial(_library_ids, _tokenizer(definition)))
+    encode = _encoder(definition)
     with shard_files.new_file(f"{folder}/{name}") as stream:
         writer = TokenFileWriter(stream, percentile)
         for batch in chain([first], batches):

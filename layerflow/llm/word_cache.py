@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain, filterfalse
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from layerflow.llm import arrays
 
@@ -15,8 +16,8 @@ ID = np.dtype("<u4")
 Encode = Callable[[Sequence[bytes]], list[bytes]]
 """From UTF-8 texts to the ids of each, packed as :data:`ID`."""
 
-_MOST_WORDS = 500_000
-_LONGEST_KEPT = 64
+_KEY_BYTES = 24
+_MOST_IDS = 10
 
 # Pieces that would join into other tokens if white space were deleted, or encoded with them.
 _PROBE = b" th e\tin\ng  1 2 . .\r\nit 's\x0b\x0cA \xcc\x81 "
@@ -32,34 +33,61 @@ def ignores_white_space(encode: Encode) -> bool:
     return encode([_PROBE]) == [b"".join(encode(_PROBE.split()))]
 
 
-class _WordCache:
-    """Remembers short words, in about 100 MB."""
+def _as_lists(encode: Encode, texts: pa.BinaryArray) -> pa.ListArray:
+    packed = encode(texts.to_numpy(zero_copy_only=False))
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
+    return arrays.lists(arrays.offsets_of(sizes), np.frombuffer(b"".join(packed), "<i4"))
 
-    def __init__(self, encode: Encode):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        known, words = self._known, [text.split() for text in texts]
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(words))))
-        known.update(zip(new, self._encode(new)))
-        ids = [b"".join(map(known.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > _LONGEST_KEPT:
-                del known[word]
-        # Common words are met early, so those that came last are the ones to forget.
-        while len(known) > _MOST_WORDS:
-            known.popitem()
-        return ids
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each piece as the rows of a matrix, filled up with zeros."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
 
 
-def text_encoder(encode: Encode) -> Callable[[pa.BinaryArray], pa.ListArray]:
-    """A function from texts to their ids, with a word cache if that changes no id."""
-    encode = _WordCache(encode) if ignores_white_space(encode) else encode
+class WordCache:
+    """Encodes texts word by word, and keeps short words with their ids in 2^bits slots of 65 bytes.
+
+    A word can only be in the slot that its hash names, and pushes out the one that was there.
+    """
+
+    def __init__(self, encode: Encode, bits: int = 21):
+        self._encode, self._bits = encode, bits
+        self._keys = np.zeros((2**bits, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**bits, _MOST_IDS), np.int32)
+        self._sizes = np.zeros(2**bits, np.uint8)
+
+    def _look_up(self, words: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of distinct words in some order, and the place of each word in it."""
+        data, offsets = arrays.flat_bytes(arrays.wrapped(words, b"", b" "))
+        # The blank ends every key that is kept, so a word that is cut short matches none of them.
+        keys = _padded(data, offsets, _KEY_BYTES).view(np.uint64)
+        slots = arrays.top_bits(reduce(lambda a, b: arrays.mixed(a + b), keys.T, 0), self._bits)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        sizes = self._sizes[slots[known]]
+        stored = self._ids.take(slots[known], axis=0)[np.arange(_MOST_IDS) < sizes[:, None]]
 
-    def ids_of(texts: pa.BinaryArray) -> pa.ListArray:
-        packed = encode(texts.to_numpy(zero_copy_only=False))
-        offsets = arrays.offsets_of([len(ids) // ID.itemsize for ids in packed])
-        return arrays.lists(offsets, np.frombuffer(b"".join(packed), ID).astype(np.int32))
+        encoded = _as_lists(self._encode, words.take(new))
+        edges = encoded.offsets.to_numpy()
+        fit = np.flatnonzero((np.diff(offsets)[new] <= _KEY_BYTES) & (np.diff(edges) <= _MOST_IDS))
+        free, first = np.unique(slots[new[fit]], return_index=True)
+        kept = fit[first]
+        self._keys[free], self._sizes[free] = keys[new[kept]], np.diff(edges)[kept]
+        self._ids[free] = _padded(encoded.values.to_numpy(), edges, _MOST_IDS)[kept]
 
-    return ids_of
+        places = np.empty(len(words), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.concat_arrays([arrays.lists(arrays.offsets_of(sizes), stored), encoded]), places
+
+    def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
+        words = arrays.words_and_end(texts, lower=False)
+        coded = words.values.dictionary_encode()
+        distinct, places = self._look_up(coded.dictionary)
+        by_word = distinct.take(places.take(coded.indices.to_numpy()))
+        return arrays.lists(by_word.offsets.take(words.offsets), by_word.values)
+
+
+def text_encoder(encode: Encode) -> Callable[[pa.BinaryArray], pa.ListArray]:
+    """A function from texts to their ids, with a word cache if that changes no id."""
+    return WordCache(encode) if ignores_white_space(encode) else partial(_as_lists, encode)

@@ -25,8 +25,7 @@ EXACTLY = settings(deadline=None, database=None, derandomize=True, max_examples=
 
 @cache
 def codecs(name):
-    codec = Codec(word_cache.read_tokenizer(name))
-    return codec, word_cache.text_encoder(codec.encode), library_tokenizer(name)
+    return Codec(word_cache.read_tokenizer(name)), library_tokenizer(name)
 
 
 @EXACTLY
@@ -48,24 +47,28 @@ def test_any_merges_give_the_same_tokens_as_merging_does(choices, word):
 @EXACTLY
 @given(TEXTS)
 def test_any_text_is_encoded_and_decoded_as_the_library_does(name, text):
-    codec, encode, library = codecs(name)
-    ids, expected = encode(as_bytes(pa.array([text]))), library.encode(text).ids
+    codec, library = codecs(name)
+    ids, expected = codec.encode(as_bytes(pa.array([text]))), library.encode(text).ids
     assert ids.to_pylist() == [expected]
     assert codec.decode(ids).to_pylist() == [library.decode(expected, skip_special_tokens=False)]
 
 
 def test_every_word_of_the_vocabulary_is_encoded_as_the_library_does():
-    codec, _, library = codecs(WORD_BPE)
+    codec, library = codecs(WORD_BPE)
     text = " ".join(library.get_vocab()).replace("</w>", "")
-    (ids,) = codec.encode([text.encode()])
-    assert np.frombuffer(ids, word_cache.ID).tolist() == library.encode(text).ids
+    assert codec.encode(as_bytes(pa.array([text]))).to_pylist() == [library.encode(text).ids]
 
 
-def test_a_full_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(word_cache, "_MOST_WORDS", 5)
-    _, encode, library = codecs(WORD_BPE)
-    for text in (prose(1, 99), prose(2, 99)):
-        assert encode(as_bytes(pa.array([text]))).to_pylist() == [library.encode(text).ids]
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids():
+    _, library = codecs(WORD_BPE)
+
+    def encode(words):
+        return [np.array(library.encode(w.decode()).ids, word_cache.ID).tobytes() for w in words]
+
+    alike = " ".join("a" * length + end for length in range(20, 27) for end in ("", "\0", "b"))
+    for cache in (word_cache.WordCache(encode, bits) for bits in (2, 12)):
+        for text in (prose(1, 99), alike, prose(2, 99), alike, "1" * 12, "1" * 12, ""):
+            assert cache(as_bytes(pa.array([text]))).to_pylist() == [library.encode(text).ids]
 
 
 def test_odd_rows_are_encoded_whole(spark):
@@ -80,8 +83,9 @@ def test_odd_rows_are_encoded_whole(spark):
 
 def test_decoding_undoes_encoding_and_skips_what_is_no_id(spark):
     bpe = BytePairEncoding(BYTE_BPE)
-    given = documents(spark, [("é 😀\n", [None, -1, 64, 10**6]), ("", None)], "a string, b array<int>")
-    found = given.coalesce(1).select(bpe.decode(bpe.encode(F.col("a"))), bpe.decode(F.col("b")))
+    cases = [("é 😀\n", [None, -1, 64, 10**6]), ("", None)]
+    table = documents(spark, cases, "a string, b array<int>").coalesce(1)
+    found = table.select(bpe.decode(bpe.encode(F.col("a"))), bpe.decode(F.col("b")))
     assert [tuple(row) for row in found.collect()] == [("é 😀\n", "a"), ("", "")]
 
 
