@@ -228,5 +228,6 @@ def hamming_links(
     plan = ProbePlan.fit(codes, max_distance, partitions)
     visits = map_batches(codes, plan.visits, "bucket long, code long, probing boolean")
     tiles = _tiled(visits, tile_side).repartition(tasks, "bucket", "tile")
-    ordered = tiles.sortWithinPartitions("bucket", "tile", "probing")
+    # In a total order, a task that is run again contracts its pairs into the very same links.
+    ordered = tiles.sortWithinPartitions("bucket", "tile", "probing", "code")
     return map_batches(ordered, partial(_verify, max_distance), LINKS)
