@@ -7,6 +7,7 @@ The delivery's keys are broadcast if they are measured to fit, so the table is n
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
@@ -62,6 +63,10 @@ def _fitting_table(rows: DataFrame, target: Table, settings: ChangeSettings) ->
     return table
 
 
+def _keys_of(rows: DataFrame, settings: ChangeSettings) -> AbstractContextManager[DataFrame]:
+    return storage.materialized(rows.select(*columns(settings.keys)).distinct(), "keys")
+
+
 def _start(table: MergedTable, state: DataFrame, settings: ChangeSettings) -> None:
     mode, state = mode_of(settings), storage.checkpointed(state)
     writes = [
@@ -80,7 +85,8 @@ def _update_keys(
 ) -> None:
     """Give some keys the state that ``update`` makes of their stored one, and commit."""
     mode, names = mode_of(settings), list(settings.keys)
-    keys = storage.materialize(keys.select(*columns(names)).distinct(), "keys")
+    if keys.isEmpty():
+        return
     shards = _partitions(_with_shard(keys, settings), table.remembered.table.partition_columns)
     keys = broadcast_if_small(keys)
     old = [own.read(shards).join(keys, names, "semi") for own in (table.rows, table.remembered)]
@@ -143,21 +149,21 @@ def merge(
         return mode.combine(mode.as_state(usable).unionByName(state, allowMissingColumns=True))
 
     if table.rows.schema:
-        _update_keys(table, changes, settings, merged)
+        with _keys_of(changes, settings) as keys:
+            _update_keys(table, keys, settings, merged)
     else:
         _start(table, mode.combine(mode.as_state(changes)), settings)
     markers.mark(spark, target.path, deliveries)
 
 
 def rebuild_keys(
-    keys: DataFrame, changes: DataFrame, target: Table, settings: ChangeSettings
+    affected: DataFrame, changes: DataFrame, target: Table, settings: ChangeSettings
 ) -> None:
-    """Give some keys the state that ``changes`` alone lead to, whatever was merged before."""
-    mode, names = mode_of(settings), list(settings.keys)
-    keys = storage.materialize(keys.select(*columns(names)).distinct(), "keys")
-    if not keys.isEmpty():
-        state = mode.combine(mode.as_state(changes.join(broadcast_if_small(keys), names, "semi")))
-        _update_keys(_fitting_table(changes, target, settings), keys, settings, lambda _: state)
+    """Give the keys of the ``affected`` rows the state that ``changes`` alone lead to."""
+    mode, table = mode_of(settings), _fitting_table(changes, target, settings)
+    with _keys_of(affected, settings) as keys:
+        own = changes.join(broadcast_if_small(keys), list(settings.keys), "semi")
+        _update_keys(table, keys, settings, lambda _: mode.combine(mode.as_state(own)))
 
 
 def forget_deletes(spark: SparkSession, target: Table, before: str) -> None:

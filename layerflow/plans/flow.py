@@ -16,7 +16,7 @@ from layerflow.streaming.ingest import drain_flow
 def _follow(spark: SparkSession, spec: FlowSpec, upstream: Layout) -> None:
     """Pass on, all at once, the deliveries of an appended table that the flow has not had yet."""
     path, progress = spec.source.path, storage.Journal(spark, f"{spec.target.path}/_followed")
-    link = " ".join([path, *(table.path for table in spec.outputs)])
+    link = " ".join([markers.log_id(spark, path), *(table.path for table in spec.outputs)])
     start = (progress.latest() or {}).get(link, 0)
     arrived, end = markers.completed_since(spark, path, start)
 

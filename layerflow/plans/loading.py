@@ -3,7 +3,8 @@
 Batch runs and streams share these steps, so a flow behaves the same however its rows arrive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from layerflow.plans.spec import FlowSpec
 from layerflow.session import side_by_side
 from layerflow.sinks import tables
 from layerflow.sinks.layout import DELIVERY, Table, Upkeep
-from layerflow.storage import materialize
+from layerflow.storage import materialized
 
 
 class Split(NamedTuple):
@@ -48,12 +49,21 @@ def split(records: DataFrame, spec: FlowSpec) -> Split:
     return Split(kept, quality.quarantined(records, rules) if spec.quarantine else None)
 
 
-def _decoded_once(records: DataFrame, spec: FlowSpec, is_merged: bool) -> DataFrame:
-    """Store records that were decoded from text if the load is going to read them again."""
+def _fill(
+    records: DataFrame,
+    spec: FlowSpec,
+    outputs: Sequence[Table],
+    write: Callable[[DataFrame, Table], None],
+    is_merged: bool = False,
+) -> None:
+    """Call ``write`` with each table's rows. Text that is needed twice is decoded only once."""
     is_fatal = quality.having(spec.rules, quality.Action.FAIL)
-    is_reread = is_merged or is_fatal or spec.unique_by or spec.quarantine
-    is_text = spec.source.content != "parquet"
-    return materialize(records, "records") if is_text and is_reread else records
+    is_reread = is_merged or is_fatal or spec.unique_by or len(outputs) > 1
+    is_stored = is_reread and spec.source.content != "parquet"
+    with materialized(records, "records") if is_stored else nullcontext(records) as records:
+        kept, held = split(records, spec)
+        writes = [partial(write, kept if own == spec.target else held, own) for own in outputs]
+        side_by_side(records.sparkSession, writes)
 
 
 def replace(records: DataFrame, spec: FlowSpec) -> None:
@@ -63,12 +73,12 @@ def replace(records: DataFrame, spec: FlowSpec) -> None:
     """
     for table in spec.outputs:
         tables.require_upkeep(records.sparkSession, table, Upkeep.REPLACED)
-    kept, held = split(_decoded_once(records, spec, is_merged=False), spec)
-    rows = apply_changes(kept, spec.changes) if spec.changes else kept
-    writes = [partial(tables.overwrite, rows, spec.target)]
-    if spec.quarantine:
-        writes.append(partial(tables.overwrite, held, spec.quarantine))
-    side_by_side(records.sparkSession, writes)
+
+    def write(rows: DataFrame, table: Table) -> None:
+        is_applied = spec.changes and table == spec.target
+        tables.overwrite(apply_changes(rows, spec.changes) if is_applied else rows, table)
+
+    _fill(records, spec, spec.outputs, write)
 
 
 def add(
@@ -78,14 +88,11 @@ def add(
 
     ``outputs`` may name those of the flow's tables that are to get it.
     """
-    kept, held = split(_decoded_once(records, spec, is_merged=bool(spec.changes)), spec)
 
-    def write(table: Table) -> None:
-        if table != spec.target:
-            tables.append(held, table, delivery)
-        elif spec.changes:
-            merge(kept, table, spec.changes, [delivery])
+    def write(rows: DataFrame, table: Table) -> None:
+        if spec.changes and table == spec.target:
+            merge(rows, table, spec.changes, [delivery])
         else:
-            tables.append(kept, table, delivery)
+            tables.append(rows, table, delivery)
 
-    side_by_side(records.sparkSession, [partial(write, table) for table in outputs or spec.outputs])
+    _fill(records, spec, outputs or spec.outputs, write, is_merged=bool(spec.changes))

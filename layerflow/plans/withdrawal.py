@@ -31,6 +31,7 @@ def withdraw(spark: SparkSession, raw: FlowSpec, intg: FlowSpec, deliveries: Seq
     A merged intg table is repaired only in their keys, remembered deletes included. Raw gives the
     rows up last, so a withdrawal that was stopped is completed by running it again. A name that raw
     does not know is ignored. One that is withdrawn stays used: send a correction under a new name.
+    Rows that a replay has released belong to that replay's delivery.
     """
     folding.appended_layout(spark, raw.target)
     withdrawn = [name for name in deliveries if markers.is_marked(spark, raw.target.path, name)]

@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Flows and batches repeat the same plans, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every merge checkpoints its changed rows, and a stream merges without end.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An unattended load has no use for a web page.
     "spark.ui.enabled": "false",
 }

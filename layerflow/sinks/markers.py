@@ -5,6 +5,7 @@ next layer can ask for what is new without listing all that ever came.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,7 @@ def _log(spark: SparkSession, path: str) -> storage.Journal:
 
 def mark(spark: SparkSession, path: str, deliveries: Sequence[str]) -> None:
     """Note in a table's folder that these deliveries are complete."""
-    _log(spark, path).add({"deliveries": list(map(checked, deliveries))})
+    _log(spark, path).add({"id": uuid.uuid4().hex, "deliveries": list(map(checked, deliveries))})
     for delivery in deliveries:
         storage.write_text(spark, f"{path}/_deliveries/{delivery}", "")
 
@@ -40,6 +41,12 @@ def completed(spark: SparkSession, path: str) -> list[str]:
     return storage.names_in(spark, f"{path}/_deliveries")
 
 
+def log_id(spark: SparkSession, path: str) -> str:
+    """What tells a table's log from that of an earlier table in the same place."""
+    log = _log(spark, path)
+    return log.record(1)["id"] if log.last_number() else ""
+
+
 def completed_since(spark: SparkSession, path: str, position: int) -> tuple[list[str], int]:
     """The deliveries completed after a position of the log, and the position to go on from."""
     log, found, settled = _log(spark, path), set(), position

@@ -75,6 +75,8 @@ def _scan_fields(reader: Reader, source: Source) -> DataFrame:
     names = [*csv_records.field_names(source.schema), "_uneven"]
     reader = _under_schema(reader, source, schemas.text_schema(names))
     reader = reader.options(**_UNCONVERTED, lineSep="\n", columnNameOfCorruptRecord="_uneven")
+    # Of an empty line that ends with CRLF the CR is left, which must not be taken for the header.
+    reader = reader.option("comment", source.option("comment") or "\r")
     return _with_file_facts(load(reader, source, "csv"), source)
 
 

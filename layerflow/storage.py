@@ -6,6 +6,8 @@ import tempfile
 import time
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -216,15 +218,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return qualify(spark, f"layerflow/{purpose}-{uuid.uuid4().hex}", _shared_folder(spark))
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     This cuts their lineage in a way that outlives any executor, and tells the optimizer their size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a scratch table that is removed when the block ends."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -66,9 +66,29 @@ def test_multiline_files_round_trip(spark, tmp_path, line_end):
     assert "FileScan csv" in final_plan(loaded)
 
 
+def test_any_quoting_and_line_ends_give_the_written_values(spark, tmp_path):
+    draw, files, expected = random.Random(4), {}, []
+
+    def written(value):
+        is_quoted = draw.random() < 0.3 or set(value) & set('",\n')
+        inside = value.replace('"', '""').replace("\n", draw.choice(["\n", "\r\n"]))
+        return f'"{inside}"' if is_quoted else value
+
+    for name in "abcdefgh":
+        files[name] = "a,b,c"
+        for _ in range(300):
+            values = ["".join(draw.choices('",\n\\ \t#x', k=draw.randrange(4))) for _ in range(3)]
+            files[name] += draw.choice(["\n", "\r\n", "\r\n\r\n"]) + ",".join(map(written, values))
+            expected.append(tuple(value or None for value in values))
+        files[name] += draw.choice(["", "\n", "\r\n", "\r\n\r\n"])
+    options = {"header": "true", "multiLine": "true", "escape": '"', "strictParsing": "true"}
+    source = Source("csv", land(tmp_path, files), options, schemas.text_schema("abc"))
+    assert rows(read_source(spark, source)) == ordered(expected)
+
+
 def test_a_multiline_file_may_mix_its_line_ends(spark, tmp_path):
     content = 'id,name\r\n1,a\n2,"b\r\nc"\r\n \t\r\n\r\n3,\r\n,\n4\r\nx,"y,"\r\n5,a,b\r\n6,z'
-    assert rows(multiline(spark, tmp_path, {"a.csv": content})) == [
+    assert rows(multiline(spark, tmp_path, {"a.csv": "\r\n" + content})) == [
         (None, None, None),
         (None, "y,", 'x,"y,"'),
         (1, "a", None),

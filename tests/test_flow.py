@@ -56,6 +56,14 @@ def test_a_backlog_of_deliveries_is_passed_on_once(spark, table, raw, stop_at, p
     assert rows(catalog.read(spark, current.target)) == [(1, 2, "008")]
 
 
+def test_a_table_that_is_started_anew_is_followed_from_its_beginning(spark, table, raw, tmp_path):
+    for name in ("wednesday", "thursday"):
+        deliver(spark, raw, name)
+        run_flow(spark, raw.onward(table("intg")))
+        (tmp_path / "raw").rename(tmp_path / name)
+    assert rows(catalog.read(spark, table("intg")), "id") == [(1,), (3,)]
+
+
 def test_an_empty_delivery_gives_an_empty_table(spark, table, raw):
     deliver(spark, raw, "tuesday")
     run_flow(spark, raw.onward(table("intg")))
