@@ -13,6 +13,7 @@ from layerflow.llm.bpe import BytePairEncoding
 from layerflow.llm.language_id import LanguageIdentifier
 from layerflow.llm.language_profiles import LanguageProfiles
 from layerflow.llm.ppm import PpmModel
+from layerflow.llm.rows import row_key
 from layerflow.llm.simhash import SimHash, as_hex
 from layerflow.llm.token_files import read_tokens, write_tokens
 from layerflow.llm.unigram import UnigramModel
@@ -96,9 +97,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with a PPM model of six sevenths of the corpus, beside a baseline."""
     docs, held_out = source_table(spark, sf_dir, "documents"), _fold(7) == 2
     training = docs.where(~held_out)
-    unigrams = UnigramModel.train(training)
-    baseline = unigrams.score(docs).withColumnRenamed("log10p", "base_score")
-    return baseline.join(PpmModel.train(training).score(docs), "doc_id").select(
+    unigrams, ppm = UnigramModel.train(training), PpmModel.train(training)
+    keyed = docs.select(row_key("doc_id", F.col("text")), "text")
+    baseline = unigrams.score(keyed, "key").withColumnRenamed("log10p", "base_score")
+    both = baseline.join(ppm.score(keyed, "key").dropDuplicates(["key"]), "key")
+    return both.withColumn("doc_id", F.col("key.id")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -119,6 +119,7 @@ def _schedule(sizes: DataFrame, targets: DataFrame, budget: float, seed: int) ->
     turn = ["epoch", "draw", "row"]
     queued = with_total_before(queued, "size", turn, "served", within=["source"])
     finish = F.expr("(served + size) / target")
+    # What starts beyond its source's target could only fill the gap that a long document leaves.
     due = queued.where("served < target").withColumn("finish", finish).drop("served", "target")
     merged = with_total_before(due, "size", ["finish", "source", *turn], "position")
     return merged.where(F.col("position") + F.col("size") <= budget).drop("draw")

@@ -17,6 +17,7 @@ from tests.llm import test_mixing, test_ppm, test_simhash
 from tests.llm.corpus import library_tokenizer, with_clashing_columns
 from tests.support import assert_matches_sql, data_folder, ordered, rows
 
+TABLES = ("documents", "labels", "pages", "embeddings")
 JOBS = [
     jobs.language_model_scores,
     jobs.languages,
@@ -109,12 +110,23 @@ def test_the_mix_meets_its_targets(spark, results):
 
 
 def test_every_job_and_the_pipeline_take_empty_tables(spark, tmp_path):
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in TABLES:
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert not any(map(len, run_all(spark, [corpus_pipeline.run, *JOBS], str(tmp_path)).values()))
 
 
+def test_every_job_takes_nulls_repeated_rows_and_clashing_columns(spark, tmp_path):
+    for name in TABLES:
+        table = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")[:40]
+        nulls = pa.Table.from_pylist([{}], table.schema)
+        odd = spark.createDataFrame(pa.concat_tables([table, table[:9], nulls]))
+        with_clashing_columns(odd).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    sizes = {job: len(result) for job, result in run_all(spark, JOBS, str(tmp_path)).items()}
+    others = {jobs.languages: 50 + 50, jobs.page_archive: 41, jobs.nearest_embeddings: 5}
+    assert sizes == dict.fromkeys(JOBS, 50) | others
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, docs):
     folder, labels = data_folder("sf0.01"), dict(sample("labels", "doc_id", "quality"))
     sound = [text for doc_id, text in docs if labels.get(doc_id) == 1]
