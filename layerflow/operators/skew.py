@@ -40,9 +40,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-    """Join on ``_key``, giving each busy key as many salts as its share of the rows calls for."""
-    tasks = shuffle_partitions(rows.sparkSession)
+def _keyed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their keys as one struct ``_key``, in which nulls are equal."""
+    key = F.struct(*columns(keys)).alias("_key")
+    return rows.select("*", key), lookup.select("*", key).drop(*keys)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle, giving each busy key as many salts as its share of the rows calls for."""
+    (rows, lookup), tasks = _keyed(rows, lookup, keys), shuffle_partitions(rows.sparkSession)
     # A key that is not among the busiest has less than one task's share, and needs no salt. The
     # limit is also what makes this table safe to broadcast.
     busiest = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(tasks)
@@ -57,7 +65,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     # it stays the same when a task is run again.
     salted = with_salt(rows, "spark_partition_id() % _salts")
     copies = with_salt(lookup, "explode(sequence(0, _salts - 1))")
-    return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
 
 def join_lookup(
@@ -69,11 +77,10 @@ def join_lookup(
     Otherwise both are shuffled, with the rows of each busy key salted over several tasks.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    key = F.struct(*columns(keys)).alias("_key")
-    rows, keyed = rows.select("*", key), lookup.select("*", key).drop(*keys)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(keyed), "_key", how).drop("_key")
-    return _salted_join(rows, keyed, how).drop("_key")
+    if not _fits_broadcast(lookup):
+        return join_salted(rows, lookup, keys, how)
+    rows, lookup = _keyed(rows, lookup, keys)
+    return rows.join(F.broadcast(lookup), "_key", how).drop("_key")
 
 
 def join_multiplying(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -131,7 +131,7 @@ def catalogue_specs(
 
     No entry is collected, and a flow is not checked in full until its group runs. The files are
     refused together, and the saved specs kept, if one is unreadable, an id repeats, or a source has
-    none of the ``formats``. Each spec names its ``file_name``.
+    none of the ``formats``. So is a glob that matches nothing. Each spec names its ``file_name``.
 
     Returns what :func:`judge_together` says of each file, and whether all were ``accepted``.
     """
@@ -139,7 +139,8 @@ def catalogue_specs(
     parsed = control.parse_files(control.read_control_files(spark, path))
     parsed = storage.materialize(parsed.withColumn("file_id", F.col("file_name")), "control-files")
     verdicts = storage.materialize(judge_together(parsed, formats), "verdicts")
-    accepted = verdicts.where("NOT is_readable OR repeated_count + unsupported_count > 0").isEmpty()
+    are_sound = "every(is_readable AND repeated_count + unsupported_count = 0)"
+    accepted = bool(verdicts.selectExpr(are_sound).first()[0])
     if accepted:
         entries = control.explode_entries(parsed).withColumnRenamed("file_id", "file_name")
         for layer, table in metadata.tables.items():
