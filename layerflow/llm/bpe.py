@@ -141,7 +141,7 @@ class Codec:
         self._pieces = pa.array(
             [self._piece(spellings.get(token)) for token in range(max(spellings) + 1)], pa.binary()
         )
-        self.encode = text_encoder(lambda texts: list(map(self._ids, texts)))
+        self.encode = text_encoder(lambda texts: list(map(self._ids, texts)), self._added)
 
     def _piece(self, spelling: str | None) -> bytes | None:
         if spelling is None:

@@ -12,6 +12,7 @@ from layerflow.session import shuffle_partitions
 from layerflow.storage import materialize
 
 _SAMPLES_PER_RANGE = 64
+_MOST_SAMPLES = 2**22
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class IdRanges:
         """Up to ``count`` ranges of about equally many ids; by default one per shuffle task."""
         count = count or shuffle_partitions(rows.sparkSession)
         known = rows.select(ids.cast("long").alias("id")).dropna()
-        sample = sorted(hash_sample(known, count * _SAMPLES_PER_RANGE).toArrow()["id"].to_pylist())
+        drawn = hash_sample(known, min(count * _SAMPLES_PER_RANGE, _MOST_SAMPLES))
+        sample = sorted(drawn.toArrow()["id"].to_pylist())
         places = {len(sample) * i // count for i in range(count)} - {0}
         return cls(tuple(sample[place] for place in sorted(places)))
 

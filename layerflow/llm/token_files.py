@@ -8,7 +8,7 @@ With the two indexes, any token or document is found without decoding those befo
 
 import struct
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import accumulate, chain, pairwise
 
@@ -22,7 +22,7 @@ from layerflow.errors import DataError
 from layerflow.functions.columns import column
 from layerflow.llm import arrays, pfor, shard_files
 from layerflow.llm.ranges import IdRanges
-from layerflow.llm.word_cache import ID, read_tokenizer, text_encoder
+from layerflow.llm.word_cache import ID, TextEncoder, read_tokenizer, text_encoder
 from layerflow.llm.workers import Batches, as_bytes, runs, text_runs
 
 _MARK = b"LFPFOR01"
@@ -47,12 +47,13 @@ def _library_ids(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.BinaryArray], pa.ListArray]:
+def _encoder(definition: str) -> TextEncoder:
     """One encoder per Python worker, so that its word cache serves one task after the other."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return text_encoder(partial(_library_ids, tokenizer))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return text_encoder(partial(_library_ids, tokenizer), added)
 
 
 class TokenFileWriter:

@@ -1,7 +1,7 @@
 """Tokenizing each distinct word once, for tokenizers that never look across white space."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from pathlib import Path
 
@@ -16,6 +16,8 @@ ID = np.dtype("<u4")
 Encode = Callable[[Sequence[bytes]], list[bytes]]
 """From UTF-8 texts to the ids of each, packed as :data:`ID`."""
 
+TextEncoder = Callable[[pa.BinaryArray], pa.ListArray]
+
 _KEY_BYTES = 24
 _MOST_IDS = 10
 
@@ -28,9 +30,10 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
-def ignores_white_space(encode: Encode) -> bool:
+def ignores_white_space(encode: Encode, added_tokens: Iterable[str]) -> bool:
     """Whether a text's ids are those of its words, one after the other."""
-    return encode([_PROBE]) == [b"".join(encode(_PROBE.split()))]
+    probe = _PROBE + " ".join(added_tokens).encode()
+    return encode([probe]) == [b"".join(encode(probe.split()))]
 
 
 def _as_lists(encode: Encode, texts: pa.BinaryArray) -> pa.ListArray:
@@ -88,6 +91,7 @@ class WordCache:
         return arrays.lists(by_word.offsets.take(words.offsets), by_word.values)
 
 
-def text_encoder(encode: Encode) -> Callable[[pa.BinaryArray], pa.ListArray]:
+def text_encoder(encode: Encode, added_tokens: Iterable[str]) -> TextEncoder:
     """A function from texts to their ids, with a word cache if that changes no id."""
-    return WordCache(encode) if ignores_white_space(encode) else partial(_as_lists, encode)
+    by_word = ignores_white_space(encode, added_tokens)
+    return WordCache(encode) if by_word else partial(_as_lists, encode)

@@ -89,6 +89,13 @@ def test_decoding_undoes_encoding_and_skips_what_is_no_id(spark):
     assert [tuple(row) for row in found.collect()] == [("é 😀\n", "a"), ("", "")]
 
 
+def test_an_added_token_may_hold_a_blank():
+    library = library_tokenizer(WORD_BPE)
+    library.add_special_tokens(["<next turn>"])
+    found = Codec(library.to_str()).encode(as_bytes(pa.array(["a<next turn>b"])))
+    assert found.to_pylist() == [library.encode("a<next turn>b").ids]
+
+
 def test_a_tokenizer_that_would_be_misread_is_refused(tmp_path):
     definition = json.loads(word_cache.read_tokenizer(WORD_BPE))
     definition["model"] |= {"dropout": 0.1, "vocab": {}, "merges": []}
