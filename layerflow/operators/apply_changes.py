@@ -47,6 +47,14 @@ class Mode(ABC):
         """The state that was split into these two."""
         return remembered.unionByName(rows.select(*columns(remembered.columns)))
 
+    def advanced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new state of the changes' keys. A key whose state stays the same may be left out."""
+        return self.combine(self.as_state(changes).unionByName(stored, allowMissingColumns=True))
+
+    def keys_of(self, state: DataFrame) -> DataFrame:
+        """The keys of a state, once each."""
+        return state.select(*columns(self.settings.keys))
+
     def apply(self, changes: DataFrame) -> DataFrame:
         """The table that results from a whole feed."""
         return self.table_rows(self.combine(self.as_state(changes)))
@@ -61,6 +69,13 @@ class Latest(Mode):
     def table_rows(self, state: DataFrame) -> DataFrame:
         return state.where(~self.settings.is_delete)
 
+    def advanced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # A stored row's position alone tells whether it is outranked, so its values are not read.
+        positions = stored.select(*columns(self.settings.identity), F.lit(True).alias("_stored"))
+        both = changes.withColumn("_stored", F.lit(False)).unionByName(positions, True)
+        last = last_per_key(both, self.settings.keys, [*self.settings.sequence_by, "_stored"])
+        return last.where("NOT _stored").drop("_stored")
+
 
 class Partial(Mode):
     """Null means unchanged: each column keeps its last value since the key's last delete.
@@ -132,6 +147,9 @@ class History(Mode):
     def table_rows(self, state: DataFrame) -> DataFrame:
         return self._with_periods(state, timeline=state)
 
+    def keys_of(self, state: DataFrame) -> DataFrame:
+        return super().keys_of(state).distinct()
+
     def apply(self, changes: DataFrame) -> DataFrame:
         # Copies do not alter the timeline, so it is spared the shuffle that removes them.
         return self._with_periods(self.combine(changes), timeline=changes)

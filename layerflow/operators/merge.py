@@ -1,12 +1,12 @@
 """Merging deliveries of changes into a stored table, on plain Parquet.
 
 Only the keys of a delivery are combined with their stored state. The other rows of the partitions
-that these keys leave or enter are copied as they are, and all other partitions keep their files.
+that changed keys leave or enter are copied as they are, and all other partitions keep their files.
 The delivery's keys are broadcast if they are measured to fit, so the table is not shuffled by key.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
@@ -19,7 +19,7 @@ from layerflow.errors import ConfigError, DataError
 from layerflow.functions.columns import column, columns
 from layerflow.operators.apply_changes import mode_of
 from layerflow.operators.changes import ChangeSettings
-from layerflow.operators.skew import broadcast_if_small
+from layerflow.operators.skew import join_hint
 from layerflow.session import side_by_side
 from layerflow.sinks import folders, markers, tables
 from layerflow.sinks.layout import SHARD, Table, read_layout
@@ -67,41 +67,37 @@ def _keys_of(rows: DataFrame, settings: ChangeSettings) -> AbstractContextManage
     return storage.materialized(rows.select(*columns(settings.keys)).distinct(), "keys")
 
 
-def _start(table: MergedTable, state: DataFrame, settings: ChangeSettings) -> None:
-    mode, state = mode_of(settings), storage.checkpointed(state)
-    writes = [
-        partial(table.rows.replacing, (), _with_shard(mode.table_rows(state), settings)),
-        partial(table.remembered.replacing, (), _with_shard(mode.remembered(state), settings)),
-    ]
-    rows, remembered = side_by_side(state.sparkSession, writes)
-    replace(table, rows=rows, remembered=remembered).commit()
+def _shards(keys: DataFrame, settings: ChangeSettings) -> set[Partition]:
+    return _partitions(_with_shard(keys, settings), [SHARD] * (settings.shards > 1))
+
+
+def _state_of(table: MergedTable, keys: DataFrame, settings: ChangeSettings) -> DataFrame:
+    """The stored state of some keys, read only from their shards."""
+    shards, names = _shards(keys, settings), list(settings.keys)
+    parts = [own.read(shards).join(keys, names, "semi") for own in (table.rows, table.remembered)]
+    return mode_of(settings).restored(*(part.drop(SHARD) for part in parts))
 
 
-def _update_keys(
-    table: MergedTable,
-    keys: DataFrame,
-    settings: ChangeSettings,
-    update: Callable[[DataFrame], DataFrame],
+def _commit(
+    table: MergedTable, state: DataFrame, keys: DataFrame | None, settings: ChangeSettings
 ) -> None:
-    """Give some keys the state that ``update`` makes of their stored one, and commit."""
+    """Put a checkpointed state in the place of all that the table has of ``keys``, if anything."""
     mode, names = mode_of(settings), list(settings.keys)
-    if keys.isEmpty():
-        return
-    shards = _partitions(_with_shard(keys, settings), table.remembered.table.partition_columns)
-    keys = broadcast_if_small(keys)
-    old = [own.read(shards).join(keys, names, "semi") for own in (table.rows, table.remembered)]
-    state = storage.checkpointed(update(mode.restored(*(rows.drop(SHARD) for rows in old))))
-
-    def rewritten(own: PartitionSet, leaving: DataFrame, entering: DataFrame) -> PartitionSet:
-        entering, levels = _with_shard(entering, settings), own.table.partition_columns
-        both = leaving.unionByName(entering, allowMissingColumns=True)
-        touched = _partitions(both, levels) if set(levels) - {SHARD} else shards
-        staying = own.read(touched).join(keys, names, "anti")
-        return own.replacing(touched, staying.unionByName(entering, allowMissingColumns=True))
+    shards = set() if keys is None else _shards(keys, settings)
+
+    def rewritten(own: PartitionSet, entering: DataFrame) -> PartitionSet:
+        rows, levels, touched = _with_shard(entering, settings), own.table.partition_columns, shards
+        if shards and set(levels) - {SHARD}:
+            leaving = own.read(shards).join(keys, names, "semi")
+            touched = _partitions(leaving.unionByName(rows, allowMissingColumns=True), levels)
+        if touched:
+            staying = own.read(touched).join(keys, names, "anti")
+            rows = staying.unionByName(rows, allowMissingColumns=True)
+        return own.replacing(touched, rows)
 
     writes = [
-        partial(rewritten, table.rows, old[0], mode.table_rows(state)),
-        partial(rewritten, table.remembered, old[1], mode.remembered(state)),
+        partial(rewritten, table.rows, mode.table_rows(state)),
+        partial(rewritten, table.remembered, mode.remembered(state)),
     ]
     rows, remembered = side_by_side(state.sparkSession, writes)
     replace(table, rows=rows, remembered=remembered).commit()
@@ -131,6 +127,20 @@ def _in_time(
     return changes.where(~is_old).unionByName(old.join(state, keys, "semi"))
 
 
+def _advance(table: MergedTable, changes: DataFrame, settings: ChangeSettings) -> None:
+    mode = mode_of(settings)
+    with _keys_of(changes, settings) as keys:
+        hint = join_hint(keys)
+        stored = _state_of(table, keys.hint(hint), settings)
+        usable = changes if table.cutoff is None else _in_time(changes, stored, table, settings)
+        state = storage.checkpointed(mode.advanced(stored, usable))
+    if not state.isEmpty():
+        _commit(table, state, mode.keys_of(state).hint(hint), settings)
+    else:
+        # These may be the changes of a merge that was stopped between its commit and its end.
+        table.publish()
+
+
 def merge(
     changes: DataFrame, target: Table, settings: ChangeSettings, deliveries: Sequence[str] = ()
 ) -> None:
@@ -143,16 +153,10 @@ def merge(
     if deliveries and all(markers.is_marked(spark, target.path, name) for name in deliveries):
         return
     table = _fitting_table(changes, target, settings)
-
-    def merged(state: DataFrame) -> DataFrame:
-        usable = changes if table.cutoff is None else _in_time(changes, state, table, settings)
-        return mode.combine(mode.as_state(usable).unionByName(state, allowMissingColumns=True))
-
     if table.rows.schema:
-        with _keys_of(changes, settings) as keys:
-            _update_keys(table, keys, settings, merged)
+        _advance(table, changes, settings)
     else:
-        _start(table, mode.combine(mode.as_state(changes)), settings)
+        _commit(table, storage.checkpointed(mode.combine(mode.as_state(changes))), None, settings)
     markers.mark(spark, target.path, deliveries)
 
 
@@ -162,8 +166,10 @@ def rebuild_keys(
     """Give the keys of the ``affected`` rows the state that ``changes`` alone lead to."""
     mode, table = mode_of(settings), _fitting_table(changes, target, settings)
     with _keys_of(affected, settings) as keys:
-        own = changes.join(broadcast_if_small(keys), list(settings.keys), "semi")
-        _update_keys(table, keys, settings, lambda _: mode.combine(mode.as_state(own)))
+        if not keys.isEmpty():
+            keys = keys.hint(join_hint(keys))
+            own = mode.as_state(changes.join(keys, list(settings.keys), "semi"))
+            _commit(table, storage.checkpointed(mode.combine(own)), keys, settings)
 
 
 def forget_deletes(spark: SparkSession, target: Table, before: str) -> None:

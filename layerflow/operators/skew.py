@@ -35,9 +35,9 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(size).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for a broadcast if it is measured to fit, and else for a shuffle."""
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+def join_hint(stored: DataFrame) -> str:
+    """How to join a stored table or a part of it: by a broadcast if it is measured to fit."""
+    return "broadcast" if _fits_broadcast(stored) else "merge"
 
 
 def _keyed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -109,14 +109,20 @@ class MergedTable:
             raise ConfigError(f"nothing has been merged into {target.identifier}")
         return table
 
+    @property
+    def _layout(self) -> Layout:
+        state = {"shape": self.shape, "cutoff": self.cutoff}
+        state |= {"schema": self.remembered.schema.jsonValue(), "folders": self.remembered.folders}
+        levels = self.rows.table.partition_columns
+        return Layout(self.rows.schema, levels, Upkeep.MERGED, self.rows.folders, state=state)
+
     def commit(self) -> None:
         """Make this the table's state, and publish it."""
-        spark, rows, remembered = self.rows.spark, self.rows, self.remembered
-        state = {"shape": self.shape, "cutoff": self.cutoff}
-        state |= {"schema": remembered.schema.jsonValue(), "folders": remembered.folders}
-        levels = rows.table.partition_columns
-        layout = Layout(rows.schema, levels, Upkeep.MERGED, rows.folders, state=state)
-        write_layout(spark, self.target.path, layout)
-        catalog.switch(spark, self.target, layout)
-        for own in (rows, remembered):
-            folders.clear_away(spark, self.target, own.table.path, own.obsolete())
+        write_layout(self.rows.spark, self.target.path, self._layout)
+        self.publish()
+
+    def publish(self) -> None:
+        """Bring the catalog and the folders in line with this committed state."""
+        catalog.switch(self.rows.spark, self.target, self._layout)
+        for own in (self.rows, self.remembered):
+            folders.clear_away(own.spark, self.target, own.table.path, own.obsolete())

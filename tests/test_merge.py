@@ -86,6 +86,14 @@ def test_only_the_changed_keys_are_shuffled(spark, table, monkeypatch):
     assert shuffled == [9 + 9]
 
 
+def test_changes_that_outrank_nothing_rewrite_nothing(spark, table, tmp_path):
+    target, stored = table("things"), [(1, 2, False), (2, 2, True)]
+    merge(frame(spark, stored, VERSIONS), target, BY_VERSION)
+    files = data_files(tmp_path)
+    merge(frame(spark, [*stored, (1, 1, True)], VERSIONS), target, BY_VERSION)
+    assert data_files(tmp_path) == files
+
+
 def test_keys_that_are_too_many_to_broadcast_are_merged_alike(spark, table, setting):
     setting(BROADCAST_LIMIT, 0)
     target = table("contacts", "day")
