@@ -109,7 +109,7 @@ def too_late_table(target: Table) -> Table:
 
 
 def _cutoff(table: MergedTable) -> Column:
-    return F.lit(table.cutoff).cast(table.rows.schema[table.shape["sequence_by"][0]].dataType)
+    return F.lit(table.cutoff).try_cast(table.rows.schema[table.shape["sequence_by"][0]].dataType)
 
 
 def _in_time(
@@ -182,8 +182,11 @@ def forget_deletes(spark: SparkSession, target: Table, before: str) -> None:
     table = MergedTable.open(spark, target)
     if table.shape["mode"] != "latest":
         raise ConfigError("only a table in mode latest can forget its deletes")
-    later = F.greatest(_cutoff(table), _cutoff(replace(table, cutoff=before)))
-    table = replace(table, cutoff=spark.range(1).select(later.cast("string")).first()[0])
+    wanted = _cutoff(replace(table, cutoff=before))
+    later = F.when(wanted.isNotNull(), F.greatest(wanted, _cutoff(table))).cast("string")
+    table = replace(table, cutoff=spark.range(1, numPartitions=1).select(later).first()[0])
+    if table.cutoff is None:
+        raise ConfigError(f"{before!r} is no value of {table.shape['sequence_by'][0]}")
     kept = table.remembered.read().where(column(table.shape["sequence_by"][0]) >= _cutoff(table))
     replace(table, remembered=table.remembered.replacing({()}, kept)).commit()
 

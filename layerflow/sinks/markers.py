@@ -1,7 +1,8 @@
 """Which deliveries are complete in a table.
 
-A delivery gets a marker file as its last step. It is also entered in a numbered log, so that the
-next layer can ask for what is new without listing all that ever came.
+A delivery gets a marker file as its last step. As its first, one that is appended is entered in a
+numbered log. That tells the next layer what is new, and the next load what was left unfinished,
+without listing all that ever came.
 """
 
 import re
@@ -25,17 +26,27 @@ def _log(spark: SparkSession, path: str) -> storage.Journal:
     return storage.Journal(spark, f"{path}/_delivery_log")
 
 
+def begin(spark: SparkSession, path: str, deliveries: Sequence[str]) -> None:
+    """Note in a table's folder that these deliveries are about to be written."""
+    _log(spark, path).add({"id": uuid.uuid4().hex, "deliveries": list(deliveries)})
+
+
 def mark(spark: SparkSession, path: str, deliveries: Sequence[str]) -> None:
     """Note in a table's folder that these deliveries are complete."""
-    _log(spark, path).add({"id": uuid.uuid4().hex, "deliveries": list(map(checked, deliveries))})
     for delivery in deliveries:
-        storage.write_text(spark, f"{path}/_deliveries/{delivery}", "")
+        storage.write_text(spark, f"{path}/_deliveries/{checked(delivery)}", "")
 
 
 def is_marked(spark: SparkSession, path: str, delivery: str) -> bool:
     return storage.exists(spark, f"{path}/_deliveries/{checked(delivery)}")
 
 
+def unfinished(spark: SparkSession, path: str) -> list[str]:
+    """The deliveries that the last load began and did not complete."""
+    begun = (_log(spark, path).latest() or {}).get("deliveries", [])
+    return [delivery for delivery in begun if not is_marked(spark, path, delivery)]
+
+
 def completed(spark: SparkSession, path: str) -> list[str]:
     """All complete deliveries of a table."""
     return storage.names_in(spark, f"{path}/_deliveries")
@@ -54,7 +65,7 @@ def completed_since(spark: SparkSession, path: str, position: int) -> tuple[list
         entered = log.record(number)["deliveries"]
         marked = [delivery for delivery in entered if is_marked(spark, path, delivery)]
         found.update(marked)
-        # The markers of the newest entry may still be on their way.
+        # The newest entry may still be under way.
         settled = number if marked == entered else number - 1
     return sorted(found), settled
 

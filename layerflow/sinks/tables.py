@@ -109,27 +109,25 @@ def replace_partitions(rows: DataFrame, table: Table) -> None:
         catalog.reset(spark, table, layout)
 
 
-def _show(spark: SparkSession, table: Table, layout: Layout, deliveries: Sequence[str]) -> None:
-    """Make complete deliveries visible in the catalog."""
-    if not _is_current(spark, table, layout):
-        catalog.reset(spark, table, layout)
-        return
-    depth = len(layout.partition_columns)
-    own = map(folders.folder_of, set(deliveries).difference(layout.replaced))
-    written = (folders.partitions_in(spark, table.path, folder, depth - 1) for folder in own)
-    catalog.add_partitions(spark, table, list(chain(*written)), depth)
+def _clear_unfinished(spark: SparkSession, table: Table, layout: Layout) -> None:
+    """Take out what a stopped load left, whose rows may come again under another name."""
+    begun = map(folders.folder_of, markers.unfinished(spark, table.path))
+    if left := [folder for folder in begun if storage.exists(spark, f"{table.path}/{folder}")]:
+        catalog.switch(spark, table, layout)
+        folders.clear_away(spark, table, table.path, left)
 
 
 def append_deliveries(rows: DataFrame, table: Table, names: Sequence[str]) -> None:
     """Add the named deliveries in one write; the delivery column tells which rows are whose.
 
-    Each delivery has its own partition, which counts only once it is marked complete. A retry
-    overwrites what an interrupted attempt left. New columns are added to the table; earlier
-    deliveries read them as null and are not rewritten.
+    Each delivery has its own partition and is marked complete last of all. New columns are added
+    to the table; earlier deliveries read them as null and are not rewritten.
     """
     spark, levels = rows.sparkSession, (DELIVERY, *partition_levels(rows, table))
     own_folders = [folders.folder_of(markers.checked(name)) for name in names]
     layout = _grow_layout(spark, table, Layout(rows.schema.toNullable(), levels, Upkeep.APPENDED))
+    _clear_unfinished(spark, table, layout)
+    markers.begin(spark, table.path, names)
     if len(names) == 1:
         write_folder(rows.drop(DELIVERY), table, *own_folders)
     else:
@@ -137,14 +135,16 @@ def append_deliveries(rows: DataFrame, table: Table, names: Sequence[str]) -> No
             storage.claim(spark, f"{table.path}/{folder}")
         writer = _writer(rows, replace(table, partition_columns=levels))
         writer.option("partitionOverwriteMode", "dynamic").save(table.path)
+    if not _is_current(spark, table, layout):
+        catalog.reset(spark, table, layout)
+    written = (folders.partitions_in(spark, table.path, f, len(levels) - 1) for f in own_folders)
+    catalog.add_partitions(spark, table, list(chain(*written)), len(levels))
     markers.mark(spark, table.path, names)
-    _show(spark, table, layout, names)
 
 
 def append(rows: DataFrame, table: Table, delivery: str) -> None:
     """Add a delivery to the table exactly once, however often it is tried."""
-    spark = rows.sparkSession
-    if markers.is_marked(spark, table.path, delivery):
-        _show(spark, table, require_upkeep(spark, table, Upkeep.APPENDED), [delivery])
+    if markers.is_marked(rows.sparkSession, table.path, delivery):
+        catalog.register(rows.sparkSession, table)
     else:
         append_deliveries(rows.withColumn(DELIVERY, F.lit(delivery)), table, [delivery])

@@ -127,6 +127,8 @@ def test_changes_that_could_undo_a_forgotten_delete_are_set_aside_once(spark, ta
     target = table("things")
     merge(frame(spark, [(1, 3, True), (2, 12, True), (3, 1, False)], VERSIONS), target, BY_VERSION)
     files = data_files(target.path)
+    with pytest.raises(ConfigError, match="no value of version"):
+        forget_deletes(spark, target, "soon")
     for cutoff in ("10", "9"):
         forget_deletes(spark, target, cutoff)
     assert data_files(target.path) == files

@@ -90,8 +90,8 @@ def test_a_failed_batch_loses_nothing_under_a_new_checkpoint(spark, table, landi
     checkpoint = Path(spec.target.state_path, "checkpoint")
     checkpoint.rename(checkpoint.with_name("lost"))
     run_flow(spark, spec)
-    catalog.reset(spark, spec.target)
-    assert rows(catalog.read(spark, spec.target), "offset_no") == [(n,) for n in range(5)]
+    for loaded in (catalog.read(spark, spec.target), spark.read.parquet(spec.target.path)):
+        assert rows(loaded, "offset_no") == [(n,) for n in range(5)]
 
 
 def test_a_batch_that_reached_one_of_two_tables_is_repeated_only_for_the_other(spark, table):
