@@ -167,14 +167,15 @@ def multiline_by_position(
     """
     written, fields = [F.col(name) for name in field_names(schema)], []
     for i, field in enumerate(written):
-        is_last = F.coalesce(*written[i + 1 :], F.lit(None)).isNull()
-        ended = F.when(field.endswith("\r") & is_last, F.left(field, F.length(field) - 1))
-        fields.append(F.replace(ended.otherwise(field), F.lit("\r\n"), F.lit("\n")))
+        ends_record = (F.col("_last") == i) & field.endswith("\r")
+        value = F.when(ends_record, F.left(field, F.length(field) - 1)).otherwise(field)
+        fields.append(F.replace(value, F.lit("\r\n"), F.lit("\n")))
+    last = F.coalesce(*reversed([F.when(field.isNotNull(), i) for i, field in enumerate(written)]))
     as_read = F.concat("_uneven", written[0]) if len(schema) > 1 else written[0]
     marks = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.escape}
     rewritten = F.to_csv(F.struct(*fields), marks | _KEEP_WHITE_SPACE)
     line = F.coalesce(F.rtrim("_uneven", F.lit("\r\n")), rewritten)
-    records = scanned.where(~holds(as_read.rlike(r"\A[ \t\r\n]+\z")))
+    records = scanned.where(~holds(as_read.rlike(r"\A[ \t\r\n]+\z"))).withColumn("_last", last)
     split = records.withColumns({"_fields": F.array(*fields), "line": line})
     how = schema, replace(dialect, quote=""), keep, rescued_column, mode
     return _decoded(split, F.col("_uneven").isNotNull(), *how)
