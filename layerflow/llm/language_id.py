@@ -160,5 +160,7 @@ class LanguageIdentifier:
         key = row_key(id_column, *evidence)
         # Stored before it is filtered, or Catalyst would copy the whole formula into the filter.
         decided = materialize(self._decide(docs, key, *evidence), "languages")
-        rejected = decided.where("NOT accepted").select("key").distinct()
-        return join_lookup(packed(docs, key), rejected, ["key"], "left_anti").select("row.*")
+        rejected = decided.where("NOT accepted").select("key", "accepted").distinct()
+        # Not an anti join, which Spark 4.1 can fail to push through a union on this key.
+        judged = join_lookup(packed(docs, key), rejected, ["key"], "left")
+        return judged.where("accepted IS NULL").select("row.*")
