@@ -8,7 +8,11 @@ from layerflow.functions.columns import column
 
 def row_key(id_column: str, *content: Column) -> Column:
     """A small ``key`` that finds a document again, even if its id is null or used twice."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(*content).alias("hash")).alias("key")
+    # Both fields are made nullable, as they are once stored. A join with stored keys would
+    # otherwise cast this one, and shuffle rows again that are partitioned by it already.
+    own_id = F.when(column(id_column).isNotNull(), column(id_column))
+    own_hash = F.try_add(F.xxhash64(*content), F.lit(0))
+    return F.struct(own_id.alias("id"), own_hash.alias("hash")).alias("key")
 
 
 def packed(docs: DataFrame, *keys: Column) -> DataFrame:

@@ -1,7 +1,10 @@
 """Small corpora with every awkward case. All texts are made up for the tests."""
 
+import io
 import os
 import random
+import re
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,14 @@ def documents(spark: SparkSession, tuples, columns: str = DOCUMENTS) -> DataFram
     return with_clashing_columns(frame(spark, tuples, columns).coalesce(3))
 
 
+def text_shuffles(result: DataFrame) -> int:
+    """How often the plan of a result shuffles whole documents."""
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        result.select("*").explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[key#\d+, (row|first)#", plan.getvalue()))
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 

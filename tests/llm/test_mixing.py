@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from layerflow.llm import mixing
 from layerflow.llm.ranges import IdRanges, with_total_before
-from tests.llm.corpus import ODD_DOCUMENTS, documents, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, text_shuffles, words_of
 from tests.support import final_plan, frame, rows
 
 COLUMNS = "doc_id long, text string, source string"
@@ -66,13 +66,14 @@ def test_each_source_ends_within_one_document_of_its_target(mix):
     assert_meets_targets(report.collect(), CORPUS)
 
 
-def test_documents_come_in_the_order_of_their_finish_times(mix):
+def test_documents_come_in_the_order_of_their_finish_times(mix, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     mixed, served, finishes = mix.documents(), Counter(), []
     _, targets = sizes_and_targets(CORPUS)
     for row in mixed.collect():
         served[row.source] += len(words_of(row.text))
         finishes += [served[row.source] / targets[row.source]] * bool(words_of(row.text))
-    assert mixed.schema.names == mix.docs.schema.names
+    assert mixed.schema.names == mix.docs.schema.names and text_shuffles(mixed) == 2
     assert finishes == pytest.approx(sorted(finishes))
     assert served == Counter(dict(rows(mix.schedule.groupBy("source").sum("size"))))
 

@@ -10,7 +10,7 @@ import xxhash
 from layerflow.llm import components, hamming_join
 from layerflow.llm.simhash import SimHash, as_hex
 from layerflow.operators.skew import BROADCAST_LIMIT
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, text_shuffles, words_of
 from tests.support import frame, ordered, rows
 
 NEAR_COPIES = [(100 + n, prose(n % 3 + 10, 300) + f" {prose(n, n // 3)}") for n in range(60)]
@@ -59,11 +59,13 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert rows(found, "doc_id", as_hex("fingerprint"), "component_id") == expected_groups(CORPUS)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(spark, CORPUS)
     kept = SimHash().deduplicate(docs)
     assert kept.schema.names == docs.schema.names
     assert rows(kept, "doc_id") == ordered(ordered(group)[0][:1] for group in grouped(CORPUS))
+    assert text_shuffles(kept) == 1
 
 
 def test_an_empty_table_has_no_groups(spark):
