@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from layerflow.errors import ConfigError
 from layerflow.llm import arrays
 from layerflow.llm.word_cache import read_tokenizer, text_encoder
-from layerflow.llm.workers import SLICE_BYTES, on_texts, runs, ship_package
+from layerflow.llm.workers import SLICE_BYTES, on_texts, prepare_workers, runs
 
 # Byte-level vocabularies spell these bytes as themselves, and the others, in order, from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -141,7 +141,7 @@ class Codec:
         self._pieces = pa.array(
             [self._piece(spellings.get(token)) for token in range(max(spellings) + 1)], pa.binary()
         )
-        self.encode = text_encoder(lambda texts: list(map(self._ids, texts)), self._added)
+        self.encode = text_encoder(self._packed_ids, self._added, max(spellings))
 
     def _piece(self, spelling: str | None) -> bytes | None:
         if spelling is None:
@@ -160,6 +160,9 @@ class Codec:
                     ids += self._merges.encode(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _packed_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        return list(map(self._ids, texts))
+
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         flat = ids.flatten().fill_null(-1).to_numpy()
         pieces = self._pieces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._pieces))))
@@ -201,7 +204,7 @@ class BytePairEncoding:
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped; a null array is empty."""
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

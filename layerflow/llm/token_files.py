@@ -53,7 +53,8 @@ def _encoder(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return text_encoder(partial(_library_ids, tokenizer), added)
+    largest_id = max(tokenizer.get_vocab().values())
+    return text_encoder(partial(_library_ids, tokenizer), added, largest_id)
 
 
 class TokenFileWriter:

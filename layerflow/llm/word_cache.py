@@ -49,15 +49,16 @@ def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts word by word, and keeps short words with their ids in 2^bits slots of 65 bytes.
+    """Encodes texts word by word, and keeps short words with their ids in 2^bits slots.
 
-    A word can only be in the slot that its hash names, and pushes out the one that was there.
+    A word can only be in the slot that its hash names, and pushes out the one that was there. A
+    slot takes 45 bytes if ids have 16 bits.
     """
 
-    def __init__(self, encode: Encode, bits: int = 21):
+    def __init__(self, encode: Encode, largest_id: int, bits: int = 21):
         self._encode, self._bits = encode, bits
         self._keys = np.zeros((2**bits, _KEY_BYTES // 8), np.uint64)
-        self._ids = np.zeros((2**bits, _MOST_IDS), np.int32)
+        self._ids = np.zeros((2**bits, _MOST_IDS), np.min_scalar_type(largest_id))
         self._sizes = np.zeros(2**bits, np.uint8)
 
     def _look_up(self, words: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray]:
@@ -81,7 +82,8 @@ class WordCache:
 
         places = np.empty(len(words), np.int32)
         places[np.concatenate([known, new])] = np.arange(len(words))
-        return pa.concat_arrays([arrays.lists(arrays.offsets_of(sizes), stored), encoded]), places
+        recalled = arrays.lists(arrays.offsets_of(sizes), stored.astype(np.int32))
+        return pa.concat_arrays([recalled, encoded]), places
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
         words = arrays.words_and_end(texts, lower=False)
@@ -91,7 +93,7 @@ class WordCache:
         return arrays.lists(by_word.offsets.take(words.offsets), by_word.values)
 
 
-def text_encoder(encode: Encode, added_tokens: Iterable[str]) -> TextEncoder:
+def text_encoder(encode: Encode, added_tokens: Iterable[str], largest_id: int) -> TextEncoder:
     """A function from texts to their ids, with a word cache if that changes no id."""
     by_word = ignores_white_space(encode, added_tokens)
-    return WordCache(encode) if by_word else partial(_as_lists, encode)
+    return WordCache(encode, largest_id) if by_word else partial(_as_lists, encode)

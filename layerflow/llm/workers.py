@@ -22,11 +22,12 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2**19
 """How much text is worked on at once: enough to vectorise, little enough to stay in cache."""
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make layerflow importable in the Python workers, whether or not it is installed there."""
+def _ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -42,9 +43,19 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make layerflow importable in the Python workers, and send them rows in small batches.
+
+    A session that has a batch size of its own keeps it.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -77,7 +88,7 @@ def on_texts(
     Each task makes its own kernel, which may keep state. The kernel gets one array of UTF-8
     bytes per column, with nulls as empty texts, and returns one value per row.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -66,7 +66,7 @@ def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids():
         return [np.array(library.encode(w.decode()).ids, word_cache.ID).tobytes() for w in words]
 
     alike = " ".join("a" * length + end for length in range(20, 27) for end in ("", "\0", "b"))
-    for cache in (word_cache.WordCache(encode, bits) for bits in (2, 12)):
+    for cache in (word_cache.WordCache(encode, 49_407, bits) for bits in (2, 12)):
         for text in (prose(1, 99), alike, prose(2, 99), alike, "1" * 12, "1" * 12, ""):
             assert cache(as_bytes(pa.array([text]))).to_pylist() == [library.encode(text).ids]
 
