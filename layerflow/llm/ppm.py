@@ -22,7 +22,7 @@ from layerflow.errors import ConfigError
 from layerflow.functions.columns import column
 from layerflow.llm import arrays
 from layerflow.llm.unit_scores import Units, commonest, count_units, sum_scores
-from layerflow.operators.skew import join_lookup
+from layerflow.operators.skew import join_salted
 from layerflow.storage import materialize
 
 BOUNDARY = b"\xff"
@@ -96,7 +96,8 @@ class PpmModel:
         """Each distinct ``unit`` with the ``log10p`` of its last byte, and if it was ``seen``."""
         steps = _at_every_depth(grams.select("unit"), self.order)
         steps = steps.withColumn("context", F.shiftright("edge", 8))
-        steps = join_lookup(steps, self.trie, ["context"], "left").selectExpr(
+        # Every gram passes through the same few short contexts, so the join is salted.
+        steps = join_salted(steps, self.trie, ["context"], "left").selectExpr(
             "unit",
             "depth",
             "counts[int(unit % 256)] AS count",
