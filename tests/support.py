@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +107,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_sizes(result: DataFrame) -> list[int]:
+    """Compute the result and return how many of its rows each task of the last stage made."""
+    return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def shuffled_rows(result: DataFrame) -> list[int]:
     """Compute the result and return how many rows each of its shuffles carried."""
     result.collect()

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 from itertools import zip_longest
 
 import pytest
-from pyspark.sql import functions as F
 
 from layerflow.operators.skew import (
     BROADCAST_LIMIT,
@@ -15,11 +14,7 @@ from layerflow.operators.skew import (
     spread,
     with_next,
 )
-from tests.support import final_plan, frame, rows
-
-
-def task_sizes(result):
-    return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+from tests.support import final_plan, frame, rows, task_sizes
 
 
 @pytest.fixture
