@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.llm.workers import Batches, map_batches
+from layerflow.operators.skew import join_lookup
 from layerflow.storage import materialize
 
 LINKS = "node long, parent long"
@@ -55,6 +56,12 @@ def _contract(batches: Batches) -> Batches:
     return contracted(np.stack([batch["node"], batch["parent"]]) for batch in batches)
 
 
+def _skip_level(links: DataFrame, inner: DataFrame) -> DataFrame:
+    """Point each link at what is ``above`` its parent. A whole component may have one parent."""
+    skipping = join_lookup(links, inner, ["parent"], "left")
+    return skipping.select("node", F.coalesce("above", "parent").alias("parent"))
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node that it can reach as ``root``; roots are left out.
 
@@ -73,5 +80,4 @@ def component_roots(links: DataFrame) -> DataFrame:
         inner = materialize(inner.select(F.col("node").alias("parent"), "above"), "inner-nodes")
         if inner.isEmpty():
             return links.withColumnRenamed("parent", "root")
-        skipping = links.join(inner, "parent", "left")
-        links = skipping.select("node", F.coalesce("above", "parent").alias("parent"))
+        links = _skip_level(links, inner)

@@ -122,7 +122,7 @@ class PpmModel:
 
     def _priced(self, rows: DataFrame) -> DataFrame:
         grams = materialize(rows.select("unit").distinct(), "rare-grams")
-        return rows.join(materialize(self.prices(grams), "prices"), "unit")
+        return join_salted(rows, materialize(self.prices(grams), "prices"), ["unit"])
 
     def score(
         self,

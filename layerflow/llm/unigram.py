@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.columns import column
 from layerflow.llm.arrays import words_and_end
 from layerflow.llm.unit_scores import Units, commonest, count_units, sum_scores
+from layerflow.operators.skew import join_salted
 
 _TOKENS = Units(words_and_end, "binary", slice_bytes=2**21)
 _LONGEST_COMMON_WORD = 64
@@ -30,7 +31,7 @@ class UnigramModel:
         return F.log10(F.expr("nvl(count, 0) + 1") / (self.tokens + self.distinct + 1))
 
     def _priced(self, rows: DataFrame) -> DataFrame:
-        counted = rows.join(self.counts, "unit", "left")
+        counted = join_salted(rows, self.counts, ["unit"], "left")
         return counted.withColumns({"log10p": self._log10p(), "seen": F.col("count").isNotNull()})
 
     def score(

@@ -1,9 +1,9 @@
 """Counting the units of a corpus, such as words or byte n-grams, and summing their scores by text.
 
 A model's tables grow with the corpus, so they stay distributed. Only its commonest units, a fixed
-number of them, are sent to every task; they cover most of the text and its hot keys. Every
-other unit is scored through a join, once per text that has it, so the result does not depend on
-that number.
+number of them, are sent to every task; they cover most of the text. Every other unit is scored
+through a join, once per text that has it, so the result does not depend on that number. The join
+is salted, as a unit that was rare in training may stand in most of the texts that are scored.
 """
 
 from collections.abc import Callable
