@@ -19,6 +19,7 @@ from layerflow.llm.token_files import read_tokens, write_tokens
 from layerflow.llm.unigram import UnigramModel
 from layerflow.llm.voronoi_knn import VoronoiJoin, quantised
 from layerflow.llm.warc import WarcWriter, read_warc
+from layerflow.operators.skew import join_salted
 from layerflow.storage import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,7 +101,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     unigrams, ppm = UnigramModel.train(training), PpmModel.train(training)
     keyed = docs.select(row_key("doc_id", F.col("text")), "text")
     baseline = unigrams.score(keyed, "key").withColumnRenamed("log10p", "base_score")
-    both = baseline.join(ppm.score(keyed, "key").dropDuplicates(["key"]), "key")
+    both = join_salted(baseline, ppm.score(keyed, "key").dropDuplicates(["key"]), ["key"])
     return both.withColumn("doc_id", F.col("key.id")).select(
         "doc_id",
         held_out.alias("held_out"),

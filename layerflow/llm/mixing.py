@@ -17,13 +17,16 @@ from layerflow.errors import ConfigError
 from layerflow.functions.columns import column
 from layerflow.llm.ranges import with_total_before
 from layerflow.llm.rows import packed, row_key
-from layerflow.operators.skew import join_lookup
+from layerflow.operators.skew import join_lookup, join_salted
 from layerflow.session import shuffle_partitions
 from layerflow.storage import materialize
 
 Weigh = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``."""
 
+_REPEATS_PER_TASK = 512
+"""How often one row may be repeated before its turns in the mix are shared among tasks."""
+
 
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space; none in a null text."""
@@ -98,16 +101,24 @@ class Mix:
             "first_position",
         )
 
+    def _placed(self) -> DataFrame:
+        """Each turn of the schedule with its document in ``row``.
+
+        Salting shuffles the texts once more, so the repeats of each row are counted first.
+        """
+        rows = packed(self.docs, self.key).dropDuplicates(["key"])
+        turns = self.schedule.select("key", "position", "size")
+        flooding = self.sizes.groupBy("key").count().where(F.col("count") > _REPEATS_PER_TASK)
+        return rows.join(turns, "key") if flooding.isEmpty() else join_salted(turns, rows, ["key"])
+
     def documents(self) -> DataFrame:
         """The mixed documents with all their columns, repeats included, in the order of the mix.
 
         Rows that are equal in id, source and text stand in for each other.
         """
         tasks = shuffle_partitions(self.docs.sparkSession)
-        rows = packed(self.docs, self.key).dropDuplicates(["key"])
-        placed = rows.join(self.schedule.select("key", "position", "size"), "key")
-        stretch = F.floor(F.col("position") * (tasks / (self.words + 1)))
-        dealt = placed.repartitionById(tasks, F.least(stretch, F.lit(tasks - 1)).cast("int"))
+        stretch = F.least(F.floor(F.col("position") * (tasks / (self.words + 1))), F.lit(tasks - 1))
+        dealt = self._placed().repartitionById(tasks, stretch.cast("int"))
         return dealt.sortWithinPartitions("position", "size", "key").select("row.*")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from layerflow.llm import components
+from layerflow.llm import components, mixing
 from layerflow.llm.ppm import PpmModel
 from layerflow.llm.unigram import UnigramModel
 from layerflow.operators.skew import BROADCAST_LIMIT
@@ -44,3 +44,10 @@ def test_a_frequent_word_that_training_never_saw_is_priced_by_many_tasks(spark,
 def test_a_frequent_gram_that_training_never_saw_is_priced_by_many_tasks(spark, skewed):
     model = PpmModel.train(documents(spark, TRAINING))
     assert_balanced(model._priced(skewed.toDF("id", "unit")).where("NOT seen"))
+
+
+def test_the_repeats_of_one_row_are_put_into_the_mix_by_many_tasks(skewed):
+    docs = skewed.selectExpr("nullif(key, 0) AS doc_id", "'two words' AS text", "'web' AS source")
+    mix = mixing.plan_mix(docs, mixing.named_weights({"web": 1}))
+    assert_balanced(mix._placed())
+    assert rows(mix.documents()) == rows(docs)
