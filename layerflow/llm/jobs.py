@@ -19,7 +19,9 @@ from layerflow.llm.token_files import read_tokens, write_tokens
 from layerflow.llm.unigram import UnigramModel
 from layerflow.llm.voronoi_knn import VoronoiJoin, quantised
 from layerflow.llm.warc import WarcWriter, read_warc
+from layerflow.llm.workers import prepare_workers
 from layerflow.operators.skew import join_salted
+from layerflow.session import side_by_side
 from layerflow.storage import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -97,17 +99,25 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with a PPM model of six sevenths of the corpus, beside a baseline."""
     docs, held_out = source_table(spark, sf_dir, "documents"), _fold(7) == 2
-    training = docs.where(~held_out)
-    unigrams, ppm = UnigramModel.train(training), PpmModel.train(training)
-    keyed = docs.select(row_key("doc_id", F.col("text")), "text")
-    baseline = unigrams.score(keyed, "key").withColumnRenamed("log10p", "base_score")
-    both = join_salted(baseline, ppm.score(keyed, "key").dropDuplicates(["key"]), ["key"])
+    training, keyed = docs.where(~held_out), docs.select(row_key("doc_id", F.col("text")), "text")
+
+    def by_unigrams() -> DataFrame:
+        model = UnigramModel.train(training)
+        scored = model.score(keyed, "key").withColumnRenamed("log10p", "base_score")
+        return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+    def by_ppm() -> DataFrame:
+        return PpmModel.train(training).score(keyed, "key").dropDuplicates(["key"])
+
+    # Done once, here, so that the two threads do not both send the package to the workers.
+    prepare_workers(spark)
+    both = join_salted(*side_by_side(spark, [by_unigrams, by_ppm]), ["key"])
     return both.withColumn("doc_id", F.col("key.id")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         F.col("log10p").alias("score"),
         "bits_per_symbol",
