@@ -125,7 +125,7 @@ def control_glob_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
     teams = "file_id || '_' || file_name AS name", "content"
 
     def reload(folder: str, files: DataFrame) -> DataFrame:
-        archive.restore_contents(files, work.path(folder), key="name")
+        archive.restore_contents(files, work.path(folder), key="name", flat=True)
         pattern = work.path(folder, "*.json")
         verdicts = catalogue_specs(spark, pattern, metadata, "dev", formats=FILE_FORMATS)
         return verdicts.withColumn("folder", F.lit(folder))

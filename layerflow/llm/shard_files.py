@@ -6,32 +6,25 @@ manifest is written last, and readers see only what it lists.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from layerflow import storage
 from layerflow.errors import ConfigError
 from layerflow.llm.workers import Batches, map_batches
+from layerflow.sources.small_files import locate
 
 MANIFEST = "manifest.jsonl"
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path in Hadoop's spelling."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-
-
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """A stream whose content appears under ``path`` only if the block ends without an error."""
-    files, final = _locate(path)
+    files, final = locate(path)
     folder, _, name = final.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
@@ -40,7 +33,7 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(path: str) -> pa.NativeFile:
-    files, location = _locate(path)
+    files, location = locate(path)
     return files.open_input_file(location)
 
 

@@ -1,21 +1,15 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow import storage
+from layerflow.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,31 +18,13 @@ SLICE_BYTES = 2**19
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    package, content = Path(storage.__file__).parent, io.BytesIO()
-    # A package that was imported from an archive came through --py-files, and is there already.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        path = f"{storage.scratch_folder(spark, 'code')}/layerflow-{uuid.uuid4().hex}.zip"
-        storage.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-    _supplied.add(context)
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make layerflow importable in the Python workers, and send them rows in small batches.
 
     A session that has a batch size of its own keeps it.
     """
-    _ship_package(spark)
+    ship_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
 

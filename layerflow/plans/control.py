@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import storage
-from layerflow.functions.columns import FILE_PATH, small_frame
+from layerflow.functions.columns import small_frame
 from layerflow.functions.json_values import JsonObject, JsonValue, parse_object_list
+from layerflow.sources import small_files
 
 LAYERS = ("raw", "intg")
 ENTRY_KEY = ["file_id", "entry_no"]
@@ -28,14 +29,10 @@ def read_control_files(spark: SparkSession, path: str) -> DataFrame:
     if storage.literally(path) == path or storage.is_file(spark, path):
         file = {"file_id": path, "file_name": path, "content": storage.read_text(spark, path)}
         return small_frame(spark, [file], schema)
-    if not storage.has_match(spark, path):
-        return small_frame(spark, [], schema)
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    location = F.expr(FILE_PATH)
-    return files.select(
-        location.alias("file_id"),
-        F.substring_index(location, "/", path.count("/") + 1).alias("file_name"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("content"),
+    return small_files.read_matches(spark, path).select(
+        F.col("path").alias("file_id"),
+        F.col("match").alias("file_name"),
+        F.ltrim("content", F.lit(_BYTE_ORDER_MARK)).alias("content"),
     )
 
 

@@ -4,14 +4,22 @@ A file comes back as a folder ``file_name=<name>`` of one or more parts, which l
 share a large file. Readers get the name back as a folder column.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerflow.errors import ConfigError
 from layerflow.session import tasks_for
+from layerflow.sources import small_files
 from layerflow.sources.lines import file_keys, has_content, line_block
-from layerflow.storage import stored_bytes
+from layerflow.storage import exists, make_folder, qualify, stored_bytes
+
+# How Spark spells the value of a folder level: the signs that it escapes, and the lack of a value.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _write_parts(texts: DataFrame, folder: str, levels: Sequence[str]) -> None:
@@ -55,7 +63,28 @@ def restore_lines(
     _write_parts(ordered.select(*levels, "line").toDF(*named, "line"), folder, named)
 
 
-def restore_contents(files: DataFrame, folder: str, key: str) -> None:
-    """Add files that are archived whole, in column ``content``, each under its unique ``key``."""
-    tasks = tasks_for(files.sparkSession, stored_bytes(files))
-    _write_parts(files.select(key, "content").repartition(tasks, key), folder, [key])
+def _escaped(text: str) -> str:
+    return _ESCAPED.sub(lambda sign: f"%{ord(sign[0]):02X}", text)
+
+
+def restore_contents(files: DataFrame, folder: str, key: str, *, flat: bool = False) -> None:
+    """Add files that are archived whole, in column ``content``, each under its unique ``key``.
+
+    With ``flat``, ``folder`` must be new, and ``<key>=<value>`` is the file itself wherever Arrow
+    can write. That spares a folder per file, but gives readers no folder column.
+    """
+    spark, folder = files.sparkSession, qualify(files.sparkSession, folder)
+    if flat and exists(spark, folder):
+        raise ConfigError(f"{folder} exists already, and its files could be overwritten")
+    make_folder(spark, folder)
+    value = F.nullif(F.col(key).cast("string"), F.lit("")).alias(key)
+    dealt = files.select(value, "content").repartition(tasks_for(spark, stored_bytes(files)), key)
+    part = "" if flat else f"/part-{uuid.uuid4().hex}.txt"
+
+    def path_of(name: str | None) -> str:
+        return f"{_escaped(key)}={_escaped(name or _NO_VALUE)}{part}"
+
+    if small_files.is_reachable(folder):
+        small_files.write_texts(dealt.sortWithinPartitions(key), folder, path_of)
+    else:
+        _write_parts(dealt, folder, [key])

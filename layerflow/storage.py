@@ -70,6 +70,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
+def glob_regex(spark: SparkSession, level: str) -> re.Pattern:
+    """The regular expression for the names that one level of a glob pattern matches."""
+    compiled = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobPattern").compile(level)
+    return re.compile(compiled.pattern(), re.DOTALL)
+
+
 def literally(path: str) -> str:
     """The glob pattern that matches only this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
