@@ -2,7 +2,8 @@
 
 Only the keys of a delivery are combined with their stored state. The other rows of the partitions
 that changed keys leave or enter are copied as they are, and all other partitions keep their files.
-The delivery's keys are broadcast if they are measured to fit, so the table is not shuffled by key.
+The keys of a small delivery are broadcast, so the table is not shuffled by key. All broadcasts of
+a merge share one limit; beyond it, the keys stay on the executors and are joined by a shuffle.
 """
 
 import uuid
@@ -25,6 +26,10 @@ from layerflow.sinks import folders, markers, tables
 from layerflow.sinks.layout import SHARD, Table, read_layout
 from layerflow.sinks.merged import MergedTable, Partition, PartitionSet
 
+# The most actions of one merge that join its keys: to read their state, to find changes that are
+# too late, to find the partitions that they leave, and to rewrite the live and the remembered rows.
+_KEY_USES = 5
+
 
 def _shape(settings: ChangeSettings) -> dict:
     """The settings that a stored state depends on."""
@@ -130,7 +135,7 @@ def _in_time(
 def _advance(table: MergedTable, changes: DataFrame, settings: ChangeSettings) -> None:
     mode = mode_of(settings)
     with _keys_of(changes, settings) as keys:
-        hint = join_hint(keys)
+        hint = join_hint(keys, _KEY_USES)
         stored = _state_of(table, keys.hint(hint), settings)
         usable = changes if table.cutoff is None else _in_time(changes, stored, table, settings)
         state = storage.checkpointed(mode.advanced(stored, usable))
@@ -167,7 +172,7 @@ def rebuild_keys(
     mode, table = mode_of(settings), _fitting_table(changes, target, settings)
     with _keys_of(affected, settings) as keys:
         if not keys.isEmpty():
-            keys = keys.hint(join_hint(keys))
+            keys = keys.hint(join_hint(keys, _KEY_USES))
             own = mode.as_state(changes.join(keys, list(settings.keys), "semi"))
             _commit(table, storage.checkpointed(mode.combine(own)), keys, settings)
 

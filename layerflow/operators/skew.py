@@ -29,15 +29,18 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(int(tasks)) if tasks else scanned
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
+def _fits_broadcast(lookup: DataFrame, uses: int = 1) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     size = F.sum(F.octet_length(F.to_json(F.struct(*columns(lookup.columns)))))
-    return (lookup.agg(size).first()[0] or 0) <= limit
+    return uses * (lookup.agg(size).first()[0] or 0) <= limit
 
 
-def join_hint(stored: DataFrame) -> str:
-    """How to join a stored table or a part of it: by a broadcast if it is measured to fit."""
-    return "broadcast" if _fits_broadcast(stored) else "merge"
+def join_hint(stored: DataFrame, uses: int = 1) -> str:
+    """How to join a stored table or a part of it: by a broadcast if it is measured to fit.
+
+    Every action collects its broadcasts anew, so all ``uses`` of the table must fit together.
+    """
+    return "broadcast" if _fits_broadcast(stored, uses) else "merge"
 
 
 def _keyed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,9 @@ from unittest.mock import patch
 
 import pytest
 
-from layerflow import Table, build_session
+from layerflow import Table, build_session, storage
+from layerflow.sinks import tables
+from tests.support import final_plan
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +56,23 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def merge_plans(monkeypatch):
+    """Collects the physical plans of all that merges checkpoint or write."""
+    plans = []
+
+    def watching(write):
+        def watched(written, *arguments):
+            plans.append(final_plan(written))
+            return write(written, *arguments)
+
+        return watched
+
+    monkeypatch.setattr(storage, "checkpointed", watching(storage.checkpointed))
+    monkeypatch.setattr(tables, "write_folder", watching(tables.write_folder))
+    return plans
+
+
 @pytest.fixture
 def stop_at():
     """Makes a block fail when it calls the given function, as if the job had been killed there."""

@@ -102,6 +102,18 @@ def test_keys_that_are_too_many_to_broadcast_are_merged_alike(spark, table, sett
     assert published(spark, target) == replayed(FEED, "partial")
 
 
+def test_keys_that_fit_the_broadcast_limit_only_once_are_shuffled(
+    spark, table, setting, merge_plans
+):
+    target, ids = table("things"), range(100, 200)
+    setting(BROADCAST_LIMIT, len(ids) * len('{"id":100}'))
+    for version in (1, 2):
+        merge(frame(spark, [(n, version, n % 2 == 1) for n in ids], VERSIONS), target, BY_VERSION)
+    assert sum("SortMergeJoin" in plan for plan in merge_plans) == 3
+    assert not any("Broadcast" in plan for plan in merge_plans)
+    assert rows(stored_state(spark, target)) == [(n, 2, n % 2 == 1) for n in ids]
+
+
 STEPS = [(Journal, "add"), (catalog, "register"), (folders, "clear_away"), (markers, "mark")]
 
 
