@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from layerflow import FlowSpec, Rule, Source, run_flow, start_flow
+from layerflow import ChangeSettings, FlowSpec, Rule, Source, run_flow, start_flow
+from layerflow.operators.skew import BROADCAST_LIMIT
 from layerflow.plans import loading
 from layerflow.sinks import catalog, markers
 from layerflow.sources.messages import MESSAGE_SCHEMA
@@ -184,6 +185,25 @@ def test_a_running_stream_keeps_a_table_current(spark, table, landing):
         query.stop()
 
 
+def test_a_large_batch_of_changes_is_merged_without_broadcasts(
+    spark, table, landing, setting, merge_plans
+):
+    columns, ids = "id int, version int, gone boolean", range(100, 200)
+    changes = ChangeSettings(["id"], ["version"], delete_when="gone", shards=2)
+    source = new_files(landing, "parquet", StructType.fromDDL(columns))
+    spec = FlowSpec(source, table("things"), changes)
+    setting(BROADCAST_LIMIT, len(ids) * len('{"id":100}'))
+    first = [(n, 2, n < 110) for n in ids]
+    partly_late = [(n, 1 if n < 150 else 3, False) for n in ids]
+    for batch in (first, partly_late):
+        frame(spark, batch, columns).write.mode("append").parquet(str(landing))
+        run_flow(spark, spec)
+    assert sum("SortMergeJoin" in plan for plan in merge_plans) == 3
+    assert not any("Broadcast" in plan for plan in merge_plans)
+    current = rows(catalog.read(spark, spec.target), "id", "version")
+    assert current == [(n, 2 if n < 150 else 3) for n in range(110, 200)]
+
+
 def test_redeliveries_are_dropped_and_dead_letters_kept_once(spark, table, landing):
     spec = FlowSpec(
         replace(new_files(landing, "messages", ID_ONLY), details={"subscribe": "a"}),
